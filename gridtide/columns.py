@@ -13,6 +13,11 @@ SERIES_NAMES = ("demand", "supply")
 KINDS = ("actual", "forecast")
 
 
+def quoted(names: Iterable[str]) -> list[str]:
+    """Names as Spark must be given them if they come from a file's header, where a dot is only a dot."""
+    return [f"`{name.replace('`', '``')}`" for name in names]
+
+
 def require_columns(df: DataFrame, names: Iterable[str], table: str = "The table") -> None:
     """Raise a ValueError that names every one of `names` that `df` lacks."""
     missing = sorted(set(names).difference(df.columns))

@@ -6,11 +6,13 @@ Spark's casts are too generous on their own: they read `1d` as a number and `202
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gridtide.functions.numeric import ColumnOrName, finite
+from gridtide.functions.numeric import ColumnOrName, as_column, finite
 
 TIME_PATTERN = r"\A\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?(?:Z|[+-]\d\d:\d\d)?)?\z"
 NUMBER_PATTERN = r"\A[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?\z"
 
+# Nearly all cells have seconds and a zone, and can be cast as they are.
+_USUAL_TIME_PATTERN = r"\A\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:Z|[+-]\d\d:\d\d)\z"
 _DATE_LENGTH = len("YYYY-MM-DD")
 _SECONDS_AT = len("YYYY-MM-DDTHH:MM") + 1
 _OFFSET_LENGTH = len("+HH:MM")
@@ -32,7 +34,8 @@ def parse_time(cell: ColumnOrName) -> Column:
     )
     has_zone = text.endswith("Z") | (~date_only & F.substring(text, -_OFFSET_LENGTH, 1).isin("+", "-"))
     complete = F.concat(to_the_second, F.when(has_zone, "").otherwise("Z"))
-    return F.when(text.rlike(TIME_PATTERN), complete.try_cast("timestamp"))
+    usual = F.when(as_column(cell).rlike(_USUAL_TIME_PATTERN), as_column(cell))
+    return usual.when(text.rlike(TIME_PATTERN), complete).try_cast("timestamp")
 
 
 def parse_number(cell: ColumnOrName) -> Column:

@@ -75,10 +75,19 @@ def iso_utc(time: ColumnOrName) -> Column:
     return F.concat(F.replace(wall_clock.cast("string"), F.lit(" "), F.lit("T")), F.lit("Z"))
 
 
+def period_of_day(time: ColumnOrName = "start_time") -> Column:
+    """The half-hour of the UTC day, from 0 to 47."""
+    return F.pmod(interval_index(time, HALF_HOUR), PERIODS_PER_DAY).cast("int")
+
+
+def grid_phase(time: ColumnOrName = "start_time") -> Column:
+    """By how many microseconds a time is off the half-hour grid."""
+    return F.pmod(F.unix_micros(time), HALF_HOUR * MICROS)
+
+
 def settlement_columns(time: ColumnOrName = "start_time") -> dict[str, Column]:
     """The UTC date, and the half-hour of that day from 1 to 48."""
-    period = F.pmod(interval_index(time, HALF_HOUR), PERIODS_PER_DAY) + 1
-    return {"settlement_date": utc_date(time), "settlement_period": period.cast("short")}
+    return {"settlement_date": utc_date(time), "settlement_period": (period_of_day(time) + 1).cast("short")}
 
 
 def local_date(time: ColumnOrName, zone: str) -> Column:

@@ -123,8 +123,11 @@ def t_probability(t: float, dof: float) -> float:
     return p if p >= SMALLEST_PROBABILITY else 0.0
 
 
-def _beta_fraction(a: float, b: float, x: float, depth: int = 150) -> float:
-    """The continued fraction of the incomplete beta function (NIST DLMF 8.17.22), from its tail upwards."""
+def _beta_fraction(a: float, b: float, x: float, depth: int = 50) -> float:
+    """The continued fraction of the incomplete beta function (NIST DLMF 8.17.22), from its tail upwards.
+
+    With one parameter at 1/2, as here, this depth reaches full precision whatever the other is.
+    """
     value = 1.0
     for m in range(depth, -1, -1):
         value = 1 + (m + 1) * (b - m - 1) * x / ((a + 2 * m + 1) * (a + 2 * m + 2) * value)

@@ -6,9 +6,10 @@ A model row has an `intercept`, a `coef_<input>` per numeric input, and per cate
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from itertools import accumulate, pairwise
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
@@ -44,24 +45,30 @@ class Design:
         levels = [f"`{_COEFFICIENT}{name}` array<double>, `levels_{name}` array<int>" for name in self.categorical]
         return ", ".join(["n_train long", "intercept double", *numeric, *levels])
 
-    def matrix(self, batch: pd.DataFrame) -> np.ndarray:
+    def matrix(self, batch: pa.RecordBatch) -> np.ndarray:
         """The numeric inputs, an indicator for every level, and the target."""
-        indicators = [batch[[name]].to_numpy() == np.arange(n) for name, n in self.categorical.items()]
-        numeric, target = batch[list(self.numeric)].to_numpy(float), batch[[self.target]].to_numpy(float)
-        return np.hstack([numeric, *indicators, target])
+        matrix = np.zeros((batch.num_rows, len(self.numeric) + sum(self.categorical.values()) + 1))
+        for index, name in [*enumerate(self.numeric), (-1, self.target)]:
+            matrix[:, index] = batch[name].to_numpy()
+        for name, block in self._blocks().items():
+            matrix[:, block][np.arange(batch.num_rows), batch[name].to_numpy()] = 1
+        return matrix
 
     def model_row(self, moments: Moments, penalty: float | np.ndarray = 0.0) -> dict:
         """Fit the moments of `matrix`."""
         intercept, coefficients = least_squares.fit(moments, penalty)
         row = {"n_train": moments.n, "intercept": intercept}
         row |= {f"{_COEFFICIENT}{name}": value for name, value in zip(self.numeric, coefficients)}
-        start = len(self.numeric)
-        for name, n in self.categorical.items():
-            row[f"{_COEFFICIENT}{name}"] = coefficients[start : start + n]
-            row[f"levels_{name}"] = np.flatnonzero(moments.mean[start : start + n]).tolist()
-            start += n
+        for name, block in self._blocks().items():
+            row[f"{_COEFFICIENT}{name}"] = coefficients[block]
+            row[f"levels_{name}"] = np.flatnonzero(moments.mean[block]).tolist()
         return row
 
+    def _blocks(self) -> dict[str, slice]:
+        """The columns of `matrix` that hold each categorical input's indicators."""
+        bounds = pairwise(accumulate(self.categorical.values(), initial=len(self.numeric)))
+        return {name: slice(*bound) for name, bound in zip(self.categorical, bounds)}
+
 
 def fit_models(train: DataFrame, groups: Sequence[str], design: Design) -> DataFrame:
     """One least-squares model for each group. The rows must be complete."""

@@ -6,14 +6,19 @@ and a group with most of the data is shared among as many tasks as hold its rows
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import batched, groupby
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-PENDING_GROUPS = 2_000
+from gridtide.functions.numeric import finite
 
-Encoder = Callable[[pd.DataFrame], np.ndarray]
+GROUPS_PER_BATCH = 1_000
+
+Encoder = Callable[[pa.RecordBatch], np.ndarray]
 """Turns a batch of rows into a matrix with the same number of rows."""
 
 
@@ -65,43 +70,69 @@ def solve_strata(
     schema: str,
 ) -> DataFrame:
     """Like `solve_groups`, but `solve` gets separate moments for each of a group's few values of `strata`."""
-    groups, strata = list(groups), list(strata)
-    cell = groups + strata
-
-    def as_frame(pending: dict[tuple, Moments]) -> pd.DataFrame:
-        records = [(*key, part.n, part.mean, part.scatter.ravel()) for key, part in pending.items()]
-        return pd.DataFrame(records, columns=[*cell, "n", "mean", "scatter"])
+    groups = list(groups)
+    cell = [*groups, *strata]
+    partial_type, partial_schema = keyed_schema(rows, cell, "n long, mean array<double>, scatter array<double>")
+    result_type, result_schema = keyed_schema(rows, groups, schema)
 
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending: dict[tuple, Moments] = {}
         for batch in batches:
             matrix = encode(batch)
-            for key, members in batch.groupby(cell, sort=False).indices.items():
-                _accumulate(pending, key if len(cell) > 1 else (key,), Moments.of(matrix[members]))
-            if len(pending) >= PENDING_GROUPS:
-                yield as_frame(pending)
+            for key, members in _group_members(batch, cell):
+                _accumulate(pending, key, Moments.of(matrix[members]))
+            if len(pending) >= GROUPS_PER_BATCH:
+                yield _pack(pending, partial_schema)
                 pending = {}
-        if pending:
-            yield as_frame(pending)
+        yield _pack(pending, partial_schema)
 
-    def finish(key: tuple, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        merged: dict[tuple, Moments] = {}
-        for batch in batches:
-            for *values, n, mean, scatter in batch.itertuples(index=False, name=None):
-                part = Moments(int(n), mean, scatter.reshape(len(mean), len(mean)))
-                _accumulate(merged, tuple(values[len(groups) :]), part)
-        results = [dict(zip(groups, key)) | result for result in solve(merged)]
-        if results:
-            yield pd.DataFrame(results)
+    def solutions(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for group, parts in groupby(_unpack(batches, cell), key=lambda part: part[0][: len(groups)]):
+            merged: dict[tuple, Moments] = {}
+            for key, part in parts:
+                _accumulate(merged, key[len(groups) :], part)
+            for solution in solve(merged):
+                yield dict(zip(groups, group)) | solution
+
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in batched(solutions(batches), GROUPS_PER_BATCH):
+            yield pa.RecordBatch.from_pylist(some, result_schema)
+
+    partials = rows.mapInArrow(summarise, partial_type).repartition(*groups).sortWithinPartitions(*groups)
+    return only_finite(partials.mapInArrow(finish, result_type))
+
+
+def keyed_schema(df: DataFrame, keys: Sequence[str], rest: str) -> tuple[StructType, pa.Schema]:
+    """The key columns of `df` followed by the columns in the DDL text `rest`, for Spark and for Arrow."""
+    schema = StructType([*(df.schema[key] for key in keys), *StructType.fromDDL(rest)]).toNullable()
+    return schema, to_arrow_schema(schema)
 
-    partials = rows.mapInPandas(summarise, f"{ddl_of(rows, cell)}, n long, mean array<double>, scatter array<double>")
-    return partials.groupBy(*groups).applyInPandas(finish, f"{ddl_of(rows, groups)}, {schema}")
 
+def only_finite(df: DataFrame) -> DataFrame:
+    """Null in place of the NaN and infinities that NumPy gives for undefined results."""
+    return df.withColumns({name: finite(df[name]) for name, type_name in df.dtypes if type_name == "double"})
 
-def ddl_of(df: DataFrame, columns: Sequence[str]) -> str:
-    types = dict(df.dtypes)
-    return ", ".join(f"`{name}` {types[name]}" for name in columns)
+
+def _keys(table: pa.RecordBatch | pa.Table, columns: Sequence[str]) -> Iterator[tuple]:
+    return zip(*(table[name].to_pylist() for name in columns))
+
+
+def _group_members(batch: pa.RecordBatch, columns: list[str]) -> Iterator[tuple[tuple, np.ndarray]]:
+    numbered = pa.table(batch.select(columns)).append_column("_row", pa.array(np.arange(batch.num_rows)))
+    grouped = numbered.group_by(columns, use_threads=False).aggregate([("_row", "list")])
+    return zip(_keys(grouped, columns), (members.values.to_numpy() for members in grouped["_row_list"]))
 
 
 def _accumulate(totals: dict[tuple, Moments], key: tuple, part: Moments) -> None:
     totals[key] = totals[key] + part if key in totals else part
+
+
+def _pack(parts: dict[tuple, Moments], schema: pa.Schema) -> pa.RecordBatch:
+    rows = [dict(zip(schema.names, (*key, part.n, part.mean, part.scatter.ravel()))) for key, part in parts.items()]
+    return pa.RecordBatch.from_pylist(rows, schema)
+
+
+def _unpack(batches: Iterable[pa.RecordBatch], columns: Sequence[str]) -> Iterator[tuple[tuple, Moments]]:
+    for batch in batches:
+        for key, n, mean, scatter in zip(_keys(batch, columns), batch["n"], batch["mean"], batch["scatter"]):
+            yield key, Moments(n.as_py(), mean.values.to_numpy(), scatter.values.to_numpy().reshape(len(mean), -1))

@@ -14,6 +14,7 @@ from gridtide.operators.reshape import named, stack_rows
 # A day has 48 periods, or 46 or 50 when the clocks change.
 PLAUSIBLE_DAY_COUNTS = (46, 48, 50)
 PREVIEW_DAYS = 10
+DAY_GRID = (*FEED, "settlement_date", "phase")
 LATE_AFTER_SECONDS = clock.DAY
 
 CELL_READERS = {"publish_time": parse_time, "start_time": parse_time, "value_mw": parse_number}
@@ -39,16 +40,33 @@ def count_splits(periods: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
     )
 
 
-def count_days(periods: DataFrame, *aggregates: Column) -> DataFrame:
-    """The `n` periods of each feed's UTC days, and whether that `passes`. Takes one row per feed and period."""
-    days = periods.groupBy(*FEED, clock.utc_date().alias("settlement_date"))
-    return days.agg(F.count("*").alias("n"), F.count("*").isin(*PLAUSIBLE_DAY_COUNTS).alias("passes"), *aggregates)
+def mark_periods(publications: DataFrame, *carried: Column) -> DataFrame:
+    """Each dated row as one bit in `seen`, within its `DAY_GRID`: the half-hours of a UTC day, shifted by `phase`."""
+    return publications.dropna(subset=["start_time"]).select(
+        *FEED,
+        clock.utc_date().alias("settlement_date"),
+        clock.grid_phase().alias("phase"),
+        _bit(clock.period_of_day()).alias("seen"),
+        *carried,
+    )
+
+
+def merge_marks(marks: DataFrame, *aggregates: Column) -> DataFrame:
+    """One row per `DAY_GRID`: an exact set of start times, in a 48th of the rows that listing them would take."""
+    return marks.groupBy(*DAY_GRID).agg(F.bit_or("seen").alias("seen"), *aggregates)
+
+
+def count_days(merged_marks: DataFrame, *aggregates: Column) -> DataFrame:
+    """The `n` distinct start times of each feed's UTC days, and whether that number `passes`."""
+    n = F.sum(F.bit_count("seen"))
+    days = merged_marks.groupBy(*FEED, "settlement_date")
+    return days.agg(n.alias("n"), n.isin(*PLAUSIBLE_DAY_COUNTS).alias("passes"), *aggregates)
 
 
-def implausible_days(periods: DataFrame) -> DataFrame:
+def implausible_days(publications: DataFrame) -> DataFrame:
     """The days that fail `count_days`, with each series' first ten marked `in_preview`."""
     listing = Window.partitionBy(*SERIES).orderBy("kind", "settlement_date")
-    failed = count_days(periods).where(~F.col("passes")).drop("passes")
+    failed = count_days(merge_marks(mark_periods(publications))).where(~F.col("passes")).drop("passes")
     return failed.withColumn("in_preview", F.row_number().over(listing) <= PREVIEW_DAYS)
 
 
@@ -94,7 +112,7 @@ def outages(wide: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
     Each series is first reduced to two bit masks a day. Only the half-hours at which a day's covered
     stretches open or close are then put in order, however many rows the series has.
     """
-    slot_bit = _bit(F.pmod(clock.interval_index("start_time", clock.HALF_HOUR), clock.PERIODS_PER_DAY))
+    slot_bit = _bit(clock.period_of_day())
     days = wide.groupBy(*keys, clock.interval_index("start_time", clock.DAY).alias("day")).agg(
         F.bit_or(slot_bit).alias("present"), F.bit_or(F.when(F.col("actual").isNotNull(), slot_bit)).alias("covered")
     )

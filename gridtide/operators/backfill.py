@@ -39,19 +39,18 @@ def for_each_feed(days: DataFrame) -> DataFrame:
     return stack_rows(days, days.columns, ({"series": feed.series, "kind": feed.kind} for feed in FEEDS))
 
 
-def call_bounds() -> dict[str, Column]:
-    """A call's parameters: its day for actuals, and the evening before for forecasts."""
-    forecast = is_kind("forecast")
+def calls_with_bounds(days: DataFrame) -> DataFrame:
+    """Each day's four calls with their parameters: the day itself for actuals, the evening before for forecasts."""
+    eve = F.date_sub("request_day", 1)
+    times = {"bound_from": WINDOW_OPENS, "bound_to": DAY_AHEAD_CUTOFF, "fallback_from": WIDE_WINDOW_OPENS}
+    evenings = days.withColumns({name: iso_utc(utc_instant(eve, time)) for name, time in times.items()})
     day = F.col("request_day").cast("string")
-
-    def on_the_eve(time_of_day: datetime.time) -> Column:
-        return iso_utc(utc_instant(F.date_sub("request_day", 1), time_of_day))
-
-    return {
-        "bound_from": F.when(forecast, on_the_eve(WINDOW_OPENS)).otherwise(day),
-        "bound_to": F.when(forecast, on_the_eve(DAY_AHEAD_CUTOFF)).otherwise(day),
-        "fallback_from": F.when(forecast, on_the_eve(WIDE_WINDOW_OPENS)),
+    bounds = {
+        "actual": {"bound_from": day, "bound_to": day, "fallback_from": None},
+        "forecast": {name: F.col(name) for name in times},
     }
+    calls = ({"series": feed.series, "kind": feed.kind, **bounds[feed.kind]} for feed in FEEDS)
+    return stack_rows(evenings, days.columns, calls)
 
 
 def outstanding_calls(requests: DataFrame, parsed: DataFrame) -> DataFrame:

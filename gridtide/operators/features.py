@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridtide.columns import KINDS, require_columns
+from gridtide.columns import KINDS, quoted, require_columns
 from gridtide.functions import clock
 from gridtide.functions.numeric import forecast_error
 from gridtide.operators.anomalies import is_anomaly, zscore
@@ -81,7 +81,7 @@ def feature_step(rows: DataFrame, partition: Sequence[str]) -> DataFrame:
         }
     )
     rolled = add_rolling(lagged, partition, [Rolling("actual", "roll7d_same_time", "roll7d_std", DAY_ROWS)])
-    return rolled.select(*(f"`{name}`" for name in rows.columns if name not in FEATURES), *FEATURES)
+    return rolled.select(*quoted(name for name in rows.columns if name not in FEATURES), *FEATURES)
 
 
 def extend_features(stored: DataFrame, arrivals: DataFrame, layout: Layout) -> DataFrame:
@@ -95,7 +95,7 @@ def extend_features(stored: DataFrame, arrivals: DataFrame, layout: Layout) -> D
     (earliest,) = arrivals.agg(F.unix_micros(F.min("start_time"))).first()
     overlap = stored.where(F.col("start_time") >= F.timestamp_micros(F.lit(earliest).cast("long")))
     unseen = arrivals.join(overlap.select(*period), period, "left_anti")
-    context = last_rows(stored.select(*arrivals.columns), layout, FEATURE_REACH).drop("from_end")
+    context = last_rows(stored.select(*quoted(arrivals.columns)), layout, FEATURE_REACH).drop("from_end")
     rows = context.withColumn("_new", F.lit(False)).unionByName(unseen.withColumn("_new", F.lit(True)))
 
     def step(numbered: DataFrame, partition: Sequence[str]) -> DataFrame:

@@ -43,11 +43,10 @@ class Layout:
         pace = seconds_between(F.min("start_time"), F.max("start_time")) / F.count("*")
         sizes = df.groupBy(*keys).agg(F.count("*").alias("n"), pace.alias("seconds_per_row"))
         too_long = sizes.where(F.col("n") > limit)
-        n_long = too_long.count()
-        if not n_long:
+        if too_long.isEmpty():
             return layout
         too_long = materialize(too_long)
-        (densest,) = too_long.agg(F.min("seconds_per_row")).first()
+        n_long, densest = too_long.agg(F.count("*"), F.min("seconds_per_row")).first()
         bucket_seconds = min(max(int((densest or 0) * layout.block_rows), 1), WIDEST_BUCKET)
         return replace(layout, bucket_seconds=bucket_seconds, long_series=too_long.select(*keys), n_long=n_long)
 

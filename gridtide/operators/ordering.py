@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from gridtide.functions.clock import HALF_HOUR, MICROS, interval_index
+from gridtide.functions.clock import HALF_HOUR, grid_phase, interval_index
 from gridtide.operators.joins import salt
 from gridtide.operators.layout import Layout
 
@@ -75,12 +75,7 @@ def over_periods(df: DataFrame, layout: Layout, step: WindowStep, before: int, a
     `step` orders its windows by `SLOT`, which counts half-hours. Rows off the grid meet only rows that are
     off it by as much.
     """
-    slotted = df.withColumns(
-        {
-            SLOT: interval_index("start_time", HALF_HOUR),
-            _PHASE: F.pmod(F.unix_micros("start_time"), HALF_HOUR * MICROS),
-        }
-    )
+    slotted = df.withColumns({SLOT: interval_index("start_time", HALF_HOUR), _PHASE: grid_phase()})
     if layout.fits_tasks:
         slotted = slotted.repartition(*layout.keys)
     return _in_blocks(slotted, layout, [*layout.keys, _PHASE], SLOT, step, before, after).drop(SLOT, _PHASE)

@@ -1,5 +1,6 @@
 """The shape of each series: its distribution, its daily, weekly and yearly profiles, and its trend."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -7,12 +8,14 @@ from pyspark.sql import functions as F
 
 from gridtide.columns import KINDS, SERIES
 from gridtide.functions import clock
-from gridtide.functions.numeric import relative_delta, round_half_even
+from gridtide.functions.numeric import finite, relative_delta, round_half_even
 from gridtide.functions.statistics import sample_std
+from gridtide.operators.joins import lookup
 from gridtide.operators.layout import Layout
 from gridtide.operators.ordering import SLOT, over_periods
 from gridtide.operators.ranks import describe
 from gridtide.operators.reshape import named, stack_rows
+from gridtide.sources.files import materialize
 
 SUMMARY_PERCENTILES = {"5%": 0.05, "25%": 0.25, "50%": 0.5, "75%": 0.75, "95%": 0.95}
 MONTHLY_PERCENTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
@@ -89,18 +92,21 @@ def decompose(wide: DataFrame, layout: Layout) -> DataFrame:
             return F.lag(name, half_day).over(order), F.lead(name, half_day).over(order)
 
         (first, last), (first_slot, last_slot) = ends("actual"), ends(SLOT)
-        day = order.rowsBetween(-half_day, half_day)
         unbroken = last_slot - first_slot == clock.PERIODS_PER_DAY
-        measured = F.count("actual").over(day) == clock.PERIODS_PER_DAY + 1
-        average = (F.sum("actual").over(day) - (first + last) / 2) / clock.PERIODS_PER_DAY
-        return rows.withColumn("trend", F.when(unbroken & measured, average))
+        # A missing actual turns the sum into NaN, which saves counting the frame's values.
+        total = F.sum(F.coalesce("actual", F.lit(math.nan))).over(order.rowsBetween(-half_day, half_day))
+        return rows.withColumn("trend", F.when(unbroken, finite((total - (first + last) / 2) / clock.PERIODS_PER_DAY)))
 
-    trended = over_periods(wide.select(*keys, "start_time", "actual"), layout, add_trend, half_day, half_day)
-    trended = trended.withColumn("period", clock.settlement_columns()["settlement_period"])
+    trended = materialize(over_periods(wide.select(*keys, "start_time", "actual"), layout, add_trend, half_day, half_day))
     detrended = F.col("actual") - F.col("trend")
-    effects = trended.groupBy(*keys, "period").agg(F.avg(detrended).alias("effect"))
-    centred = F.col("effect") - F.avg("effect").over(Window.partitionBy(*keys))
-    pattern = effects.select(*keys, "period", centred.alias("seasonal"))
-    return layout.attach(trended, pattern, also_on=["period"]).select(
-        *keys, "start_time", "actual", "trend", "seasonal", (detrended - F.col("seasonal")).alias("residual")
+    effects = trended.groupBy(*keys, clock.period_of_day().alias("period")).agg(F.avg(detrended).alias("effect"))
+    patterns = effects.groupBy(*keys).agg(
+        F.map_from_entries(F.collect_list(F.struct("period", "effect"))).alias("effects"),
+        F.avg("effect").alias("mean_effect"),
+    )
+    seasonal = F.try_element_at("effects", clock.period_of_day()) - F.col("mean_effect")
+    return (
+        lookup(trended, materialize(patterns), keys)
+        .select(*keys, "start_time", "actual", "trend", seasonal.alias("seasonal"))
+        .withColumn("residual", detrended - F.col("seasonal"))
     )

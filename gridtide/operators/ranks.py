@@ -55,7 +55,7 @@ def spearman(df: DataFrame, layout: Layout, pairs: Pairs) -> DataFrame:
 
     Ties share their average rank. `rho` is null under three rows or if a side is constant.
     """
-    columns = _paired_columns(pairs)
+    columns = list(dict.fromkeys(column for pair in pairs.values() for column in pair))
 
     def short(rows: DataFrame) -> DataFrame:
         ranks = {}
@@ -68,43 +68,52 @@ def spearman(df: DataFrame, layout: Layout, pairs: Pairs) -> DataFrame:
         tests = ({"test_name": name, "n": F.col("n"), "rho": F.col(rho)} for name, rho in zip(pairs, rhos))
         return stack_rows(totals, layout.keys, tests)
 
-    return layout.route(df.dropna(subset=columns), short, lambda rows: spearman_by_counts(rows, layout.keys, pairs))
+    def long(rows: DataFrame) -> DataFrame:
+        cells = materialize(_count_pairs(rows, layout.keys, pairs))
+        return _correlate_cells(_rank_many_cells(cells, [*layout.keys, "test"]), layout.keys, pairs)
+
+    return layout.route(df.dropna(subset=columns), short, long)
+
+
+def spearman_of_few_values(complete: DataFrame, keys: Sequence[str], pairs: Pairs) -> DataFrame:
+    """`spearman` for groups of any size whose columns have few distinct values, such as bins. No nulls."""
+    cells = _count_pairs(complete, keys, pairs)
+    for side in ("x", "y"):
+        order = Window.partitionBy(*keys, "test").orderBy(side)
+        ties = F.sum("weight").over(order.rangeBetween(Window.currentRow, Window.currentRow))
+        cells = cells.withColumn(f"{side}_rank", F.sum("weight").over(order) - (ties - 1) / 2.0)
+    return _correlate_cells(cells, keys, pairs)
 
 
-def spearman_by_counts(complete: DataFrame, keys: Sequence[str], pairs: Pairs) -> DataFrame:
-    """`spearman` for groups of any size. The rows must have all the paired columns."""
-    groups = [*keys, "test"]
-    stacked = stack_rows(
-        complete,
-        keys,
-        (
-            {"test": index, "x": F.col(x).cast("double"), "y": F.col(y).cast("double")}
-            for index, (x, y) in enumerate(pairs.values())
-        ),
+def _count_pairs(complete: DataFrame, keys: Sequence[str], pairs: Pairs) -> DataFrame:
+    """The `weight` of each distinct `x` and `y`, per group and `test` number."""
+    tests = (
+        {"test": index, "x": F.col(x).cast("double"), "y": F.col(y).cast("double")}
+        for index, (x, y) in enumerate(pairs.values())
     )
-    # A value that pairs with very many others, such as an hour or a flag, is salted by its partner.
-    cells = materialize(stacked.groupBy(*groups, "x", "y").agg(F.count("*").alias("weight")))
-    cells = cells.withColumns({"x_salt": salt("y"), "y_salt": salt("x")})
-    ranked = cells
+    return stack_rows(complete, keys, tests).groupBy(*keys, "test", "x", "y").agg(F.count("*").alias("weight"))
+
+
+def _rank_many_cells(cells: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Add `x_rank` and `y_rank`. A value that pairs with very many others, such as a flag, is salted by them."""
+    ranked = cells = cells.withColumns({"x_salt": salt("y"), "y_salt": salt("x")})
     for side in ("x", "y"):
-        counts = cells.groupBy(*groups, F.col(side).alias("value"), f"{side}_salt").agg(
-            F.sum("weight").alias("weight")
-        )
+        values = cells.groupBy(*groups, F.col(side).alias("value"), f"{side}_salt")
         average_rank = F.col("below") + (F.col("ties") + 1) / 2.0
-        ranks = _place_values(counts, groups).select(
+        ranks = _place_values(values.agg(F.sum("weight").alias("weight")), groups).select(
             *groups, F.col("value").alias(side), f"{side}_salt", average_rank.alias(f"{side}_rank")
         )
         ranked = ranked.join(ranks.hint("merge"), [*groups, side, f"{side}_salt"])
-    totals = ranked.groupBy(*groups).agg(
+    return ranked
+
+
+def _correlate_cells(ranked: DataFrame, keys: Sequence[str], pairs: Pairs) -> DataFrame:
+    totals = ranked.groupBy(*keys, "test").agg(
         F.sum("weight").alias("n"), _rank_correlation("x_rank", "y_rank", F.col("weight")).alias("rho")
     )
     return totals.select(*keys, F.lit(list(pairs))[F.col("test")].alias("test_name"), "n", "rho")
 
 
-def _paired_columns(pairs: Pairs) -> list[str]:
-    return list(dict.fromkeys(column for pair in pairs.values() for column in pair))
-
-
 def _value_range() -> Column:
     """A number that never falls as `value` grows, and changes with every thousandth of its size."""
     value = F.col("value")

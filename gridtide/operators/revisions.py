@@ -11,8 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridtide.columns import FEED, KINDS, PERIOD, SERIES
+from gridtide.columns import FEED, FEED_PERIOD, KINDS, PERIOD, SERIES, quoted
 from gridtide.functions.clock import settlement_columns, utc_date, utc_instant
+from gridtide.operators.reshape import named
 
 # The UTC times of day that bound the publications from which the next day's forecast is taken.
 WIDE_WINDOW_OPENS = datetime.time(18, 0, 0)
@@ -20,7 +21,7 @@ WINDOW_OPENS = datetime.time(22, 0, 0)
 DAY_AHEAD_CUTOFF = datetime.time(23, 59, 59)
 
 
-def version(*values: str) -> Column:
+def version(*values: Column | str) -> Column:
     """A publication as a struct whose greatest value is the latest. Ties go by `values`, in order."""
     return F.struct(F.col("publish_time").isNull().alias("undated"), "publish_time", *values)
 
@@ -42,7 +43,7 @@ def known_day_ahead(publications: DataFrame) -> DataFrame:
 def latest_publications(publications: DataFrame, keys: Sequence[str] = FEED) -> DataFrame:
     """The whole latest row for each key and period. Rows without a period are dropped."""
     period = [*keys, "start_time"]
-    others = [f"`{name}`" for name in publications.columns if name not in (*period, "publish_time", "value_mw")]
+    others = quoted(name for name in publications.columns if name not in (*period, "publish_time", "value_mw"))
     return (
         publications.dropna(subset=["start_time"])
         .groupBy(*period)
@@ -57,6 +58,29 @@ def clean_table(publications: DataFrame) -> DataFrame:
     return latest_publications(publications).withColumns(settlement_columns())
 
 
+def with_arrivals(publications: DataFrame) -> DataFrame:
+    """Publications as rows of a tracked clean table, each as if it were its period's only one."""
+    arrivals = [F.col("fetched_at").alias(name) for name in ("inserted_at", "updated_at")]
+    return publications.dropna(subset=["start_time"]).select(*FEED_PERIOD, "publish_time", "value_mw", *arrivals)
+
+
+def tracked_clean_table(rows: DataFrame) -> DataFrame:
+    """`clean_table` with the first arrival of each period, `inserted_at`, and of its latest version, `updated_at`."""
+    earliest_wins = (-F.unix_micros("updated_at")).alias("earliness")
+    return (
+        rows.groupBy(*FEED_PERIOD)
+        .agg(F.max(version("value_mw", earliest_wins)).alias("latest"), F.min("inserted_at").alias("inserted_at"))
+        .select(
+            *FEED_PERIOD,
+            "latest.publish_time",
+            "latest.value_mw",
+            *named(settlement_columns()),
+            "inserted_at",
+            F.timestamp_micros(-F.col("latest.earliness")).alias("updated_at"),
+        )
+    )
+
+
 def day_ahead(forecasts: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
     """The forecast of each period that was current at the end of the day before."""
     return latest_publications(forecasts.where(is_day_ahead()), keys)

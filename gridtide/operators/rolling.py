@@ -8,6 +8,7 @@ subtracted, so a spike leaves no trace once it is out of the frame, and equal va
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -43,52 +44,58 @@ def add_rolling(
 
     A step for `over_rows`, which must reach `width - 1` rows beyond the greatest shift.
     """
-    chunk = Window.partitionBy(*partition, _CHUNK).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    directions = {"end": chunk.orderBy(F.desc(POSITION)), "start": chunk.orderBy(POSITION)}
-    # The same order as the last running aggregate, so that Spark doesn't sort again.
+    chunk = Window.partitionBy(*partition, _CHUNK)
+    from_row = chunk.orderBy(F.desc(POSITION)).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    through_row = chunk.orderBy(POSITION).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # The same order as `through_row`, so that Spark doesn't sort again.
     series = Window.partitionBy(*partition).orderBy(_CHUNK, POSITION)
-    columns = dict.fromkeys(frame.column for frame in frames)
 
     scratch = [_CHUNK]
     rows = rows.withColumn(_CHUNK, F.floor(F.col(POSITION) / width))
-    for part, window in directions.items():
+    for part, window in (("older", from_row), ("newer", through_row)):
         running = {
-            f"_{column}_{part}_{name}": aggregate(column).over(window)
-            for column in columns
+            f"_{frame.column}_{part}_{name}": aggregate(frame.column).over(window)
+            for frame in frames
             for name, aggregate in _RUNNING.items()
         }
         rows = rows.withColumns(running)
         scratch += running
 
-    parts, results = {}, {}
+    # A frame that begins with a chunk is that whole chunk, and has no older part.
+    inside_chunk, always = F.pmod(POSITION, width) != 0, F.lit(True)
+    fetched, results = {}, {}
     for frame in frames:
-        spans_two_chunks = F.pmod(F.col(POSITION) - frame.shift + 1, width) != 0
-        for name in _RUNNING:
-            older = F.lag(f"_{frame.column}_end_{name}", frame.shift + width - 1).over(series)
-            parts[f"_{frame.mean}_older_{name}"] = F.when(spans_two_chunks, older)
-            parts[f"_{frame.mean}_newer_{name}"] = F.lag(f"_{frame.column}_start_{name}", frame.shift).over(series)
-        results[frame.mean], results[frame.std] = _combine(
-            _Part(f"_{frame.mean}_older"), _Part(f"_{frame.mean}_newer"), min_values
-        )
-    return rows.withColumns(parts).withColumns(results).drop(*scratch, *parts)
+        parts = []
+        for part, back, counts in (("older", frame.shift + width - 1, inside_chunk), ("newer", frame.shift, always)):
+            names = [f"_{frame.mean}_{part}_{field}" for field in _Part._fields]
+            values = _running_part(f"_{frame.column}_{part}", counts)
+            fetched |= {name: F.lag(value, back, 0.0).over(series) for name, value in zip(names, values)}
+            parts.append(_Part(*map(F.col, names)))
+        results[frame.mean], results[frame.std] = _combine(*parts, min_values)
+    return rows.withColumns(fetched).withColumns(results).drop(*scratch, *fetched)
 
 
-class _Part:
-    """The count, sum, mean and squared deviations of one part of a frame, which may be empty."""
+class _Part(NamedTuple):
+    """The count, sum, mean and squared deviations of one part of a frame; all 0 if it has no values."""
 
-    def __init__(self, prefix: str):
-        variance = F.col(f"{prefix}_var")
-        self.n = F.zeroifnull(f"{prefix}_n")
-        self.total = F.zeroifnull(f"{prefix}_sum")
-        self.squares = F.zeroifnull(variance) * self.n
-        # A sum of equal values over their count can miss the value by a rounding step.
-        self.mean = F.when(variance == 0, F.col(f"{prefix}_max")).when(variance > 0, self.total / self.n)
+    n: Column
+    total: Column
+    mean: Column
+    squares: Column
+
+
+def _running_part(prefix: str, counts: Column) -> _Part:
+    n, total, variance, largest = (F.col(f"{prefix}_{name}") for name in _RUNNING)
+    # A sum of equal values over their count can miss the value by a rounding step.
+    mean = F.when(variance > 0, total / n).otherwise(largest)
+    return _Part(*(F.when(counts & (n > 0), value).otherwise(0.0) for value in (n, total, mean, variance * n)))
 
 
 def _combine(older: _Part, newer: _Part, min_values: int) -> tuple[Column, Column]:
+    """Kept short, because Spark copies these expressions into every filter on the results."""
     n = older.n + newer.n
-    step = F.zeroifnull(newer.mean - older.mean)
-    squares = older.squares + newer.squares + step * step * (older.n * newer.n / n)
+    step = newer.mean - older.mean
+    squares = older.squares + newer.squares + step * step * older.n * newer.n / n
     mean = F.when(n >= max(min_values, 1), (older.total + newer.total) / n)
     std = F.when(n >= max(min_values, 2), F.sqrt(squares / (n - 1)))
     return mean, std

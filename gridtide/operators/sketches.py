@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gridtide.functions.clock import utc_month_start
 from gridtide.operators.joins import lookup
-from gridtide.operators.ranks import Pairs, spearman_by_counts
+from gridtide.operators.ranks import Pairs, spearman_of_few_values
 from gridtide.sources.files import materialize
 
 # A percentile's rank is off by at most a thousandth of the rows.
@@ -72,4 +72,4 @@ def estimate_rank_correlation(
             }
         )
     bins = {name: 2 * F.col(f"{name}_bin") + edge(name, 0).eqNullSafe(F.col(name)).cast("int") for name in continuous}
-    return spearman_by_counts(rows.withColumns(bins), pools, pairs)
+    return spearman_of_few_values(rows.withColumns(bins), pools, pairs)

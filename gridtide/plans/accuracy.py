@@ -8,7 +8,7 @@ from gridtide.functions import clock
 from gridtide.functions.numeric import forecast_error
 from gridtide.operators import accuracy, revisions, sketches
 from gridtide.operators.backfill import wanted_records
-from gridtide.plans.analysis import measured_history
+from gridtide.plans.inputs import measured_history
 from gridtide.sources import payloads
 from gridtide.sources.tables import read_history, read_payloads, read_publications
 

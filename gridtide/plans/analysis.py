@@ -9,21 +9,16 @@ from gridtide.columns import KINDS, PERIOD, SERIES
 from gridtide.operators import anomalies, profiles, revisions, significance, sketches
 from gridtide.operators.layout import Layout
 from gridtide.operators.ordering import first_rows
+from gridtide.plans.inputs import measured_history
 from gridtide.session import run_together
-from gridtide.sources.files import Outputs
-from gridtide.sources.tables import WIDE, read_history, read_publications
+from gridtide.sources.files import Outputs, spread
+from gridtide.sources.tables import read_history, read_publications
 
 PREVIEW_ROWS = 5
 PREVIEW_ANOMALIES = 20
 BAND_COLUMNS = ("actual_mean_7d", "actual_std_7d", "forecast_mean_7d", "forecast_std_7d")
 
 
-def measured_history(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Layout]:
-    """The wide archive without any extra columns, and its layout."""
-    history = read_history(spark, data_dir).select(*WIDE)
-    return history, Layout.measure(history)
-
-
 def _write_summary(history: DataFrame, layout: Layout, out: Outputs) -> DataFrame:
     summary = out.table("summary", profiles.compare_summaries(history, layout))
     out.report("summary", profiles.summary_for_reading(summary))
@@ -180,5 +175,6 @@ def hypothesis_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_rank_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the five rank correlations over all areas together, without ranking every row."""
-    pairs = significance.add_error_context(read_history(spark, data_dir).dropna(subset=list(KINDS)))
+    complete = spread(read_history(spark, data_dir), *PERIOD).dropna(subset=list(KINDS))
+    pairs = significance.add_error_context(complete)
     return sketches.estimate_rank_correlation(pairs, ["series"], significance.RANK_TESTS, [*KINDS, "error"])

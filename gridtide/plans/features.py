@@ -4,16 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridtide.columns import PERIOD
 from gridtide.operators import features
-from gridtide.operators.layout import Layout
-from gridtide.plans.analysis import measured_history
+from gridtide.plans.inputs import measured_history
 from gridtide.sources.files import Outputs
-from gridtide.sources.tables import read_history
 
 
 def engineer_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Add the ten lag, rolling, calendar and error features to the wide table, and save it by series."""
-    history = read_history(spark, data_dir)
-    engineered = features.add_features(history, Layout.measure(history))
+    engineered = features.add_features(*measured_history(spark, data_dir, keep_extras=True))
     return Outputs(spark, out_dir).table("engineered", engineered, ["series"])
 
 

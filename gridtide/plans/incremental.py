@@ -16,7 +16,7 @@ from gridtide.operators.features import add_features, extend_features
 from gridtide.operators.layout import Layout
 from gridtide.sources.files import Outputs
 from gridtide.sources.stored_table import StoredTable
-from gridtide.sources.tables import COMBINED, read_history, read_publications
+from gridtide.sources.tables import read_history, read_publications
 
 DEFAULT_FETCH_CUTOFF = datetime.datetime(2025, 11, 10, tzinfo=datetime.UTC)
 DEFAULT_PERIOD_CUTOFF = datetime.datetime(2025, 11, 3, tzinfo=datetime.UTC)
@@ -24,7 +24,7 @@ DEFAULT_PERIOD_CUTOFF = datetime.datetime(2025, 11, 3, tzinfo=datetime.UTC)
 
 def merge_into_clean(table: StoredTable, publications: DataFrame, batch_id: int | None = None) -> None:
     """Upsert publications into a clean table. Old or repeated ones change nothing."""
-    table.upsert(publications.select(*COMBINED).dropna(subset=["start_time"]), revisions.clean_table, batch_id)
+    table.upsert(revisions.with_arrivals(publications), revisions.tracked_clean_table, batch_id)
 
 
 def merge_into_wide(table: StoredTable, publications: DataFrame, batch_id: int | None = None) -> None:
@@ -47,10 +47,13 @@ def upsert_clean_table(
     is_new = F.col("fetched_at") >= instant(cutoff)
     if not table.exists():
         merge_into_clean(table, publications.where(~is_new))
-    before = table.read()
     merge_into_clean(table, publications.where(is_new))
-    values = ["publish_time", "value_mw"]
-    return revisions.changed_rows(before, table.read(), FEED_PERIOD, values).select(*FEED_PERIOD, *values, "outcome")
+    outcome = (
+        F.when(F.col("inserted_at") >= instant(cutoff), "inserted")
+        .when(F.col("updated_at") >= instant(cutoff), "updated")
+        .otherwise("unchanged")
+    )
+    return table.read().select(*FEED_PERIOD, "publish_time", "value_mw", outcome.alias("outcome"))
 
 
 def refresh_wide_table(

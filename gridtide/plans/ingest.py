@@ -11,7 +11,7 @@ from gridtide.operators import backfill
 from gridtide.operators.revisions import latest_publications
 from gridtide.sources import payloads
 from gridtide.sources.feed_tree import Leaf, write_feed_tree
-from gridtide.sources.files import Outputs
+from gridtide.sources.files import Outputs, spread
 from gridtide.sources.tables import read_payloads, read_table
 
 log = logging.getLogger(__name__)
@@ -72,9 +72,8 @@ def payload_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 def backfill_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the calls that the backfill orders stand for: one per order, day and feed, with its bounds."""
-    days = backfill.ordered_days(read_table(spark, data_dir, "backfill_requests"))
-    calls = backfill.for_each_feed(days.select("request_id", "area_id", "request_day"))
-    return calls.withColumns(backfill.call_bounds())
+    days = backfill.ordered_days(spread(read_table(spark, data_dir, "backfill_requests"), "request_id"))
+    return backfill.calls_with_bounds(days.select("request_id", "area_id", "request_day"))
 
 
 def backfill_outstanding(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

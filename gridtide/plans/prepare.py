@@ -12,10 +12,11 @@ from gridtide.operators import audits, revisions
 from gridtide.operators.layout import Layout
 from gridtide.operators.ordering import VALID_SHARE, chronological, is_train, is_valid, split_by_time
 from gridtide.plans.ingest import DEFAULT_TODAY, FEED_TREE, collect_feeds
+from gridtide.plans.inputs import measured_history
 from gridtide.session import run_together
 from gridtide.sources.feed_tree import ALL_LEAVES, DEMAND_LEAVES, Leaf, read_feed_tree, restore_feed_tree
 from gridtide.sources.files import Outputs, write_both_formats
-from gridtide.sources.tables import COMBINED, load_combined, read_history, read_payloads, read_table, table_path
+from gridtide.sources.tables import COMBINED, load_combined, read_payloads, read_table, table_path
 
 
 @dataclass(frozen=True)
@@ -131,5 +132,4 @@ def ingest_and_prepare(
 
 def split_counts(spark: SparkSession, data_dir: str, valid_share: float = VALID_SHARE) -> DataFrame:
     """Show how many rows of each archived series would train and validate, and when validation starts."""
-    history = read_history(spark, data_dir)
-    return audits.count_splits(split_by_time(history, Layout.measure(history), valid_share))
+    return audits.count_splits(split_by_time(*measured_history(spark, data_dir), valid_share))

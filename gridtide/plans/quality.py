@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridtide.columns import FEED_PERIOD, PERIOD
+from gridtide.columns import PERIOD
 from gridtide.functions.clock import SETTLEMENT_ZONE
 from gridtide.operators import audits, sketches
 from gridtide.sources.files import Outputs, spread
@@ -23,8 +23,7 @@ def coercion_report(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def day_count_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the UTC days on which a feed has an implausible number of periods."""
-    periods = read_table(spark, data_dir, "publications").select(*FEED_PERIOD).dropna().distinct()
-    return audits.implausible_days(periods)
+    return audits.implausible_days(read_table(spark, data_dir, "publications"))
 
 
 def local_day_audit(spark: SparkSession, data_dir: str, zone: str = SETTLEMENT_ZONE) -> DataFrame:

@@ -16,6 +16,8 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Spark's default, INT96, carries no statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A series that passes the size check stays in the window operator's fast buffer.
+    "spark.sql.windowExec.buffer.in.memory.threshold": "100000",
     # Recording a Python call site for every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -5,8 +5,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridtide.columns import quoted
 from gridtide.session import fresh_folder
-from gridtide.sources.filesystem import exists
+from gridtide.sources.filesystem import exists, list_names
 
 log = logging.getLogger(__name__)
 
@@ -52,10 +53,18 @@ def spread(scan: DataFrame, *keys: str) -> DataFrame:
     return scan.repartition(cores, *keys) if splits <= FEW_SPLITS and splits < cores else scan
 
 
+def overwrite_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Replace the whole table, even if the session overwrites only the partitions that it has rows for."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
+
+
 def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Overwrite a Parquet table and return it as stored, so that later steps don't compute it again."""
-    df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+    overwrite_parquet(df, path, partition_by)
+    if partition_by and not any("=" in name for name in list_names(df.sparkSession, path)):
+        # Without rows there are no partitions, and so no file to tell later readers the schema.
+        df.limit(0).write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*quoted(df.columns))
 
 
 def write_csv(df: DataFrame, path: str) -> None:

@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
 from gridtide.functions.clock import utc_date
+from gridtide.sources.files import overwrite_parquet
 from gridtide.sources.filesystem import list_names, publish_text, read_text
 
 GRAIN_SETTING = "spark.gridtide.partitionGrain"
 GRAINS = ("day", "week", "month")
-_PARTITION = "span"
+MANY_SPANS = 32
+_PARTITION = "stored_span"
 
 
 @dataclass(frozen=True)
@@ -76,16 +78,18 @@ class StoredTable:
         return {span for (span,) in rows.select(self._span(rows)).distinct().collect()}
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        self._commit(rows, self.manifest.folders, batch_id, by_span=False)
+        self._commit(rows, self.manifest.folders, batch_id)
 
     def replace(self, rows: DataFrame, batch_id: int | None = None, notes: dict | None = None) -> None:
         """Make `rows` the whole table. `notes` are a few values that take effect together with them."""
-        self._commit(rows, [], batch_id, by_span=False, notes=notes)
+        self._commit(rows, [], batch_id, notes=notes)
 
     def replace_spans(self, rows: DataFrame, spans: Collection[str], batch_id: int | None = None) -> None:
         """Make `rows` the whole content of `spans`; a span that gets no row becomes empty."""
         untouched = [name for name in self.manifest.folders if _span_of(name) not in spans]
-        self._commit(rows, untouched, batch_id, by_span=True)
+        spanned = rows.select("*", self._span(rows))
+        # Every task writes a file to every span. Where that makes too many, one more shuffle groups the rows.
+        self._commit(spanned.hint("rebalance", _PARTITION) if len(spans) > MANY_SPANS else spanned, untouched, batch_id)
 
     def upsert(
         self,
@@ -100,8 +104,7 @@ class StoredTable:
         """
         if self.includes(batch_id):
             return
-        if spans is None:
-            spans = self.spans_of(rows) if self.exists() else ()
+        spans = self.spans_of(rows) if spans is None else spans
         self.replace_spans(resolve(self.with_rows(rows, spans)), spans, batch_id)
 
     def superseded_folders(self) -> list[str]:
@@ -117,30 +120,24 @@ class StoredTable:
         first_day = date if self.manifest.grain == "day" else F.trunc(date, self.manifest.grain)
         return F.coalesce(first_day.cast("string"), F.lit("undated")).alias(_PARTITION)
 
-    def _commit(
-        self, rows: DataFrame, kept: list[str], batch_id: int | None, by_span: bool, notes: dict | None = None
-    ) -> None:
+    def _commit(self, rows: DataFrame, kept: list[str], batch_id: int | None, notes: dict | None = None) -> None:
         if self.includes(batch_id):
             return
         version = self.manifest.version + 1
         folder = _version_folder(version)
         target = f"{self.path}/{folder}"
-        if by_span:
-            # Rebalancing splits a large span among tasks and gives a small one a single file.
-            spanned = rows.select("*", self._span(rows)).hint("rebalance", _PARTITION)
-            spanned.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(
-                target, partitionBy=_PARTITION
-            )
+        if _PARTITION in rows.columns:
+            overwrite_parquet(rows, target, [_PARTITION])
             names = list_names(self.spark, target)
             written = [f"{folder}/{name}" for name in names if name.startswith(f"{_PARTITION}=")]
         else:
-            rows.write.mode("overwrite").parquet(target)
+            overwrite_parquet(rows, target)
             written = [folder]
         manifest = Manifest(
             grain=self.manifest.grain,
             version=version,
             folders=kept + written,
-            schema=rows.schema.jsonValue(),
+            schema=rows.drop(_PARTITION).schema.jsonValue(),
             batch_id=self.manifest.batch_id if batch_id is None else batch_id,
             notes=notes or {},
         )

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructField, TimestampType
 
-from gridtide.columns import FEED, PERIOD, require_columns
+from gridtide.columns import FEED, PERIOD, quoted, require_columns
 from gridtide.functions.cells import parse_number, parse_time
 from gridtide.functions.numeric import finite
 from gridtide.sources.files import read_parquet_or_csv, spread
@@ -64,7 +64,7 @@ def coerce(df: DataFrame, schema: Schema) -> DataFrame:
     """
     fields = {field.name: field for field in df.schema}
     typed = [_typed(fields.get(name), type_name).alias(name) for name, type_name in schema.items()]
-    return df.select(*typed, *(df[index] for index, name in enumerate(fields) if name not in schema))
+    return df.select(*typed, *quoted(name for name in fields if name not in schema))
 
 
 def _typed(field: StructField | None, type_name: str) -> Column:

@@ -1,6 +1,7 @@
 """Following a landing folder as a stream, and replaying an archived table through one."""
 
 from collections.abc import Callable
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,8 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gridtide.functions.clock import HOUR, interval_index
-from gridtide.sources.files import spread
-from gridtide.sources.filesystem import exists, publish_text
+from gridtide.session import run_together
+from gridtide.sources.files import overwrite_parquet, spread
+from gridtide.sources.filesystem import exists, list_names, move
 from gridtide.sources.tables import Schema, coerce, ddl
 
 REPLAY_BATCHES = 3
@@ -40,17 +42,18 @@ def replay(
     interrupted carries on where it was when given the same `folder`.
     """
     spark = archive.sparkSession
-    landing = f"{folder}/landing"
-    for number, in_delivery in enumerate(_deliveries(archive, arrival, batches)):
-        receipt = f"{folder}/delivered/{number}"
-        if exists(spark, receipt):
-            continue
-        delivery = f"{landing}/{number}"
-        if not exists(spark, f"{delivery}/_COMPLETE"):
-            spread(archive.where(in_delivery).select(*schema), arrival).write.mode("overwrite").parquet(delivery)
-            publish_text(spark, f"{delivery}/_COMPLETE", "")
+    staging, landing = f"{folder}/staging", f"{folder}/landing"
+    if not exists(spark, landing):
+        writes = [
+            partial(overwrite_parquet, spread(archive.where(rows).select(*schema), arrival), f"{staging}/{number}")
+            for number, rows in enumerate(_deliveries(archive, arrival, batches))
+        ]
+        run_together(spark, *writes)
+    else:
+        follow(spark, landing, schema, sink, f"{folder}/checkpoint").awaitTermination()
+    for delivery in sorted(list_names(spark, staging), key=int):
+        move(spark, f"{staging}/{delivery}", f"{landing}/{delivery}")
         follow(spark, landing, schema, sink, f"{folder}/checkpoint").awaitTermination()
-        publish_text(spark, receipt, "")
 
 
 def _deliveries(archive: DataFrame, arrival: str, batches: int) -> list[Column]:

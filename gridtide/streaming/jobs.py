@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from gridtide.columns import SERIES
 from gridtide.models import bias
 from gridtide.operators.components import FUELS, ZONES
-from gridtide.operators.layout import Layout
+from gridtide.plans.inputs import measured_history
 from gridtide.sources.files import Outputs
-from gridtide.sources.tables import SCHEMAS, read_history, read_table
+from gridtide.sources.tables import SCHEMAS, read_table
 from gridtide.streaming import upserts
 from gridtide.streaming.feed import REPLAY_BATCHES, Sink, replay
 from gridtide.streaming.ordered import AnomalyAlerts, SettledActuals
@@ -94,8 +94,7 @@ def stream_corrected_forecasts(
 ) -> DataFrame:
     """Fit and save each series' bias correction, then apply it to forecasts as they are published."""
     out = Outputs(spark, out_dir)
-    history = read_history(spark, data_dir)
-    lines = out.table("corrections", bias.fit_lines(bias.split_pairs(history, Layout.measure(history)), SERIES))
+    lines = out.table("corrections", bias.fit_lines(bias.split_pairs(*measured_history(spark, data_dir)), SERIES))
     sink = upserts.corrected_forecasts(out, lines)
     _replay_table(data_dir, "publications", sink, out, batches)
     return sink.table.read()

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridtide.columns import FEED_PERIOD, KINDS, PERIOD, SERIES
+from gridtide.columns import KINDS, PERIOD, SERIES
 from gridtide.functions.numeric import forecast_error
 from gridtide.models.bias import corrected
 from gridtide.operators import audits, backfill, components, revisions
@@ -74,8 +74,9 @@ def _table(out: Outputs, name: str) -> StoredTable:
     return StoredTable(out.spark, out.path(name))
 
 
-def _derived(out: Outputs, name: str, state: Upsert, derive: Transform, time: str = "start_time") -> DerivedUpsert:
-    return DerivedUpsert(state, StoredTable(out.spark, out.path(name), time, state.table.manifest.grain), derive)
+def _derived(out: Outputs, name: str, state: Upsert, derive: Transform) -> DerivedUpsert:
+    table = StoredTable(out.spark, out.path(name), state.table.time_column, state.table.manifest.grain)
+    return DerivedUpsert(state, table, derive)
 
 
 def resolved_feeds(out: Outputs) -> ResolvedFeeds:
@@ -117,16 +118,13 @@ def component_totals(out: Outputs, feed: components.Components) -> DerivedUpsert
 
 def day_counts(out: Outputs) -> DerivedUpsert:
     """The number of periods in every feed's days. A period counts once, in however many batches it appears."""
-    periods = Upsert(
-        _table(out, "periods_seen"),
-        lambda batch: batch.select(*FEED_PERIOD, "fetched_at").dropna(subset=["start_time"]),
-        lambda rows: rows.groupBy(*FEED_PERIOD).agg(F.max("fetched_at").alias("fetched_at")),
+    last_fetched = F.max("last_fetched_at").alias("last_fetched_at")
+    marks = Upsert(
+        StoredTable(out.spark, out.path("periods_seen"), "settlement_date"),
+        lambda batch: audits.mark_periods(batch, F.col("fetched_at").alias("last_fetched_at")),
+        lambda rows: audits.merge_marks(rows, last_fetched),
     )
-
-    def count(seen: DataFrame) -> DataFrame:
-        return audits.count_days(seen, F.max("fetched_at").alias("last_fetched_at"))
-
-    return _derived(out, "day_counts", periods, count, time="settlement_date")
+    return _derived(out, "day_counts", marks, lambda seen: audits.count_days(seen, last_fetched))
 
 
 def forecast_errors(out: Outputs) -> DerivedUpsert:
