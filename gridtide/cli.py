@@ -23,10 +23,21 @@ from gridtide.plans import (
     screening,
 )
 from gridtide.session import build_session
-from gridtide.sources.files import write_parquet
 from gridtide.streaming import jobs as streams
 
-JOB_MODULES = (ingest, resolve, prepare, quality, incremental, analysis, accuracy, features, screening, forecasting, streams)
+JOB_MODULES = (
+    ingest,
+    resolve,
+    prepare,
+    quality,
+    incremental,
+    analysis,
+    accuracy,
+    features,
+    screening,
+    forecasting,
+    streams,
+)
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -60,7 +71,7 @@ def build_parser() -> argparse.ArgumentParser:
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("data_dir", help="the folder of the input tables")
-        command.add_argument("--save", metavar="PATH", help="overwrite PATH with the result instead of showing it")
+        command.add_argument("--save", metavar="PATH", help="write the result to a new Parquet table")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             option = f"--{parameter.name.replace('_', '-')}"
             default = {"default": parameter.default, "help": "default: %(default)s"}
@@ -75,6 +86,6 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("gridtide").setLevel(logging.INFO)
     result = job(SparkSession.getActiveSession() or build_session(), **options)
     if save:
-        write_parquet(result, save)
+        result.write.parquet(save)
     else:
         result.show(truncate=False)

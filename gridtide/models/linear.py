@@ -14,10 +14,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from gridtide.columns import require_columns
+from gridtide.columns import quoted, require_columns
 from gridtide.models import least_squares
 from gridtide.models.moments import Moments, solve_groups
-from gridtide.operators.joins import lookup
+from gridtide.operators.layout import Layout
 from gridtide.sources.filesystem import exists
 
 _COEFFICIENT = "coef_"
@@ -112,7 +112,18 @@ def load_models(spark: SparkSession, path: str) -> DataFrame:
     return models
 
 
-def score(rows: DataFrame, stored_models: DataFrame, on: Sequence[str], name: str, how: str = "inner") -> DataFrame:
-    """Add the stored models' prediction as `name`. A `left` join keeps rows without a model, with null."""
-    require_columns(rows, [*on, *model_inputs(stored_models)], "The table to score")
-    return lookup(rows, stored_models, on, how).select(*rows.columns, prediction(stored_models).alias(name))
+def score(
+    rows: DataFrame,
+    stored_models: DataFrame,
+    layout: Layout,
+    name: str,
+    groups: Sequence[str] | None = None,
+    how: str = "inner",
+) -> DataFrame:
+    """Add the prediction of each row's stored model as `name`. Models are per series unless `groups` are given.
+
+    A `left` join keeps the rows that have no model, with null.
+    """
+    require_columns(rows, model_inputs(stored_models), "The table to score")
+    joined = layout.attach_stored(rows, stored_models, groups, how)
+    return joined.select(*quoted(rows.columns), prediction(stored_models).alias(name))

@@ -6,8 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SALTS = 64
+# The tables joined this way hold one model or less per row, so this many rows are some tens of megabytes.
 BROADCAST_ROWS = 20_000
+
 _SALT = "_salt"
+_SHARES = "_shares"
 
 
 def salt(*columns: str) -> Column:
@@ -15,17 +18,29 @@ def salt(*columns: str) -> Column:
     return F.pmod(F.xxhash64(*columns), SALTS).cast("int")
 
 
-def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join with each key's rows shared among `SALTS` tasks, each of which gets a copy of its match."""
-    copies = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    salted = rows.withColumn(_SALT, salt("start_time"))
-    return salted.join(copies.hint("shuffle_hash"), [*on, _SALT], how).drop(_SALT)
+def salted_join(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", few_hot_keys: DataFrame | None = None
+) -> DataFrame:
+    """Join with a key's rows shared among `SALTS` tasks by their time, each of which gets a copy of the match.
+
+    Every key is treated so, unless `few_hot_keys` lists those that need it. That list is broadcast.
+    """
+
+    def with_shares(df: DataFrame) -> DataFrame:
+        if few_hot_keys is None:
+            return df.withColumn(_SHARES, F.lit(SALTS))
+        hot = F.broadcast(few_hot_keys.withColumn(_SHARES, F.lit(SALTS)))
+        return df.join(hot, few_hot_keys.columns, "left").fillna(1, [_SHARES])
+
+    copies = with_shares(table).withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.col(_SHARES) - 1)))
+    salted = with_shares(rows).withColumn(_SALT, salt("start_time") % F.col(_SHARES))
+    return salted.drop(_SHARES).join(copies.drop(_SHARES).hint("shuffle_hash"), [*on, _SALT], how).drop(_SALT)
 
 
 def lookup(
     rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", table_rows: int | None = None
 ) -> DataFrame:
-    """Join to a stored table of narrow rows: by broadcast if a count shows it small, else by salting."""
+    """Join to a stored table: by broadcast if a count shows it to be small, else by salting."""
     if (table.count() if table_rows is None else table_rows) <= BROADCAST_ROWS:
         return rows.join(F.broadcast(table), list(on), how)
     return salted_join(rows, table, on, how)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from gridtide.columns import SERIES
 from gridtide.functions.clock import DAY, seconds_between
-from gridtide.operators.joins import lookup, salted_join
+from gridtide.operators import joins
 from gridtide.sources.files import materialize
 
 TASK_ROWS_SETTING = "spark.gridtide.taskRows"
@@ -61,15 +61,32 @@ class Layout:
         """Apply `short` to the series that fit one task and `long` to the others, and join the results up."""
         if self.fits_tasks:
             return short(df)
-        short_rows = lookup(df, self.long_series, self.keys, "left_anti", self.n_long)
-        long_rows = lookup(df, self.long_series, self.keys, "left_semi", self.n_long)
+        short_rows = joins.lookup(df, self.long_series, self.keys, "left_anti", self.n_long)
+        long_rows = joins.lookup(df, self.long_series, self.keys, "left_semi", self.n_long)
         return short(short_rows).unionByName(long(long_rows))
 
     def attach(
-        self, rows: DataFrame, per_series: DataFrame, how: str = "inner", also_on: Sequence[str] = ()
+        self, rows: DataFrame, table: DataFrame, on: Sequence[str] | None = None, how: str = "inner"
     ) -> DataFrame:
-        """Give rows the columns of a table with a few rows per series. It grows, so it isn't broadcast."""
-        on = [*self.keys, *also_on]
-        if self.fits_tasks:
-            return rows.join(per_series.hint("shuffle_hash"), on, how)
-        return salted_join(rows, per_series, on, how)
+        """Join rows to a table with a few rows per series. It grows with the data, so it is shuffled.
+
+        `on` defaults to the keys. With fewer columns than those, the groups are unmeasured and all are salted.
+        """
+        on = list(on or self.keys)
+        within_series = set(self.keys).issubset(on)
+        if within_series and self.fits_tasks:
+            return rows.join(table.hint("shuffle_hash"), on, how)
+        few_hot_keys = self.long_series if within_series and self.n_long <= joins.BROADCAST_ROWS else None
+        return joins.salted_join(rows, table, on, how, few_hot_keys)
+
+    def attach_stored(
+        self, rows: DataFrame, stored: DataFrame, on: Sequence[str] | None = None, how: str = "inner"
+    ) -> DataFrame:
+        """`attach` for a stored table, which is cheap to count and is broadcast if that shows it to be small."""
+        if stored.count() <= joins.BROADCAST_ROWS:
+            return rows.join(F.broadcast(stored), list(on or self.keys), how)
+        return self.attach(rows, stored, on, how)
+
+    def staged(self, df: DataFrame) -> DataFrame:
+        """Store a costly result if long series are present, since the plans for those read their input twice."""
+        return df if self.fits_tasks else materialize(df)

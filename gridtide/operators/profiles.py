@@ -10,7 +10,6 @@ from gridtide.columns import KINDS, SERIES
 from gridtide.functions import clock
 from gridtide.functions.numeric import finite, relative_delta, round_half_even
 from gridtide.functions.statistics import sample_std
-from gridtide.operators.joins import lookup
 from gridtide.operators.layout import Layout
 from gridtide.operators.ordering import SLOT, over_periods
 from gridtide.operators.ranks import describe
@@ -97,7 +96,8 @@ def decompose(wide: DataFrame, layout: Layout) -> DataFrame:
         total = F.sum(F.coalesce("actual", F.lit(math.nan))).over(order.rowsBetween(-half_day, half_day))
         return rows.withColumn("trend", F.when(unbroken, finite((total - (first + last) / 2) / clock.PERIODS_PER_DAY)))
 
-    trended = materialize(over_periods(wide.select(*keys, "start_time", "actual"), layout, add_trend, half_day, half_day))
+    actuals = wide.select(*keys, "start_time", "actual")
+    trended = materialize(over_periods(actuals, layout, add_trend, before=half_day, after=half_day))
     detrended = F.col("actual") - F.col("trend")
     effects = trended.groupBy(*keys, clock.period_of_day().alias("period")).agg(F.avg(detrended).alias("effect"))
     patterns = effects.groupBy(*keys).agg(
@@ -106,7 +106,7 @@ def decompose(wide: DataFrame, layout: Layout) -> DataFrame:
     )
     seasonal = F.try_element_at("effects", clock.period_of_day()) - F.col("mean_effect")
     return (
-        lookup(trended, materialize(patterns), keys)
+        layout.attach_stored(trended, materialize(patterns))
         .select(*keys, "start_time", "actual", "trend", seasonal.alias("seasonal"))
         .withColumn("residual", detrended - F.col("seasonal"))
     )

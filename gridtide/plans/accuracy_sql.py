@@ -58,7 +58,8 @@ SMOOTHED_FORECAST = f"""
 WITH {HISTORY},
 smoothed AS (
     SELECT *, avg(forecast) OVER (
-        PARTITION BY area_id, series, width ORDER BY start_time ROWS BETWEEN width // 2 PRECEDING AND width // 2 FOLLOWING
+        PARTITION BY area_id, series, width ORDER BY start_time
+        ROWS BETWEEN width // 2 PRECEDING AND width // 2 FOLLOWING
     ) AS smooth
     FROM (SELECT *, unnest([1, 3, 5, 9]) AS width FROM history))
 SELECT area_id, series, width, count(*) AS n, {errors("actual - smooth")},

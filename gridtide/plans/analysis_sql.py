@@ -36,7 +36,9 @@ WITH {HISTORY} SELECT *, (row_number() OVER w)::INT AS row_no FROM history {IN_T
 
 SUMMARY_COMPARE = f"""
 WITH {HISTORY},
-lists AS (SELECT area_id, series, {_ten_statistics("actual")} AS a, {_ten_statistics("forecast")} AS f FROM history GROUP BY ALL),
+lists AS (
+    SELECT area_id, series, {_ten_statistics("actual")} AS a, {_ten_statistics("forecast")} AS f
+    FROM history GROUP BY ALL),
 listed AS (
     SELECT area_id, series, unnest(generate_series(1, 10))::INT AS stat_order,
         unnest(['count', 'mean', 'std', 'min', '5%', '25%', '50%', '75%', '95%', 'max']) AS stat,
@@ -86,7 +88,8 @@ FROM history"""
 
 ZSCORE_ANOMALIES = f"""
 WITH {_anomalies("forecast")}
-SELECT area_id, series, start_time, actual, zscore_7d, row_number() OVER w AS anomaly_no FROM anomalies {IN_TIME_ORDER}"""
+SELECT area_id, series, start_time, actual, zscore_7d, row_number() OVER w AS anomaly_no
+FROM anomalies {IN_TIME_ORDER}"""
 
 ZSCORE_ANOMALIES_OWN_BASELINE = f"""
 WITH {_anomalies("actual")}

@@ -105,7 +105,8 @@ HAVING count(*) FILTER (status = 'ok') = 0"""
 
 def _feed(series: str, kind: str) -> str:
     return f"""WITH {AREA_LEVEL}
-        SELECT area_id, publish_time, start_time, value_mw FROM area_level WHERE series = '{series}' AND kind = '{kind}'"""
+        SELECT area_id, publish_time, start_time, value_mw FROM area_level
+        WHERE series = '{series}' AND kind = '{kind}'"""
 
 
 FEED_FORECAST_SUPPLY = _feed("supply", "forecast")

@@ -19,12 +19,14 @@ days AS (
     SELECT area_id, kind, start_time::DATE AS day, count(DISTINCT start_time) AS n
     FROM lines WHERE start_time IS NOT NULL GROUP BY ALL),
 line_counts AS (
-    SELECT area_id, count(*) FILTER (kind = 'actual') AS actual_rows, count(*) FILTER (kind = 'forecast') AS forecast_rows
+    SELECT area_id, count(*) FILTER (kind = 'actual') AS actual_rows,
+        count(*) FILTER (kind = 'forecast') AS forecast_rows
     FROM lines GROUP BY ALL),
 day_counts AS (
     SELECT area_id, sum(n)::BIGINT AS clean_rows, count(*) FILTER (n NOT IN (46, 48, 50)) AS bad_days
     FROM days GROUP BY ALL),
-split_counts AS (SELECT area_id, {_SPLIT_COUNTS} FROM (SELECT *, {split()} AS split FROM ({wide("lines")})) GROUP BY ALL)
+split_counts AS (
+    SELECT area_id, {_SPLIT_COUNTS} FROM (SELECT *, {split()} AS split FROM ({wide("lines")})) GROUP BY ALL)
 SELECT area_id, actual_rows, forecast_rows, coalesce(clean_rows, 0) AS clean_rows, coalesce(bad_days, 0) AS bad_days,
     coalesce(wide_rows, 0) AS wide_rows, coalesce(train_rows, 0) AS train_rows, coalesce(valid_rows, 0) AS valid_rows,
     valid_from

@@ -47,8 +47,10 @@ seen AS (
     SELECT area_id, series, kind, {_local_date("start_time")} AS settlement_date,
         count(DISTINCT time_bucket(INTERVAL 30 MINUTES, start_time)) AS n
     FROM published WHERE start_time IS NOT NULL GROUP BY ALL),
-spans AS (SELECT area_id, series, kind, min(settlement_date) AS first, max(settlement_date) AS last FROM seen GROUP BY ALL),
-days AS (SELECT area_id, series, kind, first + unnest(generate_series(0, last - first))::INT AS settlement_date FROM spans),
+spans AS (
+    SELECT area_id, series, kind, min(settlement_date) AS first, max(settlement_date) AS last FROM seen GROUP BY ALL),
+days AS (
+    SELECT area_id, series, kind, first + unnest(generate_series(0, last - first))::INT AS settlement_date FROM spans),
 audited AS (
     SELECT days.*, ({_periods_in_day("settlement_date")})::INT AS expected, coalesce(n, 0)::INT AS n
     FROM days LEFT JOIN seen USING (area_id, series, kind, settlement_date))

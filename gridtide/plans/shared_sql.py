@@ -15,7 +15,8 @@ def utc(time: str) -> str:
 
 def time_cell(cell: str) -> str:
     text = f"trim({cell}, ' ')"
-    pattern = r"(\d{4}-\d\d-\d\d)(?:[T ]([01]\d|2[0-3]):([0-5]\d)(?::([0-5]\d)(?:\.(\d+))?)?(?:Z|([+-])(\d\d):(\d\d))?)?"
+    time_of_day = r"([01]\d|2[0-3]):([0-5]\d)(?::([0-5]\d)(?:\.(\d+))?)?"
+    pattern = rf"(\d\d\d\d-\d\d-\d\d)(?:[T ]{time_of_day}(?:Z|([+-])(\d\d):(\d\d))?)?"
 
     def part(group: int) -> str:
         return f"regexp_extract({text}, '{pattern}', {group})"
@@ -63,7 +64,8 @@ def errors(error: str, suffix: str = "") -> str:
 
 def rolling(aggregate: str, value: str, shift: int = 0) -> str:
     """An aggregate over the 336 rows that end `shift` rows back, if they hold 144 values."""
-    frame = f"(PARTITION BY area_id, series ORDER BY start_time ROWS BETWEEN {shift + 335} PRECEDING AND {shift} PRECEDING)"
+    rows = f"ROWS BETWEEN {shift + 335} PRECEDING AND {shift} PRECEDING"
+    frame = f"(PARTITION BY area_id, series ORDER BY start_time {rows})"
     result = f"{aggregate}({value}) OVER {frame}"
     if aggregate == "stddev_samp":
         result = f"CASE WHEN min({value}) OVER {frame} = max({value}) OVER {frame} THEN 0 ELSE {result} END"
@@ -71,7 +73,8 @@ def rolling(aggregate: str, value: str, shift: int = 0) -> str:
 
 
 def average_rank(value: str, keys: str) -> str:
-    return f"rank() OVER (PARTITION BY {keys} ORDER BY {value}) + (count(*) OVER (PARTITION BY {keys}, {value}) - 1) / 2"
+    ties = f"count(*) OVER (PARTITION BY {keys}, {value})"
+    return f"rank() OVER (PARTITION BY {keys} ORDER BY {value}) + ({ties} - 1) / 2"
 
 
 DAY_AHEAD = "publish_time <= start_time::DATE - INTERVAL 1 SECOND"

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridtide.columns import quoted
 from gridtide.session import fresh_folder
-from gridtide.sources.filesystem import exists, list_names
+from gridtide.sources.filesystem import discard_at_exit, exists, list_names
 
 log = logging.getLogger(__name__)
 
@@ -79,8 +79,11 @@ def write_both_formats(df: DataFrame, stem: str) -> DataFrame:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Cut the lineage with a table in the shared folder, which outlives any executor."""
-    return write_parquet(df, fresh_folder(df.sparkSession, "stage"))
+    """Cut the lineage with a table in the shared folder. It outlives any executor, but not the application."""
+    folder = fresh_folder(df.sparkSession, "stage")
+    stored = write_parquet(df, folder)
+    discard_at_exit(df.sparkSession, folder)
+    return stored
 
 
 class Outputs:

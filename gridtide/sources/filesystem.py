@@ -32,6 +32,12 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def discard_at_exit(spark: SparkSession, path: str) -> None:
+    """Have a folder that this run made removed when the application ends."""
+    system, location = _locate(spark, path)
+    system.deleteOnExit(location)
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder. An existing target is never replaced."""
     system, location = _locate(spark, target)

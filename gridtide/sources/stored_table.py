@@ -5,9 +5,10 @@ is written to a new folder and counts only once a small manifest lists it, so a
 previous version intact and readers of an earlier version are undisturbed. One writer at a time.
 """
 
+import datetime
 import json
-from collections.abc import Callable, Collection
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,8 +18,8 @@ from gridtide.functions.clock import utc_date
 from gridtide.sources.files import overwrite_parquet
 from gridtide.sources.filesystem import list_names, publish_text, read_text
 
-GRAIN_SETTING = "spark.gridtide.partitionGrain"
-GRAINS = ("day", "week", "month")
+DAYS_PER_GRAIN = {"day": 1, "week": 7, "month": 30}
+SPAN_ROWS = 5_000_000
 MANY_SPANS = 32
 _PARTITION = "stored_span"
 
@@ -27,7 +28,7 @@ _PARTITION = "stored_span"
 class Manifest:
     """One version of a table: the folders that hold its rows and the last stream batch that it includes."""
 
-    grain: str
+    grain: str | None = None
     version: int = 0
     folders: list[str] = field(default_factory=list)
     schema: dict | None = None
@@ -35,19 +36,25 @@ class Manifest:
     notes: dict = field(default_factory=dict)
 
 
+@dataclass(frozen=True)
+class Spans:
+    """Some spans of one grain, by their first days."""
+
+    grain: str
+    first_days: frozenset[str]
+
+
 class StoredTable:
     """A table that is either appended to and replaced whole, or upserted by spans of `time_column`.
 
-    A span is a UTC day, week or month, fixed when the table is first written. An upsert reads and rewrites
-    only the spans that it touches. Writes that name a stream's `batch_id` are skipped when repeated.
+    An upsert reads and rewrites only the spans that it touches. Their `grain` is a UTC day, week or month; unless
+    it is given, the first upsert picks the finest whose spans are worth a file of their own.
+    Writes that name a stream's `batch_id` are skipped when repeated.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, time_column: str = "start_time", grain: str | None = None
-    ):
-        grain = grain or spark.conf.get(GRAIN_SETTING, "month")
-        if grain not in GRAINS:
-            raise ValueError(f"The partition grain must be one of {GRAINS}, not {grain!r}")
+    def __init__(self, spark: SparkSession, path: str, time_column: str = "start_time", grain: str | None = None):
+        if grain and grain not in DAYS_PER_GRAIN:
+            raise ValueError(f"The grain must be one of {', '.join(DAYS_PER_GRAIN)}, not {grain!r}")
         self.spark = spark
         self.path = path
         self.time_column = time_column
@@ -59,46 +66,51 @@ class StoredTable:
     def includes(self, batch_id: int | None) -> bool:
         return batch_id is not None and batch_id <= self.manifest.batch_id
 
-    def read(self, spans: Collection[str] | None = None) -> DataFrame:
+    def read(self, spans: Spans | None = None) -> DataFrame:
         """The current version, or only some of its spans. Later writes don't change the result."""
         if not self.exists():
             raise FileNotFoundError(f"No table has been stored at {self.path}")
         schema = StructType.fromJson(self.manifest.schema).toNullable()
-        folders = [name for name in self.manifest.folders if spans is None or _span_of(name) in spans]
+        folders = [name for name in self.manifest.folders if spans is None or _span_of(name) in spans.first_days]
         if not folders:
             return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
         return self.spark.read.schema(schema).parquet(*(f"{self.path}/{name}" for name in folders))
 
-    def with_rows(self, rows: DataFrame, spans: Collection[str] | None = None) -> DataFrame:
+    def with_rows(self, rows: DataFrame, spans: Spans | None = None) -> DataFrame:
         """`rows` together with the same columns of whatever is stored."""
         return rows.unionByName(self.read(spans).select(*rows.columns)) if self.exists() else rows
 
-    def spans_of(self, rows: DataFrame) -> set[str]:
-        """The spans that `rows` fall in. Their number is bounded by the calendar, not by the rows."""
-        return {span for (span,) in rows.select(self._span(rows)).distinct().collect()}
+    def spans_of(self, rows: DataFrame) -> Spans:
+        """The spans that `rows` fall in. Only a count per day is gathered, so the calendar bounds its size."""
+        days = dict(rows.groupBy(self._date(rows)).count().collect())
+        grain = self.manifest.grain or _grain_for(max(days.values(), default=0))
+        return Spans(grain, frozenset(_first_day(day, grain).isoformat() for day in days if day))
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         self._commit(rows, self.manifest.folders, batch_id)
 
     def replace(self, rows: DataFrame, batch_id: int | None = None, notes: dict | None = None) -> None:
         """Make `rows` the whole table. `notes` are a few values that take effect together with them."""
-        self._commit(rows, [], batch_id, notes=notes)
+        self._commit(rows, [], batch_id, notes=notes or {})
 
-    def replace_spans(self, rows: DataFrame, spans: Collection[str], batch_id: int | None = None) -> None:
+    def replace_spans(self, rows: DataFrame, spans: Spans, batch_id: int | None = None) -> None:
         """Make `rows` the whole content of `spans`; a span that gets no row becomes empty."""
-        untouched = [name for name in self.manifest.folders if _span_of(name) not in spans]
-        spanned = rows.select("*", self._span(rows))
-        # Every task writes a file to every span. Where that makes too many, one more shuffle groups the rows.
-        self._commit(spanned.hint("rebalance", _PARTITION) if len(spans) > MANY_SPANS else spanned, untouched, batch_id)
+        untouched = [name for name in self.manifest.folders if _span_of(name) not in spans.first_days]
+        date = self._date(rows)
+        spanned = rows.withColumn(_PARTITION, date if spans.grain == "day" else F.trunc(date, spans.grain))
+        if len(spans.first_days) > MANY_SPANS:
+            # Every task writes a file to every span. Where that makes too many, one more shuffle groups the rows.
+            spanned = spanned.hint("rebalance", _PARTITION)
+        self._commit(spanned, untouched, batch_id, grain=spans.grain)
 
     def upsert(
         self,
         rows: DataFrame,
         resolve: Callable[[DataFrame], DataFrame],
         batch_id: int | None = None,
-        spans: Collection[str] | None = None,
+        spans: Spans | None = None,
     ) -> None:
-        """Merge `rows` in. `resolve` reduces the stored and the new rows together to those that stay.
+        """Merge in `rows`, which must have a time. `resolve` reduces stored and new rows to those that stay.
 
         Pass `spans` if `spans_of(rows)` is known already.
         """
@@ -114,13 +126,11 @@ class StoredTable:
         present = written.intersection(list_names(self.spark, self.path))
         return [f"{self.path}/{name}" for name in sorted(present - current)]
 
-    def _span(self, rows: DataFrame) -> Column:
+    def _date(self, rows: DataFrame) -> Column:
         is_date = isinstance(rows.schema[self.time_column].dataType, DateType)
-        date = F.col(self.time_column) if is_date else utc_date(self.time_column)
-        first_day = date if self.manifest.grain == "day" else F.trunc(date, self.manifest.grain)
-        return F.coalesce(first_day.cast("string"), F.lit("undated")).alias(_PARTITION)
+        return F.col(self.time_column) if is_date else utc_date(self.time_column)
 
-    def _commit(self, rows: DataFrame, kept: list[str], batch_id: int | None, notes: dict | None = None) -> None:
+    def _commit(self, rows: DataFrame, kept: list[str], batch_id: int | None, **changes) -> None:
         if self.includes(batch_id):
             return
         version = self.manifest.version + 1
@@ -133,13 +143,13 @@ class StoredTable:
         else:
             overwrite_parquet(rows, target)
             written = [folder]
-        manifest = Manifest(
-            grain=self.manifest.grain,
+        manifest = replace(
+            self.manifest,
             version=version,
             folders=kept + written,
             schema=rows.drop(_PARTITION).schema.jsonValue(),
             batch_id=self.manifest.batch_id if batch_id is None else batch_id,
-            notes=notes or {},
+            **changes,
         )
         publish_text(self.spark, f"{self.path}/_manifests/{folder}.json", json.dumps(asdict(manifest)))
         self.manifest = manifest
@@ -150,6 +160,15 @@ class StoredTable:
         return Manifest(**json.loads(read_text(self.spark, f"{folder}/{max(names)}"))) if names else None
 
 
+def _grain_for(rows_per_day: int) -> str:
+    return next((grain for grain, days in DAYS_PER_GRAIN.items() if rows_per_day * days >= SPAN_ROWS), "month")
+
+
+def _first_day(day: datetime.date, grain: str) -> datetime.date:
+    days_in = {"day": 0, "week": day.weekday(), "month": day.day - 1}[grain]
+    return day - datetime.timedelta(days_in)
+
+
 def _version_folder(version: int) -> str:
     return f"v{version:010d}"
 

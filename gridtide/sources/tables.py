@@ -10,6 +10,7 @@ from gridtide.columns import FEED, PERIOD, quoted, require_columns
 from gridtide.functions.cells import parse_number, parse_time
 from gridtide.functions.numeric import finite
 from gridtide.sources.files import read_parquet_or_csv, spread
+from gridtide.sources.filesystem import exists
 
 Schema = Mapping[str, str]
 
@@ -110,4 +111,20 @@ def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored responses: a `responses` folder of JSON files if there is one, else the `feed_payloads` table."""
+    folder = f"{data_dir}/responses"
+    if exists(spark, folder):
+        return read_response_files(spark, folder)
     return spread(read_table(spark, data_dir, "feed_payloads"), "payload_id")
+
+
+def read_response_files(spark: SparkSession, root: str) -> DataFrame:
+    """Read one response per file from `area_id=…/series=…/kind=…/request_day=…` folders, as `feed_payloads`."""
+    files = spark.read.text(root, wholetext=True).select(
+        F.xxhash64("_metadata.file_path").alias("payload_id"),
+        *FEED,
+        "request_day",
+        F.col("_metadata.file_modification_time").alias("fetched_at"),
+        F.col("value").alias("payload"),
+    )
+    return coerce(files, SCHEMAS["feed_payloads"])

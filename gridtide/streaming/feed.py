@@ -21,14 +21,15 @@ Sink = Callable[[DataFrame, int], None]
 
 
 def follow(
-    spark: SparkSession, landing: str, schema: Schema, sink: Sink, checkpoint: str, every: str | None = None
+    spark: SparkSession, landing: str, schema: Schema, sink: Sink, checkpoint: str, every: str | None = None, **options
 ) -> StreamingQuery:
     """Feed the Parquet files that appear under `landing` to `sink`, resuming from `checkpoint`.
 
     The query runs at the interval `every`, such as "30 minutes", or else takes what is there and stops.
+    `options` go to the file source, for instance `maxFilesPerTrigger`.
     Batch ids come from the checkpoint, so keep it for as long as the sink's tables.
     """
-    files = spark.readStream.schema(ddl(schema)).option("recursiveFileLookup", True).parquet(landing)
+    files = spark.readStream.schema(ddl(schema)).options(recursiveFileLookup=True, **options).parquet(landing)
     writer = coerce(files, schema).writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 

@@ -18,8 +18,11 @@ HOUR, DAY = datetime.timedelta(hours=1), datetime.timedelta(days=1)
 MICROSECOND, SECOND = datetime.timedelta(microseconds=1), datetime.timedelta(seconds=1)
 NOT_NUMBERS = (None, math.nan, math.inf, -math.inf)
 
-BAD_TIME_CELLS = (None, "", "  ", "NaT", "2024", "2024-02-30", "2024-01-01T24:00", "2024-01-01Z", "2024-1-1", "\t2024-01-01")
-BAD_NUMBER_CELLS = (None, "", " ", "NaN", "Infinity", "1d", "12f", "1,204", "1e999", "0x10", "١٢", 'a "b", c\\', "1\n2")
+BLANK_CELLS = (None, "", "  ")
+BAD_TIME_CELLS = (*BLANK_CELLS, "NaT", "2024", "2024-02-30", "2024-01-01T24:00", "2024-01-01Z")
+BAD_TIME_CELLS += ("2024-1-1", "\t2024-01-01")
+BAD_NUMBER_CELLS = (*BLANK_CELLS, "NaN", "Infinity", "1d", "12f", "1,204", "1e999", "0x10")
+BAD_NUMBER_CELLS += ("١٢", 'a "b", c\\', "1\n2")
 BROKEN_RESPONSES = (
     None,
     "",
@@ -128,7 +131,8 @@ def publish_times(kind: str, start: datetime.datetime, rng: random.Random) -> li
     before_midnight = [30 * HOUR, 6 * HOUR + MICROSECOND, 6 * HOUR, 2 * HOUR + MICROSECOND, SECOND - MICROSECOND]
     if midnight.day % 3:
         before_midnight += [2 * HOUR, SECOND, SECOND]
-    return [midnight - lead for lead in rng.sample(before_midnight, 3)] + [rng.choice([midnight, start, start + SECOND])]
+    in_advance = [midnight - lead for lead in rng.sample(before_midnight, 3)]
+    return [*in_advance, rng.choice([midnight, start, start + SECOND])]
 
 
 def publications(rng: random.Random) -> Iterator[tuple]:
@@ -182,15 +186,16 @@ def feed_csv_rows(rng: random.Random) -> Iterator[tuple]:
 
 
 def records_for(feed: Feed, day: datetime.datetime, rng: random.Random) -> Iterator[dict]:
+    fuels = ["gas", "wind"] if feed.in_components else [None]
     for start in (day + i * HALF_HOUR for i in range(-2, 50)):
-        for published, fuel in product(publish_times(feed.kind, start, rng)[:2], ["gas", "wind"][: 1 + feed.in_components]):
+        for published, fuel in product(publish_times(feed.kind, start, rng)[:2], fuels):
             value = load_at(start, rng)
             record = {
                 "publishTime": spell_time(published, rng),
                 "startTime": spell_time(start, rng),
                 feed.value_member: sometimes(rng, 0.05, value, [f" {value} ", round(value), True, None, "n/a", [1]]),
                 NARROW_DEMAND_MEMBER: sometimes(rng, 0.05, value - rng.randrange(2000), [None]),
-                **({"fuelType": fuel} if feed.in_components else {}),
+                **({"fuelType": fuel} if fuel else {}),
             }
             yield {name: cell for name, cell in record.items() if rng.random() > 0.005}
 

@@ -86,7 +86,8 @@ def test_selected_features_forecast(spark, data_dir):
         if len(valid):
             x, new = train[kept].to_numpy(float), valid[kept].to_numpy(float)
             predicted = brute_force.predict_least_norm(x, train.actual.to_numpy(), new)
-            expected.append(valid[[*PERIOD, "actual", "forecast"]].assign(features=",".join(kept), prediction=predicted))
+            measured = valid[[*PERIOD, "actual", "forecast"]]
+            expected.append(measured.assign(features=",".join(kept), prediction=predicted))
     check(screening.selected_features_forecast(spark, data_dir), pd.concat(expected))
 
 
@@ -101,7 +102,8 @@ def test_ols_coefficients(spark, data_dir):
         if brute_force.is_independent(train, [*TERMS, "actual"]):
             model = brute_force.ols(train, TERMS)
             for term, coef, std_err in zip(["const", *TERMS], model["coef"], model["std_err"]):
-                estimate = {"coef": coef, "std_err": std_err, "p_value": brute_force.two_sided(coef / std_err, model["dof"])}
+                p_value = brute_force.two_sided(coef / std_err, model["dof"])
+                estimate = {"coef": coef, "std_err": std_err, "p_value": p_value}
                 expected.append(key | estimate | {"term": term, "n_train": len(train), "adj_r2": model["adj_r2"]})
     check(screening.ols_coefficients(spark, data_dir), expected)
 
@@ -111,12 +113,14 @@ def test_collinearity_table(spark, data_dir):
     for key, train in training_rows(data_dir):
         factors = brute_force.inflation(train, TERMS)
         condition = np.nan if np.isnan(factors).any() else np.linalg.cond(brute_force.with_constant(train, TERMS))
-        expected += [key | {"term": term, "vif": vif, "cond_number": condition} for term, vif in zip(["const", *TERMS], factors)]
+        for term, vif in zip(["const", *TERMS], factors):
+            expected.append(key | {"term": term, "vif": vif, "cond_number": condition})
     check(screening.collinearity_table(spark, data_dir), expected)
 
 
 def test_train_and_score(spark, data_dir):
-    check(forecasting.train_and_score(spark, data_dir), brute_force.holdout_predictions(engineered(data_dir))[PREDICTIONS])
+    expected = brute_force.holdout_predictions(engineered(data_dir))
+    check(forecasting.train_and_score(spark, data_dir), expected[PREDICTIONS])
 
 
 def test_model_scorecard(spark, data_dir):

@@ -83,7 +83,8 @@ def test_inference_matches_mllib(spark):
     rows = table_of(spark, "load_history", half_hourly(*noisy_series())).repartition(3)
     rows = rows.withColumns({"wobble": F.sin("forecast"), "split": F.lit("train")})
     design = linear.Design(("forecast", "wobble"))
-    ours = as_frame(diagnostics.coefficient_table(rows, SERIES, design)).set_index("term").loc[[*design.numeric, "const"]]
+    ours = as_frame(diagnostics.coefficient_table(rows, SERIES, design))
+    ours = ours.set_index("term").loc[[*design.numeric, "const"]]
     assembled = VectorAssembler(inputCols=design.inputs, outputCol="features").transform(rows)
     theirs = LinearRegression(labelCol="actual", solver="normal").fit(assembled)
     np.testing.assert_allclose(ours.coef, [*theirs.coefficients, theirs.intercept], rtol=1e-7)
@@ -103,7 +104,8 @@ def test_more_groups_than_a_task_holds_at_once_are_all_fitted(spark):
 def test_an_unseen_level_sets_no_indicator(spark):
     design = linear.Design(("x",), {"hour": 24})
     rows = spark.createDataFrame([(1, 0.5, 3), (1, 1.5, 9), (1, 2.5, 4)], "g int, x double, hour int")
-    encoded = correction.encode(rows, correction.learn_levels(rows.where("x < 2"), ["g"], design), ["g"], design)
+    levels = correction.learn_levels(rows.where("x < 2"), ["g"], design)
+    encoded = correction.encode(rows, levels, Layout(("g",), block_rows=3), design)
     vectors = encoded.select(correction.input_vector(design))
     assert rows_of(vectors) == [([0.5, 1, 0],), ([1.5, 0, 1],), ([2.5, 0, 0],)]
 
@@ -149,4 +151,4 @@ def test_saved_models_score_other_data_without_refitting(spark, tmp_path):
     scored = forecasting.score_with_saved_model(spark, other, models_path=models)
     assert_same_rows(scored.join(holdout, "start_time", "left_semi").select(*holdout.columns), holdout)
     with pytest.raises(ValueError, match="lag_96"):
-        linear.score(scored, linear.load_models(spark, models), SERIES, "again")
+        linear.score(scored, linear.load_models(spark, models), Layout.measure(scored), "again")

@@ -93,7 +93,8 @@ def test_training_saves_models_predictions_errors_and_the_tail(spark, awkward, t
     predictions = forecasting.train_and_score(spark, awkward, str(tmp_path))
     assert {"sets.parquet", "models.parquet", "validation_tail.parquet"} <= names_in(tmp_path)
     written = read_csv(spark, str(tmp_path / "predictions.csv"))
-    assert rows_of(written.select(*(written[name].cast(kind) for name, kind in predictions.dtypes))) == rows_of(predictions)
+    typed = written.select(*(written[name].cast(kind) for name, kind in predictions.dtypes))
+    assert rows_of(typed) == rows_of(predictions)
     scorecard = forecasting.model_scorecard(spark, awkward).where("predictor = 'linreg'")
     reported = read_report(tmp_path, "errors")[["area_id", "series", "mae_linreg"]]
     assert_same_rows(scorecard.selectExpr("area_id", "series", "mae AS mae_linreg"), reported)

@@ -67,7 +67,9 @@ def test_no_filter_parses_a_response_again(plan_of):
 
 
 @pytest.mark.usefixtures("tiny_tasks")
-@pytest.mark.parametrize("job", [analysis.rolling_trend_volatility, features.same_time_features, accuracy.baseline_metrics])
+@pytest.mark.parametrize(
+    "job", [analysis.rolling_trend_volatility, features.same_time_features, accuracy.baseline_metrics]
+)
 def test_rows_of_a_long_series_are_never_shuffled_by_series_alone(plan_of, job):
     by_series = r"Exchange\nInput \[\d+\]: (.*)\nArguments: hashpartitioning\(area_id#\w+, series#\w+, \d+\)"
     inputs = re.findall(by_series, plan_of(job))

@@ -38,12 +38,11 @@ def stop_once(monkeypatch):
 
 def publications(spark, *rows):
     """Rows of kind, publication time, start time and value, fetched when they were published."""
-    return table_of(
-        spark, "publications", [(1, "demand", kind, at(issued), at(start), mw, at(issued)) for kind, issued, start, mw in rows]
-    )
+    typed = [(1, "demand", kind, at(issued), at(start), mw, at(issued)) for kind, issued, start, mw in rows]
+    return table_of(spark, "publications", typed)
 
 
-@pytest.mark.parametrize("grain", stored_table.GRAINS)
+@pytest.mark.parametrize("grain", stored_table.DAYS_PER_GRAIN)
 def test_an_upsert_rewrites_only_the_spans_that_it_touches(spark, tmp_path, grain):
     table = StoredTable(spark, str(tmp_path), grain=grain)
     january, march = ("actual", "2024-01-02", "2024-01-01", 1.0), ("actual", "2024-03-02", "2024-03-01", 2.0)
@@ -58,6 +57,16 @@ def test_an_upsert_rewrites_only_the_spans_that_it_touches(spark, tmp_path, grai
     assert table.superseded_folders() == [f"{tmp_path}/v0000000002"]
 
 
+@pytest.mark.parametrize(("span_rows", "grain", "n_spans"), [(1, "day", 40), (7, "week", 6), (8, "month", 2)])
+def test_the_first_upsert_picks_the_grain_by_size(spark, tmp_path, monkeypatch, span_rows, grain, n_spans):
+    monkeypatch.setattr(stored_table, "SPAN_ROWS", span_rows)
+    days = spark.range(40).selectExpr("date_add(DATE'2024-01-03', int(id)) AS day")
+    for _ in range(2):
+        table = StoredTable(spark, str(tmp_path), "day")
+        table.upsert(days, lambda rows: rows.distinct())
+        assert (table.manifest.grain, len(table.manifest.folders), table.read().count()) == (grain, n_spans, 40)
+
+
 def test_a_repeated_batch_is_appended_once(spark, tmp_path):
     for batch_id in (0, 1, 1, 0):
         StoredTable(spark, str(tmp_path)).append(spark.range(batch_id, batch_id + 1), batch_id)

@@ -47,12 +47,14 @@ def test_no_window_holds_much_of_a_dense_long_series(spark):
         return rows.join(rows.groupBy(*partition).count(), list(partition))
 
     assert layout.bucket_seconds <= 1_000
-    assert over_rows(wide, layout, size_of_block, before=100).agg(F.count("*"), F.max("count")).first() == (40_000, 1_100)
+    sized = over_rows(wide, layout, size_of_block, before=100)
+    assert sized.agg(F.count("*"), F.max("count")).first() == (40_000, 1_100)
 
 
 def test_rows_without_a_time_are_numbered_last(measured):
     rows = [(1, "demand", None, 9.0, 9.0), *half_hourly([1.0, 2.0, 3.0])]
-    assert rows_of(number_rows(*measured(rows)), POSITION, LENGTH, "actual") == [(0, 4, 1), (1, 4, 2), (2, 4, 3), (3, 4, 9)]
+    numbered = number_rows(*measured(rows))
+    assert rows_of(numbered, POSITION, LENGTH, "actual") == [(0, 4, 1), (1, 4, 2), (2, 4, 3), (3, 4, 9)]
 
 
 @pytest.mark.parametrize(
@@ -103,7 +105,7 @@ def test_features_ignore_their_own_row_later_rows_and_other_series(measured):
 
     def early_features(rows):
         wide, layout = measured(rows)
-        both = over_rows(wide.withColumn("note", F.lit("kept")), layout, features.all_features_step, features.REGIME_REACH)
+        both = over_rows(wide, layout, features.all_features_step, features.REGIME_REACH)
         return in_order(both).drop(columns=["actual", "forecast"])[:451]
 
     changed = half_hourly(values[:450] + [99.0] * 50) + half_hourly([7.0] * 300, area=2)
@@ -156,16 +158,20 @@ def test_welch_on_a_worked_example_and_its_sentence(spark):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_table_too_large_to_broadcast_joins_the_same(spark, how):
-    wide = table_of(spark, "load_history", half_hourly([1.0] * 200) + half_hourly([2.0] * 3, area=2))
-    table = spark.createDataFrame([(1, "a"), (3, "c")], "area_id long, label string")
-    salted = joins.lookup(wide, table, ["area_id"], how, table_rows=joins.BROADCAST_ROWS + 1)
-    assert_same_rows(salted, wide.join(table, "area_id", how))
+@pytest.mark.parametrize("on", [["area_id"], ["area_id", "series"]], ids=["by pool", "by series"])
+def test_a_table_too_large_to_broadcast_joins_the_same(spark, measured, monkeypatch, on, how):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 1)
+    wide, layout = measured(half_hourly([1.0] * 200) + half_hourly([2.0], area=2) + half_hourly([3.0], area=3))
+    table = spark.sql("SELECT *, 'demand' series FROM VALUES (1L, 'a'), (3L, 'c') t(area_id, label)")
+    table = table.select(*on, "label")
+    assert_same_rows(layout.attach_stored(wide, table, on, how), wide.join(table, on, how))
+    assert_same_rows(joins.lookup(wide, table, on, how), wide.join(table, on, how))
 
 
 def test_coverage_estimates_are_close_and_ignore_repeats(spark):
-    rows = spark.range(200_000).selectExpr(
-        "id AS area_id", "'demand' series", "'actual' kind", "timestamp_seconds(0) start_time", "timestamp(NULL) publish_time"
+    rows = spark.sql(
+        """SELECT id AS area_id, 'demand' AS series, 'actual' AS kind, timestamp_seconds(0) AS start_time,
+        timestamp(NULL) AS publish_time FROM range(200000)"""
     )
     once = sketches.estimate_coverage(rows.coalesce(1)).first()
     assert once.approx_periods == pytest.approx(200_000, rel=0.03)

@@ -4,6 +4,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from gridtide.plans.ingest import backfill_feeds
 from gridtide.session import fresh_folder, run_together, shared_folder
 from gridtide.sources import payloads
 from gridtide.sources.feed_tree import read_feed_tree, write_feed_tree
@@ -41,6 +42,16 @@ def test_unusable_responses_are_quarantined_unchanged(spark):
     assert rows_of(quarantine, "payload_id", "payload", "status") == expected
 
 
+def test_responses_can_be_stored_as_one_file_each(spark, tmp_path):
+    folder = tmp_path / "responses/area_id=7/series=supply/kind=actual/request_day=2024-01-02"
+    folder.mkdir(parents=True)
+    records = [{"publishTime": "2024-01-03", "startTime": "2024-01-02", "generation": mw} for mw in (1, 2)]
+    for name in ("first.json", "again.json"):
+        (folder / name).write_text(json.dumps({"data": records}, indent=2))
+    expected = [(7, "supply", "actual", at("2024-01-02"), at("2024-01-03"), 3.0)]
+    assert rows_of(backfill_feeds(spark, str(tmp_path))) == expected
+
+
 def test_leaves_are_matched_by_column_name(spark, tmp_path, caplog):
     write_leaf(tmp_path, "demand/actual", 'value_mw,note,start_time,area_id\n7,"a, ""b""",2024-01-01,1\n')
     write_leaf(tmp_path, "supply/forecast", "area_id,publish_time,start_time,value_mw\n2,2024-01-02,x,8\n")
@@ -100,8 +111,8 @@ def test_missing_columns_are_named(spark, tmp_path):
 
 def test_stored_times_without_a_zone_are_utc(spark, tmp_path):
     path = str(tmp_path / "combined.parquet")
-    naive = spark.sql("SELECT 'demand' series, 'actual' kind, 1 value_mw, TIMESTAMP_NTZ'2024-03-10 02:30:00' start_time")
-    write_parquet(naive, path)
+    naive = "SELECT 'demand' series, 'actual' kind, 1 value_mw, TIMESTAMP_NTZ'2024-03-10 02:30:00' start_time"
+    write_parquet(spark.sql(naive), path)
     assert rows_of(load_combined(spark, path), "start_time") == [(at("2024-03-10T02:30"),)]
 
 
