@@ -103,9 +103,7 @@ def mirror_gap(wide: DataFrame) -> DataFrame:
     measured = wide.dropna(subset=["actual"])
     sides = {name: F.max(F.when(F.col("series") == name, F.col("actual"))) for name in SERIES_NAMES}
     layout = Layout.measure(measured, ["area_id"])
-    if layout.fits_tasks:
-        measured = measured.repartition("area_id")
-    pairs = measured.groupBy("area_id", "start_time").agg(*named(sides)).dropna(subset=list(SERIES_NAMES))
+    pairs = layout.staged(layout.gather(measured).groupBy("area_id", "start_time").agg(*named(sides)).dropna())
     gap = F.col("supply") - F.col("demand")
     gaps = pairs.groupBy("area_id").agg(
         F.count("*").alias("n"),

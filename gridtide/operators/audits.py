@@ -1,6 +1,6 @@
 """Checks of a feed's completeness, legibility and stability. They report, and remove nothing."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -147,33 +147,29 @@ def outages(wide: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
     )
 
 
-def unreadable_cells() -> Mapping[str, Column]:
-    """Per text column, whether its cell holds something that typing would turn into null."""
-    return {name: ~is_blank(name) & read(name).isNull() for name, read in CELL_READERS.items()}
+def grade_cells(lines: DataFrame) -> DataFrame:
+    """Replace each text cell by `missing`, `readable` or `unreadable`. Only with the last is the `line` kept."""
+    grades = {
+        name: F.when(is_blank(name), "missing").when(read(name).isNull(), "unreadable").otherwise("readable")
+        for name, read in CELL_READERS.items()
+    }
+    graded = lines.select(*FEED, *named(grades), F.struct(*CELL_READERS).alias("line"))
+    return graded.withColumn("line", F.when(F.lit("unreadable").isin(*map(F.col, CELL_READERS)), F.col("line")))
 
 
-def unreadable_lines(lines: DataFrame) -> DataFrame:
-    return lines.where(F.greatest(*unreadable_cells().values()))
+def unreadable_lines(graded: DataFrame) -> DataFrame:
+    return graded.dropna(subset=["line"]).select(*FEED, "line.*")
 
 
-def count_cells(lines: DataFrame) -> DataFrame:
-    """Per feed and text column, how many cells are missing, readable and unreadable."""
-    counts = {"n_rows": F.count("*")}
-    for name, unreadable in unreadable_cells().items():
-        counts[f"{name}_missing"] = F.count_if(is_blank(name))
-        counts[f"{name}_unreadable"] = F.count_if(unreadable)
-
-    def row(name: str) -> dict[str, object]:
-        n_rows, missing, unreadable = F.col("n_rows"), F.col(f"{name}_missing"), F.col(f"{name}_unreadable")
-        return {
-            "column_name": name,
-            "n_rows": n_rows,
-            "n_missing": missing,
-            "n_readable": n_rows - missing - unreadable,
-            "n_unreadable": unreadable,
-        }
-
-    return stack_rows(lines.groupBy(*FEED).agg(*named(counts)), FEED, map(row, CELL_READERS))
+def count_cells(graded: DataFrame) -> DataFrame:
+    """Per feed and text column, how many cells have each grade."""
+    tally = graded.groupBy(*FEED, *CELL_READERS).count()
+    cells = stack_rows(tally, [*FEED, "count"], ({"column_name": name, "grade": F.col(name)} for name in CELL_READERS))
+    counts = {
+        f"n_{grade}": F.sum(F.when(F.col("grade") == grade, F.col("count")).otherwise(0))
+        for grade in ("missing", "readable", "unreadable")
+    }
+    return cells.groupBy(*FEED, "column_name").agg(F.sum("count").alias("n_rows"), *named(counts))
 
 
 def summarise_revisions(publications: DataFrame) -> DataFrame:

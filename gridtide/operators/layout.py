@@ -55,6 +55,10 @@ class Layout:
         """Whether every series is short enough for one task."""
         return self.n_long == 0
 
+    def gather(self, df: DataFrame) -> DataFrame:
+        """Bring each series to one task if all fit, so that no later step by series has to shuffle."""
+        return df.repartition(*self.keys) if self.fits_tasks else df
+
     def route(
         self, df: DataFrame, short: Callable[[DataFrame], DataFrame], long: Callable[[DataFrame], DataFrame]
     ) -> DataFrame:

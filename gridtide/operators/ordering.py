@@ -75,9 +75,7 @@ def over_periods(df: DataFrame, layout: Layout, step: WindowStep, before: int, a
     `step` orders its windows by `SLOT`, which counts half-hours. Rows off the grid meet only rows that are
     off it by as much.
     """
-    slotted = df.withColumns({SLOT: interval_index("start_time", HALF_HOUR), _PHASE: grid_phase()})
-    if layout.fits_tasks:
-        slotted = slotted.repartition(*layout.keys)
+    slotted = layout.gather(df).withColumns({SLOT: interval_index("start_time", HALF_HOUR), _PHASE: grid_phase()})
     return _in_blocks(slotted, layout, [*layout.keys, _PHASE], SLOT, step, before, after).drop(SLOT, _PHASE)
 
 
@@ -143,6 +141,4 @@ def _top_rows(df: DataFrame, layout: Layout, n: int, order: Column, name: str) -
 def chronological(df: DataFrame, layout: Layout) -> DataFrame:
     """Arrange rows so that every partition holds unbroken stretches of series, in time order."""
     order = [*layout.keys, F.asc_nulls_last("start_time")]
-    if layout.fits_tasks:
-        return df.repartition(*layout.keys).sortWithinPartitions(*order)
-    return df.orderBy(*order)
+    return layout.gather(df).sortWithinPartitions(*order) if layout.fits_tasks else df.orderBy(*order)

@@ -24,7 +24,8 @@ CYCLES = {"hour_of_day": clock.utc_hour, "dow": clock.utc_weekday, "month_of_yea
 def compare_summaries(wide: DataFrame, layout: Layout) -> DataFrame:
     """Ten statistics per series for both measures, with forecast minus actual as `delta` and `delta_pct`."""
     keys = list(layout.keys)
-    values = wide.unpivot([*keys, "start_time"], list(KINDS), "kind", "value")
+    measures = ({"kind": kind, "value": F.col(kind)} for kind in KINDS)
+    values = stack_rows(layout.gather(wide), [*keys, "start_time"], measures)
     statistics = {
         "count": F.col("n").cast("double"),
         "mean": F.col("mean"),

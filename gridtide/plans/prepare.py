@@ -42,7 +42,7 @@ def preprocess(spark: SparkSession, combined_path: str, out: Outputs, valid_shar
     clean = out.table("clean", revisions.clean_table(load_combined(spark, combined_path)), ["series"])
     layout = Layout.measure(clean)
     bad_days = audits.implausible_days(clean)
-    periods = chronological(split_by_time(revisions.pivot_wide(clean), layout, valid_share), layout)
+    periods = chronological(split_by_time(revisions.pivot_wide(layout.gather(clean)), layout, valid_share), layout)
     wide, _ = run_together(spark, lambda: out.series_table("wide", periods), lambda: out.report("bad_days", bad_days))
     train, valid, _ = run_together(
         spark,

@@ -1,14 +1,19 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 from pathlib import Path
 
 import pytest
 
 from gridtide.operators.layout import TASK_ROWS_SETTING
 from gridtide.session import build_session
+from gridtide.sources.tables import SCHEMAS
 from tests import awkward_tables
+from tests.support import write_table
 
 # So few rows per task that most series count as long and are cut into several blocks.
 TINY_TASK_ROWS = 300
+JOBS_AT_ONCE = 4
 
 
 def pytest_addoption(parser):
@@ -44,14 +49,47 @@ def awkward(tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def empty(tmp_path_factory) -> str:
+    """A folder of tables without rows."""
+    folder = tmp_path_factory.mktemp("empty")
+    for name in SCHEMAS:
+        write_table(folder, name, [])
+    return str(folder)
+
+
 @pytest.fixture(params=["given", "awkward"])
 def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
 
 
-@pytest.fixture
+@pytest.fixture(scope="session")
 def tiny_tasks(spark):
-    """Send jobs down their paths for series that are too long for one task."""
-    spark.conf.set(TASK_ROWS_SETTING, TINY_TASK_ROWS)
-    yield
-    spark.conf.unset(TASK_ROWS_SETTING)
+    """A session in which jobs take their plans for series that are too long for one task."""
+    session = spark.newSession()
+    session.conf.set(TASK_ROWS_SETTING, TINY_TASK_ROWS)
+    return session
+
+
+@pytest.fixture(scope="session")
+def background(spark):
+    """Starts a job on a folder once, and gives its future result as an Arrow table."""
+    with ThreadPoolExecutor(JOBS_AT_ONCE) as pool:
+        yield cache(lambda job, session, folder: pool.submit(lambda: job(session, folder).toArrow()))
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def result_of(request, background):
+    """For a test with a `job` parameter: that job's result, while the test's other jobs are run ahead.
+
+    On small tables a job mostly waits for planning, so this shortens the suite a good deal.
+    """
+    cases = [item for item in request.session.items if item.function is request.function]
+
+    def wait_for(job, spark, folder):
+        for case in cases:
+            background(case.callspec.params["job"], spark, folder)
+        return background(job, spark, folder).result()
+
+    return wait_for

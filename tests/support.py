@@ -102,8 +102,8 @@ def assert_no_nan(table: pa.Table) -> None:
             assert np.isfinite(table[field.name].drop_null().to_numpy()).all(), field.name
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
-    table, expected = without_zones(result.toArrow()), without_zones(run_sql(sql, data_dir))
+def assert_matches_sql(result: pa.Table, sql: str, data_dir: str) -> None:
+    table, expected = without_zones(result), without_zones(run_sql(sql, data_dir))
     assert {field.name: field.type for field in table.schema} == {field.name: field.type for field in expected.schema}
     assert_no_nan(table)
     assert_same_rows(table, expected)

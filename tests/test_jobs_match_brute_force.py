@@ -213,7 +213,6 @@ def test_responses_to_scores(spark, data_dir):
     check(forecasting.responses_to_scores(spark, data_dir), expected)
 
 
-@pytest.mark.usefixtures("tiny_tasks")
 @pytest.mark.parametrize(
     "comparison",
     [
@@ -225,8 +224,8 @@ def test_responses_to_scores(spark, data_dir):
         test_walk_forward_backtest,
     ],
 )
-def test_cutting_long_series_changes_nothing(spark, awkward, comparison):
-    comparison(spark, awkward)
+def test_cutting_long_series_changes_nothing(tiny_tasks, awkward, comparison):
+    comparison(tiny_tasks, awkward)
 
 
 @pytest.mark.parametrize(

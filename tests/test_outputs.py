@@ -10,7 +10,6 @@ from gridtide import cli
 from gridtide.plans import analysis, features, forecasting, ingest, prepare, quality
 from gridtide.plans.ingest_sql import PAYLOAD_AUDIT
 from gridtide.sources.files import read_csv
-from gridtide.sources.tables import SCHEMAS
 from tests.support import as_frame, assert_same_rows, rows_of, run_sql, write_table
 
 
@@ -22,17 +21,9 @@ def read_report(folder, name) -> pd.DataFrame:
     return pd.concat(map(pd.read_csv, sorted(folder.glob(f"reports/{name}.csv/*.csv"))), ignore_index=True)
 
 
-@pytest.fixture(scope="module")
-def empty(tmp_path_factory):
-    folder = tmp_path_factory.mktemp("empty")
-    for name in SCHEMAS:
-        write_table(folder, name, [])
-    return str(folder)
-
-
 @pytest.mark.parametrize("job", cli.all_jobs().values())
-def test_empty_tables_give_an_empty_result(spark, empty, job):
-    assert job(spark, empty).collect() == []
+def test_empty_tables_give_an_empty_result(spark, empty, job, result_of):
+    assert result_of(job, spark, empty).num_rows == 0
 
 
 def test_ingest_writes_every_stage_and_a_rerun_changes_nothing(spark, awkward, tmp_path):

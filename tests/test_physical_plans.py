@@ -13,8 +13,8 @@ def plan_of(spark, awkward, capsys, monkeypatch):
     """A job's plan as it would be for a table of many splits."""
     monkeypatch.setattr(files, "FEW_SPLITS", 0)
 
-    def explain(job) -> str:
-        job(spark, awkward).explain("formatted")
+    def explain(job, session=spark) -> str:
+        job(session, awkward).explain("formatted")
         return capsys.readouterr().out
 
     return explain
@@ -66,12 +66,11 @@ def test_no_filter_parses_a_response_again(plan_of):
     assert not re.search(r"Condition : .*from_json", plan_of(accuracy.demand_definition_gap))
 
 
-@pytest.mark.usefixtures("tiny_tasks")
 @pytest.mark.parametrize(
     "job", [analysis.rolling_trend_volatility, features.same_time_features, accuracy.baseline_metrics]
 )
-def test_rows_of_a_long_series_are_never_shuffled_by_series_alone(plan_of, job):
+def test_rows_of_a_long_series_are_never_shuffled_by_series_alone(plan_of, tiny_tasks, job):
     by_series = r"Exchange\nInput \[\d+\]: (.*)\nArguments: hashpartitioning\(area_id#\w+, series#\w+, \d+\)"
-    inputs = re.findall(by_series, plan_of(job))
+    inputs = re.findall(by_series, plan_of(job, tiny_tasks))
     assert inputs
     assert not any("start_time" in columns for columns in inputs)

@@ -110,7 +110,7 @@ def test_a_stream_resumes_without_losing_or_doubling_rows(spark, awkward, tmp_pa
         job(spark, awkward, str(tmp_path), batches=4)
     for _ in range(2):
         result = job(spark, awkward, str(tmp_path), batches=4)
-        assert_matches_sql(result, getattr(jobs_sql, job.__name__.upper()), awkward)
+        assert_matches_sql(result.toArrow(), getattr(jobs_sql, job.__name__.upper()), awkward)
     assert len(list(tmp_path.glob("stream/checkpoint/commits/[0-9]*"))) == 4
 
 
