@@ -43,7 +43,8 @@ class _Spectrum:
         self.varies = std > SPREAD_NOISE * (1 + np.abs(moments.mean))
         self.scale = np.where(self.varies, std, 1.0)
         weights = self.varies / self.scale
-        correlation = moments.scatter / moments.n * np.outer(weights, weights)
+        # Squares that have overflowed must spoil only this group's results, not fail the job.
+        correlation = np.nan_to_num(moments.scatter / moments.n * np.outer(weights, weights))
         values, vectors = np.linalg.eigh(correlation + np.diag(penalty * self.varies))
         present = values > EIGENVALUE_NOISE
         self.values, self.vectors, self.null_space = values[present], vectors[:, present], vectors[:, ~present]

@@ -84,19 +84,18 @@ def feature_step(rows: DataFrame, partition: Sequence[str]) -> DataFrame:
     return rolled.select(*quoted(name for name in rows.columns if name not in FEATURES), *FEATURES)
 
 
-def extend_features(stored: DataFrame, arrivals: DataFrame, layout: Layout) -> DataFrame:
-    """Features for the `arrivals` that aren't `stored` yet, as a full rebuild would give them.
+def feature_context(wide: DataFrame, layout: Layout) -> DataFrame:
+    """Each series' last rows: as many as the features of a later period can reach."""
+    return last_rows(wide, layout, FEATURE_REACH).drop("from_end")
 
-    Only the last rows of each stored series are needed. A new period that is earlier than a stored one would
-    change stored features, so it fails the job: rebuild that series instead.
+
+def extend_features(context: DataFrame, new: DataFrame, layout: Layout) -> DataFrame:
+    """Features for `new` periods as a full rebuild would give them, from the `feature_context` of the earlier ones.
+
+    A new period that lies before a stored one would change stored features, so it fails: rebuild that series.
     """
-    keys = list(layout.keys)
-    period = [*keys, "start_time"]
-    (earliest,) = arrivals.agg(F.unix_micros(F.min("start_time"))).first()
-    overlap = stored.where(F.col("start_time") >= F.timestamp_micros(F.lit(earliest).cast("long")))
-    unseen = arrivals.join(overlap.select(*period), period, "left_anti")
-    context = last_rows(stored.select(*quoted(arrivals.columns)), layout, FEATURE_REACH).drop("from_end")
-    rows = context.withColumn("_new", F.lit(False)).unionByName(unseen.withColumn("_new", F.lit(True)))
+    period = [*layout.keys, "start_time"]
+    rows = context.withColumn("_new", F.lit(False)).unionByName(new.withColumn("_new", F.lit(True)))
 
     def step(numbered: DataFrame, partition: Sequence[str]) -> DataFrame:
         precedes_stored = F.col("_new") & ~F.lead("_new", 1, True).over(in_time_order(partition))

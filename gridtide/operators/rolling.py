@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gridtide.functions.clock import PERIODS_PER_DAY
@@ -44,35 +44,34 @@ def add_rolling(
 
     A step for `over_rows`, which must reach `width - 1` rows beyond the greatest shift.
     """
-    chunk = Window.partitionBy(*partition, _CHUNK)
-    from_row = chunk.orderBy(F.desc(POSITION)).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    through_row = chunk.orderBy(POSITION).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    # The same order as `through_row`, so that Spark doesn't sort again.
+    chunk = Window.partitionBy(*partition, _CHUNK).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    columns = sorted({frame.column for frame in frames})
+    to_chunk_end = _running_aggregates(columns, "older", chunk.orderBy(F.desc(POSITION)))
+    from_chunk_start = _running_aggregates(columns, "newer", chunk.orderBy(POSITION))
+    # The rows are in this order after the last running aggregate, so Spark doesn't sort again.
     series = Window.partitionBy(*partition).orderBy(_CHUNK, POSITION)
+    fetched: dict[str, Column] = {}
 
-    scratch = [_CHUNK]
-    rows = rows.withColumn(_CHUNK, F.floor(F.col(POSITION) / width))
-    for part, window in (("older", from_row), ("newer", through_row)):
-        running = {
-            f"_{frame.column}_{part}_{name}": aggregate(frame.column).over(window)
-            for frame in frames
-            for name, aggregate in _RUNNING.items()
-        }
-        rows = rows.withColumns(running)
-        scratch += running
-
-    # A frame that begins with a chunk is that whole chunk, and has no older part.
-    inside_chunk, always = F.pmod(POSITION, width) != 0, F.lit(True)
-    fetched, results = {}, {}
+    def fetch(column: str, side: str, rows_back: int, where: Column) -> _Part:
+        names = [f"_{column}_{side}_{rows_back}_{field}" for field in _Part._fields]
+        for name, value in zip(names, _running_part(column, side, where)):
+            fetched[name] = F.lag(value, rows_back, 0.0).over(series)
+        return _Part(*map(F.col, names))
+
+    results = {}
     for frame in frames:
-        parts = []
-        for part, back, counts in (("older", frame.shift + width - 1, inside_chunk), ("newer", frame.shift, always)):
-            names = [f"_{frame.mean}_{part}_{field}" for field in _Part._fields]
-            values = _running_part(f"_{frame.column}_{part}", counts)
-            fetched |= {name: F.lag(value, back, 0.0).over(series) for name, value in zip(names, values)}
-            parts.append(_Part(*map(F.col, names)))
-        results[frame.mean], results[frame.std] = _combine(*parts, min_values)
-    return rows.withColumns(fetched).withColumns(results).drop(*scratch, *fetched)
+        # A frame that begins with a chunk is that whole chunk, and has no older part.
+        older = fetch(frame.column, "older", frame.shift + width - 1, where=F.pmod(POSITION, width) != 0)
+        newer = fetch(frame.column, "newer", frame.shift, where=F.lit(True))
+        results[frame.mean], results[frame.std] = _combine(older, newer, min_values)
+    return (
+        rows.withColumn(_CHUNK, F.floor(F.col(POSITION) / width))
+        .withColumns(to_chunk_end)
+        .withColumns(from_chunk_start)
+        .withColumns(fetched)
+        .withColumns(results)
+        .drop(_CHUNK, *to_chunk_end, *from_chunk_start, *fetched)
+    )
 
 
 class _Part(NamedTuple):
@@ -84,11 +83,19 @@ class _Part(NamedTuple):
     squares: Column
 
 
-def _running_part(prefix: str, counts: Column) -> _Part:
-    n, total, variance, largest = (F.col(f"{prefix}_{name}") for name in _RUNNING)
+def _running_aggregates(columns: Sequence[str], side: str, window: WindowSpec) -> dict[str, Column]:
+    return {
+        f"_{column}_{side}_{name}": aggregate(column).over(window)
+        for column in columns
+        for name, aggregate in _RUNNING.items()
+    }
+
+
+def _running_part(column: str, side: str, where: Column) -> _Part:
+    n, total, variance, largest = (F.col(f"_{column}_{side}_{name}") for name in _RUNNING)
     # A sum of equal values over their count can miss the value by a rounding step.
     mean = F.when(variance > 0, total / n).otherwise(largest)
-    return _Part(*(F.when(counts & (n > 0), value).otherwise(0.0) for value in (n, total, mean, variance * n)))
+    return _Part(*(F.when(where & (n > 0), value).otherwise(0.0) for value in (n, total, mean, variance * n)))
 
 
 def _combine(older: _Part, newer: _Part, min_values: int) -> tuple[Column, Column]:

@@ -9,10 +9,10 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridtide.columns import FEED_PERIOD, KINDS, PERIOD
+from gridtide.columns import FEED_PERIOD, KINDS, PERIOD, quoted
 from gridtide.functions.clock import instant
 from gridtide.operators import revisions
-from gridtide.operators.features import add_features, extend_features
+from gridtide.operators.features import add_features, extend_features, feature_context
 from gridtide.operators.layout import Layout
 from gridtide.sources.files import Outputs
 from gridtide.sources.stored_table import StoredTable
@@ -35,7 +35,25 @@ def merge_into_wide(table: StoredTable, publications: DataFrame, batch_id: int |
 def append_features(table: StoredTable, arrivals: DataFrame) -> None:
     """Append the periods that a feature table doesn't have yet, leaving its stored files as they are."""
     layout = Layout.measure(arrivals)
-    table.append(extend_features(table.read(), arrivals, layout) if table.exists() else add_features(arrivals, layout))
+    if not table.exists():
+        table.append(add_features(arrivals, layout))
+        return
+    (earliest,) = arrivals.agg(F.unix_micros(F.min("start_time"))).first()
+    overlap = table.read().where(F.col("start_time") >= F.timestamp_micros(F.lit(earliest).cast("long")))
+    unseen = arrivals.join(overlap, list(PERIOD), "left_anti")
+    table.append(extend_features(_current_context(table, arrivals.columns), unseen, layout))
+
+
+def _current_context(table: StoredTable, columns: list[str]) -> DataFrame:
+    """The stored rows that new features look back on.
+
+    They are kept beside the table and caught up from its latest appends, so its history isn't read again.
+    """
+    context = StoredTable(table.spark, f"{table.path}/_context")
+    appended = table.read_appends(after=context.manifest.notes.get("n_appends", 0))
+    recent = context.with_rows(appended.select(*quoted(columns)))
+    context.replace(feature_context(recent, Layout.measure(recent)), notes={"n_appends": table.n_appends})
+    return context.read()
 
 
 def upsert_clean_table(

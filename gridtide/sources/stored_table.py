@@ -2,11 +2,15 @@
 
 Spark's own overwrite deletes before it renames, and its append publishes file by file. Here each change
 is written to a new folder and counts only once a small manifest lists it, so a stopped writer leaves the
-previous version intact and readers of an earlier version are undisturbed. One writer at a time.
+previous version intact and readers of an earlier version are undisturbed. Nothing is ever deleted.
+
+A `StoredTable` sees the version at which it was opened, and its own writes. If another writer has got ahead of
+it, its next write fails and changes nothing.
 """
 
 import datetime
 import json
+import uuid
 from collections.abc import Callable
 from dataclasses import asdict, dataclass, field, replace
 
@@ -14,8 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
+from gridtide.columns import quoted
 from gridtide.functions.clock import utc_date
-from gridtide.sources.files import overwrite_parquet
 from gridtide.sources.filesystem import list_names, publish_text, read_text
 
 DAYS_PER_GRAIN = {"day": 1, "week": 7, "month": 30}
@@ -68,17 +72,20 @@ class StoredTable:
 
     def read(self, spans: Spans | None = None) -> DataFrame:
         """The current version, or only some of its spans. Later writes don't change the result."""
-        if not self.exists():
-            raise FileNotFoundError(f"No table has been stored at {self.path}")
-        schema = StructType.fromJson(self.manifest.schema).toNullable()
-        folders = [name for name in self.manifest.folders if spans is None or _span_of(name) in spans.first_days]
-        if not folders:
-            return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
-        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{name}" for name in folders))
+        folders = self.manifest.folders
+        return self._read([name for name in folders if spans is None or _span_of(name) in spans.first_days])
+
+    @property
+    def n_appends(self) -> int:
+        return len(self.manifest.folders)
+
+    def read_appends(self, after: int) -> DataFrame:
+        """The rows that have been appended since `n_appends` was `after`."""
+        return self._read(self.manifest.folders[after:])
 
     def with_rows(self, rows: DataFrame, spans: Spans | None = None) -> DataFrame:
         """`rows` together with the same columns of whatever is stored."""
-        return rows.unionByName(self.read(spans).select(*rows.columns)) if self.exists() else rows
+        return rows.unionByName(self.read(spans).select(*quoted(rows.columns))) if self.exists() else rows
 
     def spans_of(self, rows: DataFrame) -> Spans:
         """The spans that `rows` fall in. Only a count per day is gathered, so the calendar bounds its size."""
@@ -120,11 +127,23 @@ class StoredTable:
         self.replace_spans(resolve(self.with_rows(rows, spans)), spans, batch_id)
 
     def superseded_folders(self) -> list[str]:
-        """Version folders that hold no current row, for a retention policy to clear. Nothing is deleted here."""
-        current = {name.split("/")[0] for name in self.manifest.folders}
-        written = {_version_folder(version) for version in range(1, self.manifest.version + 1)}
-        present = written.intersection(list_names(self.spark, self.path))
-        return [f"{self.path}/{name}" for name in sorted(present - current)]
+        """The folders of replaced spans and abandoned writes, for a retention policy to clear."""
+        in_progress = _version_name(self.manifest.version + 1)
+        past = [name for name in list_names(self.spark, self.path) if name.startswith("v") and name < in_progress]
+        written = {folder for name in past for folder in self._span_folders(name) or [name]}
+        return [f"{self.path}/{folder}" for folder in sorted(written.difference(self.manifest.folders))]
+
+    def _span_folders(self, folder: str) -> list[str]:
+        names = list_names(self.spark, f"{self.path}/{folder}")
+        return [f"{folder}/{name}" for name in names if name.startswith(f"{_PARTITION}=")]
+
+    def _read(self, folders: list[str]) -> DataFrame:
+        if not self.exists():
+            raise FileNotFoundError(f"No table has been stored at {self.path}")
+        schema = StructType.fromJson(self.manifest.schema)
+        if not folders:
+            return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
+        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{name}" for name in folders))
 
     def _date(self, rows: DataFrame) -> Column:
         is_date = isinstance(rows.schema[self.time_column].dataType, DateType)
@@ -134,14 +153,13 @@ class StoredTable:
         if self.includes(batch_id):
             return
         version = self.manifest.version + 1
-        folder = _version_folder(version)
+        folder = f"{_version_name(version)}-{uuid.uuid4().hex}"
         target = f"{self.path}/{folder}"
         if _PARTITION in rows.columns:
-            overwrite_parquet(rows, target, [_PARTITION])
-            names = list_names(self.spark, target)
-            written = [f"{folder}/{name}" for name in names if name.startswith(f"{_PARTITION}=")]
+            rows.write.partitionBy(_PARTITION).parquet(target)
+            written = self._span_folders(folder)
         else:
-            overwrite_parquet(rows, target)
+            rows.write.parquet(target)
             written = [folder]
         manifest = replace(
             self.manifest,
@@ -151,7 +169,7 @@ class StoredTable:
             batch_id=self.manifest.batch_id if batch_id is None else batch_id,
             **changes,
         )
-        publish_text(self.spark, f"{self.path}/_manifests/{folder}.json", json.dumps(asdict(manifest)))
+        publish_text(self.spark, f"{self.path}/_manifests/{_version_name(version)}.json", json.dumps(asdict(manifest)))
         self.manifest = manifest
 
     def _newest_manifest(self) -> Manifest | None:
@@ -169,7 +187,7 @@ def _first_day(day: datetime.date, grain: str) -> datetime.date:
     return day - datetime.timedelta(days_in)
 
 
-def _version_folder(version: int) -> str:
+def _version_name(version: int) -> str:
     return f"v{version:010d}"
 
 

@@ -14,7 +14,7 @@ from gridtide.models import correction, diagnostics, least_squares, linear, verd
 from gridtide.models.moments import GROUPS_PER_BATCH, Moments
 from gridtide.models.screening import Screening, screen
 from gridtide.operators.layout import Layout
-from gridtide.plans import forecasting
+from gridtide.plans import forecasting, screening
 from tests.support import as_frame, assert_same_rows, half_hourly, rows_of, table_of, write_table
 
 
@@ -138,6 +138,17 @@ def test_the_last_day_of_actuals_affects_no_prediction(spark, tmp_path, job, col
     assert_same_rows(changed.select("start_time", column), original.select("start_time", column))
 
 
+@pytest.mark.parametrize(
+    "job", [forecasting.model_scorecard, screening.forward_selection, screening.collinearity_table]
+)
+def test_an_absurd_value_spoils_only_its_own_series(spark, tmp_path, job):
+    actual, forecast = noisy_series(600)
+    sound = half_hourly(actual, forecast)
+    actual[300] = 1e300
+    both = job(spark, write_table(tmp_path / "both", "load_history", sound + half_hourly(actual, forecast, area=2)))
+    assert_same_rows(as_frame(both).query("area_id == 1"), job(spark, write_table(tmp_path, "load_history", sound)))
+
+
 def test_saved_models_score_other_data_without_refitting(spark, tmp_path):
     actual, forecast = noisy_series(600)
     data_dir = write_table(tmp_path / "data", "load_history", half_hourly(actual, forecast))

@@ -12,7 +12,7 @@ from gridtide.sources.files import Outputs
 from gridtide.sources.stored_table import StoredTable
 from gridtide.streaming import jobs, jobs_sql, upserts
 from gridtide.streaming.ordered import SettledActuals
-from tests.support import assert_matches_sql, assert_same_rows, at, rows_of, run_sql, table_of
+from tests.support import assert_matches_sql, assert_same_rows, at, half_hourly, rows_of, run_sql, table_of, write_table
 
 
 class Stopped(Exception):
@@ -54,7 +54,9 @@ def test_an_upsert_rewrites_only_the_spans_that_it_touches(spark, tmp_path, grai
     assert rows_of(StoredTable(spark, str(tmp_path)).read(), "value_mw") == [(1.0,), (3.0,)]
     assert rows_of(first, "value_mw") == [(1.0,), (2.0,)]
     assert len(set(first.inputFiles()) & set(table.read().inputFiles())) == 1
-    assert table.superseded_folders() == [f"{tmp_path}/v0000000002"]
+    superseded = table.superseded_folders()
+    assert len(superseded) == 2
+    assert not any(folder in file for folder in superseded for file in table.read().inputFiles())
 
 
 @pytest.mark.parametrize(("span_rows", "grain", "n_spans"), [(1, "day", 40), (7, "week", 6), (8, "month", 2)])
@@ -67,6 +69,22 @@ def test_the_first_upsert_picks_the_grain_by_size(spark, tmp_path, monkeypatch,
         assert (table.manifest.grain, len(table.manifest.folders), table.read().count()) == (grain, n_spans, 40)
 
 
+def test_a_writer_that_has_been_overtaken_fails_and_harms_nothing(spark, tmp_path):
+    first, second = StoredTable(spark, str(tmp_path)), StoredTable(spark, str(tmp_path))
+    first.append(spark.range(1))
+    with pytest.raises(FileExistsError):
+        second.append(spark.range(5))
+    assert rows_of(StoredTable(spark, str(tmp_path)).read()) == [(0,)]
+
+
+def test_overlapping_daily_appends_equal_a_rebuild(spark, tmp_path):
+    rows = half_hourly([float(i * i % 101) for i in range(900)])
+    table = StoredTable(spark, str(tmp_path / "engineered"))
+    for start, end in [(0, 450), (400, 500), (500, 548), (500, 900)]:
+        incremental.append_features(table, table_of(spark, "load_history", rows[start:end]))
+    assert_matches_sql(table.read().toArrow(), ENGINEER_FEATURES, write_table(tmp_path, "load_history", rows))
+
+
 def test_a_repeated_batch_is_appended_once(spark, tmp_path):
     for batch_id in (0, 1, 1, 0):
         StoredTable(spark, str(tmp_path)).append(spark.range(batch_id, batch_id + 1), batch_id)

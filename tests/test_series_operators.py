@@ -114,10 +114,10 @@ def test_features_ignore_their_own_row_later_rows_and_other_series(measured):
 
 def test_extending_features_refuses_to_fill_a_gap_in_stored_rows(measured):
     rows = half_hourly([1.0] * 10)
-    stored = features.add_features(*measured(rows[:3] + rows[4:6]))
-    arrivals, layout = measured(rows[3:])
+    context = features.feature_context(*measured(rows[:3] + rows[4:6]))
+    new, layout = measured([rows[3], *rows[6:]])
     with pytest.raises(PySparkException, match="earlier than stored"):
-        features.extend_features(stored, arrivals, layout).collect()
+        features.extend_features(context, new, layout).collect()
 
 
 def test_spells_bridge_exactly_a_day(spark):
