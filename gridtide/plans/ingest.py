@@ -32,7 +32,8 @@ def collect_feeds(
 ) -> tuple[DataFrame, list[Leaf]]:
     """Resolve a run of days into the feed tree. Returns the resolved rows and the leaves that have any."""
     records = land_records(responses.where(backfill.requested_between(today, days)), out)
-    feeds = out.table("resolved", latest_publications(backfill.feed_publications(backfill.wanted_records(records))))
+    resolved = latest_publications(backfill.feed_publications(backfill.wanted_records(records)))
+    feeds = out.table("resolved", resolved, ["series", "kind"])
     counts = write_feed_tree(feeds, out.path(FEED_TREE))
     for (series, kind), n_rows in counts.items():
         log.info("The %s %s feed has %d rows", series, kind, n_rows)

@@ -1,8 +1,11 @@
 """Stored tables and streams, stopped at their weakest moments and run again."""
 
+import math
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from gridtide.operators.components import FUELS
 from gridtide.plans import incremental
 from gridtide.plans.features_sql import ENGINEER_FEATURES
 from gridtide.plans.prepare_sql import PREPROCESS_COMBINED
@@ -10,7 +13,8 @@ from gridtide.plans.resolve_sql import CLEAN_LATEST_PUBLICATIONS
 from gridtide.sources import stored_table
 from gridtide.sources.files import Outputs
 from gridtide.sources.stored_table import StoredTable
-from gridtide.streaming import jobs, jobs_sql, upserts
+from gridtide.sources.tables import SCHEMAS
+from gridtide.streaming import feed, jobs, jobs_sql, upserts
 from gridtide.streaming.ordered import SettledActuals
 from tests.support import assert_matches_sql, assert_same_rows, at, half_hourly, rows_of, run_sql, table_of, write_table
 
@@ -132,6 +136,35 @@ def test_a_stream_resumes_without_losing_or_doubling_rows(spark, awkward, tmp_pa
     assert len(list(tmp_path.glob("stream/checkpoint/commits/[0-9]*"))) == 4
 
 
+def test_a_live_stream_picks_up_files_as_they_land(spark, tmp_path):
+    out = Outputs(spark, str(tmp_path / "out"))
+    sink = upserts.clean_publications(out)
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    query = feed.follow(spark, str(landing), SCHEMAS["publications"], sink, out.path("checkpoint"), every="1 second")
+    try:
+        for issued, mw, current in [("2024-01-03", 2.0, 2.0), ("2024-01-02", 1.0, 2.0), ("2024-01-04", math.nan, None)]:
+            publications(spark, ("actual", issued, "2024-01-01", mw)).write.parquet(str(landing / issued))
+            query.processAllAvailable()
+            assert rows_of(sink.table.read(), "value_mw") == [(current,)]
+    finally:
+        query.stop()
+
+
+def test_a_publication_may_arrive_in_pieces_and_out_of_order(spark, tmp_path):
+    sink = upserts.component_totals(Outputs(spark, str(tmp_path)), FUELS)
+    arrivals = [
+        (("gas", "2024-01-02", 5.0), (5.0, 1)),
+        (("wind", "2024-01-03", 1.0), (1.0, 1)),
+        (("wind", "2024-01-02", 9.0), (1.0, 1)),
+        (("gas", "2024-01-03", 2.0), (3.0, 2)),
+        (("gas", "2024-01-03", 2.0), (3.0, 2)),
+    ]
+    for batch_id, ((fuel, issued, mw), total) in enumerate(arrivals):
+        sink(table_of(spark, "fuel_outturns", [(1, fuel, at(issued), at("2024-01-01"), mw)]), batch_id)
+        assert rows_of(sink.table.read(), "value_mw", "n_fuels") == [total]
+
+
 def test_a_revision_to_null_removes_an_error_and_an_older_one_cannot_restore_it(spark, tmp_path):
     sink = upserts.forecast_errors(Outputs(spark, str(tmp_path)))
     arrivals = [
