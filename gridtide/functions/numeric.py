@@ -1,6 +1,9 @@
 """Arithmetic on measures that may be missing."""
 
 import math
+from collections.abc import Iterable
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,6 +21,11 @@ def finite(value: ColumnOrName) -> Column:
     return F.when(F.abs(value) < math.inf, value)
 
 
+def all_present(names: Iterable[str]) -> Column:
+    """Whether none of the columns is null. Over many computed columns, `dropna` takes seconds longer to plan."""
+    return reduce(and_, (F.col(name).isNotNull() for name in names))
+
+
 def percent_of(part: ColumnOrName, whole: ColumnOrName) -> Column:
     """`part` as a percentage of `whole`; null if `whole` is 0."""
     return F.try_divide(100.0 * as_column(part), whole)

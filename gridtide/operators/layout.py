@@ -30,7 +30,7 @@ class Layout:
     """
 
     keys: tuple[str, ...]
-    block_rows: int
+    task_rows: int
     bucket_seconds: int = WIDEST_BUCKET
     long_series: DataFrame | None = None
     n_long: int = 0
@@ -39,7 +39,7 @@ class Layout:
     def measure(cls, df: DataFrame, keys: Sequence[str] = SERIES, task_rows: int | None = None) -> "Layout":
         """Count rows per series, reading only the keys, and note the series with more than `task_rows`."""
         limit = task_rows or int(df.sparkSession.conf.get(TASK_ROWS_SETTING, str(TASK_ROWS)))
-        layout = cls(tuple(keys), block_rows=max(limit // BLOCKS_PER_TASK, 1))
+        layout = cls(tuple(keys), limit)
         pace = seconds_between(F.min("start_time"), F.max("start_time")) / F.count("*")
         sizes = df.groupBy(*keys).agg(F.count("*").alias("n"), pace.alias("seconds_per_row"))
         too_long = sizes.where(F.col("n") > limit)
@@ -50,6 +50,11 @@ class Layout:
         bucket_seconds = min(max(int((densest or 0) * layout.block_rows), 1), WIDEST_BUCKET)
         return replace(layout, bucket_seconds=bucket_seconds, long_series=too_long.select(*keys), n_long=n_long)
 
+    @property
+    def block_rows(self) -> int:
+        """The size of the pieces that long series are cut into. Several make a task, which evens tasks out."""
+        return max(self.task_rows // BLOCKS_PER_TASK, 1)
+
     @property
     def fits_tasks(self) -> bool:
         """Whether every series is short enough for one task."""

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from gridtide.functions.clock import HALF_HOUR, grid_phase, interval_index
 from gridtide.operators.joins import salt
 from gridtide.operators.layout import Layout
+from gridtide.sources.files import materialize
 
 VALID_SHARE = 0.2
 
@@ -42,22 +43,26 @@ def number_rows(df: DataFrame, layout: Layout) -> DataFrame:
         position = F.row_number().over(order).cast("long") - 1
         return df.withColumns({POSITION: position, LENGTH: F.count("*").over(everything)})
 
-    bucket = F.coalesce(interval_index("start_time", layout.bucket_seconds), F.lit(_LAST_BUCKET))
-    bucketed = df.withColumn(_BUCKET, bucket)
+    bucketed = _with_bucket(df, layout)
+    offsets = _bucket_offsets(bucketed, keys).drop("count")
+    return _number_within_buckets(bucketed.join(offsets.hint("shuffle_hash"), [*keys, _BUCKET]), keys)
+
+
+def _with_bucket(df: DataFrame, layout: Layout) -> DataFrame:
+    return df.withColumn(_BUCKET, F.coalesce(interval_index("start_time", layout.bucket_seconds), F.lit(_LAST_BUCKET)))
+
+
+def _bucket_offsets(bucketed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per bucket, its `count` of rows, the `POSITION` of the first, and the `LENGTH` of the series."""
     series = Window.partitionBy(*keys)
-    offsets = (
-        bucketed.groupBy(*keys, _BUCKET)
-        .count()
-        .select(
-            *keys,
-            _BUCKET,
-            (F.sum("count").over(series.orderBy(_BUCKET)) - F.col("count")).alias(POSITION),
-            F.sum("count").over(series).alias(LENGTH),
-        )
-    )
+    earlier = F.sum("count").over(series.orderBy(_BUCKET)) - F.col("count")
+    counts = bucketed.groupBy(*keys, _BUCKET).count()
+    return counts.withColumns({POSITION: earlier, LENGTH: F.sum("count").over(series)})
+
+
+def _number_within_buckets(with_offsets: DataFrame, keys: Sequence[str]) -> DataFrame:
     within_bucket = F.row_number().over(in_time_order([*keys, _BUCKET])) - 1
-    numbered = bucketed.join(offsets.hint("shuffle_hash"), [*keys, _BUCKET])
-    return numbered.withColumn(POSITION, F.col(POSITION) + within_bucket).drop(_BUCKET)
+    return with_offsets.withColumn(POSITION, F.col(POSITION) + within_bucket).drop(_BUCKET)
 
 
 def over_rows(df: DataFrame, layout: Layout, step: WindowStep, before: int, after: int = 0) -> DataFrame:
@@ -96,12 +101,15 @@ def _in_blocks(
     return computed.where(F.col(_BLOCK).eqNullSafe(block_of(0))).drop(_BLOCK)
 
 
-def split_label(valid_share: float = VALID_SHARE, min_train: int = 0) -> Column:
-    """`train` for the earliest rows of a numbered series and `valid` for the last `valid_share` of them."""
+def _train_length(valid_share: float, min_train: int) -> Column:
     if not 0 <= valid_share <= 1:
         raise ValueError(f"The validation share must lie between 0 and 1, not {valid_share}")
-    n_train = F.greatest(F.floor(F.col(LENGTH) * (1.0 - valid_share)), F.lit(min_train))
-    return F.when(F.col(POSITION) < n_train, "train").otherwise("valid")
+    return F.greatest(F.floor(F.col(LENGTH) * (1.0 - valid_share)), F.lit(min_train))
+
+
+def split_label(valid_share: float = VALID_SHARE, min_train: int = 0) -> Column:
+    """`train` for the earliest rows of a numbered series and `valid` for the last `valid_share` of them."""
+    return F.when(F.col(POSITION) < _train_length(valid_share, min_train), "train").otherwise("valid")
 
 
 def split_by_time(
@@ -111,6 +119,21 @@ def split_by_time(
     return number_rows(df, layout).withColumn("split", split_label(valid_share, min_train)).drop(POSITION, LENGTH)
 
 
+def split_in_place(df: DataFrame, layout: Layout, valid_share: float = VALID_SHARE, min_train: int = 0) -> DataFrame:
+    """`split_by_time` for stored rows with distinct times, which are cheaper to read again than to shuffle.
+
+    Only the time bucket in which a series' split falls is sorted, to find the time at which validation starts.
+    """
+    keys = list(layout.keys)
+    n_train = _train_length(valid_share, min_train)
+    times = _with_bucket(df.select(*keys, "start_time"), layout)
+    divided = _bucket_offsets(times, keys).where((n_train - F.col(POSITION)).between(0, F.col("count") - 1))
+    near_split = _number_within_buckets(layout.attach_stored(times, materialize(divided), [*keys, _BUCKET]), keys)
+    starts = near_split.where(F.col(POSITION) == n_train).select(*keys, F.col("start_time").alias("_valid_from"))
+    label = F.when(F.col("start_time") >= F.col("_valid_from"), "valid").otherwise("train")
+    return layout.attach_stored(df, materialize(starts), how="left").withColumn("split", label).drop("_valid_from")
+
+
 def is_train() -> Column:
     return F.col("split") == "train"
 

@@ -5,6 +5,7 @@ accumulated within narrow value ranges and then across them, so that no task sor
 """
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -68,11 +69,13 @@ def spearman(df: DataFrame, layout: Layout, pairs: Pairs) -> DataFrame:
         tests = ({"test_name": name, "n": F.col("n"), "rho": F.col(rho)} for name, rho in zip(pairs, rhos))
         return stack_rows(totals, layout.keys, tests)
 
-    def long(rows: DataFrame) -> DataFrame:
-        cells = materialize(_count_pairs(rows, layout.keys, pairs))
-        return _correlate_cells(_rank_many_cells(cells, [*layout.keys, "test"]), layout.keys, pairs)
+    return layout.route(df.dropna(subset=columns), short, partial(spearman_across_tasks, keys=layout.keys, pairs=pairs))
+
 
-    return layout.route(df.dropna(subset=columns), short, long)
+def spearman_across_tasks(complete: DataFrame, keys: Sequence[str], pairs: Pairs) -> DataFrame:
+    """`spearman` for groups of any size. No nulls."""
+    cells = materialize(_count_pairs(complete, keys, pairs))
+    return _correlate_cells(_rank_many_cells(cells, [*keys, "test"]), keys, pairs)
 
 
 def spearman_of_few_values(complete: DataFrame, keys: Sequence[str], pairs: Pairs) -> DataFrame:

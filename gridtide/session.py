@@ -18,6 +18,8 @@ SESSION_DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A series that passes the size check stays in the window operator's fast buffer.
     "spark.sql.windowExec.buffer.in.memory.threshold": "100000",
+    # Jobs that loop, such as screening and streams, run more distinct stages than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a Python call site for every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -10,7 +10,7 @@ from gridtide.columns import FEED, PERIOD, quoted, require_columns
 from gridtide.functions.cells import parse_number, parse_time
 from gridtide.functions.numeric import finite
 from gridtide.sources.files import read_parquet_or_csv, spread
-from gridtide.sources.filesystem import exists
+from gridtide.sources.filesystem import exists, list_names
 
 Schema = Mapping[str, str]
 
@@ -106,8 +106,13 @@ def read_publications(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The wide archive: one row per series and period, with its actual and its forecast."""
-    return read_table(spark, data_dir, "load_history")
+    """The wide archive: one row per series and period, with its actual and its forecast.
+
+    In the output folder of a job that prepares data, its `wide` table serves as the archive.
+    """
+    names = list_names(spark, data_dir)
+    prepared = "wide.parquet" in names and not any(name.startswith("load_history.") for name in names)
+    return load(spark, table_path(data_dir, "wide" if prepared else "load_history"), WIDE)
 
 
 def read_payloads(spark: SparkSession, data_dir: str) -> DataFrame:

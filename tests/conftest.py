@@ -12,7 +12,7 @@ from tests import awkward_tables
 from tests.support import write_table
 
 # So few rows per task that most series count as long and are cut into several blocks.
-TINY_TASK_ROWS = 300
+TINY_TASK_ROWS = 30
 JOBS_AT_ONCE = 4
 
 

@@ -105,7 +105,7 @@ def test_an_unseen_level_sets_no_indicator(spark):
     design = linear.Design(("x",), {"hour": 24})
     rows = spark.createDataFrame([(1, 0.5, 3), (1, 1.5, 9), (1, 2.5, 4)], "g int, x double, hour int")
     levels = correction.learn_levels(rows.where("x < 2"), ["g"], design)
-    encoded = correction.encode(rows, levels, Layout(("g",), block_rows=3), design)
+    encoded = correction.encode(rows, levels, Layout(("g",), task_rows=3), design)
     vectors = encoded.select(correction.input_vector(design))
     assert rows_of(vectors) == [([0.5, 1, 0],), ([1.5, 0, 1],), ([2.5, 0, 0],)]
 
@@ -117,7 +117,7 @@ def test_screening_takes_any_target_and_base_and_both_paths_agree(spark, greedy)
     in_task = as_frame(screen(rows, Layout.measure(rows), plan)).sort_values("step")
     assert list(in_task.recommend) == [verdicts.KEEP, verdicts.DROP if greedy else verdicts.KEEP]
     assert list(in_task.base_features) == ["", "actual" if greedy else ""]
-    assert_same_rows(screen(rows, Layout.measure(rows, task_rows=100), plan), in_task)
+    assert_same_rows(screen(rows, Layout.measure(rows, task_rows=30), plan), in_task)
 
 
 def test_screening_names_missing_columns(spark):

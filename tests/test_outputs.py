@@ -37,6 +37,8 @@ def test_ingest_writes_every_stage_and_a_rerun_changes_nothing(spark, awkward, t
     unusable = run_sql(f"SELECT payload_id, status FROM ({PAYLOAD_AUDIT}) WHERE status LIKE 'm%'", awkward)
     assert_same_rows(spark.read.parquet(str(tmp_path / "quarantine.parquet")).select("payload_id", "status"), unusable)
     counts = read_report(tmp_path, "split_rows")
+    from_prepared_folder = prepare.split_counts(spark, str(tmp_path))
+    assert_same_rows(from_prepared_folder.drop("valid_from"), counts.drop(columns="valid_from"))
     for name in ("wide", "train", "valid"):
         files = [pq.ParquetFile(path).read() for path in tmp_path.glob(f"{name}.parquet/series=demand/*.parquet")]
         assert sum(map(len, files)) == counts[f"{name}_rows"].sum() > 0
@@ -91,6 +93,12 @@ def test_training_saves_models_predictions_errors_and_the_tail(spark, awkward, t
     assert_same_rows(scorecard.selectExpr("area_id", "series", "mae AS mae_linreg"), reported)
 
 
+def test_pooled_models_can_be_loaded_again(spark, awkward, tmp_path):
+    holdout = forecasting.pooled_linear_forecast(spark, awkward, str(tmp_path)).drop("pred_baseline")
+    scored = forecasting.score_with_saved_model(spark, awkward, models_path=str(tmp_path / "models.parquet"))
+    assert set(rows_of(holdout)) < set(rows_of(scored))
+
+
 def test_the_command_line_runs_a_job_with_its_options(spark, awkward, tmp_path):
     cli.main(["series_preview", awkward, "--n", "1", "--save", str(tmp_path / "result")])
     assert set(rows_of(spark.read.parquet(str(tmp_path / "result")), "row_no")) == {(1,)}

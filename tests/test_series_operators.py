@@ -11,7 +11,15 @@ from pyspark.sql import functions as F
 
 from gridtide.operators import anomalies, features, joins, ranks, significance, sketches
 from gridtide.operators.layout import Layout
-from gridtide.operators.ordering import LENGTH, POSITION, is_train, number_rows, over_rows, split_by_time
+from gridtide.operators.ordering import (
+    LENGTH,
+    POSITION,
+    is_train,
+    number_rows,
+    over_rows,
+    split_by_time,
+    split_in_place,
+)
 from gridtide.operators.rolling import Rolling, add_rolling
 from tests.support import HALF_HOUR, as_frame, assert_same_rows, at, half_hourly, rows_of, table_of
 
@@ -60,8 +68,9 @@ def test_rows_without_a_time_are_numbered_last(measured):
 @pytest.mark.parametrize(
     ("n", "valid_share", "min_train", "n_train"), [(10, 0.2, 0, 8), (90, 0.3, 0, 62), (1, 0.2, 0, 0), (1, 0.2, 1, 1)]
 )
-def test_the_earliest_rows_train(measured, n, valid_share, min_train, n_train):
-    labelled = split_by_time(*measured(half_hourly([float(i) for i in range(n)])), valid_share, min_train)
+@pytest.mark.parametrize("split", [split_by_time, split_in_place])
+def test_the_earliest_rows_train(measured, split, n, valid_share, min_train, n_train):
+    labelled = split(*measured(half_hourly([float(i) for i in range(n)])), valid_share, min_train)
     assert rows_of(labelled.where(is_train()), "actual") == [(i,) for i in range(n_train)]
 
 
