@@ -6,16 +6,16 @@ Spark's casts are too generous on their own: they read `1d` as a number and `202
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from gridtide.functions.clock import MICROS
 from gridtide.functions.numeric import ColumnOrName, as_column, finite
 
-TIME_PATTERN = r"\A\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?(?:Z|[+-]\d\d:\d\d)?)?\z"
+_ZONE = r"(Z|[+-](?:[01]\d|2[0-3]):[0-5]\d)"
+TIME_PATTERN = rf"\A\d\d\d\d-\d\d-\d\d(?:[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?{_ZONE}?)?\z"
 NUMBER_PATTERN = r"\A[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?\z"
 
-# Nearly all cells have seconds and a zone, and can be cast as they are.
-_USUAL_TIME_PATTERN = r"\A\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:Z|[+-]\d\d:\d\d)\z"
-_DATE_LENGTH = len("YYYY-MM-DD")
-_SECONDS_AT = len("YYYY-MM-DDTHH:MM") + 1
-_OFFSET_LENGTH = len("+HH:MM")
+# Nearly all cells are UTC to the second and say so. They can be cast as they are.
+_USUAL_TIME_PATTERN = r"\A\d\d\d\d-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|\+00:00)\z"
+_TIME_TEMPLATE = "0000-00-00T00:00:00"
 
 
 def is_blank(cell: ColumnOrName) -> Column:
@@ -25,17 +25,14 @@ def is_blank(cell: ColumnOrName) -> Column:
 
 def parse_time(cell: ColumnOrName) -> Column:
     """An ISO-8601 date or time as an instant. Without an offset it is UTC, whatever the session's zone."""
-    text = F.trim(cell)
-    date_only = F.length(text) == _DATE_LENGTH
-    to_the_second = (
-        F.when(date_only, F.concat(text, F.lit("T00:00:00")))
-        .when(F.substring(text, _SECONDS_AT, 1) != ":", F.overlay(text, F.lit(":00"), _SECONDS_AT, 0))
-        .otherwise(text)
-    )
-    has_zone = text.endswith("Z") | (~date_only & F.substring(text, -_OFFSET_LENGTH, 1).isin("+", "-"))
-    complete = F.concat(to_the_second, F.when(has_zone, "").otherwise("Z"))
-    usual = F.when(as_column(cell).rlike(_USUAL_TIME_PATTERN), as_column(cell))
-    return usual.when(text.rlike(TIME_PATTERN), complete).try_cast("timestamp")
+    cell, text = as_column(cell), F.trim(cell)
+    wall_clock = F.overlay(F.lit(_TIME_TEMPLATE), F.regexp_replace(text, rf"{_ZONE}\z", ""), 1)
+    as_if_utc = F.concat(wall_clock, F.lit("Z")).try_cast("timestamp")
+    offset = F.nullif(F.regexp_extract(text, r"[+-]\d\d:\d\d\z", 0), F.lit(""))
+    offset_minutes = F.zeroifnull(offset.try_cast("interval hour to minute").cast("long"))
+    any_spelling = F.timestamp_micros(F.unix_micros(as_if_utc) - offset_minutes * 60 * MICROS)
+    usual = F.when(cell.rlike(_USUAL_TIME_PATTERN), cell.try_cast("timestamp"))
+    return usual.when(text.rlike(TIME_PATTERN), any_spelling)
 
 
 def parse_number(cell: ColumnOrName) -> Column:

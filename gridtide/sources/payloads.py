@@ -16,7 +16,11 @@ from gridtide.functions.cells import is_blank, parse_number, parse_time
 CALL = ("payload_id", *FEED, "request_day", "fetched_at")
 UNUSABLE = ("missing", "malformed")
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "rejected",
+}
 _COLUMN_ARRAYS = "map<string, array<string>>"
 
 
@@ -64,9 +68,7 @@ def parse_payloads(
     members = {feed: {**feed.members(), **(extra_values or {})} for feed in feeds}
     record_list = _record_list_type(members[feeds[0]])
 
-    listed = _by_feed(
-        {feed: _listed_records(names.values()).cast(record_list) for feed, names in members.items()}
-    )
+    listed = _by_feed({feed: _listed_records(names.values()).cast(record_list) for feed, names in members.items()})
     zipped = _by_feed({feed: _zip_columns(names.values()).cast(record_list) for feed, names in members.items()})
     only_objects = F.forall("listed", lambda record: record.isNotNull())
     status = (
@@ -117,11 +119,13 @@ def _record_list_type(names) -> str:
 def _document(type_name: str) -> Column:
     """The payload as one JSON document of the given type, or else null.
 
-    On its own `from_json` ignores text after the document and takes an object for a list of one. Neither
-    happens to a document that is parsed as the first of exactly two list items.
+    On its own `from_json` ignores text after the document, takes an object for a list of one, and carries on after
+    some errors. So the payload is parsed as the first of exactly two list items, in an object that reports errors.
     """
-    pair = F.from_json(F.concat(F.lit("["), "payload", F.lit(",null]")), f"array<{type_name}>", _STRICT_JSON)
-    return F.get(_only_if(pair, lambda items: F.size(items) == 2), 0)
+    wrapped = F.concat(F.lit('{"items":['), "payload", F.lit(",null]}"))
+    parsed = F.from_json(wrapped, f"items array<{type_name}>, rejected string", _STRICT_JSON)
+    flawless = _only_if(parsed, lambda result: result["rejected"].isNull() & (F.size(result["items"]) == 2))
+    return F.get(flawless["items"], 0)
 
 
 def _only_if(value: Column, accept) -> Column:
