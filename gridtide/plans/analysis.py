@@ -1,6 +1,6 @@
 """Exploratory analysis of every series: distributions, seasonality, anomalies and hypothesis tests."""
 
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +9,7 @@ from gridtide.columns import KINDS, PERIOD, SERIES
 from gridtide.operators import anomalies, profiles, revisions, significance, sketches
 from gridtide.operators.layout import Layout
 from gridtide.operators.ordering import first_rows
+from gridtide.operators.reshape import named
 from gridtide.plans.inputs import measured_history
 from gridtide.session import run_together
 from gridtide.sources.files import Outputs, spread
@@ -44,6 +45,33 @@ def _write_bands_and_anomalies(history: DataFrame, layout: Layout, out: Outputs)
     return found
 
 
+def _key_findings(
+    hours: DataFrame, summary: DataFrame, found: DataFrame, mean_tests: DataFrame, rank_tests: DataFrame
+) -> DataFrame:
+    def per_series(table: DataFrame, **aggregates: Column) -> DataFrame:
+        return table.groupBy(*SERIES).agg(*named(aggregates))
+
+    def of_stat(name: str, column: str) -> Column:
+        return F.max(F.when(F.col("stat") == name, F.col(column)))
+
+    def of_test(name: str, column: str) -> Column:
+        return F.max(F.when(F.col("test_name") == name, F.col(column)))
+
+    parts = [
+        per_series(hours, n_periods=F.sum("n_periods")),
+        per_series(summary, mean_delta_pct=of_stat("mean", "delta_pct"), std_diff=of_stat("std", "delta")),
+        per_series(found, n_anomalies=F.count("*")),
+        per_series(mean_tests, weekday_error_t=of_test("weekday_vs_weekend_error", "t")),
+        per_series(
+            rank_tests,
+            rho_actual_forecast=of_test("actual_vs_forecast", "rho"),
+            rho_error_hour=of_test("error_vs_hour", "rho"),
+            rho_error_actual=of_test("error_vs_load_level", "rho"),
+        ),
+    ]
+    return reduce(lambda left, right: left.join(right, list(SERIES), "left"), parts).fillna(0, ["n_anomalies"])
+
+
 def fundamentals_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write every table of the analysis, and return one row per series with the findings that shape the model."""
     history, layout = measured_history(spark, data_dir)
@@ -57,28 +85,8 @@ def fundamentals_report(spark: SparkSession, data_dir: str, out_dir: str | None
         partial(out.table, "monthly_percentiles", profiles.percentiles_by_month(history, layout)),
         *(partial(out.table, f"profile_{cycle}", profiles.profile(history, cycle)) for cycle in profiles.CYCLES),
     )
-
-    def pick(value: str, **row: str) -> Column:
-        ((column, name),) = row.items()
-        return F.max(F.when(F.col(column) == name, F.col(value)))
-
-    findings = hours.groupBy(*SERIES).agg(F.sum("n_periods").alias("n_periods"))
-    for table, picks in (
-        (summary, {"mean_delta_pct": pick("delta_pct", stat="mean"), "std_diff": pick("delta", stat="std")}),
-        (found, {"n_anomalies": F.count("*")}),
-        (mean_tests, {"weekday_error_t": pick("t", test_name="weekday_vs_weekend_error")}),
-        (
-            rank_tests,
-            {
-                "rho_actual_forecast": pick("rho", test_name="actual_vs_forecast"),
-                "rho_error_hour": pick("rho", test_name="error_vs_hour"),
-                "rho_error_actual": pick("rho", test_name="error_vs_load_level"),
-            },
-        ),
-    ):
-        picked = table.groupBy(*SERIES).agg(*(value.alias(name) for name, value in picks.items()))
-        findings = findings.join(picked, list(SERIES), "left")
-    return findings.fillna(0, ["n_anomalies"])
+    out.report("test_findings", significance.interpret(mean_tests, rank_tests))
+    return _key_findings(hours, summary, found, mean_tests, rank_tests)
 
 
 def series_preview(spark: SparkSession, data_dir: str, n: int = PREVIEW_ROWS) -> DataFrame:

@@ -58,10 +58,7 @@ def replay(
 
 
 def _deliveries(archive: DataFrame, arrival: str, batches: int) -> list[Column]:
-    """Conditions that part the rows at whole hours. Rows without an arrival time go first.
-
-    The cuts are exact, so a resumed replay finds the same ones; only a count per hour is gathered for them.
-    """
+    """Conditions that part the rows at whole hours. Rows without an arrival time go first."""
     hour = interval_index(arrival, HOUR)
     shares = [number / batches for number in range(batches + 1)]
     hours = archive.groupBy(hour.alias("hour")).count()

@@ -1,10 +1,13 @@
 import math
+import subprocess
+import sys
 
 import numpy as np
 import pandas as pd
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import cloudpickle
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
@@ -79,6 +82,12 @@ def test_recommendation_rules(changes, verdict):
     assert next((label for label, holds in rules.items() if holds), verdicts.DROP) == verdict
 
 
+def test_task_code_loads_where_the_package_is_absent(tmp_path):
+    shipped = cloudpickle.dumps([correction.CORRECTION.model_row, verdicts.compare_fits, verdicts.rules, Screening()])
+    loader = "import pickle, sys; sys.modules['gridtide'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", loader], input=shipped, cwd=tmp_path, check=True)
+
+
 def test_inference_matches_mllib(spark):
     rows = table_of(spark, "load_history", half_hourly(*noisy_series())).repartition(3)
     rows = rows.withColumns({"wobble": F.sin("forecast"), "split": F.lit("train")})
