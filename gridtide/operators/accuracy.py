@@ -43,15 +43,21 @@ def errors_by_segment(wide: DataFrame, keys: Sequence[str] = SERIES) -> DataFram
 
 
 def forecast_issues(publications: DataFrame) -> DataFrame:
-    """Every forecast that was issued by the start of its period, beside the period's latest actual."""
+    """Every forecast that was issued by the start of its period, beside the period's latest actual.
+
+    The join is keyed by a number rather than by `start_time`. Spark then shuffles both sides itself, which is what
+    lets adaptive execution share a period with very many issues among several tasks.
+    """
+    period = [*SERIES, F.unix_micros("start_time").alias("instant")]
     issues = (
         publications.where(is_kind("forecast") & (F.col("publish_time") <= F.col("start_time")))
         .groupBy(*PERIOD, "publish_time")
         .agg(F.max("value_mw").alias("forecast"))
+        .select(*period, "start_time", "publish_time", "forecast")
     )
     measured = publications.where(is_kind("actual")).select(*PERIOD, "publish_time", "value_mw")
-    actuals = latest_publications(measured, SERIES).select(*PERIOD, F.col("value_mw").alias("actual"))
-    return issues.join(actuals.hint("merge"), list(PERIOD)).dropna(subset=list(KINDS))
+    actuals = latest_publications(measured, SERIES).select(*period, F.col("value_mw").alias("actual"))
+    return issues.join(actuals.hint("merge"), [*SERIES, "instant"]).drop("instant").dropna(subset=list(KINDS))
 
 
 def score_baselines(wide: DataFrame, layout: Layout) -> DataFrame:

@@ -68,7 +68,10 @@ class StoredTable:
         return self.manifest.version > 0
 
     def includes(self, batch_id: int | None) -> bool:
-        return batch_id is not None and batch_id <= self.manifest.batch_id
+        """Whether a stream's batch has been written already. A stream only ever repeats its last one."""
+        if batch_id is not None and batch_id < self.manifest.batch_id:
+            raise ValueError(f"{self.path} is past batch {batch_id}; was the stream's checkpoint lost or replaced?")
+        return batch_id == self.manifest.batch_id
 
     def read(self, spans: Spans | None = None) -> DataFrame:
         """The current version, or only some of its spans. Later writes don't change the result."""

@@ -1,6 +1,7 @@
 """What the jobs leave in their output folders."""
 
 import datetime
+from pathlib import Path
 
 import pandas as pd
 import pyarrow.parquet as pq
@@ -104,6 +105,11 @@ def test_the_command_line_runs_a_job_with_its_options(spark, awkward, tmp_path):
     assert set(rows_of(spark.read.parquet(str(tmp_path / "result")), "row_no")) == {(1,)}
 
 
+def test_the_readme_describes_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in cli.all_jobs() if f"| `{name}`" not in readme] == []
+
+
 def test_the_command_line_reads_dates_and_lists():
     parse = cli.build_parser().parse_args
     assert parse(["backfill_feeds", "data", "--today", "2024-02-29"]).today == datetime.date(2024, 2, 29)

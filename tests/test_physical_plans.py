@@ -62,6 +62,26 @@ def test_filters_and_columns_reach_the_scan(plan_of):
     assert "fetched_at" not in plan
 
 
+def test_a_period_with_a_third_of_all_issues_is_shared_among_tasks(spark, tmp_path, capsys, monkeypatch):
+    monkeypatch.setattr(files, "FEW_SPLITS", 0)
+    session = spark.newSession()
+    # Make small data behave like large: many map tasks, and partitions that count as big.
+    session.conf.set("spark.sql.shuffle.partitions", 32)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "20k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
+    session.sql(
+        """SELECT if(id % 3 = 0, 0, id div 4) AS area_id, 'demand' AS series, double(id) AS value_mw,
+            if(id % 4 = 0, 'actual', 'forecast') AS kind, timestamp_seconds(0) AS start_time,
+            timestamp_millis(-id) AS publish_time, timestamp_seconds(0) AS fetched_at
+        FROM range(90000)"""
+    ).write.parquet(str(tmp_path / "publications.parquet"))
+    result = accuracy.error_by_lead_time(session, str(tmp_path))
+    result.collect()
+    result.explain()
+    assert "skew=true" in capsys.readouterr().out
+
+
 def test_no_filter_parses_a_response_again(plan_of):
     assert not re.search(r"Condition : .*from_json", plan_of(accuracy.demand_definition_gap))
 

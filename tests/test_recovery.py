@@ -89,9 +89,11 @@ def test_overlapping_daily_appends_equal_a_rebuild(spark, tmp_path):
     assert_matches_sql(table.read().toArrow(), ENGINEER_FEATURES, write_table(tmp_path, "load_history", rows))
 
 
-def test_a_repeated_batch_is_appended_once(spark, tmp_path):
-    for batch_id in (0, 1, 1, 0):
+def test_a_repeated_batch_is_appended_once_and_a_stream_that_starts_over_is_refused(spark, tmp_path):
+    for batch_id in (0, 1, 1):
         StoredTable(spark, str(tmp_path)).append(spark.range(batch_id, batch_id + 1), batch_id)
+    with pytest.raises(ValueError, match="checkpoint"):
+        StoredTable(spark, str(tmp_path)).append(spark.range(9), 0)
     assert rows_of(StoredTable(spark, str(tmp_path)).read()) == [(0,), (1,)]
 
 
