@@ -78,12 +78,15 @@ def write_both_formats(df: DataFrame, stem: str) -> DataFrame:
     return stored
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Cut the lineage with a table in the shared folder. It outlives any executor, but not the application."""
+def materialize(df: DataFrame, compression: str | None = None) -> DataFrame:
+    """Cut the lineage with a table in the shared folder. It outlives any executor, but not the application.
+
+    Its size is then known, so Spark broadcasts it only if it is small, and can split a skewed join with it.
+    """
     folder = fresh_folder(df.sparkSession, "stage")
-    stored = write_parquet(df, folder)
+    df.write.parquet(folder, compression=compression)
     discard_at_exit(df.sparkSession, folder)
-    return stored
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
 class Outputs:
