@@ -2,10 +2,11 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridtide.columns import SERIES
+from gridtide.operators.joins import join_on
 from gridtide.operators.revisions import latest_publications
 
 
@@ -43,16 +44,18 @@ def distinct_parts(rows: DataFrame, feed: Components) -> DataFrame:
 
 def newest_parts(rows: DataFrame, feed: Components) -> DataFrame:
     """The distinct rows of each period's latest publication: all that a running total has to remember."""
-    newest_first = Window.partitionBy(*feed.period).orderBy(F.desc("publish_time"))
-    ranked = distinct_parts(rows, feed).withColumn("age", F.rank().over(newest_first))
-    return ranked.where(F.col("age") == 1).drop("age")
+    parts = dated_parts(rows, feed)
+    newest = parts.groupBy(*feed.period).agg(F.max("publish_time").alias("publish_time"))
+    return join_on(parts.distinct(), newest.hint("merge"), feed.publication, "left_semi")
 
 
 def publication_totals(parts: DataFrame, feed: Components) -> DataFrame:
-    """Each publication's `value_mw`, which is 0 with nothing to sum, and its number of named parts."""
-    return parts.groupBy(*feed.publication).agg(
-        F.zeroifnull(F.sum(feed.value)).alias("value_mw"), F.count_distinct(feed.part).alias(feed.n_parts)
-    )
+    """Each publication's `value_mw`, which is 0 with nothing to sum, and its number of named parts.
+
+    An area has few fuels or zones, so they are counted as a set, which saves a shuffle.
+    """
+    n_parts = F.size(F.collect_set(feed.part)).cast("long").alias(feed.n_parts)
+    return parts.groupBy(*feed.publication).agg(F.zeroifnull(F.sum(feed.value)).alias("value_mw"), n_parts)
 
 
 def latest_totals(rows: DataFrame, feed: Components) -> DataFrame:
@@ -69,16 +72,16 @@ def partial_revisions(rows: DataFrame, feed: Components) -> DataFrame:
         .groupBy(*feed.period, feed.part)
         .agg(F.max("publish_time").alias("publish_time"), F.max_by("total", "publish_time").alias("total"))
     )
-    missing = f"{feed.n_parts}_missing"
-    return (
-        latest_per_part.groupBy(*feed.publication)
-        .agg(F.count("*").alias("n"), F.sum("total").alias("total"))
-        .groupBy(*feed.period)
-        .agg(
-            F.max("publish_time").alias("publish_time"),
-            (F.sum("n") - F.max_by("n", "publish_time")).alias(missing),
-            F.max_by("total", "publish_time").alias("latest_total_mw"),
-            F.sum("total").alias("carried_total_mw"),
-        )
-        .where(F.col(missing) > 0)
+    periods = latest_per_part.groupBy(*feed.period).agg(
+        F.max("publish_time").alias("publish_time"),
+        F.collect_list(F.struct("publish_time", "total")).alias("parts"),
+        F.sum("total").alias("carried_total_mw"),
+    )
+    latest = F.filter("parts", lambda part: part["publish_time"] == F.col("publish_time"))
+    missing = (F.size("parts") - F.size(latest)).cast("long")
+    return periods.where(missing > 0).select(
+        *feed.publication,
+        missing.alias(f"{feed.n_parts}_missing"),
+        F.aggregate(latest, F.lit(0.0), lambda total, part: total + part["total"]).alias("latest_total_mw"),
+        "carried_total_mw",
     )

@@ -18,6 +18,13 @@ def salt(*columns: str) -> Column:
     return F.pmod(F.xxhash64(*columns), SALTS).cast("int")
 
 
+def join_on(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner or left join of any kind in which null matches null, as it does in grouping."""
+    renamed = {name: f"_right_{name}" for name in on}
+    matches = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
+    return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+
+
 def salted_join(
     rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner", few_hot_keys: DataFrame | None = None
 ) -> DataFrame:
@@ -30,11 +37,11 @@ def salted_join(
         if few_hot_keys is None:
             return df.withColumn(_SHARES, F.lit(SALTS))
         hot = F.broadcast(few_hot_keys.withColumn(_SHARES, F.lit(SALTS)))
-        return df.join(hot, few_hot_keys.columns, "left").fillna(1, [_SHARES])
+        return join_on(df, hot, few_hot_keys.columns, "left").fillna(1, [_SHARES])
 
     copies = with_shares(table).withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.col(_SHARES) - 1)))
     salted = with_shares(rows).withColumn(_SALT, salt("start_time") % F.col(_SHARES))
-    return salted.drop(_SHARES).join(copies.drop(_SHARES).hint("shuffle_hash"), [*on, _SALT], how).drop(_SALT)
+    return join_on(salted.drop(_SHARES), copies.drop(_SHARES).hint("shuffle_hash"), [*on, _SALT], how).drop(_SALT)
 
 
 def lookup(
@@ -42,5 +49,5 @@ def lookup(
 ) -> DataFrame:
     """Join to a stored table: by broadcast if a count shows it to be small, else by salting."""
     if (table.count() if table_rows is None else table_rows) <= BROADCAST_ROWS:
-        return rows.join(F.broadcast(table), list(on), how)
+        return join_on(rows, F.broadcast(table), on, how)
     return salted_join(rows, table, on, how)

@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from gridtide.columns import KINDS, SERIES
@@ -58,11 +58,25 @@ def profile(wide: DataFrame, cycle: str, keys: Sequence[str] = SERIES) -> DataFr
 
     A positive `std_diff` means that the forecast is the more volatile.
     """
+    return _level_and_spread(wide.groupBy(*keys, CYCLES[cycle]().alias(cycle)))
+
+
+def all_profiles(wide: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
+    """The profiles of all `CYCLES` from one aggregate, by `cycle` and `point`."""
+    points = ({"cycle": cycle, "point": point()} for cycle, point in CYCLES.items())
+    return _level_and_spread(stack_rows(wide, [*keys, *KINDS], points).groupBy(*keys, "cycle", "point"))
+
+
+def of_cycle(points: DataFrame, cycle: str) -> DataFrame:
+    """One `profile` out of `all_profiles`."""
+    return points.where(F.col("cycle") == cycle).drop("cycle").withColumnRenamed("point", cycle)
+
+
+def _level_and_spread(groups: GroupedData) -> DataFrame:
     statistics = {"n_periods": F.count("*")}
     for kind in KINDS:
         statistics |= {f"{kind}_mean": F.avg(kind), f"{kind}_std": sample_std(kind)}
-    points = wide.groupBy(*keys, CYCLES[cycle]().alias(cycle)).agg(*named(statistics))
-    return points.withColumn("std_diff", F.col("forecast_std") - F.col("actual_std"))
+    return groups.agg(*named(statistics)).withColumn("std_diff", F.col("forecast_std") - F.col("actual_std"))
 
 
 def actuals_by_month(wide: DataFrame) -> DataFrame:

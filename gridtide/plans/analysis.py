@@ -12,7 +12,7 @@ from gridtide.operators.ordering import first_rows
 from gridtide.operators.reshape import named
 from gridtide.plans.inputs import measured_history
 from gridtide.session import run_together
-from gridtide.sources.files import Outputs, spread
+from gridtide.sources.files import Outputs, materialize
 from gridtide.sources.tables import read_history, read_publications
 
 PREVIEW_ROWS = 5
@@ -45,6 +45,13 @@ def _write_bands_and_anomalies(history: DataFrame, layout: Layout, out: Outputs)
     return found
 
 
+def _write_profiles(history: DataFrame, out: Outputs) -> DataFrame:
+    """Write the profile of every cycle from one scan, and return the first."""
+    points = materialize(profiles.all_profiles(history))
+    writes = (partial(out.table, f"profile_{cycle}", profiles.of_cycle(points, cycle)) for cycle in profiles.CYCLES)
+    return run_together(out.spark, *writes)[0]
+
+
 def _key_findings(
     hours: DataFrame, summary: DataFrame, found: DataFrame, mean_tests: DataFrame, rank_tests: DataFrame
 ) -> DataFrame:
@@ -76,14 +83,14 @@ def fundamentals_report(spark: SparkSession, data_dir: str, out_dir: str | None
     """Write every table of the analysis, and return one row per series with the findings that shape the model."""
     history, layout = measured_history(spark, data_dir)
     out = Outputs(spark, out_dir)
-    rank_tests, found, summary, mean_tests, _, hours, *_ = run_together(
+    rank_tests, found, summary, mean_tests, _, hours = run_together(
         spark,
         partial(_write_rank_tests, history, layout, out),
         partial(_write_bands_and_anomalies, history, layout, out),
         partial(_write_summary, history, layout, out),
         partial(_write_mean_tests, history, out),
         partial(out.table, "monthly_percentiles", profiles.percentiles_by_month(history, layout)),
-        *(partial(out.table, f"profile_{cycle}", profiles.profile(history, cycle)) for cycle in profiles.CYCLES),
+        partial(_write_profiles, history, out),
     )
     out.report("test_findings", significance.interpret(mean_tests, rank_tests))
     return _key_findings(hours, summary, found, mean_tests, rank_tests)
@@ -183,6 +190,6 @@ def hypothesis_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_rank_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the five rank correlations over all areas together, without ranking every row."""
-    complete = spread(read_history(spark, data_dir), *PERIOD).dropna(subset=list(KINDS))
+    complete = read_history(spark, data_dir).dropna(subset=list(KINDS))
     pairs = significance.add_error_context(complete)
     return sketches.estimate_rank_correlation(pairs, ["series"], significance.RANK_TESTS, [*KINDS, "error"])

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gridtide.columns import PERIOD
 from gridtide.functions.clock import SETTLEMENT_ZONE
 from gridtide.operators import audits, sketches
-from gridtide.sources.files import Outputs, materialize, spread
+from gridtide.sources.files import Outputs, materialize
 from gridtide.sources.tables import read_history, read_publications, read_table
 
 
@@ -16,7 +16,7 @@ def feed_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coercion_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Count the CSV cells that typing would turn into nulls, and keep their lines in `quarantine`."""
-    lines = spread(read_table(spark, data_dir, "feed_csv_rows"), "area_id", "start_time")
+    lines = read_table(spark, data_dir, "feed_csv_rows")
     graded = materialize(audits.grade_cells(lines))
     Outputs(spark, out_dir).table("quarantine", audits.unreadable_lines(graded))
     return audits.count_cells(graded)

@@ -9,7 +9,6 @@ from gridtide.columns import KINDS, PERIOD, SERIES
 from gridtide.functions.clock import instant
 from gridtide.operators import components, revisions
 from gridtide.operators.components import FUELS, ZONES
-from gridtide.sources.files import spread
 from gridtide.sources.tables import COMBINED, read_publications, read_table
 
 DEFAULT_MOMENT = datetime.datetime(2025, 11, 9, 23, 59, 59, tzinfo=datetime.UTC)
@@ -48,15 +47,15 @@ def wide_as_published(spark: SparkSession, data_dir: str, moment: datetime.datet
 
 def actual_supply_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total generation over fuels, from each period's latest publication."""
-    return components.latest_totals(spread(read_table(spark, data_dir, "fuel_outturns"), *FUELS.period), FUELS)
+    return components.latest_totals(read_table(spark, data_dir, "fuel_outturns"), FUELS)
 
 
 def partial_fuel_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the supply totals that fall short because the latest publication corrected only some fuels."""
-    return components.partial_revisions(spread(read_table(spark, data_dir, "fuel_outturns"), *FUELS.period), FUELS)
+    return components.partial_revisions(read_table(spark, data_dir, "fuel_outturns"), FUELS)
 
 
 def zone_forecast_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total zonal forecasts to area level, from each period's day-ahead publication."""
-    zones = components.distinct_parts(spread(read_table(spark, data_dir, "zone_forecasts"), *ZONES.period), ZONES)
+    zones = components.distinct_parts(read_table(spark, data_dir, "zone_forecasts"), ZONES)
     return revisions.day_ahead(components.publication_totals(zones, ZONES))

@@ -21,8 +21,6 @@ CSV_DIALECT = {
     "timeZone": "UTC",
 }
 
-FEW_SPLITS = 3
-
 
 def read_csv(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
     """Read headed CSV as text cells. Part files whose headers disagree fail instead of swapping columns.
@@ -42,17 +40,6 @@ def read_parquet_or_csv(spark: SparkSession, path: str) -> DataFrame:
     raise FileNotFoundError(f"No table at {path} or {sibling}")
 
 
-def spread(scan: DataFrame, *keys: str) -> DataFrame:
-    """Share a scan of at most three splits among all cores. Larger scans are returned as they are.
-
-    Give the keys of the grouping that follows, and this shuffle replaces that grouping's own. Even a
-    key with a third of the rows is then no more work for its task than a split would have been.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    splits = scan.rdd.getNumPartitions()
-    return scan.repartition(cores, *keys) if splits <= FEW_SPLITS and splits < cores else scan
-
-
 def overwrite_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Replace the whole table, even if the session overwrites only the partitions that it has rows for."""
     df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)

@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructField, TimestampType
 
-from gridtide.columns import FEED, PERIOD, quoted, require_columns
+from gridtide.columns import FEED, quoted, require_columns
 from gridtide.functions.cells import parse_number, parse_time
 from gridtide.functions.numeric import finite
-from gridtide.sources.files import read_parquet_or_csv, spread
+from gridtide.sources.files import read_parquet_or_csv
 from gridtide.sources.filesystem import exists, list_names
 
 Schema = Mapping[str, str]
@@ -88,8 +88,8 @@ def load(spark: SparkSession, path: str, schema: Schema, required: Iterable[str]
 
 
 def load_combined(spark: SparkSession, path: str) -> DataFrame:
-    """Every publication of every feed, ready to be grouped by period."""
-    return spread(load(spark, path, COMBINED, required=[*FEED, "value_mw"]), *PERIOD)
+    """Every publication of every feed."""
+    return load(spark, path, COMBINED, required=[*FEED, "value_mw"])
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -101,8 +101,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_publications(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landing table, ready to be grouped by period."""
-    return spread(read_table(spark, data_dir, "publications").select(*SCHEMAS["publications"]), *PERIOD)
+    """The landing table."""
+    return read_table(spark, data_dir, "publications").select(*SCHEMAS["publications"])
 
 
 def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,11 +116,14 @@ def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored responses: a `responses` folder of JSON files if there is one, else the `feed_payloads` table."""
+    """The stored responses: a `responses` folder of JSON files if there is one, else the `feed_payloads` table.
+
+    Bodies compress so well that a split's size says little about its parsing, so the table's rows are dealt anew.
+    """
     folder = f"{data_dir}/responses"
     if exists(spark, folder):
         return read_response_files(spark, folder)
-    return spread(read_table(spark, data_dir, "feed_payloads"), "payload_id")
+    return read_table(spark, data_dir, "feed_payloads").repartition("payload_id")
 
 
 def read_response_files(spark: SparkSession, root: str) -> DataFrame:

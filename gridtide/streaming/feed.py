@@ -1,16 +1,13 @@
 """Following a landing folder as a stream, and replaying an archived table through one."""
 
 from collections.abc import Callable
-from functools import partial
-from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gridtide.functions.clock import HOUR, interval_index
-from gridtide.session import run_together
-from gridtide.sources.files import overwrite_parquet, spread
+from gridtide.sources.files import overwrite_parquet
 from gridtide.sources.filesystem import exists, list_names, move
 from gridtide.sources.tables import Schema, coerce, ddl
 
@@ -45,25 +42,25 @@ def replay(
     spark = archive.sparkSession
     staging, landing = f"{folder}/staging", f"{folder}/landing"
     if not exists(spark, landing):
-        writes = [
-            partial(overwrite_parquet, spread(archive.where(rows).select(*schema), arrival), f"{staging}/{number}")
-            for number, rows in enumerate(_deliveries(archive, arrival, batches))
-        ]
-        run_together(spark, *writes)
+        numbered = archive.select(*schema, _delivery(archive, arrival, batches).alias("delivery"))
+        overwrite_parquet(numbered, staging, ["delivery"])
+        if not _staged(spark, staging):
+            overwrite_parquet(archive.select(*schema).limit(0), f"{staging}/delivery=0")
     else:
         follow(spark, landing, schema, sink, f"{folder}/checkpoint").awaitTermination()
-    for delivery in sorted(list_names(spark, staging), key=int):
-        move(spark, f"{staging}/{delivery}", f"{landing}/{delivery}")
+    for delivery in _staged(spark, staging):
+        move(spark, f"{staging}/delivery={delivery}", f"{landing}/{delivery}")
         follow(spark, landing, schema, sink, f"{folder}/checkpoint").awaitTermination()
 
 
-def _deliveries(archive: DataFrame, arrival: str, batches: int) -> list[Column]:
-    """Conditions that part the rows at whole hours. Rows without an arrival time go first."""
+def _staged(spark: SparkSession, staging: str) -> list[int]:
+    return sorted(int(name.partition("=")[2]) for name in list_names(spark, staging) if name.startswith("delivery="))
+
+
+def _delivery(archive: DataFrame, arrival: str, batches: int) -> Column:
+    """The number of each row's delivery. Rows are parted at whole hours, and those without a time go first."""
     hour = interval_index(arrival, HOUR)
-    shares = [number / batches for number in range(batches + 1)]
+    shares = [number / batches for number in range(1, batches + 1)]
     hours = archive.groupBy(hour.alias("hour")).count()
     (cuts,) = hours.agg(F.percentile("hour", shares, F.col("count"))).first()
-    if not cuts:
-        return [F.lit(True)]
-    first, *later = pairwise(cuts)
-    return [hour.isNull() | (hour <= first[1]), *((hour > low) & (hour <= high) for low, high in later if low < high)]
+    return sum((F.when(hour > cut, 1).otherwise(0) for cut in cuts or ()), F.lit(0))

@@ -5,14 +5,10 @@ import re
 import pytest
 
 from gridtide.plans import accuracy, analysis, features, ingest, quality, resolve, screening
-from gridtide.sources import files
 
 
 @pytest.fixture
-def plan_of(spark, awkward, capsys, monkeypatch):
-    """A job's plan as it would be for a table of many splits."""
-    monkeypatch.setattr(files, "FEW_SPLITS", 0)
-
+def plan_of(spark, awkward, capsys):
     def explain(job, session=spark) -> str:
         job(session, awkward).explain("formatted")
         return capsys.readouterr().out
@@ -31,6 +27,9 @@ def operators(plan: str) -> list[str]:
         (ingest.backfill_manifest, 0),
         (resolve.clean_latest_publications, 1),
         (resolve.wide_as_published, 1),
+        (resolve.actual_supply_totals, 3),
+        (resolve.zone_forecast_totals, 3),
+        (resolve.partial_fuel_revisions, 4),
         (analysis.profile_hour, 1),
         (analysis.rolling_trend_volatility, 1),
         (analysis.zscore_anomalies, 1),
@@ -62,8 +61,7 @@ def test_filters_and_columns_reach_the_scan(plan_of):
     assert "fetched_at" not in plan
 
 
-def test_a_period_with_a_third_of_all_issues_is_shared_among_tasks(spark, tmp_path, capsys, monkeypatch):
-    monkeypatch.setattr(files, "FEW_SPLITS", 0)
+def test_a_period_with_a_third_of_all_issues_is_shared_among_tasks(spark, tmp_path, capsys):
     session = spark.newSession()
     # Make small data behave like large: many map tasks, and partitions that count as big.
     session.conf.set("spark.sql.shuffle.partitions", 32)

@@ -8,7 +8,7 @@ from gridtide.plans.ingest import backfill_feeds
 from gridtide.session import fresh_folder, run_together, shared_folder
 from gridtide.sources import payloads
 from gridtide.sources.feed_tree import read_feed_tree, write_feed_tree
-from gridtide.sources.files import read_csv, spread, write_csv, write_parquet
+from gridtide.sources.files import read_csv, write_csv, write_parquet
 from gridtide.sources.tables import COMBINED, WIDE, load, load_combined
 from tests.awkward_tables import BROKEN_RESPONSES
 from tests.support import arrow_table, at, rows_of, table_of
@@ -121,11 +121,6 @@ def test_an_empty_partitioned_table_keeps_its_schema(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path / "wide")).columns == list(WIDE)
 
 
-def test_a_scan_with_many_splits_is_not_shuffled(spark):
-    scan = spark.range(0, 10, numPartitions=4)
-    assert spread(scan, "id") is scan
-
-
 def test_outputs_go_to_the_shared_folder_that_the_session_names():
     cluster = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///shared/"}, sparkContext=None)
     assert fresh_folder(cluster, "run").startswith("hdfs:///shared/gridtide/run-")
