@@ -9,6 +9,7 @@ from gridtide.columns import KINDS, PERIOD, SERIES, SERIES_NAMES
 from gridtide.functions import clock
 from gridtide.functions.numeric import forecast_error, percent_of, relative_delta
 from gridtide.functions.statistics import error_metrics, sample_std
+from gridtide.operators.joins import join_on
 from gridtide.operators.layout import Layout
 from gridtide.operators.ordering import in_time_order, over_rows
 from gridtide.operators.ranks import spearman
@@ -64,7 +65,7 @@ def score_baselines(wide: DataFrame, layout: Layout) -> DataFrame:
     """Monthly errors of persistence (the actual a day of rows back) and of the forecast, on the same rows."""
 
     def add_baseline(rows: DataFrame, partition: Sequence[str]) -> DataFrame:
-        return rows.withColumn("baseline", F.lag("actual", clock.PERIODS_PER_DAY).over(in_time_order(partition)))
+        return rows.withColumn("baseline", F.lag("actual", clock.PERIODS_PER_DAY).over(in_time_order(rows, partition)))
 
     return (
         over_rows(wide, layout, add_baseline, before=clock.PERIODS_PER_DAY)
@@ -84,7 +85,7 @@ def score_smoothing(wide: DataFrame, layout: Layout, widths: Sequence[int] = SMO
         raise ValueError(f"A centred mean needs an odd, positive width; got {widths}")
 
     def smooth(rows: DataFrame, partition: Sequence[str]) -> DataFrame:
-        order = in_time_order(partition)
+        order = in_time_order(rows, partition)
         return rows.withColumns(
             {f"smooth_{n}": F.avg("forecast").over(order.rowsBetween(-(n // 2), n // 2)) for n in widths}
         )
@@ -118,7 +119,7 @@ def mirror_gap(wide: DataFrame) -> DataFrame:
         F.max(F.abs(gap)).alias("max_abs_gap"),
         percent_of(F.avg(gap), F.avg("demand")).alias("gap_pct"),
     )
-    return gaps.join(spearman(pairs, layout, {"mirror": SERIES_NAMES}).select("area_id", "rho"), "area_id")
+    return join_on(gaps, spearman(pairs, layout, {"mirror": SERIES_NAMES}).select("area_id", "rho"), ["area_id"])
 
 
 def definition_gap(records: DataFrame) -> DataFrame:

@@ -69,7 +69,7 @@ def feature_step(rows: DataFrame, partition: Sequence[str]) -> DataFrame:
     Despite their names, `roll7d_same_time` averages a week of consecutive rows that ends a day back, and
     `forecast_error_lag1` is one day back.
     """
-    order = in_time_order(partition)
+    order = in_time_order(rows, partition)
     lagged = rows.withColumns(
         {
             **{f"lag_{n}": F.lag("actual", n).over(order) for n in (1, DAY_ROWS, 2 * DAY_ROWS)},
@@ -98,7 +98,7 @@ def extend_features(context: DataFrame, new: DataFrame, layout: Layout) -> DataF
     rows = context.withColumn("_new", F.lit(False)).unionByName(new.withColumn("_new", F.lit(True)))
 
     def step(numbered: DataFrame, partition: Sequence[str]) -> DataFrame:
-        precedes_stored = F.col("_new") & ~F.lead("_new", 1, True).over(in_time_order(partition))
+        precedes_stored = F.col("_new") & ~F.lead("_new", 1, True).over(in_time_order(numbered, partition))
         complaint = F.concat_ws(" ", F.lit("A new period is earlier than stored features:"), *period)
         checked = F.when(precedes_stored, F.raise_error(complaint)).otherwise(F.col("_new"))
         return feature_step(numbered.withColumn("_new", checked), partition)
@@ -113,7 +113,7 @@ def add_regime_features(wide: DataFrame, layout: Layout) -> DataFrame:
 
 def regime_step(rows: DataFrame, partition: Sequence[str]) -> DataFrame:
     """The windows behind `add_regime_features`."""
-    lagged = rows.withColumn("_actual", F.lag("actual", DAY_ROWS).over(in_time_order(partition)))
+    lagged = rows.withColumn("_actual", F.lag("actual", DAY_ROWS).over(in_time_order(rows, partition)))
     frames = [
         Rolling("actual", "_mean", "volatility_lag48", DAY_ROWS),
         Rolling("actual", "_older_mean", "_older_std", 2 * DAY_ROWS),
@@ -140,12 +140,12 @@ def add_same_time_features(wide: DataFrame, layout: Layout) -> DataFrame:
     """Add the `SAME_TIME_FEATURES`, and flag the rows at which a gap has shifted `lag_48` off its half-hour."""
 
     def flag_shifts(rows: DataFrame, partition: Sequence[str]) -> DataFrame:
-        day_of_rows_ago = F.lag("start_time", DAY_ROWS).over(in_time_order(partition))
+        day_of_rows_ago = F.lag("start_time", DAY_ROWS).over(in_time_order(rows, partition))
         shifted = clock.seconds_between(day_of_rows_ago, "start_time") != clock.DAY
         return rows.withColumn("row_lag_shifted", F.coalesce(shifted, F.lit(False)))
 
     flagged = over_rows(wide, layout, flag_shifts, before=DAY_ROWS)
-    return over_periods(flagged, layout, _same_time_step, before=WEEK_ROWS)
+    return over_periods(layout.staged(flagged), layout, _same_time_step, before=WEEK_ROWS)
 
 
 def _same_time_step(rows: DataFrame, partition: Sequence[str]) -> DataFrame:

@@ -2,24 +2,27 @@
 
 Most series are short, and the cheapest plan shuffles each to one task once and does everything there.
 But one series may hold a large share of the table. So, as with a broadcast, that plan is used only behind
-a check of size, and operators cut series into pieces when the check fails.
+a check of size, and operators cut the series that fail it into pieces.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridtide.columns import SERIES
-from gridtide.functions.clock import DAY, seconds_between
 from gridtide.operators import joins
 from gridtide.sources.files import materialize
 
 TASK_ROWS_SETTING = "spark.gridtide.taskRows"
 TASK_ROWS = 100_000
 BLOCKS_PER_TASK = 8
-WIDEST_BUCKET = 7 * DAY
+
+BUCKET = "_bucket"
+# Time buckets span 2**40 microseconds, about 13 days. A crowded one is divided by 256, down to single instants.
+_BUCKET_BITS = (40, 32, 24, 16, 8, 0)
+_UNDATED = 2**63 - 1
 
 
 @dataclass(frozen=True)
@@ -31,24 +34,37 @@ class Layout:
 
     keys: tuple[str, ...]
     task_rows: int
-    bucket_seconds: int = WIDEST_BUCKET
     long_series: DataFrame | None = None
     n_long: int = 0
+    crowded_buckets: tuple[tuple[DataFrame, int], ...] = ()
 
     @classmethod
     def measure(cls, df: DataFrame, keys: Sequence[str] = SERIES, task_rows: int | None = None) -> "Layout":
-        """Count rows per series, reading only the keys, and note the series with more than `task_rows`."""
+        """Note the series with more than `task_rows`, and the time buckets in which a series has that many."""
         limit = task_rows or int(df.sparkSession.conf.get(TASK_ROWS_SETTING, str(TASK_ROWS)))
-        layout = cls(tuple(keys), limit)
-        pace = seconds_between(F.min("start_time"), F.max("start_time")) / F.count("*")
-        sizes = df.groupBy(*keys).agg(F.count("*").alias("n"), pace.alias("seconds_per_row"))
-        too_long = sizes.where(F.col("n") > limit)
-        if too_long.isEmpty():
-            return layout
-        too_long = materialize(too_long)
-        n_long, densest = too_long.agg(F.count("*"), F.min("seconds_per_row")).first()
-        bucket_seconds = min(max(int((densest or 0) * layout.block_rows), 1), WIDEST_BUCKET)
-        return replace(layout, bucket_seconds=bucket_seconds, long_series=too_long.select(*keys), n_long=n_long)
+
+        def over_limit(*groups: Column) -> DataFrame:
+            return df.groupBy(*keys, *groups).agg(F.count("*").alias("_rows")).where(F.col("_rows") > limit)
+
+        if over_limit().isEmpty():
+            return cls(tuple(keys), limit)
+        too_long, crowded = materialize(over_limit().select(*keys)), []
+        for bits in _BUCKET_BITS[:-1]:
+            buckets = over_limit(_bucket_start(bits).alias(BUCKET)).select(BUCKET).dropna()
+            if buckets.isEmpty():
+                break
+            buckets = materialize(buckets.distinct())
+            crowded.append((buckets, buckets.count()))
+        return cls(tuple(keys), limit, too_long, too_long.count(), tuple(crowded))
+
+    def with_buckets(self, df: DataFrame) -> DataFrame:
+        """Add a `BUCKET` that rises with time and in which a series fits a task, unless its rows share one instant."""
+        df = df.withColumn(BUCKET, _bucket_start(_BUCKET_BITS[0]))
+        for (buckets, count), finer in zip(self.crowded_buckets, _BUCKET_BITS[1:]):
+            marked = joins.lookup(df, buckets.withColumn("_crowded", F.lit(True)), [BUCKET], "left", count)
+            divided = F.when(F.col("_crowded"), _bucket_start(finer)).otherwise(F.col(BUCKET))
+            df = marked.withColumn(BUCKET, divided).drop("_crowded")
+        return df.withColumn(BUCKET, F.coalesce(BUCKET, F.lit(_UNDATED)))
 
     @property
     def block_rows(self) -> int:
@@ -84,7 +100,7 @@ class Layout:
         on = list(on or self.keys)
         within_series = set(self.keys).issubset(on)
         if within_series and self.fits_tasks:
-            return rows.join(table.hint("shuffle_hash"), on, how)
+            return joins.join_on(rows, table.hint("shuffle_hash"), on, how)
         few_hot_keys = self.long_series if within_series and self.n_long <= joins.BROADCAST_ROWS else None
         return joins.salted_join(rows, table, on, how, few_hot_keys)
 
@@ -93,9 +109,13 @@ class Layout:
     ) -> DataFrame:
         """`attach` for a stored table, which is cheap to count and is broadcast if that shows it to be small."""
         if stored.count() <= joins.BROADCAST_ROWS:
-            return rows.join(F.broadcast(stored), list(on or self.keys), how)
+            return joins.join_on(rows, F.broadcast(stored), on or self.keys, how)
         return self.attach(rows, stored, on, how)
 
     def staged(self, df: DataFrame) -> DataFrame:
         """Store a costly result if long series are present, since the plans for those read their input twice."""
         return df if self.fits_tasks else materialize(df)
+
+
+def _bucket_start(bits: int) -> Column:
+    return F.shiftleft(F.shiftright(F.unix_micros("start_time"), bits), bits)

@@ -1,6 +1,8 @@
 """Work that depends on the order of a series' rows: positions, neighbouring rows, ends and splits.
 
-No function here needs a long series in one task. Rows without a start time come last.
+No function here needs a long series in one task, and short series keep their single shuffle beside long ones.
+A null key names a series like any other. Rows without a start time come last, and rows that share a time go
+by their actual and then their forecast.
 """
 
 from collections.abc import Callable, Sequence
@@ -8,9 +10,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from gridtide.columns import KINDS
 from gridtide.functions.clock import HALF_HOUR, grid_phase, interval_index
-from gridtide.operators.joins import salt
-from gridtide.operators.layout import Layout
+from gridtide.operators.joins import join_on, salt
+from gridtide.operators.layout import BUCKET, Layout
 from gridtide.sources.files import materialize
 
 VALID_SHARE = 0.2
@@ -19,50 +22,51 @@ POSITION = "_position"
 LENGTH = "_length"
 SLOT = "_slot"
 _PHASE = "_phase"
-_BUCKET = "_bucket"
 _BLOCK = "_block"
-_LAST_BUCKET = 2**62
 
 WindowStep = Callable[[DataFrame, Sequence[str]], DataFrame]
 """Adds window columns to a DataFrame, given the columns that its windows must be partitioned by."""
 
 
-def in_time_order(partition: Sequence[Column | str]) -> WindowSpec:
-    return Window.partitionBy(*partition).orderBy(F.asc_nulls_last("start_time"))
+def _order_columns(rows: DataFrame, ties: Sequence[str] = KINDS) -> list[str]:
+    """Within blocks even identical rows must keep the order in which they were numbered."""
+    last_resort = [POSITION] if _BLOCK in rows.columns else []
+    return ["start_time", *(name for name in (*ties, *last_resort) if name in rows.columns)]
 
 
-def number_rows(df: DataFrame, layout: Layout) -> DataFrame:
-    """Add each row's `POSITION` in its series, from 0, and the series' `LENGTH`.
+def in_time_order(rows: DataFrame, partition: Sequence[Column | str], ties: Sequence[str] = KINDS) -> WindowSpec:
+    return Window.partitionBy(*partition).orderBy(*map(F.asc_nulls_last, _order_columns(rows, ties)))
 
-    Long series are numbered within time buckets, and a running total of the buckets' counts joins them up.
-    """
-    keys = list(layout.keys)
-    if layout.fits_tasks:
-        order = in_time_order(keys)
-        everything = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        position = F.row_number().over(order).cast("long") - 1
-        return df.withColumns({POSITION: position, LENGTH: F.count("*").over(everything)})
 
-    bucketed = _with_bucket(df, layout)
-    offsets = _bucket_offsets(bucketed, keys).drop("count")
-    return _number_within_buckets(bucketed.join(offsets.hint("shuffle_hash"), [*keys, _BUCKET]), keys)
+def number_rows(df: DataFrame, layout: Layout, ties: Sequence[str] = KINDS) -> DataFrame:
+    """Add each row's `POSITION` in its series, from 0, and the series' `LENGTH`."""
+    return layout.route(
+        df, short=lambda rows: _number_whole(rows, layout, ties), long=lambda rows: number_long(rows, layout, ties)
+    )
 
 
-def _with_bucket(df: DataFrame, layout: Layout) -> DataFrame:
-    return df.withColumn(_BUCKET, F.coalesce(interval_index("start_time", layout.bucket_seconds), F.lit(_LAST_BUCKET)))
+def _number_whole(df: DataFrame, layout: Layout, ties: Sequence[str] = KINDS) -> DataFrame:
+    order = in_time_order(df, layout.keys, ties)
+    everything = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    position = F.row_number().over(order).cast("long") - 1
+    return df.withColumns({POSITION: position, LENGTH: F.count("*").over(everything)})
 
 
-def _bucket_offsets(bucketed: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per bucket, its `count` of rows, the `POSITION` of the first, and the `LENGTH` of the series."""
-    series = Window.partitionBy(*keys)
-    earlier = F.sum("count").over(series.orderBy(_BUCKET)) - F.col("count")
-    counts = bucketed.groupBy(*keys, _BUCKET).count()
-    return counts.withColumns({POSITION: earlier, LENGTH: F.sum("count").over(series)})
+def number_long(df: DataFrame, layout: Layout, ties: Sequence[str] = KINDS) -> DataFrame:
+    """`number_rows` for series of any length: within time buckets, joined up by a running total of their counts."""
+    cell = [*layout.keys, BUCKET]
+    bucketed = layout.with_buckets(df)
+    placed = join_on(bucketed, _bucket_offsets(bucketed, layout.keys).drop("_rows").hint("shuffle_hash"), cell)
+    within_bucket = F.row_number().over(in_time_order(df, cell, ties)) - 1
+    return placed.withColumn(POSITION, F.col(POSITION) + within_bucket).drop(BUCKET)
 
 
-def _number_within_buckets(with_offsets: DataFrame, keys: Sequence[str]) -> DataFrame:
-    within_bucket = F.row_number().over(in_time_order([*keys, _BUCKET])) - 1
-    return with_offsets.withColumn(POSITION, F.col(POSITION) + within_bucket).drop(_BUCKET)
+def _bucket_offsets(bucketed: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Per bucket, its number of `_rows`, the `POSITION` of the first, and the `LENGTH` of the group."""
+    group = Window.partitionBy(*groups)
+    earlier = F.sum("_rows").over(group.orderBy(BUCKET)) - F.col("_rows")
+    counts = bucketed.groupBy(*groups, BUCKET).agg(F.count("*").alias("_rows"))
+    return counts.withColumns({POSITION: earlier, LENGTH: F.sum("_rows").over(group)})
 
 
 def over_rows(df: DataFrame, layout: Layout, step: WindowStep, before: int, after: int = 0) -> DataFrame:
@@ -70,8 +74,11 @@ def over_rows(df: DataFrame, layout: Layout, step: WindowStep, before: int, afte
 
     `step` may use `POSITION` and `LENGTH`.
     """
-    numbered = number_rows(df, layout)
-    return _in_blocks(numbered, layout, layout.keys, POSITION, step, before, after).drop(POSITION, LENGTH)
+    return layout.route(
+        df,
+        short=lambda rows: step(_number_whole(rows, layout), layout.keys),
+        long=lambda rows: _in_blocks(number_long(rows, layout), layout, layout.keys, POSITION, step, before, after),
+    ).drop(POSITION, LENGTH)
 
 
 def over_periods(df: DataFrame, layout: Layout, step: WindowStep, before: int, after: int = 0) -> DataFrame:
@@ -80,16 +87,18 @@ def over_periods(df: DataFrame, layout: Layout, step: WindowStep, before: int, a
     `step` orders its windows by `SLOT`, which counts half-hours. Rows off the grid meet only rows that are
     off it by as much.
     """
-    slotted = layout.gather(df).withColumns({SLOT: interval_index("start_time", HALF_HOUR), _PHASE: grid_phase()})
-    return _in_blocks(slotted, layout, [*layout.keys, _PHASE], SLOT, step, before, after).drop(SLOT, _PHASE)
+    keys = [*layout.keys, _PHASE]
+    return layout.route(
+        df.withColumns({SLOT: interval_index("start_time", HALF_HOUR), _PHASE: grid_phase()}),
+        short=lambda rows: step(rows.repartition(*layout.keys), keys),
+        long=lambda rows: _in_blocks(rows, layout, keys, SLOT, step, before, after),
+    ).drop(SLOT, _PHASE)
 
 
 def _in_blocks(
     df: DataFrame, layout: Layout, keys: Sequence[str], index: str, step: WindowStep, before: int, after: int
 ) -> DataFrame:
-    """Cut long series into blocks of `index`, and lend each block the rows that its windows reach."""
-    if layout.fits_tasks:
-        return step(df, keys)
+    """Cut series into blocks of `index`, and lend each block the rows that its windows reach."""
     size = max(layout.block_rows, before + after)
 
     def block_of(offset: int) -> Column:
@@ -113,25 +122,29 @@ def split_label(valid_share: float = VALID_SHARE, min_train: int = 0) -> Column:
 
 
 def split_by_time(
-    df: DataFrame, layout: Layout, valid_share: float = VALID_SHARE, min_train: int = 0
+    df: DataFrame, layout: Layout, valid_share: float = VALID_SHARE, min_train: int = 0, ties: Sequence[str] = KINDS
 ) -> DataFrame:
-    """Add `split`, so that every series validates on rows later than all that it trains on."""
-    return number_rows(df, layout).withColumn("split", split_label(valid_share, min_train)).drop(POSITION, LENGTH)
+    """Add `split`, so that every series trains on its first rows in time order and validates on the rest."""
+    numbered = number_rows(df, layout, ties)
+    return numbered.withColumn("split", split_label(valid_share, min_train)).drop(POSITION, LENGTH)
 
 
-def split_in_place(df: DataFrame, layout: Layout, valid_share: float = VALID_SHARE, min_train: int = 0) -> DataFrame:
-    """`split_by_time` for stored rows with distinct times, which are cheaper to read again than to shuffle.
+def split_subsets(
+    numbered: DataFrame, layout: Layout, groups: Sequence[str], valid_share: float = VALID_SHARE, min_train: int = 0
+) -> DataFrame:
+    """`split_by_time` for each of the `groups`, which are subsets of series that have been numbered and stored.
 
-    Only the time bucket in which a series' split falls is sorted, to find the time at which validation starts.
+    The rows stay where they are. Only the block in which a group's split falls is sorted.
     """
-    keys = list(layout.keys)
-    n_train = _train_length(valid_share, min_train)
-    times = _with_bucket(df.select(*keys, "start_time"), layout)
-    divided = _bucket_offsets(times, keys).where((n_train - F.col(POSITION)).between(0, F.col("count") - 1))
-    near_split = _number_within_buckets(layout.attach_stored(times, materialize(divided), [*keys, _BUCKET]), keys)
-    starts = near_split.where(F.col(POSITION) == n_train).select(*keys, F.col("start_time").alias("_valid_from"))
-    label = F.when(F.col("start_time") >= F.col("_valid_from"), "valid").otherwise("train")
-    return layout.attach_stored(df, materialize(starts), how="left").withColumn("split", label).drop("_valid_from")
+    cell, n_train = [*groups, BUCKET], _train_length(valid_share, min_train)
+    block = F.floor(F.col(POSITION) / layout.block_rows)
+    places = numbered.select(*groups, block.alias(BUCKET), F.col(POSITION).alias("_valid_from"), "start_time")
+    divided = _bucket_offsets(places, groups).where((n_train - F.col(POSITION)).between(0, F.col("_rows") - 1))
+    within = F.row_number().over(Window.partitionBy(*cell).orderBy("_valid_from")) - 1
+    near_split = layout.attach_stored(places, materialize(divided), cell).withColumn(POSITION, F.col(POSITION) + within)
+    starts = materialize(near_split.where(F.col(POSITION) == n_train).select(*groups, "_valid_from"))
+    label = F.when(F.col(POSITION) >= F.col("_valid_from"), "valid").otherwise("train")
+    return layout.attach_stored(numbered, starts, groups, "left").withColumn("split", label).drop("_valid_from")
 
 
 def is_train() -> Column:
@@ -144,17 +157,17 @@ def is_valid() -> Column:
 
 def first_rows(df: DataFrame, layout: Layout, n: int) -> DataFrame:
     """Each series' earliest `n` rows, numbered from 1 in `row_no`."""
-    return _top_rows(df, layout, n, F.asc_nulls_last("start_time"), "row_no")
+    return _top_rows(df, layout, n, F.asc_nulls_last, "row_no")
 
 
 def last_rows(df: DataFrame, layout: Layout, n: int) -> DataFrame:
     """Each series' latest `n` rows, numbered backwards from 1 in `from_end`."""
-    return _top_rows(df, layout, n, F.desc_nulls_first("start_time"), "from_end")
+    return _top_rows(df, layout, n, F.desc_nulls_first, "from_end")
 
 
-def _top_rows(df: DataFrame, layout: Layout, n: int, order: Column, name: str) -> DataFrame:
+def _top_rows(df: DataFrame, layout: Layout, n: int, direction: Callable[[str], Column], name: str) -> DataFrame:
     def top(rows: DataFrame, *partition: Column | str) -> DataFrame:
-        place = F.row_number().over(Window.partitionBy(*partition).orderBy(order))
+        place = F.row_number().over(Window.partitionBy(*partition).orderBy(*map(direction, _order_columns(df))))
         return rows.withColumn(name, place).where(F.col(name) <= n)
 
     shortlist = df if layout.fits_tasks else top(df, *layout.keys, salt("start_time"))

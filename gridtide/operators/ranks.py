@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridtide.functions.statistics import sample_std
-from gridtide.operators.joins import salt
+from gridtide.operators.joins import join_on, salt
 from gridtide.operators.layout import Layout
 from gridtide.operators.reshape import named, stack_rows
 from gridtide.sources.files import materialize
@@ -46,7 +46,7 @@ def describe(df: DataFrame, layout: Layout, groups: Sequence[str], shares: Seque
         counts = rows.dropna(subset=["value"]).groupBy(*keys, "value").agg(F.count("*").alias("weight"))
         percentiles = F.array(*map(_interpolated, shares)).alias("percentiles")
         located = _place_values(counts, keys).groupBy(*keys).agg(percentiles)
-        return rows.groupBy(*keys).agg(*moments).join(located, keys, "left")
+        return join_on(rows.groupBy(*keys).agg(*moments), located, keys, "left")
 
     return layout.route(df.select(*keys, "value", "start_time"), short, long)
 
@@ -106,7 +106,7 @@ def _rank_many_cells(cells: DataFrame, groups: Sequence[str]) -> DataFrame:
         ranks = _place_values(values.agg(F.sum("weight").alias("weight")), groups).select(
             *groups, F.col("value").alias(side), f"{side}_salt", average_rank.alias(f"{side}_rank")
         )
-        ranked = ranked.join(ranks.hint("merge"), [*groups, side, f"{side}_salt"])
+        ranked = join_on(ranked, ranks.hint("merge"), [*groups, side, f"{side}_salt"])
     return ranked
 
 
@@ -141,7 +141,8 @@ def _place_values(counts: DataFrame, groups: Sequence[str]) -> DataFrame:
     order = Window.partitionBy(*groups, "range").orderBy("value")
     ties = F.sum("weight").over(order.rangeBetween(Window.currentRow, Window.currentRow))
     below = F.col("below") + F.sum("weight").over(order) - ties
-    return ranged.join(offsets.hint("shuffle_hash"), [*groups, "range"]).withColumns({"below": below, "ties": ties})
+    placed = join_on(ranged, offsets.hint("shuffle_hash"), [*groups, "range"])
+    return placed.withColumns({"below": below, "ties": ties})
 
 
 def _interpolated(share: float) -> Column:

@@ -15,6 +15,7 @@ from gridtide.functions.statistics import (
     sample_variance,
     t_probability,
 )
+from gridtide.operators.joins import join_on
 from gridtide.operators.layout import Layout
 from gridtide.operators.ranks import spearman
 from gridtide.operators.reshape import named, stack_rows
@@ -97,7 +98,7 @@ def correlate_ranks(wide: DataFrame, layout: Layout) -> DataFrame:
     keys = list(layout.keys)
     every_test = stack_rows(wide.select(*keys).distinct(), keys, ({"test_name": name} for name in RANK_TESTS))
     measured = spearman(add_error_context(wide), layout, RANK_TESTS)
-    return every_test.join(measured, [*keys, "test_name"], "left").withColumns(
+    return join_on(every_test, measured, [*keys, "test_name"], "left").withColumns(
         {
             "n": F.zeroifnull("n"),
             "p": correlation_probability("rho", "n"),

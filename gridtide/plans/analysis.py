@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gridtide.columns import KINDS, PERIOD, SERIES
 from gridtide.operators import anomalies, profiles, revisions, significance, sketches
+from gridtide.operators.joins import join_on
 from gridtide.operators.layout import Layout
 from gridtide.operators.ordering import first_rows
 from gridtide.operators.reshape import named
@@ -76,7 +77,7 @@ def _key_findings(
             rho_error_actual=of_test("error_vs_load_level", "rho"),
         ),
     ]
-    return reduce(lambda left, right: left.join(right, list(SERIES), "left"), parts).fillna(0, ["n_anomalies"])
+    return reduce(lambda left, right: join_on(left, right, SERIES, "left"), parts).fillna(0, ["n_anomalies"])
 
 
 def fundamentals_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

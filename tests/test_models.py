@@ -129,6 +129,21 @@ def test_screening_takes_any_target_and_base_and_both_paths_agree(spark, greedy)
     assert_same_rows(screen(rows, Layout.measure(rows, task_rows=30), plan), in_task)
 
 
+def test_a_long_series_takes_no_more_spark_jobs_for_more_candidates(spark):
+    copies = {f"copy_{n}": n * F.col("forecast") for n in range(1, 9)}
+    rows = table_of(spark, "load_history", half_hourly(*noisy_series())).withColumns(copies)
+    layout, context = Layout.measure(rows, task_rows=30), spark.sparkContext
+
+    def spark_jobs(candidates):
+        context.setLocalProperty("spark.jobGroup.id", group := f"screening {len(candidates)}")
+        results = screen(rows, layout, Screening(candidates, base=[])).collect()
+        context.setLocalProperty("spark.jobGroup.id", None)
+        assert [row.step for row in results if row.recommend == verdicts.KEEP] == [1]
+        return len(context.statusTracker().getJobIdsForGroup(group))
+
+    assert spark_jobs(list(copies)) <= spark_jobs(["copy_1"]) + 5 < 100
+
+
 def test_screening_names_missing_columns(spark):
     rows = table_of(spark, "load_history", [])
     with pytest.raises(ValueError, match="humidity, wind"):

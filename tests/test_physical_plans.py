@@ -87,8 +87,9 @@ def test_no_filter_parses_a_response_again(plan_of):
 @pytest.mark.parametrize(
     "job", [analysis.rolling_trend_volatility, features.same_time_features, accuracy.baseline_metrics]
 )
-def test_rows_of_a_long_series_are_never_shuffled_by_series_alone(plan_of, tiny_tasks, job):
+def test_only_the_rows_of_short_series_are_shuffled_by_series_alone(plan_of, tiny_tasks, job):
     by_series = r"Exchange\nInput \[\d+\]: (.*)\nArguments: hashpartitioning\(area_id#\w+, series#\w+, \d+\)"
-    inputs = re.findall(by_series, plan_of(job, tiny_tasks))
-    assert inputs
-    assert not any("start_time" in columns for columns in inputs)
+    plan = plan_of(job, tiny_tasks)
+    whole_series = [columns for columns in re.findall(by_series, plan) if "start_time" in columns]
+    assert len(whole_series) == plan.count("Join type: LeftAnti") == 1
+    assert plan.index("Join type: LeftAnti") < re.search(by_series, plan).start() < plan.index("Join type: LeftSemi")

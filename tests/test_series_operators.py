@@ -9,8 +9,9 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from gridtide.models.screening import Screening, screen
 from gridtide.operators import anomalies, features, joins, ranks, significance, sketches
-from gridtide.operators.layout import Layout
+from gridtide.operators.layout import BUCKET, Layout
 from gridtide.operators.ordering import (
     LENGTH,
     POSITION,
@@ -18,9 +19,10 @@ from gridtide.operators.ordering import (
     number_rows,
     over_rows,
     split_by_time,
-    split_in_place,
+    split_subsets,
 )
 from gridtide.operators.rolling import Rolling, add_rolling
+from gridtide.sources.files import materialize
 from tests.support import HALF_HOUR, as_frame, assert_same_rows, at, half_hourly, rows_of, table_of
 
 
@@ -54,11 +56,45 @@ def test_no_window_holds_much_of_a_dense_long_series(spark):
     def size_of_block(rows, partition):
         return rows.join(rows.groupBy(*partition).count(), list(partition))
 
-    assert layout.bucket_seconds <= 1_000
     sized = over_rows(wide, layout, size_of_block, before=100)
     assert sized.agg(F.count("*"), F.max("count")).first() == (40_000, 1_100)
 
 
+def test_a_burst_is_cut_by_its_counts(spark):
+    seconds = F.when(F.col("id") > 0, F.col("id") / 10 + 1e9).otherwise(0)
+    wide = spark.range(40_000).select(F.lit(1).alias("area_id"), F.timestamp_seconds(seconds).alias("start_time"))
+    sizes = Layout.measure(wide, ["area_id"], task_rows=8_000).with_buckets(wide).groupBy(BUCKET).count()
+    largest, buckets = sizes.agg(F.max("count"), F.count("*")).first()
+    assert largest <= 8_000 and buckets < 400
+
+
+def test_null_keys_and_tied_times_give_the_same_rows_at_any_task_size(spark):
+    rng = random.Random(0)
+    rows = [
+        (area, "demand", at("2024-01-01") + i // 7 * HALF_HOUR, mw := rng.uniform(0, 9), mw + rng.random())
+        for area, n in [(None, 75), (1, 45), (2, 2)]
+        for i in range(n)
+    ]
+    wide = table_of(spark, "load_history", rows).repartition(3)
+
+    def results(task_rows):
+        layout = Layout.measure(wide, task_rows=task_rows)
+        yield features.add_features(wide, layout)
+        yield split_by_time(wide, layout)
+        yield ranks.describe(wide.withColumn("value", F.col("actual")), layout, [], [0.5]).withColumn(
+            "percentiles", F.get("percentiles", 0)
+        )
+        yield screen(wide, layout, Screening(["forecast"], base=[]))
+
+    for whole, cut, n_rows in zip(map(as_frame, results(None)), results(4), [len(rows), len(rows), 3, 3], strict=True):
+        assert len(whole) == n_rows
+        assert_same_rows(cut, whole)
+
+
+def split_where_stored(wide, layout, valid_share, min_train):
+    return split_subsets(materialize(number_rows(wide, layout)), layout, layout.keys, valid_share, min_train)
+
+
 def test_rows_without_a_time_are_numbered_last(measured):
     rows = [(1, "demand", None, 9.0, 9.0), *half_hourly([1.0, 2.0, 3.0])]
     numbered = number_rows(*measured(rows))
@@ -68,7 +104,7 @@ def test_rows_without_a_time_are_numbered_last(measured):
 @pytest.mark.parametrize(
     ("n", "valid_share", "min_train", "n_train"), [(10, 0.2, 0, 8), (90, 0.3, 0, 62), (1, 0.2, 0, 0), (1, 0.2, 1, 1)]
 )
-@pytest.mark.parametrize("split", [split_by_time, split_in_place])
+@pytest.mark.parametrize("split", [split_by_time, split_where_stored])
 def test_the_earliest_rows_train(measured, split, n, valid_share, min_train, n_train):
     labelled = split(*measured(half_hourly([float(i) for i in range(n)])), valid_share, min_train)
     assert rows_of(labelled.where(is_train()), "actual") == [(i,) for i in range(n_train)]
