@@ -3,18 +3,19 @@
 import datetime
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridtide.columns import KINDS
+from gridtide.columns import KINDS, SERIES_NAMES
 from gridtide.operators import audits, revisions
 from gridtide.operators.layout import Layout
 from gridtide.operators.ordering import VALID_SHARE, chronological, is_train, is_valid, split_by_time
 from gridtide.plans.ingest import DEFAULT_TODAY, FEED_TREE, collect_feeds
 from gridtide.plans.inputs import measured_history
 from gridtide.session import run_together
-from gridtide.sources.feed_tree import ALL_LEAVES, DEMAND_LEAVES, Leaf, read_feed_tree, restore_feed_tree
+from gridtide.sources.feed_tree import DEMAND_LEAVES, FILE_NAME, Leaf, read_feed_tree, restore_feed_tree
 from gridtide.sources.files import Outputs, write_both_formats
 from gridtide.sources.tables import COMBINED, load_combined, read_payloads, read_table, table_path
 
@@ -53,28 +54,30 @@ def preprocess(spark: SparkSession, combined_path: str, out: Outputs, valid_shar
     return Prepared(clean, bad_days, wide, train, valid)
 
 
-def _read_archived_tree(spark: SparkSession, data_dir: str, out: Outputs, leaves: Sequence[Leaf]) -> DataFrame:
-    """Restore the CSV tree from the archive of its lines, and read it as any other tree."""
+def _read_tree(data_dir: str, tree_dir: str | None, out: Outputs, leaves: Sequence[Leaf], file_name: str) -> DataFrame:
+    """Read the tree at `tree_dir`, or else restore one from the archive of its lines and read that."""
+    if tree_dir:
+        return read_feed_tree(out.spark, tree_dir, leaves, file_name)
     root = out.path("restored_feeds")
-    restore_feed_tree(read_table(spark, data_dir, "feed_csv_rows"), root, leaves)
-    return read_feed_tree(spark, root, leaves, multiline=True)
-
-
-def _read_tree(
-    spark: SparkSession, data_dir: str, tree_dir: str | None, out: Outputs, leaves: Sequence[Leaf]
-) -> DataFrame:
-    return read_feed_tree(spark, tree_dir, leaves) if tree_dir else _read_archived_tree(spark, data_dir, out, leaves)
+    restore_feed_tree(read_table(out.spark, data_dir, "feed_csv_rows"), root, leaves)
+    return read_feed_tree(out.spark, root, leaves)
 
 
 def combine_series_tree(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, tree_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    tree_dir: str | None = None,
+    series: Sequence[str] = SERIES_NAMES,
+    kinds: Sequence[str] = KINDS,
+    file_name: str = FILE_NAME,
 ) -> DataFrame:
     """Read a `<series>/<kind>` tree of CSV files into one typed table, and save it as Parquet and CSV.
 
     The tree is at `tree_dir`, or else it is restored from the archived lines in `feed_csv_rows`.
     """
     out = Outputs(spark, out_dir)
-    return save_combined(_read_tree(spark, data_dir, tree_dir, out, ALL_LEAVES), out)
+    return save_combined(_read_tree(data_dir, tree_dir, out, list(product(series, kinds)), file_name), out)
 
 
 def preprocess_combined(
@@ -90,13 +93,14 @@ def prepare_demand(
     out_dir: str | None = None,
     tree_dir: str | None = None,
     valid_share: float = VALID_SHARE,
+    file_name: str = FILE_NAME,
 ) -> DataFrame:
     """Take the demand leaves of a CSV tree through to split tables, and count each area's rows at every stage.
 
     The tree is at `tree_dir`, or else it is restored from the archived lines in `feed_csv_rows`.
     """
     out = Outputs(spark, out_dir)
-    combined = save_combined(_read_tree(spark, data_dir, tree_dir, out, DEMAND_LEAVES), out)
+    combined = save_combined(_read_tree(data_dir, tree_dir, out, DEMAND_LEAVES, file_name), out)
     prepared = preprocess(spark, out.table_path("combined"), out, valid_share)
     line_counts = [F.count_if(revisions.is_kind(kind)).alias(f"{kind}_rows") for kind in KINDS]
     report = combined.groupBy("area_id").agg(*line_counts)
@@ -125,8 +129,8 @@ def ingest_and_prepare(
     feeds, written = collect_feeds(read_payloads(spark, data_dir), out, today, days)
     # Only this run's leaves are read: an empty feed writes nothing, so an older leaf may still lie there.
     leaves = [leaf for leaf in DEMAND_LEAVES if leaf in written]
-    demand = read_feed_tree(spark, out.path(FEED_TREE), leaves) if leaves else feeds.select(*COMBINED).limit(0)
-    save_combined(demand, out)
+    no_rows = feeds.select(*COMBINED).limit(0)
+    save_combined(read_feed_tree(spark, out.path(FEED_TREE), leaves, multiline=False) if leaves else no_rows, out)
     return preprocess(spark, out.table_path("combined"), out, valid_share).wide.drop("series")
 
 

@@ -18,6 +18,7 @@ log = logging.getLogger(__name__)
 
 Leaf = tuple[str, str]
 
+FILE_NAME = "data.csv"
 ALL_LEAVES: tuple[Leaf, ...] = tuple(product(SERIES_NAMES, KINDS))
 DEMAND_LEAVES: tuple[Leaf, ...] = tuple(product(["demand"], KINDS))
 
@@ -26,8 +27,8 @@ def read_feed_tree(
     spark: SparkSession,
     root: str,
     leaves: Sequence[Leaf] = ALL_LEAVES,
-    file_name: str = "data.csv",
-    multiline: bool = False,
+    file_name: str = FILE_NAME,
+    multiline: bool = True,
 ) -> DataFrame:
     """The lines of all leaves as one typed table, tagged with their series and kind.
 
@@ -51,15 +52,16 @@ def read_feed_tree(
     return coerce(reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), found), COMBINED)
 
 
-def write_feed_tree(feeds: DataFrame, root: str) -> dict[Leaf, int]:
+def write_feed_tree(feeds: DataFrame, root: str, file_name: str = FILE_NAME) -> dict[Leaf, int]:
     """Overwrite both copies of every feed that has rows, and return the row count of each feed.
 
     `feeds` is read once per copy, so pass a stored table.
     """
     counts = dict.fromkeys(ALL_LEAVES, 0)
     counts.update({(series, kind): n for series, kind, n in feeds.groupBy("series", "kind").count().collect()})
+    stem = file_name.removesuffix(".csv")
     writes = [
-        partial(write_both_formats, _leaf_rows(feeds, series, kind), f"{root}/{series}/{kind}/data")
+        partial(write_both_formats, _leaf_rows(feeds, series, kind), f"{root}/{series}/{kind}/{stem}")
         for (series, kind), n_rows in counts.items()
         if n_rows
     ]
@@ -70,7 +72,7 @@ def write_feed_tree(feeds: DataFrame, root: str) -> dict[Leaf, int]:
 def restore_feed_tree(lines: DataFrame, root: str, leaves: Sequence[Leaf] = ALL_LEAVES) -> None:
     """Put archived CSV lines back into their leaves, with every cell unchanged."""
     writes = [
-        partial(write_csv, _leaf_rows(lines, series, kind), f"{root}/{series}/{kind}/data.csv")
+        partial(write_csv, _leaf_rows(lines, series, kind), f"{root}/{series}/{kind}/{FILE_NAME}")
         for series, kind in leaves
     ]
     run_together(lines.sparkSession, *writes)

@@ -22,10 +22,11 @@ CSV_DIALECT = {
 }
 
 
-def read_csv(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
     """Read headed CSV as text cells. Part files whose headers disagree fail instead of swapping columns.
 
-    `multiline` allows line breaks in quoted cells, at the price of reading each file in one task.
+    Quoted cells may hold line breaks, so each file is read by one task. Turn `multiline` off for files that are
+    known to have none, and large ones are split.
     """
     return spark.read.options(**CSV_DIALECT, multiLine=multiline, enforceSchema=False).csv(path)
 

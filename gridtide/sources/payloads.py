@@ -78,8 +78,9 @@ def parse_payloads(
         .otherwise("malformed")
     )
     return (
-        payloads.withColumn("listed", listed)
-        .withColumn("columns", F.when(F.col("listed").isNull(), _column_arrays()))
+        payloads.withColumn("is_one_value", _is_one_value())
+        .withColumn("listed", F.when(F.col("is_one_value"), listed))
+        .withColumn("columns", F.when(F.col("is_one_value") & F.col("listed").isNull(), _column_arrays()))
         .withColumn("records", F.when(only_objects, F.col("listed")).when(_is_rectangular(), zipped))
         .select(
             *CALL,
@@ -116,6 +117,15 @@ def _record_list_type(names) -> str:
     return f"array<struct<{', '.join(f'`{name}`: string' for name in names)}>>"
 
 
+def _is_one_value() -> Column:
+    """Whether the payload is a single JSON value, and so can't close a wrapper that it is pasted into.
+
+    Its own hash, which it can't contain, is listed after it and must come out as the second item.
+    """
+    marker = F.xxhash64("payload").cast("string")
+    return F.get_json_object(F.concat(F.lit("["), "payload", F.lit(',"'), marker, F.lit('"]')), "$[1]") == marker
+
+
 def _document(type_name: str) -> Column:
     """The payload as one JSON document of the given type, or else null.
 

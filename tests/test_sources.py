@@ -5,6 +5,7 @@ from types import SimpleNamespace
 import pytest
 
 from gridtide.plans.ingest import backfill_feeds
+from gridtide.plans.prepare import combine_series_tree
 from gridtide.session import fresh_folder, run_together, shared_folder
 from gridtide.sources import payloads
 from gridtide.sources.feed_tree import read_feed_tree, write_feed_tree
@@ -37,6 +38,7 @@ def test_all_four_shapes_give_the_same_records(spark):
 def test_unusable_responses_are_quarantined_unchanged(spark):
     # The broken bodies are made up for the test.
     broken = [*BROKEN_RESPONSES, "[]]", "[],[]", "{}{}", '[{"nationalDemand": NaN}]']
+    broken += ["[{}],null]} junk", '[{}],null],"x":[1', '[]],"items":[[{}]']
     quarantine = payloads.unusable_payloads(payloads.parse_payloads(responses(spark, [*broken, "[]", "[{}]"])))
     expected = [(i, body, "malformed" if (body or "").strip() else "missing") for i, body in enumerate(broken)]
     assert rows_of(quarantine, "payload_id", "payload", "status") == expected
@@ -68,6 +70,12 @@ def test_a_single_area_tree_in_the_services_spelling_is_accepted(spark, tmp_path
     assert rows_of(read_feed_tree(spark, str(tmp_path))) == expected
 
 
+def test_a_quoted_line_break_stays_in_its_row(spark, tmp_path):
+    write_leaf(tmp_path, "wind/actual", 'area_id,publish_time,start_time,value_mw\n1,"bad\ncell",2024-01-01,5\n')
+    combined = combine_series_tree(spark, "", tree_dir=str(tmp_path), series=["wind"], kinds=["actual"])
+    assert rows_of(combined) == [(1, "wind", "actual", None, at("2024-01-01"), 5.0)]
+
+
 def test_a_tree_needs_a_leaf_and_every_leaf_needs_values(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_feed_tree(spark, str(tmp_path))
@@ -90,7 +98,7 @@ def test_the_feed_tree_round_trips_exactly_and_skips_empty_feeds(spark, tmp_path
 def test_text_cells_survive_csv(spark, tmp_path):
     cells = [(1, ' a, "b" \\'), (2, "two\nlines"), (3, "\t"), (4, None)]
     write_csv(spark.createDataFrame(cells, "n int, cell string"), str(tmp_path / "cells"))
-    assert rows_of(read_csv(spark, str(tmp_path / "cells"), multiline=True)) == [(str(n), cell) for n, cell in cells]
+    assert rows_of(read_csv(spark, str(tmp_path / "cells"))) == [(str(n), cell) for n, cell in cells]
 
 
 def test_parquet_is_preferred_then_csv_then_failure(spark, tmp_path):
