@@ -15,21 +15,39 @@ from gridtide.operators import revisions
 from gridtide.operators.features import add_features, extend_features, feature_context
 from gridtide.operators.layout import Layout
 from gridtide.sources.files import Outputs
-from gridtide.sources.stored_table import StoredTable
+from gridtide.sources.stored_table import MergedTable, StoredTable
 from gridtide.sources.tables import read_history, read_publications
 
 DEFAULT_FETCH_CUTOFF = datetime.datetime(2025, 11, 10, tzinfo=datetime.UTC)
 DEFAULT_PERIOD_CUTOFF = datetime.datetime(2025, 11, 3, tzinfo=datetime.UTC)
 
 
-def merge_into_clean(table: StoredTable, publications: DataFrame, batch_id: int | None = None) -> None:
+def open_clean(spark: SparkSession, path: str, grain: str = "month") -> MergedTable:
+    """A clean table, which remembers when each period and its latest version arrived."""
+    return MergedTable(spark, path, revisions.tracked_clean_table, grain=grain)
+
+
+def open_wide(spark: SparkSession, path: str, grain: str = "month") -> MergedTable:
+    """A wide table, which remembers the version behind each of its values."""
+    return MergedTable(spark, path, revisions.latest_versions, grain=grain)
+
+
+def merge_into_clean(table: MergedTable, publications: DataFrame, batch_id: int | None = None) -> None:
     """Upsert publications into a clean table. Old or repeated ones change nothing."""
-    table.upsert(revisions.with_arrivals(publications), revisions.tracked_clean_table, batch_id)
+    table.upsert(revisions.with_arrivals(publications), batch_id)
 
 
-def merge_into_wide(table: StoredTable, publications: DataFrame, batch_id: int | None = None) -> None:
-    """Upsert publications into a wide table, which remembers the version behind each of its values."""
-    table.upsert(revisions.as_versions(publications), revisions.latest_versions, batch_id)
+def merge_into_wide(table: MergedTable, publications: DataFrame, update: str) -> DataFrame:
+    """Upsert publications into a wide table that exists, and list the periods that changed with their `outcome`.
+
+    The table notes the version at which the named `update` began, so running it again lists the same changes.
+    """
+    notes = table.manifest.notes
+    began_at = notes["began_at"] if notes.get("update") == update else table.manifest.version
+    table.upsert(revisions.as_versions(publications), notes={"update": update, "began_at": began_at})
+    spans = table.spans_changed(since=began_at)
+    changes = revisions.changed_rows(table.read(spans, began_at), table.read(spans), PERIOD, KINDS)
+    return changes.where("outcome != 'unchanged'").select(*PERIOD, "outcome", "old_actual", "old_forecast", *KINDS)
 
 
 def append_features(table: StoredTable, arrivals: DataFrame) -> None:
@@ -57,10 +75,14 @@ def _current_context(table: StoredTable, columns: list[str]) -> DataFrame:
 
 
 def upsert_clean_table(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: datetime.datetime = DEFAULT_FETCH_CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    cutoff: datetime.datetime = DEFAULT_FETCH_CUTOFF,
+    grain: str = "month",
 ) -> DataFrame:
     """Merge the publications fetched since `cutoff` into the clean table, and mark what that did to each row."""
-    table = StoredTable(spark, Outputs(spark, out_dir).path("clean"))
+    table = open_clean(spark, Outputs(spark, out_dir).path("clean"), grain)
     publications = read_publications(spark, data_dir)
     is_new = F.col("fetched_at") >= instant(cutoff)
     if not table.exists():
@@ -75,19 +97,25 @@ def upsert_clean_table(
 
 
 def refresh_wide_table(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, cutoff: datetime.datetime = DEFAULT_FETCH_CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    cutoff: datetime.datetime = DEFAULT_FETCH_CUTOFF,
+    grain: str = "month",
 ) -> DataFrame:
     """Merge the publications fetched since `cutoff` into the wide table, and list the periods that changed."""
-    table = StoredTable(spark, Outputs(spark, out_dir).path("wide"))
-    publications = read_publications(spark, data_dir)
+    table, arrivals = _wide_before(data_dir, Outputs(spark, out_dir), cutoff, grain)
+    return merge_into_wide(table, arrivals, cutoff.isoformat())
+
+
+def _wide_before(data_dir: str, out: Outputs, cutoff: datetime.datetime, grain: str) -> tuple[MergedTable, DataFrame]:
+    """The stored wide table, made as of `cutoff` if there is none, and the publications fetched since."""
+    table = open_wide(out.spark, out.path("wide"), grain)
+    publications = read_publications(out.spark, data_dir)
     is_new = F.col("fetched_at") >= instant(cutoff)
     if not table.exists():
-        merge_into_wide(table, publications.where(~is_new))
-    spans = table.spans_of(publications.where(is_new))
-    before = table.read(spans)
-    merge_into_wide(table, publications.where(is_new))
-    changes = revisions.changed_rows(before, table.read(spans), PERIOD, KINDS).where(F.col("outcome") != "unchanged")
-    return changes.select(*PERIOD, "outcome", "old_actual", "old_forecast", *KINDS)
+        table.upsert(revisions.as_versions(publications.where(~is_new)))
+    return table, publications.where(is_new)
 
 
 def append_engineered_features(

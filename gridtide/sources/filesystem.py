@@ -38,6 +38,17 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def total_bytes(spark: SparkSession, folder: str) -> int:
+    system, location = _locate(spark, folder)
+    return system.getContentSummary(location).getLength()
+
+
+def discard(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this run made."""
+    system, location = _locate(spark, path)
+    system.delete(location, True)
+
+
 def discard_at_exit(spark: SparkSession, path: str) -> None:
     """Have a folder that this run made removed when the application ends."""
     system, location = _locate(spark, path)

@@ -1,30 +1,29 @@
-"""A Parquet table that takes appends and upserts without a moment at which rows are missing or doubled.
+"""Parquet tables that take appends and upserts without a moment at which rows are missing or doubled.
 
 Spark's own overwrite deletes before it renames, and its append publishes file by file. Here each change
 is written to a new folder and counts only once a small manifest lists it, so a stopped writer leaves the
-previous version intact and readers of an earlier version are undisturbed. Nothing is ever deleted.
+previous version intact and readers of an earlier version are undisturbed.
 
-A `StoredTable` sees the version at which it was opened, and its own writes. If another writer has got ahead of
+A table object sees the version at which it was opened, and its own writes. If another writer has got ahead of
 it, its next write fails and changes nothing.
 """
 
-import datetime
 import json
 import uuid
-from collections.abc import Callable
+from collections import defaultdict
+from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, field, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
 from gridtide.columns import quoted
 from gridtide.functions.clock import utc_date
-from gridtide.sources.filesystem import list_names, publish_text, read_text
+from gridtide.sources.filesystem import discard, list_names, publish_text, read_text, total_bytes
 
-DAYS_PER_GRAIN = {"day": 1, "week": 7, "month": 30}
-SPAN_ROWS = 5_000_000
-MANY_SPANS = 32
+GRAINS = ("day", "week", "month")
+MAX_LAYERS = 8
 _PARTITION = "stored_span"
 
 
@@ -39,30 +38,23 @@ class Manifest:
     batch_id: int = -1
     notes: dict = field(default_factory=dict)
 
-
-@dataclass(frozen=True)
-class Spans:
-    """Some spans of one grain, by their first days."""
-
-    grain: str
-    first_days: frozenset[str]
+    def layers(self) -> dict[str, list[str]]:
+        """The folders of each span, oldest first, by the span's first day."""
+        layers = defaultdict(list)
+        for folder in self.folders:
+            layers[folder.partition("=")[2]].append(folder)
+        return layers
 
 
 class StoredTable:
-    """A table that is either appended to and replaced whole, or upserted by spans of `time_column`.
+    """A table that is appended to or replaced whole. Writes that name a stream's `batch_id` are skipped if repeated."""
 
-    An upsert reads and rewrites only the spans that it touches. Their `grain` is a UTC day, week or month; unless
-    it is given, the first upsert picks the finest whose spans are worth a file of their own.
-    Writes that name a stream's `batch_id` are skipped when repeated.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, time_column: str = "start_time", grain: str | None = None):
-        if grain and grain not in DAYS_PER_GRAIN:
-            raise ValueError(f"The grain must be one of {', '.join(DAYS_PER_GRAIN)}, not {grain!r}")
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self.time_column = time_column
-        self.manifest = self._newest_manifest() or Manifest(grain)
+        versions = [int(name[1:-5]) for name in list_names(spark, f"{path}/_manifests") if name.endswith(".json")]
+        self.manifest = self._manifest_of(max(versions)) if versions else Manifest()
+        self._own_folders: set[str] = set()
 
     def exists(self) -> bool:
         return self.manifest.version > 0
@@ -73,10 +65,11 @@ class StoredTable:
             raise ValueError(f"{self.path} is past batch {batch_id}; was the stream's checkpoint lost or replaced?")
         return batch_id == self.manifest.batch_id
 
-    def read(self, spans: Spans | None = None) -> DataFrame:
-        """The current version, or only some of its spans. Later writes don't change the result."""
-        folders = self.manifest.folders
-        return self._read([name for name in folders if spans is None or _span_of(name) in spans.first_days])
+    def read(self) -> DataFrame:
+        """The current version. Later writes don't change the result."""
+        if self.manifest.grain and len(self.manifest.layers()) < len(self.manifest.folders):
+            raise ValueError(f"{self.path} has upserts to resolve; open it as a MergedTable, or compact it first")
+        return self._read(self.manifest.folders)
 
     @property
     def n_appends(self) -> int:
@@ -86,15 +79,9 @@ class StoredTable:
         """The rows that have been appended since `n_appends` was `after`."""
         return self._read(self.manifest.folders[after:])
 
-    def with_rows(self, rows: DataFrame, spans: Spans | None = None) -> DataFrame:
+    def with_rows(self, rows: DataFrame) -> DataFrame:
         """`rows` together with the same columns of whatever is stored."""
-        return rows.unionByName(self.read(spans).select(*quoted(rows.columns))) if self.exists() else rows
-
-    def spans_of(self, rows: DataFrame) -> Spans:
-        """The spans that `rows` fall in. Only a count per day is gathered, so the calendar bounds its size."""
-        days = dict(rows.groupBy(self._date(rows)).count().collect())
-        grain = self.manifest.grain or _grain_for(max(days.values(), default=0))
-        return Spans(grain, frozenset(_first_day(day, grain).isoformat() for day in days if day))
+        return rows.unionByName(self.read().select(*quoted(rows.columns))) if self.exists() else rows
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         self._commit(rows, self.manifest.folders, batch_id)
@@ -103,39 +90,19 @@ class StoredTable:
         """Make `rows` the whole table. `notes` are a few values that take effect together with them."""
         self._commit(rows, [], batch_id, notes=notes or {})
 
-    def replace_spans(self, rows: DataFrame, spans: Spans, batch_id: int | None = None) -> None:
-        """Make `rows` the whole content of `spans`; a span that gets no row becomes empty."""
-        untouched = [name for name in self.manifest.folders if _span_of(name) not in spans.first_days]
-        date = self._date(rows)
-        spanned = rows.withColumn(_PARTITION, date if spans.grain == "day" else F.trunc(date, spans.grain))
-        if len(spans.first_days) > MANY_SPANS:
-            # Every task writes a file to every span. Where that makes too many, one more shuffle groups the rows.
-            spanned = spanned.hint("rebalance", _PARTITION)
-        self._commit(spanned, untouched, batch_id, grain=spans.grain)
-
-    def upsert(
-        self,
-        rows: DataFrame,
-        resolve: Callable[[DataFrame], DataFrame],
-        batch_id: int | None = None,
-        spans: Spans | None = None,
-    ) -> None:
-        """Merge in `rows`, which must have a time. `resolve` reduces stored and new rows to those that stay.
-
-        Pass `spans` if `spans_of(rows)` is known already.
-        """
-        if self.includes(batch_id):
-            return
-        spans = self.spans_of(rows) if spans is None else spans
-        self.replace_spans(resolve(self.with_rows(rows, spans)), spans, batch_id)
-
     def superseded_folders(self) -> list[str]:
-        """The folders of replaced spans and abandoned writes, for a retention policy to clear."""
+        """The folders of replaced rows and abandoned writes, for a retention policy to clear."""
         in_progress = _version_name(self.manifest.version + 1)
         past = [name for name in list_names(self.spark, self.path) if name.startswith("v") and name < in_progress]
         written = {folder for name in past for folder in self._span_folders(name) or [name]}
         return [f"{self.path}/{folder}" for folder in sorted(written.difference(self.manifest.folders))]
 
+    def clear_superseded(self) -> None:
+        """Delete the superseded folders that this object wrote. Call it only when nobody reads older versions."""
+        for folder in self._own_folders.difference(self.manifest.folders):
+            discard(self.spark, f"{self.path}/{folder}")
+        self._own_folders.intersection_update(self.manifest.folders)
+
     def _span_folders(self, folder: str) -> list[str]:
         names = list_names(self.spark, f"{self.path}/{folder}")
         return [f"{folder}/{name}" for name in names if name.startswith(f"{_PARTITION}=")]
@@ -148,54 +115,106 @@ class StoredTable:
             return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
         return self.spark.read.schema(schema).parquet(*(f"{self.path}/{name}" for name in folders))
 
-    def _date(self, rows: DataFrame) -> Column:
-        is_date = isinstance(rows.schema[self.time_column].dataType, DateType)
-        return F.col(self.time_column) if is_date else utc_date(self.time_column)
+    def _write(self, rows: DataFrame, folder: str) -> list[str]:
+        rows.write.parquet(f"{self.path}/{folder}")
+        return [folder]
 
     def _commit(self, rows: DataFrame, kept: list[str], batch_id: int | None, **changes) -> None:
         if self.includes(batch_id):
             return
         version = self.manifest.version + 1
-        folder = f"{_version_name(version)}-{uuid.uuid4().hex}"
-        target = f"{self.path}/{folder}"
-        if _PARTITION in rows.columns:
-            rows.write.partitionBy(_PARTITION).parquet(target)
-            written = self._span_folders(folder)
-        else:
-            rows.write.parquet(target)
-            written = [folder]
+        written = self._write(rows, f"{_version_name(version)}-{uuid.uuid4().hex}")
         manifest = replace(
             self.manifest,
             version=version,
             folders=kept + written,
-            schema=rows.drop(_PARTITION).schema.jsonValue(),
+            schema=rows.schema.jsonValue(),
             batch_id=self.manifest.batch_id if batch_id is None else batch_id,
             **changes,
         )
-        publish_text(self.spark, f"{self.path}/_manifests/{_version_name(version)}.json", json.dumps(asdict(manifest)))
+        publish_text(self.spark, self._manifest_path(version), json.dumps(asdict(manifest)))
         self.manifest = manifest
+        self._own_folders.update(written)
 
-    def _newest_manifest(self) -> Manifest | None:
-        folder = f"{self.path}/_manifests"
-        names = [name for name in list_names(self.spark, folder) if name.endswith(".json")]
-        return Manifest(**json.loads(read_text(self.spark, f"{folder}/{max(names)}"))) if names else None
+    def _manifest_path(self, version: int) -> str:
+        return f"{self.path}/_manifests/{_version_name(version)}.json"
 
+    def _manifest_of(self, version: int) -> Manifest:
+        return Manifest(**json.loads(read_text(self.spark, self._manifest_path(version))))
 
-def _grain_for(rows_per_day: int) -> str:
-    return next((grain for grain, days in DAYS_PER_GRAIN.items() if rows_per_day * days >= SPAN_ROWS), "month")
 
+class MergedTable(StoredTable):
+    """A table of upserts, each of which costs as much as its own rows.
 
-def _first_day(day: datetime.date, grain: str) -> datetime.date:
-    days_in = {"day": 0, "week": day.weekday(), "month": day.day - 1}[grain]
-    return day - datetime.timedelta(days_in)
+    `resolve` reduces rows to those that stay, and must give the same whether it sees them at once or in parts.
+    An upsert resolves its rows and lays them over the spans of `time_column` that they fall in; readers resolve
+    the spans that have several layers. A span is a UTC day, week or month, by the `grain` that the table was made
+    with. Choose it so that resolving the spans still under revision is cheap.
+    """
 
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        resolve: Callable[[DataFrame], DataFrame],
+        time_column: str = "start_time",
+        grain: str = "month",
+    ):
+        if grain not in GRAINS:
+            raise ValueError(f"The grain must be one of {', '.join(GRAINS)}, not {grain!r}")
+        super().__init__(spark, path)
+        self.manifest = replace(self.manifest, grain=self.manifest.grain or grain)
+        self.resolve = resolve
+        self.time_column = time_column
 
-def _version_name(version: int) -> str:
-    return f"v{version:010d}"
+    def read(self, spans: Collection[str] | None = None, version: int | None = None) -> DataFrame:
+        """The current version or an earlier one, whole or only some of its spans."""
+        layers = (self.manifest if version is None else self._manifest_of(version)).layers()
+        stacks = [stack for span, stack in layers.items() if spans is None or span in spans]
+        settled = self._read([stack[0] for stack in stacks if len(stack) == 1])
+        layered = [folder for stack in stacks if len(stack) > 1 for folder in stack]
+        return settled.unionByName(self._resolved(layered)) if layered else settled
+
+    def spans_changed(self, since: int) -> set[str]:
+        """The spans that have been written to after a version."""
+        before = self._manifest_of(since).layers()
+        return {span for span, stack in self.manifest.layers().items() if stack != before.get(span)}
+
+    def upsert(self, rows: DataFrame, batch_id: int | None = None, notes: dict | None = None) -> None:
+        """Merge in `rows`, which must have a time. `notes` are a few values that take effect together with them."""
+        notes = {**self.manifest.notes, **(notes or {}), "inputs": rows.columns}
+        self._commit(self.resolve(rows), self.manifest.folders, batch_id, notes=notes)
+        piled_up = (stack for stack in self.manifest.layers().values() if len(stack) > MAX_LAYERS)
+        self._fold([folder for stack in piled_up for folder in self._worth_folding(stack)])
+
+    def compact(self) -> None:
+        """Leave every span with one layer, so that reading takes no shuffle."""
+        self._fold([folder for stack in self.manifest.layers().values() if len(stack) > 1 for folder in stack])
+
+    def _worth_folding(self, stack: list[str]) -> list[str]:
+        """The newest layers, down to one that far outweighs them all. A row is thus rewritten only a few times."""
+        sizes = [total_bytes(self.spark, f"{self.path}/{folder}") for folder in stack]
+        first = len(stack) - 2
+        while first and sizes[first - 1] <= 2 * sum(sizes[first:]):
+            first -= 1
+        return stack[first:]
+
+    def _fold(self, folders: list[str]) -> None:
+        if folded := set(folders):
+            self._commit(self._resolved(folders), [name for name in self.manifest.folders if name not in folded], None)
+
+    def _resolved(self, folders: list[str]) -> DataFrame:
+        return self.resolve(self._read(folders).select(*quoted(self.manifest.notes["inputs"])))
+
+    def _write(self, rows: DataFrame, folder: str) -> list[str]:
+        grain, is_date = self.manifest.grain, isinstance(rows.schema[self.time_column].dataType, DateType)
+        date = F.col(self.time_column) if is_date else utc_date(self.time_column)
+        spanned = rows.withColumn(_PARTITION, date if grain == "day" else F.trunc(date, grain))
+        # Every task writes a file to every span. With short spans, one more shuffle keeps the files few.
+        spanned = spanned if grain == "month" else spanned.hint("rebalance", _PARTITION)
+        spanned.write.partitionBy(_PARTITION).parquet(f"{self.path}/{folder}")
+        return self._span_folders(folder)
 
 
-def _span_of(folder: str) -> str:
-    _, separator, span = folder.partition(f"/{_PARTITION}=")
-    if not separator:
-        raise ValueError("A table that is appended to or replaced whole has no spans")
-    return span
+def _version_name(version: int) -> str:
+    return f"v{version:010d}"

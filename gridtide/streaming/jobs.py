@@ -10,6 +10,7 @@ from gridtide.models import bias
 from gridtide.operators.components import FUELS, ZONES
 from gridtide.plans.inputs import measured_history
 from gridtide.sources.files import Outputs
+from gridtide.sources.stored_table import StoredTable
 from gridtide.sources.tables import SCHEMAS, read_table
 from gridtide.streaming import upserts
 from gridtide.streaming.feed import REPLAY_BATCHES, Sink, replay
@@ -36,7 +37,7 @@ def stream_payload_ingest(
     out = Outputs(spark, out_dir)
     sink = upserts.resolved_feeds(out)
     _replay_table(data_dir, "feed_payloads", sink, out, batches)
-    return sink.table.read()
+    return sink.read()
 
 
 def stream_latest_publications(
@@ -46,7 +47,7 @@ def stream_latest_publications(
     out = Outputs(spark, out_dir)
     sink = upserts.clean_publications(out)
     _replay_table(data_dir, "publications", sink, out, batches)
-    return sink.table.read()
+    return sink.read()
 
 
 def stream_day_counts(
@@ -56,7 +57,7 @@ def stream_day_counts(
     out = Outputs(spark, out_dir)
     sink = upserts.day_counts(out)
     _replay_table(data_dir, "publications", sink, out, batches)
-    return sink.table.read()
+    return sink.read()
 
 
 def stream_forecast_errors(
@@ -66,7 +67,7 @@ def stream_forecast_errors(
     out = Outputs(spark, out_dir)
     sink = upserts.forecast_errors(out)
     _replay_table(data_dir, "publications", sink, out, batches)
-    return sink.table.read()
+    return sink.read()
 
 
 def stream_supply_totals(
@@ -76,7 +77,7 @@ def stream_supply_totals(
     out = Outputs(spark, out_dir)
     sink = upserts.component_totals(out, FUELS)
     _replay_table(data_dir, "fuel_outturns", sink, out, batches)
-    return sink.table.read()
+    return sink.read()
 
 
 def stream_zone_totals(
@@ -86,18 +87,23 @@ def stream_zone_totals(
     out = Outputs(spark, out_dir)
     sink = upserts.component_totals(out, ZONES)
     _replay_table(data_dir, "zone_forecasts", sink, out, batches)
-    return sink.table.read()
+    return sink.read()
 
 
 def stream_corrected_forecasts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = REPLAY_BATCHES
 ) -> DataFrame:
-    """Fit and save each series' bias correction, then apply it to forecasts as they are published."""
+    """Fit and save each series' bias correction, then apply it to forecasts as they are published.
+
+    A resumed stream goes on with the saved corrections, so that its table never mixes two fits.
+    """
     out = Outputs(spark, out_dir)
-    lines = out.table("corrections", bias.fit_lines(bias.split_pairs(*measured_history(spark, data_dir)), SERIES))
-    sink = upserts.corrected_forecasts(out, lines)
+    lines = StoredTable(spark, out.path("corrections"))
+    if not lines.exists():
+        lines.replace(bias.fit_lines(bias.split_pairs(*measured_history(spark, data_dir)), SERIES))
+    sink = upserts.corrected_forecasts(out, lines.read())
     _replay_table(data_dir, "publications", sink, out, batches)
-    return sink.table.read()
+    return sink.read()
 
 
 def stream_settled_actuals(

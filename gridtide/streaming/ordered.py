@@ -6,9 +6,10 @@ The carried table is written last, so a batch that stops halfway is repeated fro
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridtide.columns import PERIOD, SERIES
+from gridtide.columns import KINDS, PERIOD, SERIES
 from gridtide.functions.clock import HOUR, MICROS
 from gridtide.operators.anomalies import ANOMALY_ZSCORE, find_anomalies
+from gridtide.operators.joins import lookup
 from gridtide.operators.layout import Layout
 from gridtide.operators.ordering import last_rows
 from gridtide.operators.revisions import is_kind, latest_publications
@@ -24,17 +25,28 @@ _BEFORE_ANY_ARRIVAL = -(2**62)
 
 
 class AnomalyAlerts:
-    """Appends an alert for each new period outside the forecast's band. Periods must arrive in time order."""
+    """Appends an alert for each new period outside the forecast's band.
+
+    A period counts once. One that comes again, or after a later one of its series, is set aside in `late`.
+    """
 
     def __init__(self, out: Outputs, threshold: float = ANOMALY_ZSCORE):
         self.table = StoredTable(out.spark, out.path("alerts"))
+        self.late = StoredTable(out.spark, out.path("late"))
         self.recent = StoredTable(out.spark, out.path("recent_periods"))
         self.threshold = threshold
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         if self.recent.includes(batch_id):
             return
-        rows = self.recent.with_rows(batch.select(*WIDE, F.lit(True).alias("is_new")))
+        if self.recent.exists():
+            reached = self.recent.read().groupBy(*SERIES).agg(F.max("start_time").alias("reached"))
+            marked = lookup(batch, reached, SERIES, "left")
+            is_late = F.coalesce(F.col("start_time") <= F.col("reached"), F.lit(False))
+            self.late.append(marked.where(is_late).select(*WIDE), batch_id)
+            batch = marked.where(~is_late)
+        periods = batch.groupBy(*PERIOD).agg(F.max(F.struct(*KINDS)).alias("measures"))
+        rows = self.recent.with_rows(periods.select(*PERIOD, "measures.*", F.lit(True).alias("is_new")))
         layout = Layout.measure(rows)
         alerts = find_anomalies(rows, layout, threshold=self.threshold).where("is_new")
         self.table.append(alerts.select(*PERIOD, "actual", "zscore_7d"), batch_id)

@@ -15,7 +15,7 @@ from gridtide.operators.joins import lookup
 from gridtide.session import run_together
 from gridtide.sources import payloads
 from gridtide.sources.files import Outputs
-from gridtide.sources.stored_table import StoredTable
+from gridtide.sources.stored_table import MergedTable, StoredTable
 from gridtide.sources.tables import COMBINED
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -23,38 +23,27 @@ Transform = Callable[[DataFrame], DataFrame]
 
 @dataclass(frozen=True)
 class Upsert:
-    """Merges the rows that `select` takes from each batch into `table`, keeping those that `resolve` picks."""
+    """Merges the rows that `select` takes from each batch into `table`.
 
-    table: StoredTable
+    A result that can't be updated from itself, such as a total, is stored as its parts, and `derive` makes it.
+    """
+
+    table: MergedTable
     select: Transform
-    resolve: Transform
+    derive: Transform | None = None
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.upsert(self.select(batch), self.resolve, batch_id)
-
+        self.table.upsert(self.select(batch), batch_id)
 
-@dataclass(frozen=True)
-class DerivedUpsert:
-    """Keeps a `table` that can't be updated from itself, by deriving its touched spans from a `state` table."""
-
-    state: Upsert
-    table: StoredTable
-    derive: Transform
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        if self.table.includes(batch_id):
-            return
-        rows = self.state.select(batch)
-        spans = self.state.table.spans_of(rows)
-        self.state.table.upsert(rows, self.state.resolve, batch_id, spans)
-        self.table.replace_spans(self.derive(self.state.table.read(spans)), spans, batch_id)
+    def read(self) -> DataFrame:
+        return self.derive(self.table.read()) if self.derive else self.table.read()
 
 
 @dataclass(frozen=True)
 class ResolvedFeeds:
     """Keeps the four resolved feeds current from responses, and sets the unusable ones aside."""
 
-    table: StoredTable
+    table: MergedTable
     quarantine: StoredTable
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
@@ -64,79 +53,65 @@ class ResolvedFeeds:
             run_together(
                 batch.sparkSession,
                 lambda: self.quarantine.append(payloads.unusable_payloads(records), batch_id),
-                lambda: self.table.upsert(publications, revisions.latest_publications, batch_id),
+                lambda: self.table.upsert(publications, batch_id),
             )
         finally:
             records.unpersist()
 
-
-def _table(out: Outputs, name: str) -> StoredTable:
-    return StoredTable(out.spark, out.path(name))
-
-
-def _derived(out: Outputs, name: str, state: Upsert, derive: Transform) -> DerivedUpsert:
-    table = StoredTable(out.spark, out.path(name), state.table.time_column, state.table.manifest.grain)
-    return DerivedUpsert(state, table, derive)
+    def read(self) -> DataFrame:
+        return self.table.read()
 
 
-def resolved_feeds(out: Outputs) -> ResolvedFeeds:
-    return ResolvedFeeds(_table(out, "feeds"), _table(out, "quarantine"))
+def resolved_feeds(out: Outputs, grain: str = "month") -> ResolvedFeeds:
+    feeds = MergedTable(out.spark, out.path("feeds"), revisions.latest_publications, grain=grain)
+    return ResolvedFeeds(feeds, StoredTable(out.spark, out.path("quarantine")))
 
 
-def clean_publications(out: Outputs) -> Upsert:
+def clean_publications(out: Outputs, grain: str = "month") -> Upsert:
     """The latest publication of every feed and period."""
-    return Upsert(
-        _table(out, "clean"), lambda batch: batch.select(*COMBINED).dropna(subset=["start_time"]), revisions.clean_table
-    )
+    table = MergedTable(out.spark, out.path("clean"), revisions.clean_table, grain=grain)
+    return Upsert(table, lambda batch: batch.select(*COMBINED).dropna(subset=["start_time"]))
 
 
-def corrected_forecasts(out: Outputs, lines: DataFrame) -> Upsert:
+def corrected_forecasts(out: Outputs, lines: DataFrame, grain: str = "month") -> Upsert:
     """The latest forecast of every period, with the stored line of its series applied."""
     n_lines = lines.count()
 
     def select(batch: DataFrame) -> DataFrame:
         forecasts = batch.where(revisions.is_kind("forecast")).dropna(subset=["start_time"])
-        return forecasts.select(*PERIOD, "publish_time", "value_mw")
+        with_lines = lookup(forecasts, lines, SERIES, "left", n_lines)
+        return with_lines.select(*PERIOD, "publish_time", "value_mw", corrected("value_mw").alias("corrected_mw"))
 
-    def resolve(forecasts: DataFrame) -> DataFrame:
-        latest = revisions.latest_publications(forecasts, SERIES)
-        with_lines = lookup(latest, lines, SERIES, "left", n_lines)
-        return with_lines.select(*latest.columns, corrected("value_mw").alias("corrected_mw"))
+    latest = partial(revisions.latest_publications, keys=SERIES)
+    return Upsert(MergedTable(out.spark, out.path("corrected_forecasts"), latest, grain=grain), select)
 
-    return Upsert(_table(out, "corrected_forecasts"), select, resolve)
 
-
-def component_totals(out: Outputs, feed: components.Components) -> DerivedUpsert:
+def component_totals(out: Outputs, feed: components.Components, grain: str = "month") -> Upsert:
     """The total of every period's latest publication, whose parts may arrive in different batches."""
-    parts = Upsert(
-        _table(out, "latest_parts"),
-        partial(components.dated_parts, feed=feed),
-        partial(components.newest_parts, feed=feed),
-    )
-    return _derived(out, "totals", parts, partial(components.publication_totals, feed=feed))
+    parts = MergedTable(out.spark, out.path("latest_parts"), partial(components.newest_parts, feed=feed), grain=grain)
+    return Upsert(parts, partial(components.dated_parts, feed=feed), partial(components.publication_totals, feed=feed))
 
 
-def day_counts(out: Outputs) -> DerivedUpsert:
+def day_counts(out: Outputs, grain: str = "month") -> Upsert:
     """The number of periods in every feed's days. A period counts once, in however many batches it appears."""
     last_fetched = F.max("last_fetched_at").alias("last_fetched_at")
-    marks = Upsert(
-        StoredTable(out.spark, out.path("periods_seen"), "settlement_date"),
+
+    def merge(marks: DataFrame) -> DataFrame:
+        return audits.merge_marks(marks, last_fetched)
+
+    return Upsert(
+        MergedTable(out.spark, out.path("periods_seen"), merge, "settlement_date", grain),
         lambda batch: audits.mark_periods(batch, F.col("fetched_at").alias("last_fetched_at")),
-        lambda rows: audits.merge_marks(rows, last_fetched),
+        lambda seen: audits.count_days(seen, last_fetched),
     )
-    return _derived(out, "day_counts", marks, lambda seen: audits.count_days(seen, last_fetched))
 
 
-def forecast_errors(out: Outputs) -> DerivedUpsert:
+def forecast_errors(out: Outputs, grain: str = "month") -> Upsert:
     """The day-ahead error of every period that has both values. A revision to null takes a period out again."""
-    versions = Upsert(
-        _table(out, "versions"),
-        lambda batch: revisions.as_versions(revisions.known_day_ahead(batch)),
-        revisions.latest_versions,
-    )
 
     def errors(wide: DataFrame) -> DataFrame:
         matched = wide.select(*PERIOD, *KINDS).dropna()
         return matched.withColumns({"error": forecast_error(), "abs_error": F.abs(forecast_error())})
 
-    return _derived(out, "errors", versions, errors)
+    versions = MergedTable(out.spark, out.path("versions"), revisions.latest_versions, grain=grain)
+    return Upsert(versions, lambda batch: revisions.as_versions(revisions.known_day_ahead(batch)), errors)

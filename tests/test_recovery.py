@@ -2,22 +2,25 @@
 
 import math
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from gridtide.operators.components import FUELS
-from gridtide.plans import incremental
+from gridtide.plans import incremental, incremental_sql
 from gridtide.plans.features_sql import ENGINEER_FEATURES
 from gridtide.plans.prepare_sql import PREPROCESS_COMBINED
 from gridtide.plans.resolve_sql import CLEAN_LATEST_PUBLICATIONS
 from gridtide.sources import stored_table
 from gridtide.sources.files import Outputs
-from gridtide.sources.stored_table import StoredTable
+from gridtide.sources.stored_table import MergedTable, StoredTable
 from gridtide.sources.tables import SCHEMAS
 from gridtide.streaming import feed, jobs, jobs_sql, upserts
-from gridtide.streaming.ordered import SettledActuals
+from gridtide.streaming.ordered import AnomalyAlerts, SettledActuals
 from tests.support import assert_matches_sql, assert_same_rows, at, half_hourly, rows_of, run_sql, table_of, write_table
 
+WIDE_TABLE = f"SELECT * EXCLUDE (split) FROM ({PREPROCESS_COMBINED})"
+
 
 class Stopped(Exception):
     pass
@@ -46,31 +49,43 @@ def publications(spark, *rows):
     return table_of(spark, "publications", typed)
 
 
-@pytest.mark.parametrize("grain", stored_table.DAYS_PER_GRAIN)
-def test_an_upsert_rewrites_only_the_spans_that_it_touches(spark, tmp_path, grain):
-    table = StoredTable(spark, str(tmp_path), grain=grain)
-    january, march = ("actual", "2024-01-02", "2024-01-01", 1.0), ("actual", "2024-03-02", "2024-03-01", 2.0)
-    incremental.merge_into_clean(table, publications(spark, january, march))
+def stored_rows(folder) -> int:
+    return sum(pq.read_metadata(file).num_rows for file in folder.rglob("*.parquet"))
+
+
+@pytest.mark.parametrize(("grain", "n_spans"), [("day", 10), ("week", 2), ("month", 1)])
+def test_an_upsert_of_one_row_writes_one_row(spark, tmp_path, grain, n_spans):
+    days = [("actual", "2024-02-01", f"2024-01-{day:02}", 1.0) for day in range(1, 11)]
+    incremental.merge_into_clean(incremental.open_clean(spark, str(tmp_path), grain), publications(spark, *days))
+    table = incremental.open_clean(spark, str(tmp_path))
     first = table.read()
-    for _ in range(2):
-        incremental.merge_into_clean(table, publications(spark, ("actual", "2024-03-03", "2024-03-01", 3.0)))
+    incremental.merge_into_clean(table, publications(spark, ("actual", "2024-02-02", "2024-01-03", 3.0)))
 
-    assert rows_of(StoredTable(spark, str(tmp_path)).read(), "value_mw") == [(1.0,), (3.0,)]
-    assert rows_of(first, "value_mw") == [(1.0,), (2.0,)]
-    assert len(set(first.inputFiles()) & set(table.read().inputFiles())) == 1
-    superseded = table.superseded_folders()
-    assert len(superseded) == 2
-    assert not any(folder in file for folder in superseded for file in table.read().inputFiles())
+    assert (stored_rows(tmp_path), table.manifest.grain, len(table.manifest.layers())) == (11, grain, n_spans)
+    assert rows_of(table.read(), "value_mw") == [(1.0,)] * 9 + [(3.0,)]
+    assert rows_of(first, "value_mw") == [(1.0,)] * 10
 
 
-@pytest.mark.parametrize(("span_rows", "grain", "n_spans"), [(1, "day", 40), (7, "week", 6), (8, "month", 2)])
-def test_the_first_upsert_picks_the_grain_by_size(spark, tmp_path, monkeypatch, span_rows, grain, n_spans):
-    monkeypatch.setattr(stored_table, "SPAN_ROWS", span_rows)
-    days = spark.range(40).selectExpr("date_add(DATE'2024-01-03', int(id)) AS day")
-    for _ in range(2):
-        table = StoredTable(spark, str(tmp_path), "day")
-        table.upsert(days, lambda rows: rows.distinct())
-        assert (table.manifest.grain, len(table.manifest.folders), table.read().count()) == (grain, n_spans, 40)
+def test_layers_are_folded_without_rewriting_a_large_one_and_can_be_cleared(spark, tmp_path, monkeypatch):
+    def numbers(*bounds):
+        return spark.range(*bounds).selectExpr("xxhash64(id) AS number", "DATE'2024-01-03' AS day")
+
+    monkeypatch.setattr(stored_table, "MAX_LAYERS", 3)
+    table = MergedTable(spark, str(tmp_path), lambda rows: rows.distinct(), "day")
+    table.upsert(numbers(5_000))
+    for number in range(5_000, 5_005):
+        table.upsert(numbers(number - 1, number + 1))
+        assert len(table.manifest.folders) <= 3
+    assert table.read().count() == 5_005 and stored_rows(tmp_path) < 5_050
+    with pytest.raises(ValueError, match="compact"):
+        StoredTable(spark, str(tmp_path)).read()
+
+    table.compact()
+    MergedTable(spark, str(tmp_path), table.resolve, "day").clear_superseded()
+    assert stored_rows(tmp_path) > 10_000
+    assert not any(folder in file for folder in table.superseded_folders() for file in table.read().inputFiles())
+    table.clear_superseded()
+    assert StoredTable(spark, str(tmp_path)).read().count() == stored_rows(tmp_path) == 5_005
 
 
 def test_a_writer_that_has_been_overtaken_fails_and_harms_nothing(spark, tmp_path):
@@ -98,31 +113,38 @@ def test_a_repeated_batch_is_appended_once_and_a_stream_that_starts_over_is_refu
 
 
 @pytest.mark.parametrize(
-    ("job", "table", "rebuild"),
+    ("job", "table", "opener", "rebuild"),
     [
-        (incremental.upsert_clean_table, "clean", CLEAN_LATEST_PUBLICATIONS),
-        (incremental.refresh_wide_table, "wide", f"SELECT * EXCLUDE (split) FROM ({PREPROCESS_COMBINED})"),
-        (incremental.append_engineered_features, "engineered", ENGINEER_FEATURES),
+        (incremental.upsert_clean_table, "clean", incremental.open_clean, CLEAN_LATEST_PUBLICATIONS),
+        (incremental.refresh_wide_table, "wide", incremental.open_wide, WIDE_TABLE),
+        (incremental.append_engineered_features, "engineered", StoredTable, ENGINEER_FEATURES),
     ],
-    ids=["clean", "wide", "engineered"],
+    ids=["clean", "wide", "appended"],
 )
-def test_a_stopped_and_repeated_update_equals_a_rebuild(spark, awkward, tmp_path, stop_once, job, table, rebuild):
+def test_a_stopped_and_repeated_update_equals_a_rebuild(
+    spark, awkward, tmp_path, stop_once, job, table, opener, rebuild
+):
     stop_once(table, version=2)
     with pytest.raises(Stopped):
         job(spark, awkward, str(tmp_path))
-    assert not StoredTable(spark, str(tmp_path / table)).read().isEmpty()
+    assert not opener(spark, str(tmp_path / table)).read().isEmpty()
 
     expected = run_sql(rebuild, awkward)
     for _ in range(2):
-        job(spark, awkward, str(tmp_path))
-        assert_same_rows(StoredTable(spark, str(tmp_path / table)).read().select(*expected.column_names), expected)
+        result = job(spark, awkward, str(tmp_path))
+        assert_matches_sql(result.toArrow(), getattr(incremental_sql, job.__name__.upper()), awkward)
+        assert_same_rows(opener(spark, str(tmp_path / table)).read().select(*expected.column_names), expected)
 
 
 @pytest.mark.parametrize(
     ("job", "table"),
     [
         (jobs.stream_payload_ingest, "feeds"),
-        (jobs.stream_supply_totals, "totals"),
+        (jobs.stream_latest_publications, "clean"),
+        (jobs.stream_forecast_errors, "versions"),
+        (jobs.stream_supply_totals, "latest_parts"),
+        (jobs.stream_zone_totals, "latest_parts"),
+        (jobs.stream_corrected_forecasts, "corrected_forecasts"),
         (jobs.stream_day_counts, "periods_seen"),
         (jobs.stream_settled_actuals, "open_periods"),
         (jobs.stream_anomaly_alerts, "recent_periods"),
@@ -138,6 +160,26 @@ def test_a_stream_resumes_without_losing_or_doubling_rows(spark, awkward, tmp_pa
     assert len(list(tmp_path.glob("stream/checkpoint/commits/[0-9]*"))) == 4
 
 
+def test_a_resumed_stream_keeps_its_corrections_when_the_history_has_changed(spark, tmp_path, stop_once):
+    days = [at(f"2024-02-0{day}") for day in (1, 2, 3)]
+    write_table(tmp_path, "publications", [(1, "demand", "forecast", day, day, 10.0, day) for day in days])
+    folder = write_table(tmp_path, "load_history", half_hourly([2.0, 4.0, 6.0], [1.0, 2.0, 3.0]))
+    stop_once("corrected_forecasts", version=2)
+    with pytest.raises(StreamingQueryException, match="Stopped"):
+        jobs.stream_corrected_forecasts(spark, folder, f"{folder}/out")
+    write_table(tmp_path, "load_history", half_hourly([5.0, 10.0, 15.0], [1.0, 2.0, 3.0]))
+    assert rows_of(jobs.stream_corrected_forecasts(spark, folder, f"{folder}/out"), "corrected_mw") == [(20.0,)] * 3
+
+
+def test_a_period_that_is_delivered_again_alerts_once(spark, tmp_path):
+    usual = [float(i % 7) for i in range(200)]
+    rows = half_hourly([*usual, 99.0], [*usual, 3.0])
+    sink = AnomalyAlerts(Outputs(spark, str(tmp_path)))
+    for batch_id, batch in enumerate([[*rows, rows[-1]], rows[-1:]]):
+        sink(table_of(spark, "load_history", batch), batch_id)
+    assert rows_of(sink.table.read(), "actual") == rows_of(sink.late.read(), "actual") == [(99.0,)]
+
+
 def test_a_live_stream_picks_up_files_as_they_land(spark, tmp_path):
     out = Outputs(spark, str(tmp_path / "out"))
     sink = upserts.clean_publications(out)
@@ -148,7 +190,7 @@ def test_a_live_stream_picks_up_files_as_they_land(spark, tmp_path):
         for issued, mw, current in [("2024-01-03", 2.0, 2.0), ("2024-01-02", 1.0, 2.0), ("2024-01-04", math.nan, None)]:
             publications(spark, ("actual", issued, "2024-01-01", mw)).write.parquet(str(landing / issued))
             query.processAllAvailable()
-            assert rows_of(sink.table.read(), "value_mw") == [(current,)]
+            assert rows_of(sink.read(), "value_mw") == [(current,)]
     finally:
         query.stop()
 
@@ -164,7 +206,7 @@ def test_a_publication_may_arrive_in_pieces_and_out_of_order(spark, tmp_path):
     ]
     for batch_id, ((fuel, issued, mw), total) in enumerate(arrivals):
         sink(table_of(spark, "fuel_outturns", [(1, fuel, at(issued), at("2024-01-01"), mw)]), batch_id)
-        assert rows_of(sink.table.read(), "value_mw", "n_fuels") == [total]
+        assert rows_of(sink.read(), "value_mw", "n_fuels") == [total]
 
 
 def test_a_revision_to_null_removes_an_error_and_an_older_one_cannot_restore_it(spark, tmp_path):
@@ -177,7 +219,7 @@ def test_a_revision_to_null_removes_an_error_and_an_older_one_cannot_restore_it(
     ]
     for batch_id, (row, errors) in enumerate(arrivals):
         sink(publications(spark, row), batch_id)
-        assert rows_of(sink.table.read(), "error") == errors
+        assert rows_of(sink.read(), "error") == errors
 
 
 def test_a_period_settles_once_just_after_its_window(spark, tmp_path):
