@@ -61,7 +61,7 @@ def _reading(annotation) -> dict:
         annotation = typing.get_args(annotation)[0]
     if typing.get_origin(annotation) is Sequence:
         return {"nargs": "*", **_reading(typing.get_args(annotation)[0])}
-    return {"type": annotation.fromisoformat if issubclass(annotation, datetime.date) else annotation}
+    return {"type": annotation.fromisoformat if issubclass(annotation, datetime.date | datetime.time) else annotation}
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -93,12 +93,18 @@ def model_inputs(models: DataFrame) -> list[str]:
 
 
 def prediction(models: DataFrame) -> Column:
-    """The prediction of a row that has been joined to one of `models`."""
+    """The prediction of a row that has been joined to one of `models`.
+
+    A model that lists its own `features`, separated by commas, needs no other input.
+    """
     total = F.col("intercept")
     for name in model_inputs(models):
         coefficient = f"{_COEFFICIENT}{name}"
         if isinstance(models.schema[coefficient].dataType, ArrayType):
             total += F.zeroifnull(F.get(coefficient, F.col(name).cast("int")))
+        elif "features" in models.columns:
+            is_used = F.find_in_set(F.lit(name), "features") > 0
+            total += F.when(is_used, F.col(coefficient) * F.col(name)).otherwise(0.0)
         else:
             total += F.col(coefficient) * F.col(name)
     return total

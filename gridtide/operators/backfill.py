@@ -1,7 +1,7 @@
 """Collecting the four feeds day by day: which calls to make, and what their responses resolve to."""
 
 import datetime
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +28,18 @@ def requested_between(today: datetime.date, days: int | None) -> Column:
     return F.col("request_day").between(today - datetime.timedelta(days or DEFAULT_DAYS_BACK), today)
 
 
+def requested_within(first_day: datetime.date | None, last_day: datetime.date | None) -> Column:
+    """Whether a response is for one of these days or one between them. Either bound may be left open."""
+    day = F.col("request_day")
+    return (day >= first_day if first_day else F.lit(True)) & (day <= last_day if last_day else F.lit(True))
+
+
+def published_on_eve(opens: datetime.time, closes: datetime.time) -> Column:
+    """Whether a record was published between two UTC times of the day before the requested one."""
+    eve = F.date_sub("request_day", 1)
+    return F.col("publish_time").between(utc_instant(eve, opens), utc_instant(eve, closes))
+
+
 def ordered_days(requests: DataFrame) -> DataFrame:
     """One row per order and `request_day` that it covers. A negative `days_back` covers none."""
     days_back = F.coalesce(F.nullifzero("days_back"), F.lit(DEFAULT_DAYS_BACK))
@@ -86,7 +98,9 @@ def wanted_records(records: DataFrame) -> DataFrame:
     return records.where(F.col("start_time").isNotNull() & (is_kind("actual") | day_ahead_of_request))
 
 
-def feed_publications(records: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
+def feed_publications(
+    records: DataFrame, feeds: Sequence[Feed] = FEEDS, columns: Collection[str] = COMBINED
+) -> DataFrame:
     """Records as area-level publications. A feed in components is totalled within each response.
 
     Totals never cross responses, so a response that is stored twice doesn't double them.
@@ -98,8 +112,8 @@ def feed_publications(records: DataFrame, feeds: Sequence[Feed] = FEEDS) -> Data
     totals = (
         records.where(in_components)
         .dropna(subset=["publish_time", "start_time"])
-        .groupBy("payload_id", *FEED, "publish_time", "start_time")
+        .groupBy("payload_id", *FEED, "request_day", "publish_time", "start_time")
         .agg(F.zeroifnull(F.sum("value_mw")).alias("value_mw"))
     )
     whole = records.where(~in_components & F.col("record_no").isNotNull())
-    return whole.select(*COMBINED).unionByName(totals.select(*COMBINED))
+    return whole.select(*columns).unionByName(totals.select(*columns))

@@ -14,9 +14,11 @@ from gridtide.columns import KINDS, quoted, require_columns
 from gridtide.functions import clock
 from gridtide.functions.numeric import forecast_error
 from gridtide.operators.anomalies import is_anomaly, zscore
+from gridtide.operators.joins import join_on
 from gridtide.operators.layout import Layout
-from gridtide.operators.ordering import SLOT, in_time_order, last_rows, over_periods, over_rows
+from gridtide.operators.ordering import POSITION, SLOT, in_time_order, last_rows, over_periods, over_rows
 from gridtide.operators.rolling import WEEK_ROWS, Rolling, add_rolling
+from gridtide.sources.files import materialize
 
 DAY_ROWS = clock.PERIODS_PER_DAY
 
@@ -106,6 +108,26 @@ def extend_features(context: DataFrame, new: DataFrame, layout: Layout) -> DataF
     return over_rows(rows, layout, step, before=FEATURE_REACH, after=1).where("_new").drop("_new")
 
 
+def restate_features(wide: DataFrame, changes: DataFrame, layout: Layout) -> DataFrame:
+    """Features for the stored `changes`, which are periods with an `outcome`, and for the rows that can see them.
+
+    `reason` is that outcome, or else `follows`. Of the rows before a series' first change, only its
+    `feature_context` is shuffled.
+    """
+    firsts = materialize(changes.groupBy(*layout.keys).agg(F.min("start_time").alias("_first_change")))
+    affected, is_earlier = layout.attach_stored(wide, firsts), F.col("start_time") < F.col("_first_change")
+    needed = feature_context(affected.where(is_earlier), layout).unionByName(affected.where(~is_earlier))
+    period = [*layout.keys, "start_time"]
+    marked = join_on(needed.drop("_first_change"), changes.select(*period, "outcome"), period, "left")
+
+    def step(rows: DataFrame, partition: Sequence[str]) -> DataFrame:
+        last_change = F.max(F.when(F.isnotnull("outcome"), F.col(POSITION))).over(in_time_order(rows, partition))
+        reason = F.coalesce("outcome", F.when(F.col(POSITION) - last_change <= FEATURE_REACH, "follows"))
+        return feature_step(rows.withColumn("reason", reason), partition)
+
+    return over_rows(layout.staged(marked), layout, step, before=FEATURE_REACH).dropna(subset="reason").drop("outcome")
+
+
 def add_regime_features(wide: DataFrame, layout: Layout) -> DataFrame:
     """Add the `REGIME_FEATURES`: how unusual and how volatile load was a day ago, and peak and winter flags."""
     return over_rows(wide, layout, regime_step, before=REGIME_REACH)

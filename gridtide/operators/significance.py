@@ -1,6 +1,6 @@
 """Hypothesis tests on load and forecast error, for every series at once."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +12,7 @@ from gridtide.functions.statistics import (
     HIGH_SIGNIFICANCE,
     SIGNIFICANCE,
     correlation_probability,
+    sample_std,
     sample_variance,
     t_probability,
 )
@@ -19,6 +20,7 @@ from gridtide.operators.joins import join_on
 from gridtide.operators.layout import Layout
 from gridtide.operators.ranks import spearman
 from gridtide.operators.reshape import named, stack_rows
+from gridtide.sources.files import materialize
 
 # Test name: the measure, and the two segments between which its mean is compared.
 MEAN_TESTS = {
@@ -38,6 +40,14 @@ RANK_TESTS = {
     "error_vs_load_level": ("error", "actual"),
 }
 
+# Column name: what is correlated. The braces take a predictor's name.
+DIAGNOSTIC_RANKS = {
+    "rho_actual_prediction": ("actual", "{}_prediction"),
+    "rho_error_hour": ("{}_error", "hour"),
+    "rho_error_peak_distance": ("{}_error", "peak_distance"),
+    "rho_error_actual": ("{}_error", "actual"),
+}
+DIAGNOSTIC_PLACES = 6
 REPORT_PLACES = 4
 
 
@@ -56,6 +66,16 @@ def add_error_context(wide: DataFrame) -> DataFrame:
     )
 
 
+def _sample(value: Column) -> Column:
+    """An aggregate: the count `n`, the `mean`, and the variance of that mean as `noise`."""
+    n = F.count(value)
+    return F.struct(*named({"n": n, "mean": F.avg(value), "noise": F.try_divide(sample_variance(value), n)}))
+
+
+def _welch_t(a: Column, b: Column) -> Column:
+    return F.try_divide(a["mean"] - b["mean"], F.sqrt(a["noise"] + b["noise"]))
+
+
 def compare_means(wide: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
     """Welch's two-sided test for each of the `MEAN_TESTS`, from a single aggregation.
 
@@ -63,9 +83,7 @@ def compare_means(wide: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
     """
 
     def sample(measure: str, segment: str) -> Column:
-        value = F.when(F.col(segment), F.col(measure))
-        n = F.count(value)
-        return F.struct(*named({"n": n, "mean": F.avg(value), "noise": F.try_divide(sample_variance(value), n)}))
+        return _sample(F.when(F.col(segment), F.col(measure)))
 
     tests = [
         F.struct(*named({"test_name": name, "a": sample(measure, first), "b": sample(measure, second)}))
@@ -85,7 +103,7 @@ def compare_means(wide: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
             "test_name",
             a["n"].alias("n1"),
             b["n"].alias("n2"),
-            F.when(noise > 0, (a["mean"] - b["mean"]) / F.sqrt(noise)).alias("t"),
+            _welch_t(a, b).alias("t"),
             F.when(noise > 0, dof).alias("dof"),
         )
         .withColumn("p", t_probability("t", "dof"))
@@ -107,6 +125,43 @@ def correlate_ranks(wide: DataFrame, layout: Layout) -> DataFrame:
     )
 
 
+def diagnose_predictors(scored: DataFrame, layout: Layout, predictors: Mapping[str, str]) -> DataFrame:
+    """Per series and `predictor`: its bias, excess spread, weekday effect and the `DIAGNOSTIC_RANKS`.
+
+    `predictors` maps names to columns of complete rows. Predictions and errors are rounded, so that noise in the
+    last digits breaks no tie.
+    """
+    keys, groups = list(layout.keys), [*layout.keys, "predictor"]
+    sides = {}
+    for name, column in predictors.items():
+        sides[f"{name}_prediction"] = round_half_even(column, DIAGNOSTIC_PLACES)
+        sides[f"{name}_error"] = round_half_even(forecast_error(column), DIAGNOSTIC_PLACES)
+    context = {"hour": clock.utc_hour(), "peak_distance": clock.peak_distance(), "weekend": clock.is_weekend()}
+    rows = materialize(scored.select(*keys, "start_time", "actual", *named(sides | context)))
+
+    def moments(name: str) -> Column:
+        error, weekend = F.col(f"{name}_error"), F.col("weekend")
+        figures = {
+            "predictor": name,
+            "n": F.count("*"),
+            "bias": F.avg(error),
+            "std_diff": sample_std(f"{name}_prediction") - sample_std("actual"),
+            "weekday_error_t": _welch_t(_sample(F.when(~weekend, error)), _sample(F.when(weekend, error))),
+        }
+        return F.struct(*named(figures))
+
+    pairs = {
+        f"{name} {rho}": tuple(side.format(name) for side in pair)
+        for name in predictors
+        for rho, pair in DIAGNOSTIC_RANKS.items()
+    }
+    test = F.split("test_name", " ")
+    rhos = {rho: F.max(F.when(test[1] == rho, F.col("rho"))) for rho in DIAGNOSTIC_RANKS}
+    ranks = spearman(rows, layout, pairs).groupBy(*keys, test[0].alias("predictor")).agg(*named(rhos))
+    figures = rows.groupBy(*keys).agg(F.array(*map(moments, predictors)).alias("figures"))
+    return join_on(figures.select(*keys, F.inline("figures")), ranks, groups)
+
+
 def tests_for_reading(tests: DataFrame, statistic: str, keys: Sequence[str] = SERIES) -> DataFrame:
     rounded = tests.withColumns({name: round_half_even(name, REPORT_PLACES) for name in (statistic, "p")})
     return rounded.orderBy(*keys, "test_name")

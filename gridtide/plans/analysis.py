@@ -1,12 +1,15 @@
 """Exploratory analysis of every series: distributions, seasonality, anomalies and hypothesis tests."""
 
+from collections.abc import Sequence
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridtide.columns import KINDS, PERIOD, SERIES
+from gridtide.columns import KINDS, PERIOD, SERIES, SERIES_NAMES
+from gridtide.functions.numeric import all_present
 from gridtide.operators import anomalies, profiles, revisions, significance, sketches
+from gridtide.operators.features import FEATURES, add_features
 from gridtide.operators.joins import join_on
 from gridtide.operators.layout import Layout
 from gridtide.operators.ordering import first_rows
@@ -14,7 +17,7 @@ from gridtide.operators.reshape import named
 from gridtide.plans.inputs import measured_history
 from gridtide.session import run_together
 from gridtide.sources.files import Outputs, materialize
-from gridtide.sources.tables import read_history, read_publications
+from gridtide.sources.tables import read_history, read_publications, read_wide_files, write_wide_files
 
 PREVIEW_ROWS = 5
 PREVIEW_ANOMALIES = 20
@@ -82,10 +85,46 @@ def _key_findings(
 
 def fundamentals_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write every table of the analysis, and return one row per series with the findings that shape the model."""
-    history, layout = measured_history(spark, data_dir)
+    return write_analysis(*measured_history(spark, data_dir), Outputs(spark, out_dir))
+
+
+def wide_files_to_findings(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_dir: str | None = None,
+    series: Sequence[str] = SERIES_NAMES,
+) -> DataFrame:
+    """Build features and write the analysis from wide files that hold only time, actual and forecast.
+
+    The files are in `files_dir`, or else they are first exported from the archive.
+    """
     out = Outputs(spark, out_dir)
-    rank_tests, found, summary, mean_tests, _, hours = run_together(
+    if files_dir is None:
+        files_dir = out.path("wide_files")
+        write_wide_files(read_history(spark, data_dir), files_dir, series)
+    history = read_wide_files(spark, files_dir, series)
+    layout = Layout.measure(history)
+    engineered, findings = run_together(
         spark,
+        partial(out.table, "engineered", add_features(history, layout), ["series"]),
+        partial(write_analysis, history, layout, out),
+    )
+    complete = all_present([*KINDS, *FEATURES])
+    extents = engineered.groupBy(*SERIES).agg(
+        F.count("*").alias("n_periods"),
+        F.min("start_time").alias("first_start"),
+        F.max("start_time").alias("last_start"),
+        F.count_if(complete).alias("n_complete"),
+        F.min(F.when(complete, F.col("start_time"))).alias("complete_from"),
+    )
+    return join_on(extents, findings.select(*SERIES, "mean_delta_pct", "n_anomalies", "rho_actual_forecast"), SERIES)
+
+
+def write_analysis(history: DataFrame, layout: Layout, out: Outputs) -> DataFrame:
+    """Write every table of the analysis of a wide table, and return each series' key findings."""
+    rank_tests, found, summary, mean_tests, _, hours = run_together(
+        out.spark,
         partial(_write_rank_tests, history, layout, out),
         partial(_write_bands_and_anomalies, history, layout, out),
         partial(_write_summary, history, layout, out),

@@ -1,5 +1,6 @@
 """The results of `analysis` as DuckDB SQL. DuckDB has no t distribution, so the tests stop short of p-values."""
 
+from gridtide.plans.features_sql import ENGINEER_FEATURES
 from gridtide.plans.shared_sql import (
     HISTORY,
     IN_TIME_ORDER,
@@ -168,3 +169,14 @@ SELECT levels.*, coalesce(n_anomalies, 0) AS n_anomalies, t AS weekday_error_t,
     rho_actual_forecast, rho_error_hour, rho_error_actual
 FROM levels LEFT JOIN counted USING (area_id, series) JOIN tested USING (area_id, series)
 JOIN correlated USING (area_id, series)"""
+
+WIDE_FILES_TO_FINDINGS = f"""
+WITH engineered AS ({ENGINEER_FEATURES}),
+extents AS (
+    SELECT area_id, series, min(start_time) AS first_start, max(start_time) AS last_start FROM engineered GROUP BY ALL),
+complete AS (
+    SELECT area_id, series, count(*) AS n, min(start_time) AS complete_from
+    FROM engineered WHERE COLUMNS(*) IS NOT NULL GROUP BY ALL)
+SELECT area_id, series, n_periods, first_start, last_start, coalesce(n, 0) AS n_complete, complete_from,
+    mean_delta_pct, n_anomalies, rho_actual_forecast
+FROM ({FUNDAMENTALS_REPORT}) JOIN extents USING (area_id, series) LEFT JOIN complete USING (area_id, series)"""

@@ -6,11 +6,17 @@ from gridtide.columns import PERIOD
 from gridtide.operators import features
 from gridtide.plans.inputs import measured_history
 from gridtide.sources.files import Outputs
+from gridtide.sources.tables import DEFAULT_SERIES
 
 
-def engineer_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Add the ten lag, rolling, calendar and error features to the wide table, and save it by series."""
-    engineered = features.add_features(*measured_history(spark, data_dir, keep_extras=True))
+def engineer_features(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, series: str = DEFAULT_SERIES
+) -> DataFrame:
+    """Add the ten lag, rolling, calendar and error features to the wide table, and save it by series.
+
+    `series` names the rows of a table that has no such column.
+    """
+    engineered = features.add_features(*measured_history(spark, data_dir, keep_extras=True, series=series))
     return Outputs(spark, out_dir).table("engineered", engineered, ["series"])
 
 

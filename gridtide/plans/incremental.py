@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from gridtide.columns import FEED_PERIOD, KINDS, PERIOD, quoted
 from gridtide.functions.clock import instant
 from gridtide.operators import revisions
-from gridtide.operators.features import add_features, extend_features, feature_context
+from gridtide.operators.features import FEATURES, add_features, extend_features, feature_context, restate_features
 from gridtide.operators.layout import Layout
-from gridtide.sources.files import Outputs
+from gridtide.sources.files import Outputs, materialize
 from gridtide.sources.stored_table import MergedTable, StoredTable
 from gridtide.sources.tables import read_history, read_publications
 
@@ -32,6 +32,16 @@ def open_wide(spark: SparkSession, path: str, grain: str = "month") -> MergedTab
     return MergedTable(spark, path, revisions.latest_versions, grain=grain)
 
 
+def open_features(spark: SparkSession, path: str, grain: str = "month") -> MergedTable:
+    """A feature table in which each period's row with the highest `edition` stands."""
+
+    def latest_editions(rows: DataFrame) -> DataFrame:
+        latest = F.max(F.struct("edition", *KINDS, *FEATURES)).alias("latest")
+        return rows.groupBy(*PERIOD).agg(latest).select(*PERIOD, "latest.*")
+
+    return MergedTable(spark, path, latest_editions, grain=grain)
+
+
 def merge_into_clean(table: MergedTable, publications: DataFrame, batch_id: int | None = None) -> None:
     """Upsert publications into a clean table. Old or repeated ones change nothing."""
     table.upsert(revisions.with_arrivals(publications), batch_id)
@@ -108,6 +118,31 @@ def refresh_wide_table(
     return merge_into_wide(table, arrivals, cutoff.isoformat())
 
 
+def restate_engineered_features(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    cutoff: datetime.datetime = DEFAULT_FETCH_CUTOFF,
+    grain: str = "month",
+) -> DataFrame:
+    """Carry the publications fetched since `cutoff` into the feature table, and return the rows that were restated."""
+    out = Outputs(spark, out_dir)
+    wide, arrivals = _wide_before(data_dir, out, cutoff, grain)
+    table = open_features(spark, out.path("features"), grain)
+
+    def store(rows: DataFrame) -> None:
+        table.upsert(rows.select(*PERIOD, F.lit(wide.manifest.version).alias("edition"), *KINDS, *FEATURES))
+
+    if not table.exists():
+        old = wide.read().select(*PERIOD, *KINDS)
+        store(add_features(old, Layout.measure(old)))
+    changes = materialize(merge_into_wide(wide, arrivals, cutoff.isoformat()))
+    new = wide.read().select(*PERIOD, *KINDS)
+    restated = materialize(restate_features(new, changes, Layout.measure(new)))
+    store(restated)
+    return restated.select(*PERIOD, "reason", *KINDS, *FEATURES)
+
+
 def _wide_before(data_dir: str, out: Outputs, cutoff: datetime.datetime, grain: str) -> tuple[MergedTable, DataFrame]:
     """The stored wide table, made as of `cutoff` if there is none, and the publications fetched since."""
     table = open_wide(out.spark, out.path("wide"), grain)

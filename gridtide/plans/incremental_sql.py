@@ -24,3 +24,12 @@ LEFT JOIN (SELECT *, true AS stored FROM ({wide("earlier")})) o USING (area_id,
 WHERE stored IS NULL OR n.actual IS DISTINCT FROM o.actual OR n.forecast IS DISTINCT FROM o.forecast"""
 
 APPEND_ENGINEERED_FEATURES = f"SELECT * FROM ({ENGINEER_FEATURES}) WHERE start_time >= TIMESTAMP '2025-11-03'"
+
+FEATURES_OF_PUBLICATIONS = f"""
+WITH {PUBLISHED}, load_history AS ({wide("published")})
+SELECT * FROM ({ENGINEER_FEATURES})"""
+
+RESTATE_ENGINEERED_FEATURES = f"""
+SELECT f.*, coalesce(outcome, 'follows') AS reason
+FROM ({FEATURES_OF_PUBLICATIONS}) f LEFT JOIN ({REFRESH_WIDE_TABLE}) USING (area_id, series, start_time)
+QUALIFY count(outcome) OVER (PARTITION BY area_id, series ORDER BY start_time ROWS 383 PRECEDING) > 0"""

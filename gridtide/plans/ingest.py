@@ -2,21 +2,24 @@
 
 import datetime
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridtide.columns import FEED
+from gridtide.columns import FEED, KINDS, SERIES_NAMES
 from gridtide.operators import backfill
-from gridtide.operators.revisions import latest_publications
+from gridtide.operators.revisions import DAY_AHEAD_CUTOFF, is_kind, latest_publications
 from gridtide.sources import payloads
-from gridtide.sources.feed_tree import Leaf, write_feed_tree
+from gridtide.sources.feed_tree import FILE_NAME, Leaf, write_feed_tree
 from gridtide.sources.files import Outputs
 from gridtide.sources.tables import read_payloads, read_table
 
 log = logging.getLogger(__name__)
 
 DEFAULT_TODAY = datetime.date(2025, 11, 10)
+DEFAULT_FIRST_DAY = datetime.date(2024, 3, 31)
+DEFAULT_LAST_DAY = datetime.date(2025, 11, 3)
 FEED_TREE = "feeds"
 
 
@@ -84,28 +87,70 @@ def backfill_outstanding(spark: SparkSession, data_dir: str, out_dir: str | None
     return Outputs(spark, out_dir).table("work_list", calls)
 
 
-def read_feed(spark: SparkSession, data_dir: str, feed: payloads.Feed) -> DataFrame:
-    """Every publication in one feed's responses, before any cutoff is applied or revision resolved."""
-    responses = read_payloads(spark, data_dir).where(feed.owns_row())
+def extract_feed_range(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    first_day: datetime.date = DEFAULT_FIRST_DAY,
+    last_day: datetime.date = DEFAULT_LAST_DAY,
+    series: Sequence[str] = SERIES_NAMES,
+    kinds: Sequence[str] = KINDS,
+    file_name: str = FILE_NAME,
+    window_opens: datetime.time | None = None,
+    window_closes: datetime.time = DAY_AHEAD_CUTOFF,
+) -> DataFrame:
+    """Save every publication that was collected for a range of days as a feed tree, revisions included.
+
+    With `window_opens`, forecasts count only if they were published in that window of the day before the
+    requested one. Unusable responses of the range go to `quarantine`.
+    """
+    out = Outputs(spark, out_dir)
+    chosen = F.col("series").isin(*series) & F.col("kind").isin(*kinds) & backfill.requested_within(first_day, last_day)
+    records = land_records(read_payloads(spark, data_dir).where(chosen), out)
+    if window_opens is not None:
+        records = records.where(is_kind("actual") | backfill.published_on_eve(window_opens, window_closes))
+    columns = ["payload_id", *FEED, "request_day", "publish_time", "start_time", "value_mw"]
+    publications = out.table("extracted", backfill.feed_publications(records, columns=columns), ["series", "kind"])
+    write_feed_tree(publications, out.path(FEED_TREE), file_name)
+    return publications
+
+
+def read_feed(
+    spark: SparkSession,
+    data_dir: str,
+    feed: payloads.Feed,
+    first_day: datetime.date | None = None,
+    last_day: datetime.date | None = None,
+) -> DataFrame:
+    """Every publication in one feed's responses for these days, before any cutoff or revision is applied."""
+    responses = read_payloads(spark, data_dir).where(feed.owns_row() & backfill.requested_within(first_day, last_day))
     records = payloads.flatten_records(payloads.parse_payloads(responses, [feed]))
     return backfill.feed_publications(records, [feed]).drop("series", "kind")
 
 
-def feed_forecast_supply(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_forecast_supply(
+    spark: SparkSession, data_dir: str, first_day: datetime.date | None = None, last_day: datetime.date | None = None
+) -> DataFrame:
     """Every published forecast of generation, as the service sent it."""
-    return read_feed(spark, data_dir, payloads.SUPPLY_FORECAST)
+    return read_feed(spark, data_dir, payloads.SUPPLY_FORECAST, first_day, last_day)
 
 
-def feed_actual_supply(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_actual_supply(
+    spark: SparkSession, data_dir: str, first_day: datetime.date | None = None, last_day: datetime.date | None = None
+) -> DataFrame:
     """Every published measurement of generation, totalled over fuels within each response."""
-    return read_feed(spark, data_dir, payloads.SUPPLY_ACTUAL)
+    return read_feed(spark, data_dir, payloads.SUPPLY_ACTUAL, first_day, last_day)
 
 
-def feed_forecast_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_forecast_demand(
+    spark: SparkSession, data_dir: str, first_day: datetime.date | None = None, last_day: datetime.date | None = None
+) -> DataFrame:
     """Every published forecast of demand, as the service sent it."""
-    return read_feed(spark, data_dir, payloads.DEMAND_FORECAST)
+    return read_feed(spark, data_dir, payloads.DEMAND_FORECAST, first_day, last_day)
 
 
-def feed_actual_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_actual_demand(
+    spark: SparkSession, data_dir: str, first_day: datetime.date | None = None, last_day: datetime.date | None = None
+) -> DataFrame:
     """Every published measurement of demand, station load, pumping and exports included."""
-    return read_feed(spark, data_dir, payloads.DEMAND_ACTUAL)
+    return read_feed(spark, data_dir, payloads.DEMAND_ACTUAL, first_day, last_day)

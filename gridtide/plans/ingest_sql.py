@@ -53,19 +53,23 @@ WANTED = f"start_time IS NOT NULL AND (kind = 'actual' OR start_time::DATE = req
 
 AREA_LEVEL = f"""{RECORDS},
 area_level AS (
-    SELECT area_id, series, kind, request_day, start_time, publish_time, value_mw
+    SELECT payload_id, area_id, series, kind, request_day, start_time, publish_time, value_mw
     FROM records WHERE series <> 'supply' OR kind <> 'actual'
     UNION ALL
-    SELECT area_id, series, kind, request_day, start_time, publish_time, coalesce(sum(value_mw), 0)
+    SELECT payload_id, area_id, series, kind, request_day, start_time, publish_time, coalesce(sum(value_mw), 0)
     FROM records WHERE series = 'supply' AND kind = 'actual' AND start_time IS NOT NULL AND publish_time IS NOT NULL
     GROUP BY payload_id, area_id, series, kind, request_day, start_time, publish_time)"""
 
 BACKFILL_FEEDS = f"""
 WITH {AREA_LEVEL}
-SELECT * EXCLUDE (request_day) FROM area_level
+SELECT * EXCLUDE (payload_id, request_day) FROM area_level
 WHERE request_day BETWEEN DATE '2023-11-11' AND DATE '2025-11-10' AND {WANTED}
 {latest("area_id, series, kind, start_time")}"""
 
+EXTRACT_FEED_RANGE = f"""
+WITH {AREA_LEVEL}
+SELECT * FROM area_level WHERE request_day BETWEEN DATE '2024-03-31' AND DATE '2025-11-03'"""
+
 PAYLOAD_RECORDS = f"WITH {RECORDS} SELECT * EXCLUDE (request_day, narrow_mw) FROM records"
 
 PAYLOAD_AUDIT = f"""

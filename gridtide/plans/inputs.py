@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gridtide.operators.layout import Layout
-from gridtide.sources.tables import WIDE, read_history
+from gridtide.sources.tables import DEFAULT_SERIES, WIDE, read_history
 
 
-def measured_history(spark: SparkSession, data_dir: str, keep_extras: bool = False) -> tuple[DataFrame, Layout]:
+def measured_history(
+    spark: SparkSession, data_dir: str, keep_extras: bool = False, series: str = DEFAULT_SERIES
+) -> tuple[DataFrame, Layout]:
     """The wide archive and its layout. Columns beyond the usual five are dropped unless asked for."""
-    history = read_history(spark, data_dir)
+    history = read_history(spark, data_dir, series)
     return history if keep_extras else history.select(*WIDE), Layout.measure(history)

@@ -33,9 +33,15 @@ def day_ahead_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     return revisions.day_ahead(_read_kind(spark, data_dir, "forecast"))
 
 
-def end_of_day_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+def end_of_day_forecasts(
+    spark: SparkSession,
+    data_dir: str,
+    opens: datetime.time = revisions.WINDOW_OPENS,
+    widens_to: datetime.time = revisions.WIDE_WINDOW_OPENS,
+    closes: datetime.time = revisions.DAY_AHEAD_CUTOFF,
+) -> DataFrame:
     """Next-day forecasts published from 22:00 UTC, or from 18:00 on evenings that have none so late."""
-    return revisions.end_of_day(_read_kind(spark, data_dir, "forecast"))
+    return revisions.end_of_day(_read_kind(spark, data_dir, "forecast"), SERIES, opens, widens_to, closes)
 
 
 def wide_as_published(spark: SparkSession, data_dir: str, moment: datetime.datetime = DEFAULT_MOMENT) -> DataFrame:

@@ -1,15 +1,16 @@
 """The input tables: their schemas, and readers that bring loosely typed files to those schemas."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructField, TimestampType
 
-from gridtide.columns import FEED, quoted, require_columns
+from gridtide.columns import FEED, KINDS, quoted, require_columns
 from gridtide.functions.cells import parse_number, parse_time
 from gridtide.functions.numeric import finite
-from gridtide.sources.files import read_parquet_or_csv
+from gridtide.sources.files import read_parquet_or_csv, write_parquet
 from gridtide.sources.filesystem import exists, list_names
 
 Schema = Mapping[str, str]
@@ -45,6 +46,7 @@ SCHEMAS: Mapping[str, Schema] = {
 # Column names in files that were saved straight from the data service.
 SERVICE_NAMES = {"publishTime": "publish_time", "startTime": "start_time", "value": "value_mw"}
 SOLE_AREA = 0
+DEFAULT_SERIES = "demand"
 
 
 def ddl(schema: Schema) -> str:
@@ -105,14 +107,37 @@ def read_publications(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "publications").select(*SCHEMAS["publications"])
 
 
-def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_wide(spark: SparkSession, path: str, series: str = DEFAULT_SERIES) -> DataFrame:
+    """A wide table. It needs only a time, an actual and a forecast; without a series column, it holds `series`."""
+    table = standard_names(read_parquet_or_csv(spark, path))
+    require_columns(table, ["start_time", *KINDS], path)
+    return coerce(table if "series" in table.columns else table.withColumn("series", F.lit(series)), WIDE)
+
+
+def read_history(spark: SparkSession, data_dir: str, series: str = DEFAULT_SERIES) -> DataFrame:
     """The wide archive: one row per series and period, with its actual and its forecast.
 
     In the output folder of a job that prepares data, its `wide` table serves as the archive.
     """
     names = list_names(spark, data_dir)
     prepared = "wide.parquet" in names and not any(name.startswith("load_history.") for name in names)
-    return load(spark, table_path(data_dir, "wide" if prepared else "load_history"), WIDE)
+    return load_wide(spark, table_path(data_dir, "wide" if prepared else "load_history"), series)
+
+
+def read_wide_files(spark: SparkSession, folder: str, series: Sequence[str]) -> DataFrame:
+    """Read `<series>_wide.parquet`, or else `<series>_wide.csv`, for each series. A missing one fails.
+
+    Each is the file of a sole area, or a folder with files under `area_id=…`.
+    """
+    tables = [load_wide(spark, table_path(folder, f"{name}_wide"), name).select(*WIDE) for name in series]
+    return reduce(DataFrame.unionByName, tables)
+
+
+def write_wide_files(wide: DataFrame, folder: str, series: Sequence[str]) -> None:
+    """Export a wide table for `read_wide_files`, in files that hold only `startTime`, `actual` and `forecast`."""
+    for name in series:
+        rows = wide.where(F.col("series") == name).select("area_id", F.col("start_time").alias("startTime"), *KINDS)
+        write_parquet(rows.hint("rebalance", "area_id"), table_path(folder, f"{name}_wide"), ["area_id"])
 
 
 def read_payloads(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,9 +11,10 @@ from gridtide.plans import accuracy, accuracy_sql, analysis, analysis_sql, forec
 from gridtide.plans.features_sql import ENGINEER_FEATURES, VOLATILITY_REGIME_FEATURES
 from gridtide.plans.ingest_sql import BACKFILL_FEEDS
 from gridtide.plans.shared_sql import DAY_AHEAD_WIDE, wide
+from gridtide.sources.files import read_csv
 from tests import brute_force
 from tests.brute_force import KEYS
-from tests.support import as_frame, assert_no_nan, assert_same_rows, run_sql
+from tests.support import as_frame, assert_no_nan, assert_same_rows, half_hourly, run_sql, write_table
 
 PERIOD = [*KEYS, "start_time"]
 PREDICTIONS = [*PERIOD, "actual", "pred_linreg", "pred_baseline"]
@@ -71,9 +72,10 @@ def test_forward_selection(spark, data_dir):
 
 def test_regime_feature_screening(spark, data_dir):
     rows = engineered(data_dir).merge(as_frame(run_sql(VOLATILITY_REGIME_FEATURES, data_dir)), on=PERIOD)
-    plan = screening.REGIME_SCREENING
-    result = screening.regime_feature_screening(spark, data_dir)
-    check(result, brute_force.screen(rows, plan.base, plan.candidates, greedy=True)[result.columns])
+    candidates = "is_peak is_winter zscore_lag48 volatility_lag48 anomaly_lag48 trend_dev_lag48 mean_diff_lag48".split()
+    columns = "step base_features feature ols_coef ols_pvalue delta_adj_r2 vif_candidate delta_mae delta_rmse recommend"
+    expected = brute_force.screen(rows, ["forecast", "lag_48", "is_weekend"], candidates, greedy=True)
+    check(screening.regime_feature_screening(spark, data_dir), expected[[*KEYS, *columns.split()]])
 
 
 def test_selected_features_forecast(spark, data_dir):
@@ -151,6 +153,92 @@ def test_score_with_saved_model(spark, data_dir):
     check(forecasting.score_with_saved_model(spark, data_dir), pd.concat(expected))
 
 
+def test_saved_models_of_every_kind_repeat_their_jobs(spark, awkward, tmp_path):
+    rows, scored = engineered(awkward), as_frame(forecasting.score_any_saved_model(spark, awkward, str(tmp_path)))
+    assert_same_rows(scored[[*PERIOD, "actual", "forecast"]], rows[[*PERIOD, "actual", "forecast"]])
+    assert scored.pred_regime.isna().equals(scored.pred_linreg.isna())
+    assert (scored.pred_selected.notna() & scored.pred_linreg.isna()).any()
+    holdouts = {
+        "linreg": brute_force.holdout_predictions(rows).rename(columns={"pred_linreg": "prediction"}),
+        "selected": as_frame(screening.selected_features_forecast(spark, awkward)),
+        "regime": as_frame(forecasting.regime_aware_forecast(spark, awkward)),
+    }
+    for name, holdout in holdouts.items():
+        alone = forecasting.score_with_saved_model(spark, awkward, models_path=str(tmp_path / f"{name}.parquet"))
+        for again, column in ((scored, f"pred_{name}"), (as_frame(alone), "pred_linreg")):
+            both = holdout.merge(again, "left", PERIOD)
+            np.testing.assert_allclose(both[column], both.prediction, rtol=1e-6, atol=1e-6)
+    with pytest.raises(FileNotFoundError):
+        forecasting.score_any_saved_model(spark, awkward, models_dir=str(tmp_path / "nowhere"))
+
+
+def test_next_day_forecast(spark, data_dir, tmp_path):
+    published = as_frame(run_sql(f"WITH {DAY_AHEAD_WIDE} SELECT * FROM known WHERE kind = 'forecast'", data_dir))
+    day = published.start_time.max().normalize()
+    in_time = f"(SELECT * FROM known WHERE publish_time <= TIMESTAMP '{day}' - INTERVAL 1 SECOND)"
+    rows = engineered(data_dir, f"WITH {DAY_AHEAD_WIDE} {wide(in_time)}")
+    due = published.loc[published.start_time >= day, PERIOD].drop_duplicates()
+    expected = []
+    for _, own in brute_force.each_series(rows):
+        train, new = brute_force.usable(own[own.start_time < day]), own.merge(due)
+        predicted = brute_force.predict_correction(train, new) if len(train) else np.nan
+        results = {"n_train": len(train), "pred_linreg": predicted, "pred_baseline": new.lag_48}
+        expected.append(new[[*PERIOD, "forecast"]].assign(**results))
+    check(forecasting.next_day_forecast(spark, data_dir, str(tmp_path), day.date()), pd.concat(expected))
+    assert read_csv(spark, str(tmp_path / "predictions.csv")).count() == len(due)
+
+
+def test_correction_diagnostics(spark, data_dir):
+    def rho(x, y):
+        return x.rank().corr(y.rank()) if len(x) > 2 and x.nunique() > 1 and y.nunique() > 1 else np.nan
+
+    expected = []
+    for key, rows in brute_force.each_series(brute_force.holdout_predictions(engineered(data_dir))):
+        for name, column in {"published": "forecast", "linreg": "pred_linreg"}.items():
+            predicted, error = rows[column].round(6), (rows.actual - rows[column]).round(6)
+            hour, a, b = rows.start_time.dt.hour, error[rows.dow < 5], error[rows.dow >= 5]
+            varies = min(len(a), len(b)) > 1 and max(a.nunique(), b.nunique()) > 1
+            figures = {
+                "bias": error.mean(),
+                "std_diff": predicted.std() - rows.actual.std(),
+                "weekday_error_t": (a.mean() - b.mean()) / np.hypot(a.sem(), b.sem()) if varies else np.nan,
+                "rho_actual_prediction": rho(rows.actual, predicted),
+                "rho_error_hour": rho(error, hour),
+                "rho_error_peak_distance": rho(error, (hour - 18).abs()),
+                "rho_error_actual": rho(error, rows.actual),
+            }
+            expected.append(key | {"predictor": name, "n": len(rows)} | figures)
+    assert_same_rows(forecasting.correction_diagnostics(spark, data_dir), pd.DataFrame(expected), rtol=1e-6, atol=1e-4)
+
+
+def test_hypothesis_findings(spark, data_dir):
+    expected = []
+    for row in as_frame(run_sql(analysis_sql.WELCH_STATISTICS, data_dir)).itertuples():
+        p = brute_force.two_sided(row.t, row.dof)
+        opening = "too" if np.isnan(p) else "VERY" if p < 0.001 else "significant" if p < 0.05 else "not"
+        expected.append((row.area_id, row.series, "welch", row.test_name, opening))
+    for row in as_frame(run_sql(analysis_sql.RANK_CORRELATIONS, data_dir)).itertuples():
+        opening = "too" if np.isnan(row.rho) else "positive" if row.rho > 1e-15 else "negative"
+        expected.append((row.area_id, row.series, "spearman", row.test_name, opening))
+    findings = analysis.hypothesis_findings(spark, data_dir).collect()
+    assert sorted((*row[:4], row.finding.split()[0]) for row in findings) == sorted(expected)
+
+
+def test_the_validation_tail_has_two_thousand_rows_by_default(spark, tmp_path):
+    folder = write_table(tmp_path, "load_history", half_hourly([float(i * i % 97) for i in range(10_100)]))
+    assert sorted(as_frame(forecasting.validation_tail(spark, folder)).from_end) == list(range(1, 2_001))
+
+
+def test_the_regime_model_finds_a_winter_effect_that_the_plain_one_misses(spark, tmp_path):
+    times = pd.date_range("2024-01-01", "2025-02-20", freq="30min")
+    forecast, noise = np.random.default_rng(0).normal([[1000], [0]], [[100], [5]], (2, len(times)))
+    actual = forecast + noise + 60 * times.month.isin([12, 1, 2])
+    folder = write_table(tmp_path, "load_history", half_hourly(actual.tolist(), forecast.tolist()))
+    result = as_frame(forecasting.regime_aware_forecast(spark, folder))
+    plain = brute_force.holdout_predictions(engineered(folder))
+    assert (result.actual - result.prediction).abs().mean() < 0.7 * (plain.actual - plain.pred_linreg).abs().mean()
+
+
 def test_ridge_forecast(spark, data_dir):
     expected = [
         key

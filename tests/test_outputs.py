@@ -1,6 +1,7 @@
 """What the jobs leave in their output folders."""
 
 import datetime
+import json
 from pathlib import Path
 
 import pandas as pd
@@ -11,7 +12,8 @@ from gridtide import cli
 from gridtide.plans import analysis, features, forecasting, ingest, prepare, quality
 from gridtide.plans.ingest_sql import PAYLOAD_AUDIT
 from gridtide.sources.files import read_csv
-from tests.support import as_frame, assert_same_rows, rows_of, run_sql, write_table
+from gridtide.sources.payloads import FEEDS
+from tests.support import HALF_HOUR, as_frame, assert_same_rows, at, rows_of, run_sql, write_table
 
 
 def names_in(folder):
@@ -94,6 +96,54 @@ def test_training_saves_models_predictions_errors_and_the_tail(spark, awkward, t
     assert_same_rows(scorecard.selectExpr("area_id", "series", "mae AS mae_linreg"), reported)
 
 
+def test_files_of_three_columns_run_through_features_and_analysis(spark, tmp_path):
+    lines = "forecast,startTime,actual\n2,2024-01-01T00:30Z,4\n1,2024-01-01T00:00Z,2\n"
+    for name in ("wind_wide.csv", "load_history.csv"):
+        (tmp_path / name).write_text(lines)
+    findings = analysis.wide_files_to_findings(spark, "", files_dir=str(tmp_path), series=["wind"])
+    assert rows_of(findings, "area_id", "series", "n_periods", "mean_delta_pct") == [(0, "wind", 2, -50.0)]
+    engineered = features.engineer_features(spark, str(tmp_path), series="wind")
+    assert rows_of(engineered, "series", "lag_1") == [("wind", None), ("wind", 2.0)]
+    with pytest.raises(FileNotFoundError, match="demand_wide"):
+        analysis.wide_files_to_findings(spark, "", files_dir=str(tmp_path))
+
+
+def test_an_extract_takes_its_feeds_file_name_and_evening_window(spark, tmp_path):
+    day = datetime.date(2024, 5, 2)
+    records = [{"publishTime": f"2024-05-01T{hour}:00", "nationalDemand": hour} for hour in (19, 20, 23)]
+    body = day, at("2024-05-02"), json.dumps(records)
+    rows = [(1, 1, "demand", "forecast", *body), (2, 1, "supply", "forecast", *body)]
+    options = {"series": ["demand"], "file_name": "may.csv", "window_opens": datetime.time(20)}
+    extracted = ingest.extract_feed_range(spark, write_table(tmp_path, "feed_payloads", rows), str(tmp_path), **options)
+    assert rows_of(extracted, "payload_id", "value_mw") == [(1, 20.0), (1, 23.0)]
+    assert names_in(tmp_path / "feeds") == {"demand"}
+    assert names_in(tmp_path / "feeds/demand/forecast") == {"may.csv", "may.parquet"}
+
+
+def test_the_encoded_sets_hold_their_input_vectors(spark, awkward, tmp_path):
+    forecasting.design_matrix(spark, awkward, str(tmp_path))
+    train = pq.read_table(tmp_path / "train_encoded.parquet").to_pylist()
+    assert train and all(len(row["inputs"]) == row["width"] and row["inputs"][row["dow_index"]] for row in train)
+
+
+@pytest.mark.parametrize("job", [forecasting.revisions_to_predictions, forecasting.responses_to_scores])
+def test_a_rerun_leaves_one_csv_line_for_each_prediction(spark, tmp_path, job):
+    published, responses = [], []
+    for number in range(16):
+        feed, midnight = FEEDS[number % 2], at("2025-01-02") + datetime.timedelta(number // 2)
+        issued, values = midnight - HALF_HOUR, {midnight + n * HALF_HOUR: float(n * number % 23) for n in range(48)}
+        published += [(1, feed.series, feed.kind, issued, start, mw, issued) for start, mw in values.items()]
+        records = [{"publishTime": issued, "startTime": start, feed.value_member: mw} for start, mw in values.items()]
+        responses.append((number, 1, feed.series, feed.kind, midnight.date(), issued, json.dumps(records, default=str)))
+    write_table(tmp_path / "in", "publications", published)
+    folder = write_table(tmp_path / "in", "feed_payloads", responses)
+    job(spark, folder, str(tmp_path))
+    result = as_frame(job(spark, folder, str(tmp_path)))
+    written = as_frame(read_csv(spark, str(tmp_path / "predictions.csv")))
+    assert list(written.columns) == ["area_id", "series", "start_time", "actual", "pred_linreg", "pred_baseline"]
+    assert len(written) == (result.n_valid[result.n_train > 0].sum() if "n_valid" in result else len(result)) > 0
+
+
 def test_pooled_models_can_be_loaded_again(spark, awkward, tmp_path):
     holdout = forecasting.pooled_linear_forecast(spark, awkward, str(tmp_path)).drop("pred_baseline")
     scored = forecasting.score_with_saved_model(spark, awkward, models_path=str(tmp_path / "models.parquet"))

@@ -1,6 +1,8 @@
 """The properties of the physical plans that scaling depends on."""
 
+import datetime
 import re
+from functools import partial
 
 import pytest
 
@@ -61,6 +63,13 @@ def test_filters_and_columns_reach_the_scan(plan_of):
     assert "fetched_at" not in plan
 
 
+def test_a_range_of_days_reaches_the_scan_of_responses(plan_of):
+    days = {"first_day": datetime.date(2024, 1, 2), "last_day": datetime.date(2024, 1, 3)}
+    pushed = re.findall("PushedFilters: .*", plan_of(partial(ingest.feed_actual_supply, **days)))
+    assert pushed and all("GreaterThanOrEqual(request_day,2024-01-02)" in filters for filters in pushed)
+    assert all("LessThanOrEqual(request_day,2024-01-03)" in filters for filters in pushed)
+
+
 def test_a_period_with_a_third_of_all_issues_is_shared_among_tasks(spark, tmp_path, capsys):
     session = spark.newSession()
     # Make small data behave like large: many map tasks, and partitions that count as big.

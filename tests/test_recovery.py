@@ -118,8 +118,14 @@ def test_a_repeated_batch_is_appended_once_and_a_stream_that_starts_over_is_refu
         (incremental.upsert_clean_table, "clean", incremental.open_clean, CLEAN_LATEST_PUBLICATIONS),
         (incremental.refresh_wide_table, "wide", incremental.open_wide, WIDE_TABLE),
         (incremental.append_engineered_features, "engineered", StoredTable, ENGINEER_FEATURES),
+        (
+            incremental.restate_engineered_features,
+            "features",
+            incremental.open_features,
+            incremental_sql.FEATURES_OF_PUBLICATIONS,
+        ),
     ],
-    ids=["clean", "wide", "appended"],
+    ids=["clean", "wide", "appended", "restated"],
 )
 def test_a_stopped_and_repeated_update_equals_a_rebuild(
     spark, awkward, tmp_path, stop_once, job, table, opener, rebuild
