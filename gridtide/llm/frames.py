@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from gridtide.sources.files import materialize
+
 WORD = r"[^\x20\x09-\x0D]+"
 
 # NumPy needs some tens of bytes for each byte of text, so this bounds a Python worker's memory.
@@ -47,6 +49,11 @@ def named_texts(docs: DataFrame) -> DataFrame:
     return docs.select(*names, "text").dropna(subset=["doc_id", "text"])
 
 
+def growing(table: DataFrame) -> DataFrame:
+    """Store a table that grows with the corpus, for a join that shuffles and splits hot keys at every size."""
+    return materialize(table).hint("merge")
+
+
 def constants(values: Sequence[int]) -> Column:
     """An array literal that is sent to the JVM in one piece."""
     return F.from_json(F.lit(json.dumps(values)), "array<long>")

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridtide.llm.components import smallest_reachable
-from gridtide.llm.frames import WORD, Columns, map_groups, map_slices, pack, unpack
+from gridtide.llm.frames import WORD, Columns, growing, map_groups, map_slices, pack, unpack
 from gridtide.llm.minmax import Similarity, smallest_linked
 from gridtide.sources.files import materialize
 
@@ -60,7 +60,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
     Rows without an id all stay. See `find_near_duplicates` for the other special cases.
     """
-    dropped = materialize(find_near_duplicates(docs, similarity).where(~F.col("kept")).select("doc_id"))
+    dropped = growing(find_near_duplicates(docs, similarity).where(~F.col("kept")).select("doc_id"))
     rows = pack(docs, doc_id=F.col("doc_id").cast("long"))
     deliveries = Window.partitionBy("doc_id").orderBy(F.xxhash64(F.to_json("row")))
     once = rows.dropna(subset="doc_id").withColumn("delivery", F.row_number().over(deliveries)).where("delivery = 1")
@@ -72,7 +72,7 @@ def _shared_buckets(sets: DataFrame) -> DataFrame:
     weight = F.ceil(F.col("n_shingles") / DOCUMENT_SHINGLES).alias("weight")
     seats = sets.select("doc_id", weight, F.explode("buckets").alias("bucket"))
     buckets = seats.groupBy("bucket").agg(F.count("*").alias("size"), F.min("doc_id").alias("leader"))
-    return materialize(seats.join(materialize(buckets.where("size > 1")), "bucket"))
+    return materialize(seats.join(growing(buckets.where("size > 1")), "bucket"))
 
 
 def _confirmed_links(seats: DataFrame, texts: DataFrame, similarity: Similarity, block_documents: int) -> DataFrame:
@@ -81,7 +81,7 @@ def _confirmed_links(seats: DataFrame, texts: DataFrame, similarity: Similarity,
         F.min("leader").alias("anchor"), F.sum("size").alias("centrality"), F.max("weight").alias("weight")
     )
     worded = texts.where(F.col("text").rlike(WORD))
-    candidates = materialize(worded.join(materialize(candidates), "doc_id").distinct())
+    candidates = materialize(worded.join(growing(candidates), "doc_id").distinct())
     labelled = materialize(_compare_crowds(candidates, similarity, block_documents))
     tiles = _open_tiles(seats, labelled, block_documents).join(candidates.select("doc_id", "text"), "doc_id")
     across = map_groups(tiles, "tile", partial(_link_labels, similarity), "node long, other long")
@@ -99,7 +99,7 @@ def _own_block() -> Column:
 def _compare_crowds(candidates: DataFrame, similarity: Similarity, block_documents: int) -> DataFrame:
     """Label each candidate with its crowd's centre if its block connects the two, or else with a fellow member."""
     centre = F.max_by("doc_id", F.struct("centrality", F.bitwise_not("doc_id"))).alias("centre")
-    crowds = materialize(candidates.groupBy("anchor").agg(_block_count(block_documents), centre))
+    crowds = growing(candidates.groupBy("anchor").agg(_block_count(block_documents), centre))
     everywhere = F.sequence(F.lit(0), F.col("blocks") - 1)
     numbers = F.when(F.col("doc_id") == F.col("centre"), everywhere).otherwise(F.array(_own_block()))
     dealt = candidates.join(crowds, "anchor").withColumn("number", F.explode(numbers))
