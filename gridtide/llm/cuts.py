@@ -6,8 +6,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridtide.llm.frames import identity, pack
-from gridtide.sources.files import materialize
+from gridtide.llm.frames import growing, identity, pack
 
 CUT_COLUMNS = ("doc_id", "version", "start", "end")
 
@@ -29,7 +28,7 @@ def apply_cuts(docs: DataFrame, cuts: DataFrame, rejoin: Callable[[list[bytes]],
 
     whole = F.col("row.text").cast("binary")
     kept = F.coalesce(remainder(F.when(F.isnotnull("removed"), whole), F.col("removed")), whole)
-    joined = pack(docs, **identity()).join(materialize(_merged(cuts)), list(identity()), "left")
+    joined = pack(docs, **identity()).join(growing(_merged(cuts)), list(identity()), "left")
     return joined.select("row", kept.alias("kept"), F.coalesce("removed", F.array()).alias("removed"))
 
 

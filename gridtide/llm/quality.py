@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridtide.llm.frames import Columns, pack, unpack
+from gridtide.llm.frames import Columns, growing, pack, unpack
 from gridtide.llm.kneser_ney import BROADCAST_ENTRIES, LanguageModel, fit_language_model, language
 from gridtide.llm.texts import Texts, Words, bounds_of
 from gridtide.sources.files import materialize
@@ -66,7 +66,7 @@ def keep_quality(
     docs: DataFrame, rules: QualityRules = QualityRules(), model: LanguageModel | None = None
 ) -> DataFrame:
     """The rows that `judge_quality` keeps, unchanged."""
-    rejected = materialize(_verdicts(docs, rules, model).where(~F.col("kept")).select(_name("fingerprint")))
+    rejected = growing(_verdicts(docs, rules, model).where(~F.col("kept")).select(_name("fingerprint")))
     return unpack(pack(docs, name=_name(_fingerprint())).join(rejected, "name", "left_anti"))
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridtide.llm.cuts import apply_cuts
-from gridtide.llm.frames import Columns, map_groups, map_slices, named_texts, unpack
+from gridtide.llm.frames import Columns, growing, map_groups, map_slices, named_texts, unpack
 from gridtide.llm.suffix_sort import sort_suffixes
 from gridtide.llm.texts import GOLDEN, LOW_BYTES, MIX_FIRST, Texts, eight_bytes, opens_run, ranges, runs
 from gridtide.sources.files import materialize
@@ -51,7 +51,7 @@ def _repeats(texts: DataFrame, length: int, bucket_stretches: int) -> DataFrame:
     ddl = "bucket long, content long, doc_id long, version int, start int, windows int, lead int, copies int"
     stretches = map_slices(texts, partial(_stretches, length), ddl)
     shared = stretches.groupBy("bucket").agg(F.sum("copies").alias("copies")).where("copies > 1").select("bucket")
-    copied, contested = _collapse(stretches.join(materialize(shared), "bucket", "left_semi"), length)
+    copied, contested = _collapse(stretches.join(growing(shared), "bucket", "left_semi"), length)
     contested = materialize(_with_bytes(contested, texts, length))
 
     is_crowded = F.col("rivals") > bucket_stretches

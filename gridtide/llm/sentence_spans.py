@@ -10,9 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridtide.llm.cuts import CUT_COLUMNS, apply_cuts
-from gridtide.llm.frames import Columns, map_slices, named_texts, unpack
+from gridtide.llm.frames import Columns, growing, map_slices, named_texts, unpack
 from gridtide.llm.texts import Texts, Words
-from gridtide.sources.files import materialize
 
 SENTENCE_MARKS = list(b".!?")
 CLOSING_MARKS = list(b"\"')]")
@@ -93,7 +92,7 @@ def remove_repeated_sentences(docs: DataFrame, rule: SpanRule = SpanRule()) -> D
     ddl = "doc_id long, version int, start int, end int, hash_high long, hash_low long, again boolean"
     spans = map_slices(named_texts(docs), rule.hash_spans, ddl)
     seen = spans.groupBy(*SPAN_HASH).agg(F.min("doc_id").alias("first_id"), F.count("*").alias("times"))
-    repeated = materialize(seen.where("times > 1").drop("times"))
+    repeated = growing(seen.where("times > 1").drop("times"))
     cuts = spans.join(repeated, list(SPAN_HASH)).where("again OR doc_id > first_id").select(*CUT_COLUMNS)
     return unpack(apply_cuts(docs, cuts, _close_gaps), text=F.col("kept").cast("string"), removed=F.col("removed"))
 

@@ -18,7 +18,8 @@ STORY_TEXT = "\n\n".join(["Tide tables", ONE, "Yes.", TWO, "Later", THREE])
 REPLIES = "".join(f"<div><div><b>reader{n}</b> 2 days ago</div><p>{prose(10 + n, 3)}</p></div>" for n in range(6))
 LAYOUTS = {
     "elements": f"<header><h1>Site</h1><nav><ul>{LINKS}</ul></nav></header><main><article>{STORY}</article>"
-    f"<section id=comments><h2>Comments</h2>{REPLIES}</section></main><aside><p>{OTHER}</aside><footer>{OTHER}</footer>",
+    f"<section id=comments><h2>Comments</h2>{REPLIES}</section></main>"
+    f"<aside><p>{OTHER}</aside><footer>{OTHER}</footer>",
     "names": f"<div id=cookieBar><p>{OTHER}</div><ul class=topMenu>{LINKS}</ul><div class=post_body>{STORY}</div>"
     f"<div class=sidebar-right><p>{OTHER}<p>{OTHER}</div><div class=commentlist>{REPLIES}</div>",
     "no hints": f"<div><ul>{LINKS}</ul></div><div><div>{STORY}</div><div>{REPLIES}</div></div><div>© 2024 Site</div>",
@@ -78,7 +79,8 @@ def test_accuracy_on_layouts_that_training_did_not_see():
 
 def test_a_model_learns_what_its_labels_say(spark):
     def page(seed):
-        return f"<article><p>{prose(seed, 4)}</article><aside><p>{prose(-seed, 2)}</aside>", prose(-seed, 2)
+        aside = prose(f"aside {seed}", 2)
+        return f"<article><p>{prose(seed, 4)}</article><aside><p>{aside}</aside>", aside
 
     model = train_extractor(spark.createDataFrame(map(page, range(1, 30)), "html string, main_text string"), 20)
     assert main_texts([page(77)[0]], model) == [page(77)[1]]

@@ -98,7 +98,8 @@ def test_both_ends_of_each_language_are_rejected(spark):
 
 
 def test_counts_on_odd_texts(spark, model):
-    texts = [*ODD_TEXTS, "a\na\n \n \na\r\na", "a", "x x x x", "a b c a b c d", "#*$%&|<> @", "b c a", "\n", "a\n", "a\n"]
+    texts = [*ODD_TEXTS, "a\na\n \n \na\r\na", "a", "x x x x", "a b c a b c d", "#*$%&|<> @"]
+    texts += ["b c a", "\n", "a\n", "a\n"]
     judged = records(judge_quality(table(spark, enumerate(texts), 1), model=model))
     assert [tuple(row[name] for name in COUNTS) for row in judged] == [plain_counts(text) for text in texts]
 

@@ -43,8 +43,9 @@ def test_suffixes_come_out_in_order_with_equal_ones_marked(parts, depth):
 @pytest.mark.parametrize(("length", "bucket_stretches"), [(200, 1000), (200, 4), (10, 1000)])
 def test_the_same_bytes_go_as_by_counting_every_window(spark, length, bucket_stretches):
     chance, passage = random.Random(5), prose("shared", 6)
-    texts = [prose(seed, 2) + passage[chance.randrange(60) : -chance.randrange(1, 60)] + prose(-seed, 2) for seed in range(1, 40)]
-    exact, short = (prose(seed, 9).replace("é", "e")[:size] for seed, size in (("exact", length), ("short", length - 1)))
+    parts = {seed: passage[chance.randrange(60) : -chance.randrange(1, 60)] for seed in range(1, 40)}
+    texts = [prose(seed, 2) + part + prose(f"after {seed}", 2) for seed, part in parts.items()]
+    exact, short = prose("exact").replace("é", "e")[:length], prose("short").replace("é", "e")[: length - 1]
     halves = prose("halves", 4)[:220]
     texts += [f"<{exact}>", f"[{exact}]", f"<{short}>", f"[{short}]", halves, halves[:110], halves[110:]]
     texts += ["a" * length, "b" * (length + 1), "xyz" * 500, "é" * 300, *ODD_TEXTS, *[prose("copy")] * 3]

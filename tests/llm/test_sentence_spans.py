@@ -31,7 +31,8 @@ def brute_force(texts: dict, rule: SpanRule) -> dict:
 def test_the_same_words_are_left_as_by_looking_up_every_run(spark, rule):
     chance = random.Random(3)
     stock = [prose(seed, 1, words) for seed, words in enumerate([1, 1, 2, 4, 7, 12, 18, 33])] + ['"Why not?"', "end\n"]
-    texts = ["".join(chance.choice(stock) + chance.choice(" \n") for _ in range(chance.randrange(25))) for _ in range(80)]
+    lengths = (chance.randrange(25) for _ in range(80))
+    texts = ["".join(chance.choice(stock) + chance.choice(" \n") for _ in range(length)) for length in lengths]
     texts = dict(enumerate([*texts, *ODD_TEXTS, prose("long", 1500) + " " + prose("long", 1500)]))
     cleaned = records(remove_repeated_sentences(table(spark, texts.items()), rule))
     assert {row["doc_id"]: words_of(row["text"]) for row in cleaned} == brute_force(texts, rule)
