@@ -8,7 +8,8 @@ from gridtide.plans.shared_sql import DAY_AHEAD_WIDE, PUBLISHED, latest
 
 STREAM_PAYLOAD_INGEST = f"""
 WITH {AREA_LEVEL}
-SELECT * EXCLUDE (payload_id, request_day) FROM area_level WHERE {WANTED} {latest("area_id, series, kind, start_time")}"""
+SELECT * EXCLUDE (payload_id, request_day) FROM area_level
+WHERE {WANTED} {latest("area_id, series, kind, start_time")}"""
 
 STREAM_LATEST_PUBLICATIONS = CLEAN_LATEST_PUBLICATIONS
 
