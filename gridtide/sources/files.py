@@ -1,7 +1,7 @@
 """Parquet and CSV files, and the folder that a job writes to."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -66,13 +66,14 @@ def write_both_formats(df: DataFrame, stem: str) -> DataFrame:
     return stored
 
 
-def materialize(df: DataFrame, compression: str | None = None) -> DataFrame:
+def materialize(df: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
     """Cut the lineage with a table in the shared folder. It outlives any executor, but not the application.
 
     Its size is then known, so Spark broadcasts it only if it is small, and can split a skewed join with it.
+    `options` go to the Parquet writer.
     """
     folder = fresh_folder(df.sparkSession, "stage")
-    df.write.parquet(folder, compression=compression)
+    df.write.options(**(options or {})).parquet(folder)
     discard_at_exit(df.sparkSession, folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
