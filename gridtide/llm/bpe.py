@@ -2,12 +2,13 @@
 
 import base64
 import os
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import cached_property, lru_cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
@@ -19,6 +20,7 @@ DEFAULT_RANKS = "byte_bpe_multi_50k.tiktoken"
 # Large slices, because a word is encoded only once in each.
 ENCODING_SLICE_BYTES = 12 << 20
 WORDS_PER_CALL = 1024
+PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ÿ]+$"
 REPLACEMENT = "\N{REPLACEMENT CHARACTER}".encode()
 
 # The byte-level alphabet: these bytes stand for themselves, and the others take the characters from U+0100 on.
@@ -63,12 +65,14 @@ class Vocabulary:
     def encode(self, column: pa.Array) -> pa.ListArray:
         """The ids of each text.
 
-        No match of the split pattern has a space after a visible character. Texts are cut at such spaces,
-        and the library encodes each different piece once.
+        No match of the split pattern has a space after a visible character, or ASCII other than a letter after
+        a letter. Texts are cut at such places, and the library encodes each different piece once.
         """
         texts = Texts(column)
-        before, cuts = texts.data[:-1], np.zeros(len(texts.data) + 1, bool)
-        cuts[1:-1] = (texts.data[1:] == 0x20) & (before > 0x20) & (before < 0x7F)
+        before, after, cuts = texts.data[:-1], texts.data[1:], np.zeros(len(texts.data) + 1, bool)
+        is_letter = (texts.data | 0x20) - ord("a") < 26
+        cuts[1:-1] = (after == 0x20) & (before > 0x20) & (before < 0x7F)
+        cuts[1:-1] |= is_letter[:-1] & ~is_letter[1:] & (after < 0x80)
         cuts[texts.bounds] = True
         cuts = np.flatnonzero(cuts)
         pieces = binary_array(texts.data, cuts).dictionary_encode()
@@ -94,13 +98,28 @@ class Vocabulary:
         return bounds_of(np.diff(Texts(self._token_bytes).bounds)[ids])
 
     def _encode_each(self, pieces: pa.Array) -> pa.ListArray:
-        found = [np.empty(0, np.int32)]
-        for first in range(0, len(pieces), WORDS_PER_CALL):
-            words = pieces.slice(first, WORDS_PER_CALL).cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
-            (encoding,) = self._tokenizer.encode_batch_fast([words], is_pretokenized=True, add_special_tokens=False)
-            found.append(np.array(encoding.ids, np.int32))
-        ids = np.concatenate(found)
-        return pa.ListArray.from_arrays(np.searchsorted(self._byte_bounds(ids), Texts(pieces).bounds), ids)
+        """A plain word is one match of the pattern. Its bytes are mapped here, which spares the library most work."""
+        is_word = pc.match_substring_regex(pieces.cast(pa.string()), PLAIN_WORD).to_numpy(zero_copy_only=False)
+        order, n_words = np.argsort(~is_word, kind="stable"), is_word.sum()
+        pieces = pieces.take(order)
+        found = [
+            *_ids_of(pieces[:n_words], Tokenizer(self._tokenizer.model), _as_characters),
+            *_ids_of(pieces[n_words:], self._tokenizer, lambda others: list(map(bytes.decode, others))),
+        ]
+        ids = np.concatenate([np.empty(0, np.int32), *found])
+        encoded = pa.ListArray.from_arrays(np.searchsorted(self._byte_bounds(ids), Texts(pieces).bounds), ids)
+        return encoded.take(np.argsort(order))
+
+
+def _as_characters(words: Sequence[bytes]) -> list[str]:
+    return b"\0".join(words).decode("latin-1").translate(BYTE_TO_CHARACTER).split(chr(BYTE_TO_CHARACTER[0]))
+
+
+def _ids_of(pieces: pa.Array, tokenizer: Tokenizer, spell: Callable[..., list[str]]) -> Iterator[np.ndarray]:
+    for first in range(0, len(pieces), WORDS_PER_CALL):
+        words = spell(pieces.slice(first, WORDS_PER_CALL).to_numpy(zero_copy_only=False))
+        (encoding,) = tokenizer.encode_batch_fast([words], is_pretokenized=True, add_special_tokens=False)
+        yield np.array(encoding.ids, np.int32)
 
 
 def load_vocabulary(ranks_path: str | None = None) -> Vocabulary:

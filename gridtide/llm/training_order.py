@@ -29,6 +29,7 @@ from gridtide.sources.filesystem import exists, full_uri, publish_text
 MANIFEST = "manifest.json"
 PIECES = "shard int, slot long, sequence long, position int, n_tokens int, packed binary"
 DOCUMENTS_PER_READ = 512
+DENSE_PARQUET = {"compression": "zstd", "parquet.compression.codec.zstd.level": "7"}
 
 
 @dataclass(frozen=True)
@@ -112,7 +113,7 @@ def write_training_shards(
     dtype = "<u2" if vocabulary.size < 1 << 16 else "<u4"
     work, ddl = partial(_encode_documents, vocabulary, dtype), "doc_id long, n_tokens long, tokens binary"
     encoded = map_slices(readable_texts(docs), work, ddl, limit=ENCODING_SLICE_BYTES)
-    stored = materialize(encoded.withColumn("digest", F.xxhash64("tokens")), compression="zstd")
+    stored = materialize(encoded.withColumn("digest", F.xxhash64("tokens")), DENSE_PARQUET)
     places, tokens = _places(stored)
 
     manifest = Manifest(tokens, sequence_tokens, shard_sequences, vocabulary.size, dtype, seed)
