@@ -40,7 +40,7 @@ class _Site:
     def __init__(self, chance: random.Random):
         self.chance = chance
         self.semantic, self.named = chance.choice([0, 0.6, 1]), chance.choice([0, 0.7, 1, 1])
-        self.paragraph_tag = chance.choice(["p"] * 6 + ["div"])
+        self.paragraph_form = chance.choice(["<p>{}</p>"] * 7 + ["<div>{}</div>", "{}<br><br>"])
         self.usual_words = chance.choice([6, 15, 40, 40, 80])
         self.punctuated = chance.choice([0.2, 0.9, 0.9, 1])
         self.main_text: list[str] = []
@@ -48,7 +48,9 @@ class _Site:
     def page(self) -> tuple[str, str]:
         headline = self.words(1, 11) + self.chance.choice(["", "", "."])
         title = self.chance.choice([headline, f"{headline} | {self.words(1, 1)}", self.words(1, 4)])
-        if self.sometimes(0.08):
+        if self.sometimes(0.03):
+            self.main_text.append(body := self.prose(self.usual_words))
+        elif self.sometimes(0.08):
             body = self.article_blocks(headline)
         else:
             story = self.part("article", self.article_blocks(headline) + self.some(0.12, self.tools, self.comments))
@@ -87,7 +89,7 @@ class _Site:
         words = text.split()
         linked = self.chance.randint(1, 6) if self.sometimes(0.2) else 0
         marked = f'<a href="/">{" ".join(words[:linked])}</a> {" ".join(words[linked:])}'
-        return f"<{self.paragraph_tag}>{marked}</{self.paragraph_tag}>"
+        return self.paragraph_form.format(marked)
 
     def table_row(self) -> str:
         return f"<tr>{self.several(2, 3, lambda: self.kept('td', self.words(1, 4)))}</tr>"
