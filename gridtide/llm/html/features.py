@@ -145,7 +145,7 @@ class Nodes:
         return twins
 
     def _headline_relations(self, before: np.ndarray, blocks: np.ndarray) -> list[np.ndarray]:
-        """Whether a node holds the headline, ends before it, or holds the first prose after it; and if there is none.
+        """How a node stands to the headline, to the first prose after it, and to the innermost element with both.
 
         The headline is the first heading that is part of the page's title, or else the first unlinked `h1`.
         """
@@ -164,7 +164,12 @@ class Nodes:
         headline = first_block((merit > 0) & (merit == self._page_maximum(merit)))
         lead = first_block((before > headline) & (self.chars - self.linked >= 60))
         exists = np.isfinite(headline)
-        return [holds(headline), exists & (before + blocks <= headline), holds(lead), ~exists]
+        opens = holds(headline) & holds(lead)
+        story = opens & (self.forest.subtree_sums(opens) == 1)
+        apart = self._of_page(opens) & ~opens & ~self.forest.is_within(story)
+        story_has_body = self._page_maximum(blocks * story) > 3
+        precedes = exists & (before + blocks <= headline)
+        return [holds(headline), precedes, holds(lead), ~exists, story, apart, apart & story_has_body]
 
 
 def _has_clutter_phrase(text: str) -> bool:

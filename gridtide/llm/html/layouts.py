@@ -67,7 +67,7 @@ class _Site:
 
     def article_blocks(self, headline: str) -> str:
         top = self.kept(self.chance.choice(["h1"] * 5 + ["h2"]), headline) if self.sometimes(0.85) else ""
-        top = self.perhaps_in("heading", top + self.some(0.15, self.tools), 0.2)
+        top = self.perhaps_in("heading", top + self.some(0.15, self.tools) + self.some(0.3, self.paragraph), 0.2)
         if self.sometimes(0.2):
             return top + self.several(2, 5, lambda: self.part("body", self.passage(5)) + self.some(0.2, self.advert))
         return top + self.perhaps_in("body", self.passage(self.chance.choice([0, 3, 8, 16])), 0.3)
@@ -131,7 +131,8 @@ class _Site:
 
         def comment() -> str:
             author = f"<div>{signature.format(self.words(1, 3))}</div>" * signed
-            return self.part("comment", f"{author}<p>{self.prose(length)}</p>" + '<a href="/">Reply</a>' * answerable)
+            said = f"{author}<p>{self.prose(length)}</p>" + '<a href="/">Reply</a>' * answerable
+            return self.part("comment", said) if signed else said
 
         inner = self.caption("Comments") + self.several(1, 7, comment) + self.some(0.3, self.form)
         return self.part("comments", inner, 0.4)
