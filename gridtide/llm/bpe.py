@@ -17,8 +17,8 @@ from gridtide.llm.frames import Columns, map_slices
 from gridtide.llm.texts import Texts, binary_array, bounds_of
 
 DEFAULT_RANKS = "byte_bpe_multi_50k.tiktoken"
-# Large slices, because a word is encoded only once in each.
-ENCODING_SLICE_BYTES = 12 << 20
+# Large slices, because a word is encoded only once in each. One takes about twenty times its size in memory.
+ENCODING_SLICE_BYTES = 6 << 20
 WORDS_PER_CALL = 1024
 PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ÿ]+$"
 REPLACEMENT = "\N{REPLACEMENT CHARACTER}".encode()

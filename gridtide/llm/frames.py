@@ -75,13 +75,18 @@ def arrow_schema(ddl: str) -> pa.Schema:
 def map_slices(
     df: DataFrame, work: Callable[[pa.RecordBatch], Columns], ddl: str, column: str = "text", limit: int = SLICE_BYTES
 ) -> DataFrame:
-    """Apply `work` to all rows, a slice at a time. It returns the columns of `ddl` by name."""
+    """Apply `work` to all rows, a slice at a time. It returns the columns of `ddl` by name.
+
+    Workers outlive their tasks, and Arrow and NumPy don't reuse each other's freed memory, so both hand it back.
+    """
     schema = arrow_schema(ddl)
 
     def each_slice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in slices(batch, column, limit):
                 yield pa.RecordBatch.from_pydict(work(rows), schema)
+                pa.default_memory_pool().release_unused()
+            pa.system_memory_pool().release_unused()
 
     return df.mapInArrow(each_slice, ddl)
 
