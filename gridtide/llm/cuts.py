@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from gridtide.llm.frames import growing, identity, pack
 
 CUT_COLUMNS = ("doc_id", "version", "start", "end")
+OFFSET_BITS = 32
 
 
 def apply_cuts(docs: DataFrame, cuts: DataFrame, rejoin: Callable[[list[bytes]], bytes]) -> DataFrame:
@@ -38,9 +39,16 @@ def removed_bytes() -> Column:
 
 
 def _merged(cuts: DataFrame) -> DataFrame:
-    """With starts and ends sorted apart, text is left exactly where an end comes before the next start."""
-    edges = cuts.groupBy(*identity()).agg(
-        F.sort_array(F.collect_list("start")).alias("starts"), F.sort_array(F.collect_list("end")).alias("ends")
+    """With starts and ends sorted apart, text is left exactly where an end comes before the next start.
+
+    Equal cuts collapse before the shuffle, so a text's length bounds its group, however often its row is repeated.
+    """
+    cut = F.shiftleft(F.col("start").cast("long"), OFFSET_BITS) + F.col("end")
+    distinct = cuts.groupBy(*identity()).agg(F.sort_array(F.collect_set(cut)).alias("cuts"))
+    edges = distinct.select(
+        *identity(),
+        F.transform("cuts", lambda cut: F.shiftright(cut, OFFSET_BITS).cast("int")).alias("starts"),
+        F.sort_array(F.transform("cuts", lambda cut: (cut % (1 << OFFSET_BITS)).cast("int"))).alias("ends"),
     )
     starts = F.filter("starts", lambda start, at: F.coalesce(F.get("ends", at - 1) < start, F.lit(True)))
     ends = F.filter("ends", lambda end, at: F.coalesce(end < F.get("starts", at + 1), F.lit(True)))
