@@ -29,23 +29,31 @@ class Probe(NamedTuple):
     rows: int
 
 
+class Splitters(NamedTuple):
+    """Where each part starts, and whether all those places meet the tolerance."""
+
+    starts: list[Probe]
+    balanced: bool
+
+
 def shard_by_bytes(docs: DataFrame, shards: int, tolerance: float = 0.001, part_bytes: int = PART_BYTES) -> DataFrame:
     """Every row with its `size`, its `shard` and its `slot` in that shard (both from 0), partitioned and in order.
 
     A row's size is the UTF-8 length of its whole text, nothing if null, plus 16. Each boundary between shards is
     within `tolerance` of a shard's bytes from its ideal place, or within half the largest row if that is more.
 
-    Equal texts are neighbours, and are parted only where a boundary can't otherwise meet the tolerance. Rows that
-    also share their id, null included, can't be parted: they take consecutive slots of one shard, whatever that
-    does to the balance. Some shards stay empty if rows are few, and no rows give no rows.
+    Equal texts are neighbours, and are parted only where a boundary can't otherwise meet the tolerance. So are
+    rows that also share their id, null included. Nothing tells those apart, so if a boundary falls among them the
+    table is first stored with serial numbers. Some shards stay empty if rows are few, and no rows give no rows.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard")
-    text_hash = F.shiftrightunsigned(F.xxhash64("text"), 64 - KEY_BITS + ID_BITS)
-    key = F.shiftleft(text_hash, ID_BITS) + F.shiftrightunsigned(F.xxhash64("doc_id"), 64 - ID_BITS)
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + ROW_OVERHEAD_BYTES
-    rows = pack(docs, key=key, size=size)
-    starts = find_splitters(materialize(rows.drop("row")), shards, tolerance, part_bytes)
+    rows = pack(docs, key=_key(F.col("doc_id")), size=size)
+    starts, balanced = find_splitters(materialize(rows.drop("row")), shards, tolerance, part_bytes)
+    if not balanced:
+        rows = materialize(pack(docs, key=_key(F.monotonically_increasing_id()), size=size))
+        starts, _ = find_splitters(rows.drop("row"), shards, tolerance, part_bytes)
 
     per_shard = len(starts) // shards
     first_slots = [start.rows - starts[part - part % per_shard].rows for part, start in enumerate(starts)]
@@ -56,7 +64,7 @@ def shard_by_bytes(docs: DataFrame, shards: int, tolerance: float = 0.001, part_
     return unpack(placed, size=F.col("size"), shard=(F.col("part") / per_shard).cast("int"), slot=slot)
 
 
-def find_splitters(sizes: DataFrame, shards: int, tolerance: float, part_bytes: int) -> list[Probe]:
+def find_splitters(sizes: DataFrame, shards: int, tolerance: float, part_bytes: int) -> Splitters:
     """For rows of `key` and `size`: where each part starts. Every shard has the same number of parts.
 
     A round counts the bytes between evenly spaced probes. A splitter takes the nearest probe if that is near
@@ -81,7 +89,12 @@ def find_splitters(sizes: DataFrame, shards: int, tolerance: float, part_bytes:
             starts[part] = min(probes[above - 1 : above + 1], key=lambda probe: abs(probe.size - target))
             if abs(starts[part].size - target) <= max(slack, largest / 2):
                 del intervals[part]
-    return sorted(starts)
+    return Splitters(sorted(starts), balanced=not intervals)
+
+
+def _key(row_id: Column) -> Column:
+    text_hash = F.shiftrightunsigned(F.xxhash64("text"), 64 - KEY_BITS + ID_BITS)
+    return F.shiftleft(text_hash, ID_BITS) + F.shiftrightunsigned(F.xxhash64(row_id), 64 - ID_BITS)
 
 
 def _count_below(sizes: DataFrame, intervals: set[Probe], shift: int, finer: int) -> list[Probe]:

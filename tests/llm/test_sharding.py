@@ -1,5 +1,5 @@
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import accumulate
 
 import pytest
@@ -33,6 +33,14 @@ def test_shards_are_level_although_a_third_of_the_rows_are_copies(spark, part_by
     assert placed == records(shard_by_bytes(table(spark, rows[::-1], 5), 7, part_bytes=part_bytes))
 
 
+@pytest.mark.parametrize("doc_id", [None, -1])
+def test_shards_are_level_although_a_third_of_the_rows_are_one_row_repeated(spark, doc_id):
+    rows = [(doc_id, "the same" * 4) if n % 3 == 0 else (n, f"{n} " * (n % 13)) for n in range(1500)]
+    placed = records(shard_by_bytes(with_clashing_columns(table(spark, rows)), 7))
+    assert Counter((row["doc_id"], row["text"]) for row in placed) == Counter(rows)
+    assert_balanced(placed, 7)
+
+
 def test_small_groups_of_equal_texts_stay_together(spark):
     rows = [(n, f"text {n // 3}") for n in range(900)]
     placed = records(shard_by_bytes(table(spark, rows), 7, tolerance=0.05))
