@@ -1,6 +1,7 @@
 """Byte-level BPE encoding and decoding, by the tokenizers library over Arrow batches."""
 
 import base64
+import codecs
 import os
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import cached_property, lru_cache
@@ -19,7 +20,7 @@ from gridtide.llm.texts import Texts, binary_array, bounds_of
 DEFAULT_RANKS = "byte_bpe_multi_50k.tiktoken"
 # Large slices, because a word is encoded only once in each. One takes about twenty times its size in memory.
 ENCODING_SLICE_BYTES = 6 << 20
-WORDS_PER_CALL = 1024
+WORDS_PER_CALL = 128
 PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ÿ]+$"
 REPLACEMENT = "\N{REPLACEMENT CHARACTER}".encode()
 
@@ -29,6 +30,12 @@ BYTE_TO_CHARACTER = {byte: byte for byte in PRINTABLE} | {
     byte: 0x100 + index for index, byte in enumerate(sorted(set(range(256)) - set(PRINTABLE)))
 }
 CHARACTER_TO_BYTE = {character: byte for byte, character in BYTE_TO_CHARACTER.items()}
+# No byte maps to this character and nothing merges with it, so it can part words that are encoded as one string.
+WORD_BREAK = "\0"
+WORD_ALPHABET = WORD_BREAK + "".join(chr(BYTE_TO_CHARACTER[byte]) for byte in range(1, 256))
+
+# The first bytes of characters that can't be white space.
+STARTS_VISIBLE = np.isin(np.arange(256), [*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)])
 
 
 class Vocabulary:
@@ -45,10 +52,10 @@ class Vocabulary:
             for cut in range(1, len(token))
             if token[:cut] in ids and token[cut:] in ids
         ]
-        tokenizer = Tokenizer(models.BPE(ids, merges, ignore_merges=True))
+        self.size = max(ranks.values()) + 1
+        tokenizer = Tokenizer(models.BPE(ids | {WORD_BREAK: self.size}, merges, ignore_merges=True))
         tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
         self.definition = tokenizer.to_str()
-        self.size = max(ranks.values()) + 1
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -59,22 +66,14 @@ class Vocabulary:
         """The bytes of each id, by the byte table in reverse. The entry at `size` stands for unknown ids."""
         tokens = [REPLACEMENT] * (self.size + 1)
         for token, token_id in self._tokenizer.get_vocab().items():
-            tokens[token_id] = token.translate(CHARACTER_TO_BYTE).encode("latin-1")
+            if token != WORD_BREAK:
+                tokens[token_id] = token.translate(CHARACTER_TO_BYTE).encode("latin-1")
         return pa.array(tokens, pa.large_binary())
 
     def encode(self, column: pa.Array) -> pa.ListArray:
-        """The ids of each text.
-
-        No match of the split pattern has a space after a visible character, or ASCII other than a letter after
-        a letter. Texts are cut at such places, and the library encodes each different piece once.
-        """
+        """The ids of each text. Texts are cut between words, and the library encodes each different piece once."""
         texts = Texts(column)
-        before, after, cuts = texts.data[:-1], texts.data[1:], np.zeros(len(texts.data) + 1, bool)
-        is_letter = (texts.data | 0x20) - ord("a") < 26
-        cuts[1:-1] = (after == 0x20) & (before > 0x20) & (before < 0x7F)
-        cuts[1:-1] |= is_letter[:-1] & ~is_letter[1:] & (after < 0x80)
-        cuts[texts.bounds] = True
-        cuts = np.flatnonzero(cuts)
+        cuts = _cuts_between_matches(texts)
         pieces = binary_array(texts.data, cuts).dictionary_encode()
         encoded = self._encode_each(pieces.dictionary).take(pieces.indices)
         return pa.ListArray.from_arrays(encoded.offsets.take(np.searchsorted(cuts, texts.bounds)), encoded.values)
@@ -98,8 +97,13 @@ class Vocabulary:
         return bounds_of(np.diff(Texts(self._token_bytes).bounds)[ids])
 
     def _encode_each(self, pieces: pa.Array) -> pa.ListArray:
-        """A plain word is one match of the pattern. Its bytes are mapped here, which spares the library most work."""
-        is_word = pc.match_substring_regex(pieces.cast(pa.string()), PLAIN_WORD).to_numpy(zero_copy_only=False)
+        """A plain word is one match of the pattern. Its bytes are mapped here, which spares the library most work.
+
+        That doesn't go for a word that is a token itself: the library must see it alone to take it unmerged.
+        """
+        is_plain = pc.match_substring_regex(pieces.cast(pa.string()), PLAIN_WORD)
+        is_token = pc.is_in(pieces.cast(pa.large_binary()), self._token_bytes)
+        is_word = pc.and_not(is_plain, is_token).to_numpy(zero_copy_only=False)
         order, n_words = np.argsort(~is_word, kind="stable"), is_word.sum()
         pieces = pieces.take(order)
         found = [
@@ -107,12 +111,35 @@ class Vocabulary:
             *_ids_of(pieces[n_words:], self._tokenizer, lambda others: list(map(bytes.decode, others))),
         ]
         ids = np.concatenate([np.empty(0, np.int32), *found])
+        ids = ids[ids != self.size]
         encoded = pa.ListArray.from_arrays(np.searchsorted(self._byte_bounds(ids), Texts(pieces).bounds), ids)
         return encoded.take(np.argsort(order))
 
 
+def _cuts_between_matches(texts: Texts) -> np.ndarray:
+    """Byte positions at which texts can be cut without changing any match of the split pattern.
+
+    A match ends with a letter if other ASCII follows. One starts with the last white space before a visible
+    character, and ends there too unless that is a space. Doubtful places are left to the pattern itself.
+    """
+    data, cuts = texts.data, np.zeros(len(texts.data) + 1, bool)
+    before, after = data[:-1], data[1:]
+    ends_letter = (data | 0x20) - ord("a") < 26
+    # From U+00C0 to U+00FF all are letters but the signs for multiplication and division.
+    ends_letter[1:] |= (before == 0xC3) & (after | 0x20 != 0xB7)
+    cuts[1:-1] = ends_letter[:-1] & ~ends_letter[1:] & (after < 0x80)
+
+    visible = np.append(STARTS_VISIBLE[data], False)
+    visible[texts.bounds] = False
+    last_white = ((data == 0x20) | (data - 0x09 < 5)) & visible[1:]
+    cuts[:-1] |= last_white
+    cuts[1:] |= last_white & (data != 0x20)
+    cuts[texts.bounds] = True
+    return np.flatnonzero(cuts)
+
+
 def _as_characters(words: Sequence[bytes]) -> list[str]:
-    return b"\0".join(words).decode("latin-1").translate(BYTE_TO_CHARACTER).split(chr(BYTE_TO_CHARACTER[0]))
+    return [codecs.charmap_decode(WORD_BREAK.encode().join(words), "strict", WORD_ALPHABET)[0]]
 
 
 def _ids_of(pieces: pa.Array, tokenizer: Tokenizer, spell: Callable[..., list[str]]) -> Iterator[np.ndarray]:

@@ -3,6 +3,7 @@ import hashlib
 import os
 import random
 import zlib
+from itertools import product
 from pathlib import Path
 
 import numpy as np
@@ -40,6 +41,16 @@ def test_random_strings_get_the_ids_of_tiktoken(vocabulary, expected_ids):
     assert vocabulary.encode(pa.array(texts)).to_pylist() == [expected_ids(text) for text in texts]
 
 
+def test_every_short_string_of_awkward_characters_gets_the_ids_of_tiktoken(vocabulary, expected_ids):
+    texts = ["".join(text) for length in range(5) for text in product(" \n\x0b\xa0\u2003s'.1ö×я語", repeat=length)]
+    assert vocabulary.encode(pa.array(texts)).to_pylist() == [expected_ids(text) for text in texts]
+
+
+def test_a_word_that_is_a_token_stays_whole_although_no_merges_lead_to_it():
+    vocabulary = bpe.Vocabulary({bytes([byte]): byte for byte in range(256)} | {b"abc": 256, b"da": 257})
+    assert vocabulary.encode(pa.array(["abc", "abcd", "abcda"])).to_pylist() == [[256], [*b"abcd"], [*b"abc", 257]]
+
+
 def test_ids_offsets_and_the_round_trip(spark, vocabulary, expected_ids):
     rows = [*enumerate([*TEXTS, prose("long", 3000)]), (50, "again"), (50, "again"), (None, "no id")]
     encoded = bpe.encode(with_clashing_columns(table(spark, rows)), vocabulary, offsets=True)
