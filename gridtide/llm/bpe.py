@@ -18,9 +18,11 @@ from gridtide.llm.frames import Columns, map_slices
 from gridtide.llm.texts import Texts, binary_array, bounds_of
 
 DEFAULT_RANKS = "byte_bpe_multi_50k.tiktoken"
-# Large slices, because a word is encoded only once in each. One takes about twenty times its size in memory.
+# Large slices, because a word is looked up only once in each. One takes about twenty times its size in memory.
 ENCODING_SLICE_BYTES = 6 << 20
 WORDS_PER_CALL = 128
+# A task remembers the ids of the first pieces that it meets, up to this size. Frequent words come early.
+REMEMBERED_BYTES = 6 << 20
 PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ÿ]+$"
 REPLACEMENT = "\N{REPLACEMENT CHARACTER}".encode()
 
@@ -56,6 +58,7 @@ class Vocabulary:
         tokenizer = Tokenizer(models.BPE(ids | {WORD_BREAK: self.size}, merges, ignore_merges=True))
         tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
         self.definition = tokenizer.to_str()
+        self._remembered = pa.array([], pa.binary()), pa.array([], pa.list_(pa.int32()))
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -75,7 +78,7 @@ class Vocabulary:
         texts = Texts(column)
         cuts = _cuts_between_matches(texts)
         pieces = binary_array(texts.data, cuts).dictionary_encode()
-        encoded = self._encode_each(pieces.dictionary).take(pieces.indices)
+        encoded = self._recall_or_encode(pieces.dictionary).take(pieces.indices)
         return pa.ListArray.from_arrays(encoded.offsets.take(np.searchsorted(cuts, texts.bounds)), encoded.values)
 
     def decode(self, token_ids: pa.ListArray) -> pa.Array:
@@ -96,6 +99,15 @@ class Vocabulary:
     def _byte_bounds(self, ids: np.ndarray) -> np.ndarray:
         return bounds_of(np.diff(Texts(self._token_bytes).bounds)[ids])
 
+    def _recall_or_encode(self, pieces: pa.Array) -> pa.ListArray:
+        known, known_ids = self._remembered
+        # A dictionary lists values as they first appear, so the new pieces come after the known ones.
+        merged = pa.concat_arrays([known, pieces]).dictionary_encode()
+        ids = pa.concat_arrays([known_ids, self._encode_each(merged.dictionary[len(known) :])])
+        kept = np.searchsorted(Texts(merged.dictionary).bounds, REMEMBERED_BYTES, "right") - 1
+        self._remembered = merged.dictionary[:kept], ids[:kept]
+        return ids.take(merged.indices[len(known) :])
+
     def _encode_each(self, pieces: pa.Array) -> pa.ListArray:
         """A plain word is one match of the pattern. Its bytes are mapped here, which spares the library most work.
 

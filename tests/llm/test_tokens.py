@@ -51,6 +51,13 @@ def test_a_word_that_is_a_token_stays_whole_although_no_merges_lead_to_it():
     assert vocabulary.encode(pa.array(["abc", "abcd", "abcda"])).to_pylist() == [[256], [*b"abcd"], [*b"abc", 257]]
 
 
+@pytest.mark.parametrize("remembered_bytes", [0, 300, 1 << 20])
+def test_what_was_encoded_before_changes_no_ids(vocabulary, expected_ids, monkeypatch, remembered_bytes):
+    monkeypatch.setattr(bpe, "REMEMBERED_BYTES", remembered_bytes)
+    for texts in ([prose(1)], [prose(1)], [], [prose(2), *TEXTS], [None], [*TEXTS, prose(1), prose(3)]):
+        assert vocabulary.encode(pa.array(texts, pa.string())).to_pylist() == [expected_ids(text) for text in texts]
+
+
 def test_ids_offsets_and_the_round_trip(spark, vocabulary, expected_ids):
     rows = [*enumerate([*TEXTS, prose("long", 3000)]), (50, "again"), (50, "again"), (None, "no id")]
     encoded = bpe.encode(with_clashing_columns(table(spark, rows)), vocabulary, offsets=True)
