@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from gridtide.columns import KINDS, SERIES
 from gridtide.functions import clock
-from gridtide.functions.numeric import finite, relative_delta, round_half_even
+from gridtide.functions.numeric import finite, forecast_error, relative_delta, round_half_even
 from gridtide.functions.statistics import sample_std
 from gridtide.operators.layout import Layout
 from gridtide.operators.ordering import SLOT, over_periods
@@ -19,13 +19,27 @@ from gridtide.sources.files import materialize
 SUMMARY_PERCENTILES = {"5%": 0.05, "25%": 0.25, "50%": 0.5, "75%": 0.75, "95%": 0.95}
 MONTHLY_PERCENTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
 CYCLES = {"hour_of_day": clock.utc_hour, "dow": clock.utc_weekday, "month_of_year": clock.utc_month}
+MOMENTS = {"n": F.count, "mean": F.avg, "std": sample_std, "min": F.min, "max": F.max}
+MONTHLY = "monthly"
+
+
+def distributions(wide: DataFrame, layout: Layout, kinds: Sequence[str] = (*KINDS, MONTHLY)) -> DataFrame:
+    """`describe` each series in one pass, by `kind`: either measure as a whole, and the actuals by `month_of_year`."""
+    all_months = F.lit(None).cast("int")
+    samples = {kind: {"month_of_year": all_months, "value": F.col(kind)} for kind in KINDS}
+    samples[MONTHLY] = {"month_of_year": clock.utc_month(), "value": F.col("actual")}
+    rows = ({"kind": kind, **samples[kind]} for kind in kinds)
+    values = stack_rows(layout.gather(wide), [*layout.keys, "start_time"], rows)
+    return describe(values, layout, ["kind", "month_of_year"], list(SUMMARY_PERCENTILES.values()))
 
 
 def compare_summaries(wide: DataFrame, layout: Layout) -> DataFrame:
     """Ten statistics per series for both measures, with forecast minus actual as `delta` and `delta_pct`."""
-    keys = list(layout.keys)
-    measures = ({"kind": kind, "value": F.col(kind)} for kind in KINDS)
-    values = stack_rows(layout.gather(wide), [*keys, "start_time"], measures)
+    return summaries_of(distributions(wide, layout, KINDS), layout.keys)
+
+
+def summaries_of(described: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
+    """`compare_summaries` out of `distributions`."""
     statistics = {
         "count": F.col("n").cast("double"),
         "mean": F.col("mean"),
@@ -38,9 +52,8 @@ def compare_summaries(wide: DataFrame, layout: Layout) -> DataFrame:
         {"stat_order": order, "stat": name, "value": value}
         for order, (name, value) in enumerate(statistics.items(), start=1)
     )
-    described = describe(values, layout, ["kind"], list(SUMMARY_PERCENTILES.values()))
     return (
-        stack_rows(described, [*keys, "kind"], rows)
+        stack_rows(described.where(F.col("kind") != MONTHLY), [*keys, "kind"], rows)
         .groupBy(*keys, "stat_order", "stat")
         .agg(*(F.max(F.when(F.col("kind") == kind, F.col("value"))).alias(kind) for kind in KINDS))
         .withColumns({"delta": F.col("forecast") - F.col("actual"), "delta_pct": relative_delta("forecast", "actual")})
@@ -58,25 +71,30 @@ def profile(wide: DataFrame, cycle: str, keys: Sequence[str] = SERIES) -> DataFr
 
     A positive `std_diff` means that the forecast is the more volatile.
     """
-    return _level_and_spread(wide.groupBy(*keys, CYCLES[cycle]().alias(cycle)))
+    return _level_and_spread(_moments(wide.groupBy(*keys, CYCLES[cycle]().alias(cycle))), [*keys, cycle])
 
 
 def all_profiles(wide: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
-    """The profiles of all `CYCLES` from one aggregate, by `cycle` and `point`."""
+    """The `MOMENTS` of both measures and of the error for all `CYCLES` from one aggregate, by `cycle` and `point`."""
     points = ({"cycle": cycle, "point": point()} for cycle, point in CYCLES.items())
-    return _level_and_spread(stack_rows(wide, [*keys, *KINDS], points).groupBy(*keys, "cycle", "point"))
+    return _moments(stack_rows(wide, [*keys, "start_time", *KINDS], points).groupBy(*keys, "cycle", "point"))
 
 
-def of_cycle(points: DataFrame, cycle: str) -> DataFrame:
+def of_cycle(points: DataFrame, cycle: str, keys: Sequence[str] = SERIES) -> DataFrame:
     """One `profile` out of `all_profiles`."""
-    return points.where(F.col("cycle") == cycle).drop("cycle").withColumnRenamed("point", cycle)
+    return _level_and_spread(points.where(F.col("cycle") == cycle).withColumnRenamed("point", cycle), [*keys, cycle])
 
 
-def _level_and_spread(groups: GroupedData) -> DataFrame:
-    statistics = {"n_periods": F.count("*")}
-    for kind in KINDS:
-        statistics |= {f"{kind}_mean": F.avg(kind), f"{kind}_std": sample_std(kind)}
-    return groups.agg(*named(statistics)).withColumn("std_diff", F.col("forecast_std") - F.col("actual_std"))
+def _moments(groups: GroupedData) -> DataFrame:
+    measures = {kind: F.col(kind) for kind in KINDS} | {"error": forecast_error()}
+    moments = {f"{name}_{moment}": of(value) for name, value in measures.items() for moment, of in MOMENTS.items()}
+    return groups.agg(F.count("*").alias("n_periods"), F.min("start_time").alias("first_start"), *named(moments))
+
+
+def _level_and_spread(moments: DataFrame, groups: Sequence[str]) -> DataFrame:
+    figures = (f"{kind}_{moment}" for kind in KINDS for moment in ("mean", "std"))
+    std_diff = F.col("forecast_std") - F.col("actual_std")
+    return moments.select(*groups, "n_periods", *figures, std_diff.alias("std_diff"))
 
 
 def actuals_by_month(wide: DataFrame) -> DataFrame:
@@ -86,9 +104,15 @@ def actuals_by_month(wide: DataFrame) -> DataFrame:
 
 def percentiles_by_month(wide: DataFrame, layout: Layout) -> DataFrame:
     """The exact low, middle and high percentile of each series' actuals in each month of the year."""
-    described = describe(actuals_by_month(wide), layout, ["month_of_year"], list(MONTHLY_PERCENTILES.values()))
-    percentiles = {name: F.get("percentiles", index) for index, name in enumerate(MONTHLY_PERCENTILES)}
-    return described.select(*layout.keys, "month_of_year", "n", *named(percentiles))
+    return months_of(distributions(wide.dropna(subset=["actual"]), layout, [MONTHLY]), layout.keys)
+
+
+def months_of(described: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
+    """`percentiles_by_month` out of `distributions`."""
+    shares = list(SUMMARY_PERCENTILES.values())
+    percentiles = {name: F.get("percentiles", shares.index(share)) for name, share in MONTHLY_PERCENTILES.items()}
+    measured = described.where((F.col("kind") == MONTHLY) & (F.col("n") > 0))
+    return measured.select(*keys, "month_of_year", "n", *named(percentiles))
 
 
 def decompose(wide: DataFrame, layout: Layout) -> DataFrame:

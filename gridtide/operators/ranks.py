@@ -4,7 +4,7 @@ A short series is sorted in its task. A long one is reduced to counts per distin
 accumulated within narrow value ranges and then across them, so that no task sorts all of it.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
@@ -51,21 +51,40 @@ def describe(df: DataFrame, layout: Layout, groups: Sequence[str], shares: Seque
     return layout.route(df.select(*keys, "value", "start_time"), short, long)
 
 
-def spearman(df: DataFrame, layout: Layout, pairs: Pairs) -> DataFrame:
+def spearman(df: DataFrame, layout: Layout, pairs: Pairs, few_valued: Sequence[str] = ()) -> DataFrame:
     """`n` and Spearman's `rho` per series and `test_name`, over the rows that have all the paired columns.
 
-    Ties share their average rank. `rho` is null under three rows or if a side is constant.
+    Ties share their average rank. `rho` is null under three rows or if a side is constant. Rows aren't sorted by
+    `few_valued` columns, such as hours: those are ranked from their counts, with the same result.
     """
     columns = list(dict.fromkeys(column for pair in pairs.values() for column in pair))
+    counted = [column for column in columns if column in few_valued]
+    by_row = [column for column in columns if column not in few_valued]
+    factors = dict.fromkeys(pair for x, y in pairs.values() for pair in ((x, x), (x, y), (y, y)))
+    products = {pair: f"_product_{i}" for i, pair in enumerate(factors) if set(pair).issubset(by_row)}
+
+    def sum_of_products(a: str, b: str) -> Column:
+        if (a, b) in products:
+            return F.sum(products[a, b])
+        return F.sum(F.col(a) * F.col(b) * (F.col("weight") if a in counted and b in counted else 1))
+
+    def lowest(column: str) -> Column:
+        return F.min(column if column in counted else f"_lowest_{column}")
 
     def short(rows: DataFrame) -> DataFrame:
-        ranks = {}
-        for column in columns:
+        """Rows that agree in all counted columns form a cell, which holds the sums of their other ranks."""
+        ranks, sums = {}, {name: F.sum(F.col(a) * F.col(b)) for (a, b), name in products.items()}
+        for column in by_row:
             order = Window.partitionBy(*layout.keys).orderBy(column)
             ranks[column] = (F.rank().over(order) + F.count("*").over(order)) / 2.0
-        ranked = rows.select(*layout.keys, *named(ranks))
-        rhos = {f"rho_{i}": _rank_correlation(x, y, F.lit(1)) for i, (x, y) in enumerate(pairs.values())}
-        totals = ranked.groupBy(*layout.keys).agg(F.count("*").alias("n"), *named(rhos))
+            sums |= {column: F.sum(column), f"_lowest_{column}": F.min(column)}
+        ranked = rows.select(*layout.keys, *counted, *named(ranks))
+        cells = ranked.groupBy(*layout.keys, *counted).agg(F.count("*").alias("weight"), *named(sums))
+        cells = cells.withColumns({column: _rank_by_weight(layout.keys, column) for column in counted})
+        rhos = {
+            f"rho_{i}": _rank_correlation(x, y, sum_of_products, lowest) for i, (x, y) in enumerate(pairs.values())
+        }
+        totals = cells.groupBy(*layout.keys).agg(F.sum("weight").alias("n"), *named(rhos))
         tests = ({"test_name": name, "n": F.col("n"), "rho": F.col(rho)} for name, rho in zip(pairs, rhos))
         return stack_rows(totals, layout.keys, tests)
 
@@ -80,12 +99,15 @@ def spearman_across_tasks(complete: DataFrame, keys: Sequence[str], pairs: Pairs
 
 def spearman_of_few_values(complete: DataFrame, keys: Sequence[str], pairs: Pairs) -> DataFrame:
     """`spearman` for groups of any size whose columns have few distinct values, such as bins. No nulls."""
-    cells = _count_pairs(complete, keys, pairs)
-    for side in ("x", "y"):
-        order = Window.partitionBy(*keys, "test").orderBy(side)
-        ties = F.sum("weight").over(order.rangeBetween(Window.currentRow, Window.currentRow))
-        cells = cells.withColumn(f"{side}_rank", F.sum("weight").over(order) - (ties - 1) / 2.0)
-    return _correlate_cells(cells, keys, pairs)
+    ranks = {f"{side}_rank": _rank_by_weight([*keys, "test"], side) for side in ("x", "y")}
+    return _correlate_cells(_count_pairs(complete, keys, pairs).withColumns(ranks), keys, pairs)
+
+
+def _rank_by_weight(groups: Sequence[str], column: str) -> Column:
+    """The average rank of a value in its group, where each row stands for `weight` of them."""
+    order = Window.partitionBy(*groups).orderBy(column)
+    ties = F.sum("weight").over(order.rangeBetween(Window.currentRow, Window.currentRow))
+    return F.sum("weight").over(order) - (ties - 1) / 2.0
 
 
 def _count_pairs(complete: DataFrame, keys: Sequence[str], pairs: Pairs) -> DataFrame:
@@ -111,9 +133,8 @@ def _rank_many_cells(cells: DataFrame, groups: Sequence[str]) -> DataFrame:
 
 
 def _correlate_cells(ranked: DataFrame, keys: Sequence[str], pairs: Pairs) -> DataFrame:
-    totals = ranked.groupBy(*keys, "test").agg(
-        F.sum("weight").alias("n"), _rank_correlation("x_rank", "y_rank", F.col("weight")).alias("rho")
-    )
+    rho = _rank_correlation("x_rank", "y_rank", lambda a, b: F.sum(F.col(a) * F.col(b) * F.col("weight")), F.min)
+    totals = ranked.groupBy(*keys, "test").agg(F.sum("weight").alias("n"), rho.alias("rho"))
     return totals.select(*keys, F.lit(list(pairs))[F.col("test")].alias("test_name"), "n", "rho")
 
 
@@ -152,18 +173,20 @@ def _interpolated(share: float) -> Column:
     return lower + (upper - lower) * F.max(position - F.floor(position))
 
 
-def _rank_correlation(x: str, y: str, weight: Column) -> Column:
-    """Pearson's correlation of average ranks.
+def _rank_correlation(
+    x: str, y: str, sum_of_products: Callable[[str, str], Column], lowest: Callable[[str], Column]
+) -> Column:
+    """Pearson's correlation of average ranks, as an aggregate over cells of `weight` rows.
 
     Their mean is known and their products are quarters of whole numbers, so the sums carry no rounding until
     they are huge, and perfect or absent correlation comes out as exactly 1, -1 or 0.
     """
-    n = F.sum(weight)
+    n = F.sum("weight")
     mean_rank = (n + 1) / 2.0
 
     def scatter(a: str, b: str) -> Column:
-        return F.sum(F.col(a) * F.col(b) * weight) - mean_rank * mean_rank * n
+        return sum_of_products(a, b) - mean_rank * mean_rank * n
 
-    defined = (n >= MIN_PAIRS) & (F.min(x) < mean_rank) & (F.min(y) < mean_rank)
+    defined = (n >= MIN_PAIRS) & (lowest(x) < mean_rank) & (lowest(y) < mean_rank)
     rho = scatter(x, y) / F.sqrt(scatter(x, x) * scatter(y, y))
     return F.when(defined, F.greatest(F.least(rho, F.lit(1.0)), F.lit(-1.0)))

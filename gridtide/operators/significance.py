@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridtide.columns import SERIES
@@ -18,17 +18,18 @@ from gridtide.functions.statistics import (
 )
 from gridtide.operators.joins import join_on
 from gridtide.operators.layout import Layout
+from gridtide.operators.profiles import MOMENTS, all_profiles
 from gridtide.operators.ranks import spearman
 from gridtide.operators.reshape import named, stack_rows
 from gridtide.sources.files import materialize
 
-# Test name: the measure, and the two segments between which its mean is compared.
+# Test name: the measure, a cycle, and the two segments of that cycle between which the mean is compared.
 MEAN_TESTS = {
-    "weekday_vs_weekend (actual)": ("actual", "weekday", "weekend"),
-    "peak_vs_offpeak (actual)": ("actual", "peak", "offpeak"),
-    "winter_vs_summer (actual)": ("actual", "winter", "summer"),
-    "winter_vs_summer_error": ("error", "winter", "summer"),
-    "weekday_vs_weekend_error": ("error", "weekday", "weekend"),
+    "weekday_vs_weekend (actual)": ("actual", "dow", "weekday", "weekend"),
+    "peak_vs_offpeak (actual)": ("actual", "hour_of_day", "peak", "offpeak"),
+    "winter_vs_summer (actual)": ("actual", "month_of_year", "winter", "summer"),
+    "winter_vs_summer_error": ("error", "month_of_year", "winter", "summer"),
+    "weekday_vs_weekend_error": ("error", "dow", "weekday", "weekend"),
 }
 
 # Test name: the two columns of `add_error_context` that are correlated.
@@ -47,6 +48,7 @@ DIAGNOSTIC_RANKS = {
     "rho_error_peak_distance": ("{}_error", "peak_distance"),
     "rho_error_actual": ("{}_error", "actual"),
 }
+CALENDAR_COLUMNS = ("hour", "month", "peak_distance")
 DIAGNOSTIC_PLACES = 6
 REPORT_PLACES = 4
 
@@ -81,23 +83,18 @@ def compare_means(wide: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
 
     `t`, `dof` and `p` are null if a group has under two values or both groups are constant.
     """
+    return compare_profile_means(all_profiles(wide, keys), keys)
 
-    def sample(measure: str, segment: str) -> Column:
-        return _sample(F.when(F.col(segment), F.col(measure)))
-
-    tests = [
-        F.struct(*named({"test_name": name, "a": sample(measure, first), "b": sample(measure, second)}))
-        for name, (measure, first, second) in MEAN_TESTS.items()
-    ]
-    samples = add_error_context(wide).groupBy(*keys).agg(F.array(*tests).alias("tests"))
 
+def compare_profile_means(points: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
+    """`compare_means` out of `all_profiles`."""
     a, b = F.col("a"), F.col("b")
     noise = a["noise"] + b["noise"]
     dof = noise**2 / (a["noise"] ** 2 / (a["n"] - 1) + b["noise"] ** 2 / (b["n"] - 1))
     p = F.col("p")
     label = F.when(p < HIGH_SIGNIFICANCE, "VERY significant").when(p < SIGNIFICANCE, "significant")
     return (
-        samples.select(*keys, F.inline("tests"))
+        _pooled_samples(points, keys)
         .select(
             *keys,
             "test_name",
@@ -111,11 +108,44 @@ def compare_means(wide: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
     )
 
 
-def correlate_ranks(wide: DataFrame, layout: Layout) -> DataFrame:
-    """Spearman's correlation for each of the `RANK_TESTS`. A series without a complete pair has `n` 0."""
+def _pooled_samples(points: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each test's samples `a` and `b`. A segment consists of whole points of its cycle, so their moments pool."""
+    segments = clock.segments("first_start")
+    tests = (
+        {
+            "test_name": name,
+            "used": F.col("cycle") == cycle,
+            "side": F.when(segments[first], "a").when(segments[second], "b"),
+            **{moment: F.col(f"{measure}_{moment}") for moment in MOMENTS},
+        }
+        for name, (measure, cycle, first, second) in MEAN_TESTS.items()
+    )
+    n, mean, segment = F.col("n"), F.col("mean"), Window.partitionBy(*keys, "test_name", "side")
+    centre = F.try_divide(F.sum(n * mean).over(segment), F.sum(n).over(segment))
+    scatter = (n - 1) * F.zeroifnull("std") ** 2 + n * (mean - centre) ** 2
+    parts = stack_rows(points, keys, tests).where("used").repartition(*keys)
+
+    def sample(side: str) -> Column:
+        def own(name: str) -> Column:
+            return F.when(F.col("side") == side, F.col(name))
+
+        count, varies = F.zeroifnull(F.sum(own("n"))), F.min(own("min")) != F.max(own("max"))
+        noise = F.try_divide(F.sum(own("scatter")) * varies.cast("double"), count * (count - 1.0))
+        return F.struct(*named({"n": count, "mean": F.max(own("centre")), "noise": noise})).alias(side)
+
+    centred = parts.withColumns({"centre": centre, "scatter": scatter})
+    return centred.groupBy(*keys, "test_name").agg(sample("a"), sample("b"))
+
+
+def correlate_ranks(wide: DataFrame, layout: Layout, series: DataFrame | None = None) -> DataFrame:
+    """Spearman's correlation for each of the `RANK_TESTS`. A series without a complete pair has `n` 0.
+
+    `series` is a smaller table with the same series as `wide`, if one is at hand. It saves a scan.
+    """
     keys = list(layout.keys)
-    every_test = stack_rows(wide.select(*keys).distinct(), keys, ({"test_name": name} for name in RANK_TESTS))
-    measured = spearman(add_error_context(wide), layout, RANK_TESTS)
+    listed = (wide if series is None else series).select(*keys).distinct()
+    every_test = stack_rows(listed, keys, ({"test_name": name} for name in RANK_TESTS))
+    measured = spearman(add_error_context(wide), layout, RANK_TESTS, CALENDAR_COLUMNS)
     return join_on(every_test, measured, [*keys, "test_name"], "left").withColumns(
         {
             "n": F.zeroifnull("n"),
@@ -157,7 +187,8 @@ def diagnose_predictors(scored: DataFrame, layout: Layout, predictors: Mapping[s
     }
     test = F.split("test_name", " ")
     rhos = {rho: F.max(F.when(test[1] == rho, F.col("rho"))) for rho in DIAGNOSTIC_RANKS}
-    ranks = spearman(rows, layout, pairs).groupBy(*keys, test[0].alias("predictor")).agg(*named(rhos))
+    correlations = spearman(rows, layout, pairs, CALENDAR_COLUMNS)
+    ranks = correlations.groupBy(*keys, test[0].alias("predictor")).agg(*named(rhos))
     figures = rows.groupBy(*keys).agg(F.array(*map(moments, predictors)).alias("figures"))
     return join_on(figures.select(*keys, F.inline("figures")), ranks, groups)
 

@@ -24,22 +24,22 @@ PREVIEW_ANOMALIES = 20
 BAND_COLUMNS = ("actual_mean_7d", "actual_std_7d", "forecast_mean_7d", "forecast_std_7d")
 
 
-def _write_summary(history: DataFrame, layout: Layout, out: Outputs) -> DataFrame:
-    summary = out.table("summary", profiles.compare_summaries(history, layout))
-    out.report("summary", profiles.summary_for_reading(summary))
-    return summary
+def _write_summary(summary: DataFrame, out: Outputs) -> DataFrame:
+    stored = out.table("summary", summary)
+    out.report("summary", profiles.summary_for_reading(stored))
+    return stored
 
 
-def _write_mean_tests(history: DataFrame, out: Outputs) -> DataFrame:
-    tests = out.table("welch_tests", significance.compare_means(history))
-    out.report("welch_tests", significance.tests_for_reading(tests, "t"))
-    return tests
+def _write_mean_tests(tests: DataFrame, out: Outputs) -> DataFrame:
+    stored = out.table("welch_tests", tests)
+    out.report("welch_tests", significance.tests_for_reading(stored, "t"))
+    return stored
 
 
-def _write_rank_tests(history: DataFrame, layout: Layout, out: Outputs) -> DataFrame:
-    tests = out.table("spearman_tests", significance.correlate_ranks(history, layout))
-    out.report("spearman_tests", significance.tests_for_reading(tests, "rho"))
-    return tests
+def _write_rank_tests(tests: DataFrame, out: Outputs) -> DataFrame:
+    stored = out.table("spearman_tests", tests)
+    out.report("spearman_tests", significance.tests_for_reading(stored, "rho"))
+    return stored
 
 
 def _write_bands_and_anomalies(history: DataFrame, layout: Layout, out: Outputs) -> DataFrame:
@@ -49,11 +49,25 @@ def _write_bands_and_anomalies(history: DataFrame, layout: Layout, out: Outputs)
     return found
 
 
-def _write_profiles(history: DataFrame, out: Outputs) -> DataFrame:
-    """Write the profile of every cycle from one scan, and return the first."""
+def _write_distributions(history: DataFrame, layout: Layout, out: Outputs) -> DataFrame:
+    """Write the summary and the monthly percentiles from one pass, and return the former."""
+    described = materialize(profiles.distributions(history, layout))
+    return run_together(
+        out.spark,
+        partial(_write_summary, profiles.summaries_of(described), out),
+        partial(out.table, "monthly_percentiles", profiles.months_of(described)),
+    )[0]
+
+
+def _write_tests_and_profiles(history: DataFrame, layout: Layout, out: Outputs) -> list[DataFrame]:
+    """Write and return the rank tests, the mean tests and every cycle's profile. All but the first share one scan."""
     points = materialize(profiles.all_profiles(history))
-    writes = (partial(out.table, f"profile_{cycle}", profiles.of_cycle(points, cycle)) for cycle in profiles.CYCLES)
-    return run_together(out.spark, *writes)[0]
+    return run_together(
+        out.spark,
+        lambda: _write_rank_tests(significance.correlate_ranks(history, layout, points), out),
+        lambda: _write_mean_tests(significance.compare_profile_means(points), out),
+        *(partial(out.table, f"profile_{cycle}", profiles.of_cycle(points, cycle)) for cycle in profiles.CYCLES),
+    )
 
 
 def _key_findings(
@@ -123,14 +137,11 @@ def wide_files_to_findings(
 
 def write_analysis(history: DataFrame, layout: Layout, out: Outputs) -> DataFrame:
     """Write every table of the analysis of a wide table, and return each series' key findings."""
-    rank_tests, found, summary, mean_tests, _, hours = run_together(
+    (rank_tests, mean_tests, hours, *_), found, summary = run_together(
         out.spark,
-        partial(_write_rank_tests, history, layout, out),
+        partial(_write_tests_and_profiles, history, layout, out),
         partial(_write_bands_and_anomalies, history, layout, out),
-        partial(_write_summary, history, layout, out),
-        partial(_write_mean_tests, history, out),
-        partial(out.table, "monthly_percentiles", profiles.percentiles_by_month(history, layout)),
-        partial(_write_profiles, history, out),
+        partial(_write_distributions, history, layout, out),
     )
     out.report("test_findings", significance.interpret(mean_tests, rank_tests))
     return _key_findings(hours, summary, found, mean_tests, rank_tests)
@@ -143,7 +154,7 @@ def series_preview(spark: SparkSession, data_dir: str, n: int = PREVIEW_ROWS) ->
 
 def summary_compare(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Compare the distributions of actual and forecast in ten statistics, and write a rounded report."""
-    return _write_summary(*measured_history(spark, data_dir), Outputs(spark, out_dir))
+    return _write_summary(profiles.compare_summaries(*measured_history(spark, data_dir)), Outputs(spark, out_dir))
 
 
 def profile_hour(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -214,12 +225,12 @@ def segment_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def welch_tests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Test whether load and forecast error differ by day type, by peak hours and by season."""
-    return _write_mean_tests(read_history(spark, data_dir), Outputs(spark, out_dir))
+    return _write_mean_tests(significance.compare_means(read_history(spark, data_dir)), Outputs(spark, out_dir))
 
 
 def spearman_tests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Test how well the forecast ranks the actuals, and whether its error moves with time or load."""
-    return _write_rank_tests(*measured_history(spark, data_dir), Outputs(spark, out_dir))
+    return _write_rank_tests(significance.correlate_ranks(*measured_history(spark, data_dir)), Outputs(spark, out_dir))
 
 
 def hypothesis_findings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -75,6 +75,15 @@ def test_the_analysis_writes_all_its_tables_and_rounds_its_reports(spark, awkwar
     assert_same_rows(read_report(tmp_path, "welch_tests"), exact_tests.round({"t": 4, "p": 4}))
     assert read_report(tmp_path, "first_anomalies").anomaly_no.max() == 20
 
+    alone = {
+        "summary": analysis.summary_compare,
+        "monthly_percentiles": analysis.monthly_percentiles,
+        "profile_dow": analysis.profile_dow,
+        "spearman_tests": analysis.spearman_tests,
+    }
+    for name, job in alone.items():
+        assert_same_rows(spark.read.parquet(str(tmp_path / f"{name}.parquet")).drop("n_periods"), job(spark, awkward))
+
 
 def test_features_are_built_from_csv_and_keep_extra_columns(spark, tmp_path):
     (tmp_path / "load_history.csv").write_text(

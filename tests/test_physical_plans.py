@@ -5,8 +5,12 @@ import re
 from functools import partial
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from gridtide.operators import significance
 from gridtide.plans import accuracy, analysis, features, ingest, quality, resolve, screening
+from gridtide.plans.inputs import measured_history
+from gridtide.sources.files import Outputs
 
 
 @pytest.fixture
@@ -33,6 +37,7 @@ def operators(plan: str) -> list[str]:
         (resolve.zone_forecast_totals, 3),
         (resolve.partial_fuel_revisions, 4),
         (analysis.profile_hour, 1),
+        (analysis.monthly_percentiles, 1),
         (analysis.rolling_trend_volatility, 1),
         (analysis.zscore_anomalies, 1),
         (analysis.anomaly_spells, 1),
@@ -52,6 +57,25 @@ def test_a_whole_greedy_pass_takes_one_shuffle(plan_of):
     assert operators(plan_of(screening.forward_selection)).count("Exchange") == 1
 
 
+def test_the_whole_analysis_is_written_from_four_scans(spark, awkward, tmp_path, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def note_plan(writer, path):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, path)
+
+    history, layout = measured_history(spark, awkward)
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_plan)
+    analysis.write_analysis(history, layout, Outputs(spark, str(tmp_path)))
+    assert len(re.findall("FileScan .*awkward", "\n".join(plans))) == 4
+
+
+def test_rank_tests_sort_periods_by_the_three_measures_only(plan_of):
+    plan = plan_of(lambda spark, folder: significance.correlate_ranks(*measured_history(spark, folder)))
+    sorted_columns = re.findall(r"\) Sort\nInput \[\d+\]: (.*)", plan)
+    assert sum("hour" in columns and "weight" not in columns for columns in sorted_columns) == 3
+
+
 def test_revisions_are_reduced_before_the_shuffle(plan_of):
     steps = operators(plan_of(resolve.clean_latest_publications))
     assert any(step.endswith("Aggregate") for step in steps[: steps.index("Exchange")])
