@@ -14,15 +14,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from gridtide.llm.frames import Columns, map_slices
+from gridtide.llm.frames import Columns, map_slices, once_per_worker
+from gridtide.llm.piece_cache import PieceCache
 from gridtide.llm.texts import Texts, binary_array, bounds_of
 
 DEFAULT_RANKS = "byte_bpe_multi_50k.tiktoken"
-# Large slices, because a word is looked up only once in each. One takes about twenty times its size in memory.
-ENCODING_SLICE_BYTES = 6 << 20
 WORDS_PER_CALL = 128
-# A task remembers the ids of the first pieces that it meets, up to this size. Frequent words come early.
-REMEMBERED_BYTES = 6 << 20
+# A worker remembers up to two million words, in 64 MB for ids of 16 bits.
+CACHE_BITS = 21
 PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ÿ]+$"
 REPLACEMENT = "\N{REPLACEMENT CHARACTER}".encode()
 
@@ -58,7 +57,14 @@ class Vocabulary:
         tokenizer = Tokenizer(models.BPE(ids | {WORD_BREAK: self.size}, merges, ignore_merges=True))
         tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
         self.definition = tokenizer.to_str()
-        self._remembered = pa.array([], pa.binary()), pa.array([], pa.list_(pa.int32()))
+
+    def __getstate__(self) -> dict:
+        """Only the definition travels. Each process builds its own tokenizer and cache."""
+        return {"size": self.size, "definition": self.definition}
+
+    @cached_property
+    def _cache(self) -> PieceCache:
+        return PieceCache(CACHE_BITS, self.size)
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -74,11 +80,10 @@ class Vocabulary:
         return pa.array(tokens, pa.large_binary())
 
     def encode(self, column: pa.Array) -> pa.ListArray:
-        """The ids of each text. Texts are cut between words, and the library encodes each different piece once."""
+        """The ids of each text. Texts are cut between words, and the library encodes the pieces not yet known."""
         texts = Texts(column)
         cuts = _cuts_between_matches(texts)
-        pieces = binary_array(texts.data, cuts).dictionary_encode()
-        encoded = self._recall_or_encode(pieces.dictionary).take(pieces.indices)
+        encoded = self._cache.ids(texts.data, cuts, self._encode_each)
         return pa.ListArray.from_arrays(encoded.offsets.take(np.searchsorted(cuts, texts.bounds)), encoded.values)
 
     def decode(self, token_ids: pa.ListArray) -> pa.Array:
@@ -99,15 +104,6 @@ class Vocabulary:
     def _byte_bounds(self, ids: np.ndarray) -> np.ndarray:
         return bounds_of(np.diff(Texts(self._token_bytes).bounds)[ids])
 
-    def _recall_or_encode(self, pieces: pa.Array) -> pa.ListArray:
-        known, known_ids = self._remembered
-        # A dictionary lists values as they first appear, so the new pieces come after the known ones.
-        merged = pa.concat_arrays([known, pieces]).dictionary_encode()
-        ids = pa.concat_arrays([known_ids, self._encode_each(merged.dictionary[len(known) :])])
-        kept = np.searchsorted(Texts(merged.dictionary).bounds, REMEMBERED_BYTES, "right") - 1
-        self._remembered = merged.dictionary[:kept], ids[:kept]
-        return ids.take(merged.indices[len(known) :])
-
     def _encode_each(self, pieces: pa.Array) -> pa.ListArray:
         """A plain word is one match of the pattern. Its bytes are mapped here, which spares the library most work.
 
@@ -164,7 +160,7 @@ def _ids_of(pieces: pa.Array, tokenizer: Tokenizer, spell: Callable[..., list[st
 def load_vocabulary(ranks_path: str | None = None) -> Vocabulary:
     """Read lines of a base64 token and its rank. The default is the multilingual file in `$TOKENIZER_DIR`.
 
-    The file is read where the job is started; tasks get the vocabulary with their code.
+    The file is read where the job is started; the vocabulary, a few MB whatever the corpus, is broadcast.
     """
     return _parse_ranks(Path(ranks_path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_RANKS)).read_bytes())
 
@@ -189,20 +185,20 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, offsets: bool = False, decod
     Texts are encoded whole, and strings that look like special tokens are ordinary text. A null or empty text
     has no ids. Each row stands alone, so null and repeated ids make no difference. No rows give no rows.
     """
+    shared = once_per_worker(docs.sparkSession, vocabulary)
 
     def encode_slice(rows: pa.RecordBatch) -> Columns:
-        token_ids = vocabulary.encode(rows["text"])
+        token_ids = shared.value.encode(rows["text"])
         columns = {"doc_id": rows["doc_id"], "token_ids": token_ids}
         if offsets:
-            columns["starts"], columns["ends"] = vocabulary.offsets(rows["text"], token_ids)
+            columns["starts"], columns["ends"] = shared.value.offsets(rows["text"], token_ids)
         if decoded:
-            columns["decoded_bytes"] = vocabulary.decode(token_ids)
+            columns["decoded_bytes"] = shared.value.decode(token_ids)
         return columns
 
     ddl = "doc_id long, token_ids array<int>"
     ddl += ", starts array<int>, ends array<int>" * offsets + ", decoded_bytes binary" * decoded
-    limit = ENCODING_SLICE_BYTES // 4 if offsets else ENCODING_SLICE_BYTES
-    return map_slices(readable_texts(docs), encode_slice, ddl, limit=limit)
+    return map_slices(readable_texts(docs), encode_slice, ddl)
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:

@@ -1,6 +1,7 @@
 """What the operators share on the DataFrame side: carrying a caller's rows, and feeding tasks in small slices."""
 
 import json
+import pickle
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from itertools import pairwise
 from typing import Any
@@ -8,7 +9,8 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -59,6 +61,21 @@ def constants(values: Sequence[int]) -> Column:
     return F.from_json(F.lit(json.dumps(values)), "array<long>")
 
 
+def once_per_worker(spark: SparkSession, value: Any) -> Broadcast:
+    """Broadcast an object of fixed size with its code. A worker keeps it, and what it has cached, between tasks."""
+    return spark.sparkContext.broadcast(_WithCode(value))
+
+
+class _WithCode:
+    """Unpickles as `value` even where its class can't be imported, which a plain broadcast would need."""
+
+    def __init__(self, value: Any):
+        self._value = value
+
+    def __reduce__(self):
+        return pickle.loads, (cloudpickle.dumps(self._value),)
+
+
 def slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of whole rows with about `limit` bytes, or list elements, in `column`."""
     length = pc.list_value_length if pa.types.is_nested(batch[column].type) else pc.binary_length

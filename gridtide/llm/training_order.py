@@ -17,11 +17,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyarrow.fs import FileSystem
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridtide.llm.bpe import ENCODING_SLICE_BYTES, Vocabulary, readable_texts
-from gridtide.llm.frames import Columns, arrow_schema, constants, map_groups, map_slices
+from gridtide.llm.bpe import Vocabulary, readable_texts
+from gridtide.llm.frames import Columns, arrow_schema, constants, map_groups, map_slices, once_per_worker
 from gridtide.llm.texts import Texts, binary_array, opens_run, ranges, runs, scramble
 from gridtide.sources.files import materialize, write_parquet
 from gridtide.sources.filesystem import exists, full_uri, publish_text
@@ -111,8 +112,8 @@ def write_training_shards(
     if exists(spark, f"{folder}/{MANIFEST}"):
         raise FileExistsError(f"{folder} already holds training shards")
     dtype = "<u2" if vocabulary.size < 1 << 16 else "<u4"
-    work, ddl = partial(_encode_documents, vocabulary, dtype), "doc_id long, n_tokens long, tokens binary"
-    encoded = map_slices(readable_texts(docs), work, ddl, limit=ENCODING_SLICE_BYTES)
+    work = partial(_encode_documents, once_per_worker(spark, vocabulary), dtype)
+    encoded = map_slices(readable_texts(docs), work, "doc_id long, n_tokens long, tokens binary")
     stored = materialize(encoded.withColumn("digest", F.xxhash64("tokens")), DENSE_PARQUET)
     places, tokens = _places(stored)
 
@@ -140,7 +141,8 @@ def read_sequences(folder: str, from_slot: int = 0) -> Iterator[np.ndarray]:
                 yield np.frombuffer(sequence, manifest.dtype)
 
 
-def _encode_documents(vocabulary: Vocabulary, dtype: str, rows: pa.RecordBatch) -> Columns:
+def _encode_documents(shared: Broadcast, dtype: str, rows: pa.RecordBatch) -> Columns:
+    vocabulary = shared.value
     token_ids = vocabulary.encode(rows["text"])
     bounds = token_ids.offsets.to_numpy()
     tokens = np.insert(token_ids.values.to_numpy().astype(dtype), bounds[1:], vocabulary.size)

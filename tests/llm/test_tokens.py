@@ -1,4 +1,5 @@
 import base64
+import copy
 import hashlib
 import os
 import random
@@ -51,13 +52,27 @@ def test_a_word_that_is_a_token_stays_whole_although_no_merges_lead_to_it():
     assert vocabulary.encode(pa.array(["abc", "abcd", "abcda"])).to_pylist() == [[256], [*b"abcd"], [*b"abc", 257]]
 
 
-@pytest.mark.parametrize("remembered_bytes", [0, 300, 1 << 20])
-def test_what_was_encoded_before_changes_no_ids(vocabulary, expected_ids, monkeypatch, remembered_bytes):
-    monkeypatch.setattr(bpe, "REMEMBERED_BYTES", remembered_bytes)
+@pytest.mark.parametrize("cache_bits", [1, 6, 20])
+def test_what_was_encoded_before_changes_no_ids(vocabulary, expected_ids, monkeypatch, cache_bits):
+    monkeypatch.setattr(bpe, "CACHE_BITS", cache_bits)
+    vocabulary = copy.copy(vocabulary)
     for texts in ([prose(1)], [prose(1)], [], [prose(2), *TEXTS], [None], [*TEXTS, prose(1), prose(3)]):
         assert vocabulary.encode(pa.array(texts, pa.string())).to_pylist() == [expected_ids(text) for text in texts]
 
 
+def test_pieces_that_differ_only_at_their_end_are_not_taken_for_each_other(vocabulary, expected_ids):
+    for stem, length, end in product(("internationalisations", "qzxj" * 5, "\0" * 20), range(20), ("", "s", "t")):
+        text = stem[:length] + end
+        for _ in range(2):
+            assert vocabulary.encode(pa.array([text])).to_pylist() == [expected_ids(text)]
+
+
+def test_ids_beyond_sixteen_bits_are_remembered_whole():
+    vocabulary = bpe.Vocabulary({bytes([byte]): byte for byte in range(256)} | {b"ab": 70_000})
+    for _ in range(2):
+        assert vocabulary.encode(pa.array(["ab abc"])).to_pylist() == [[70_000, *b" ", 70_000, *b"c"]]
+
+
 def test_ids_offsets_and_the_round_trip(spark, vocabulary, expected_ids):
     rows = [*enumerate([*TEXTS, prose("long", 3000)]), (50, "again"), (50, "again"), (None, "no id")]
     encoded = bpe.encode(with_clashing_columns(table(spark, rows)), vocabulary, offsets=True)
