@@ -137,15 +137,19 @@ def _pooled_samples(points: DataFrame, keys: Sequence[str]) -> DataFrame:
     return centred.groupBy(*keys, "test_name").agg(sample("a"), sample("b"))
 
 
-def correlate_ranks(wide: DataFrame, layout: Layout, series: DataFrame | None = None) -> DataFrame:
-    """Spearman's correlation for each of the `RANK_TESTS`. A series without a complete pair has `n` 0.
+def correlate_ranks(wide: DataFrame, layout: Layout) -> DataFrame:
+    """Spearman's correlation for each of the `RANK_TESTS`. A series without a complete pair has `n` 0."""
+    return rank_tests_of(rank_correlations(wide, layout), wide, layout.keys)
 
-    `series` is a smaller table with the same series as `wide`, if one is at hand. It saves a scan.
-    """
-    keys = list(layout.keys)
-    listed = (wide if series is None else series).select(*keys).distinct()
-    every_test = stack_rows(listed, keys, ({"test_name": name} for name in RANK_TESTS))
-    measured = spearman(add_error_context(wide), layout, RANK_TESTS, CALENDAR_COLUMNS)
+
+def rank_correlations(wide: DataFrame, layout: Layout) -> DataFrame:
+    """The costly part of `correlate_ranks`: `n` and `rho` of the series that have a complete pair."""
+    return spearman(add_error_context(wide), layout, RANK_TESTS, CALENDAR_COLUMNS)
+
+
+def rank_tests_of(measured: DataFrame, series: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
+    """`correlate_ranks` out of `rank_correlations`, for every series that has a row in `series`."""
+    every_test = stack_rows(series.select(*keys).distinct(), keys, ({"test_name": name} for name in RANK_TESTS))
     return join_on(every_test, measured, [*keys, "test_name"], "left").withColumns(
         {
             "n": F.zeroifnull("n"),

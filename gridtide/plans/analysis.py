@@ -59,22 +59,32 @@ def _write_distributions(history: DataFrame, layout: Layout, out: Outputs) -> Da
     )[0]
 
 
-def _write_tests_and_profiles(history: DataFrame, layout: Layout, out: Outputs) -> list[DataFrame]:
-    """Write and return the rank tests, the mean tests and every cycle's profile. All but the first share one scan."""
+def _write_means(history: DataFrame, out: Outputs) -> list[DataFrame]:
+    """Write and return the mean tests and every cycle's profile, which share one scan."""
     points = materialize(profiles.all_profiles(history))
     return run_together(
         out.spark,
-        lambda: _write_rank_tests(significance.correlate_ranks(history, layout, points), out),
         lambda: _write_mean_tests(significance.compare_profile_means(points), out),
         *(partial(out.table, f"profile_{cycle}", profiles.of_cycle(points, cycle)) for cycle in profiles.CYCLES),
     )
 
 
+def _write_tests_and_profiles(history: DataFrame, layout: Layout, out: Outputs) -> list[DataFrame]:
+    """Write all tests and profiles, and return the rank tests, the mean tests and the hourly profile."""
+    correlations, (mean_tests, hours, *_) = run_together(
+        out.spark,
+        lambda: materialize(significance.rank_correlations(history, layout)),
+        partial(_write_means, history, out),
+    )
+    rank_tests = _write_rank_tests(significance.rank_tests_of(correlations, hours), out)
+    out.report("test_findings", significance.interpret(mean_tests, rank_tests))
+    return [rank_tests, mean_tests, hours]
+
+
 def _key_findings(
     hours: DataFrame, summary: DataFrame, found: DataFrame, mean_tests: DataFrame, rank_tests: DataFrame
 ) -> DataFrame:
-    def per_series(table: DataFrame, **aggregates: Column) -> DataFrame:
-        return table.groupBy(*SERIES).agg(*named(aggregates))
+    """The tables are stacked rather than joined, so that one aggregate draws on them all."""
 
     def of_stat(name: str, column: str) -> Column:
         return F.max(F.when(F.col("stat") == name, F.col(column)))
@@ -83,18 +93,24 @@ def _key_findings(
         return F.max(F.when(F.col("test_name") == name, F.col(column)))
 
     parts = [
-        per_series(hours, n_periods=F.sum("n_periods")),
-        per_series(summary, mean_delta_pct=of_stat("mean", "delta_pct"), std_diff=of_stat("std", "delta")),
-        per_series(found, n_anomalies=F.count("*")),
-        per_series(mean_tests, weekday_error_t=of_test("weekday_vs_weekend_error", "t")),
-        per_series(
-            rank_tests,
-            rho_actual_forecast=of_test("actual_vs_forecast", "rho"),
-            rho_error_hour=of_test("error_vs_hour", "rho"),
-            rho_error_actual=of_test("error_vs_load_level", "rho"),
-        ),
+        hours.select(*SERIES, "n_periods"),
+        summary.select(*SERIES, "stat", "delta", "delta_pct"),
+        found.select(*SERIES, "anomaly_no"),
+        mean_tests.select(*SERIES, "test_name", "t"),
+        rank_tests.select(*SERIES, "test_name", "rho"),
     ]
-    return reduce(lambda left, right: join_on(left, right, SERIES, "left"), parts).fillna(0, ["n_anomalies"])
+    findings = {
+        "n_periods": F.sum("n_periods"),
+        "mean_delta_pct": of_stat("mean", "delta_pct"),
+        "std_diff": of_stat("std", "delta"),
+        "n_anomalies": F.count("anomaly_no"),
+        "weekday_error_t": of_test("weekday_vs_weekend_error", "t"),
+        "rho_actual_forecast": of_test("actual_vs_forecast", "rho"),
+        "rho_error_hour": of_test("error_vs_hour", "rho"),
+        "rho_error_actual": of_test("error_vs_load_level", "rho"),
+    }
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    return stacked.groupBy(*SERIES).agg(*named(findings))
 
 
 def fundamentals_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -137,13 +153,12 @@ def wide_files_to_findings(
 
 def write_analysis(history: DataFrame, layout: Layout, out: Outputs) -> DataFrame:
     """Write every table of the analysis of a wide table, and return each series' key findings."""
-    (rank_tests, mean_tests, hours, *_), found, summary = run_together(
+    (rank_tests, mean_tests, hours), found, summary = run_together(
         out.spark,
         partial(_write_tests_and_profiles, history, layout, out),
         partial(_write_bands_and_anomalies, history, layout, out),
         partial(_write_distributions, history, layout, out),
     )
-    out.report("test_findings", significance.interpret(mean_tests, rank_tests))
     return _key_findings(hours, summary, found, mean_tests, rank_tests)
 
 
