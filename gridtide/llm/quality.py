@@ -25,10 +25,10 @@ LOG_STEP = 0.001
 class QualityRules:
     """A document needs `min_words`, at most `max_repeat_percent` of them in repeats, and a perplexity in the band.
 
-    A language's band is set on the log perplexities of its documents that pass the first two rules. On a
+    A language's band is set on the log perplexities of its distinct texts that pass the first two rules. On a
     relative scale, it reaches `spreads_below` and `spreads_above` times their spread from their median. Above it
     lie gibberish, markup and other languages, below it templates and filler. The spread is the interquartile
-    range, but at least `min_spread`, so that a flood of copies can't close the band.
+    range, but at least `min_spread`, so that a flood of near copies can't close the band.
     """
 
     min_words: int = 50
@@ -54,6 +54,7 @@ def judge_quality(
     - `kept`: not `base_failed`, and `log_perplexity` is from `band_low` to `band_high` of its `lang`
 
     By default the model is fitted on `docs`, in halves, so that no document is scored by its own counts.
+    That model and the bands count a text once per language, so no number of copies changes any verdict.
 
     Texts are read whole. A null or empty one has no words and fails. A null language is a language of its own, and
     one whose documents all fail has no band. A verdict rests on the text and language only, so copies and
@@ -82,7 +83,7 @@ def _name(fingerprint: Column | str) -> Column:
 def _verdicts(
     docs: DataFrame, rules: QualityRules, model: LanguageModel | None, broadcast_entries: int = BROADCAST_ENTRIES
 ) -> DataFrame:
-    model = model or fit_language_model(docs, halved=True)
+    model = model or fit_language_model(docs.select("lang", "text").distinct(), halved=True)
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "lang", _fingerprint(), "text")
     ddl = "doc_id long, lang string, fingerprint long, log_perplexity double, "
     ddl += ", ".join(f"{name} long" for name in COUNTS)
@@ -98,8 +99,9 @@ def _verdicts(
 
 
 def _bands(measured: DataFrame, rules: QualityRules) -> DataFrame:
-    """Each language's band, from a histogram of all its documents."""
-    histogram = measured.groupBy("language", F.round(F.log("log_perplexity") / LOG_STEP).alias("step")).count()
+    """Each language's band, from a histogram of all its distinct texts."""
+    step = F.round(F.log("log_perplexity") / LOG_STEP).alias("step")
+    histogram = measured.select("language", "fingerprint", step).distinct().groupBy("language", "step").count()
     peers = Window.partitionBy("language")
     ranked = histogram.withColumn("rank", F.sum("count").over(peers.orderBy("step")) / F.sum("count").over(peers))
     low, median, high = (F.min(F.when(F.col("rank") >= share, F.col("step"))) * LOG_STEP for share in (0.25, 0.5, 0.75))

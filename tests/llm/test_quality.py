@@ -97,6 +97,23 @@ def test_both_ends_of_each_language_are_rejected(spark):
     assert [(row["doc_id"], row["text"]) for row in records(kept)] == [row[:2] for row in good]
 
 
+@pytest.mark.parametrize("copied", ["junk", "clean"])
+def test_copies_of_one_text_in_a_third_of_the_rows_change_no_verdict(spark, copied):
+    # Made up for the test: words with random symbols between them.
+    chance = random.Random(5)
+    junk = [" ".join(f"{word} {''.join(chance.choices('#*$%&|', k=4))}" for word in prose(n).split()) for n in "abcd"]
+    texts = [*map(prose, range(60)), *junk]
+    alone = records(judge_quality(table(spark, enumerate(texts))))
+    assert [row["kept"] for row in alone] == [True] * 60 + [False] * 4
+    assert not any(row["base_failed"] for row in alone)
+
+    source = 60 if copied == "junk" else max(range(60), key=lambda at: alone[at]["log_perplexity"])
+    flooded = records(judge_quality(table(spark, enumerate(texts + [texts[source]] * 32))))
+    expected = alone + [alone[source]] * 32
+    for name in ("kept", "band_low", "band_high", "log_perplexity"):
+        assert [row[name] for row in flooded] == pytest.approx([row[name] for row in expected])
+
+
 def test_counts_on_odd_texts(spark, model):
     texts = [*ODD_TEXTS, "a\na\n \n \na\r\na", "a", "x x x x", "a b c a b c d", "#*$%&|<> @"]
     texts += ["b c a", "\n", "a\n", "a\n"]
