@@ -1,4 +1,4 @@
-"""Removing runs of sentences that the corpus already has."""
+"""Removing runs of sentences, and long passages, that the corpus already has."""
 
 from dataclasses import dataclass
 
@@ -11,11 +11,14 @@ from pyspark.sql import functions as F
 
 from gridtide.llm.cuts import CUT_COLUMNS, apply_cuts
 from gridtide.llm.frames import Columns, growing, map_slices, named_texts, unpack
-from gridtide.llm.texts import Texts, Words
+from gridtide.llm.texts import Texts, Words, opens_run, ranges, runs
+from gridtide.sources.files import materialize
 
 SENTENCE_MARKS = list(b".!?")
 CLOSING_MARKS = list(b"\"')]")
 SPAN_HASH = ("hash_high", "hash_low")
+HASHED_DDL = "doc_id long, version int, start int, end int, hash_high long, hash_low long, again boolean"
+POSITION_MASK = np.uint64((1 << 32) - 1)
 
 
 @dataclass(frozen=True)
@@ -24,14 +27,18 @@ class SpanRule:
 
     The minimum keeps short sentences such as "Yes. No. Why?" from matching by chance. The alternative catches
     long passages that have few full stops.
+
+    A repeat that starts or ends inside a sentence may hold no span. So any `passage_words` consecutive words are
+    a passage, and are matched wherever sentences end.
     """
 
     sentences: int = 3
     min_words: int = 20
     enough_words: int = 30
+    passage_words: int = 51
 
     def __post_init__(self):
-        if min(self.sentences, self.min_words, self.enough_words) < 1:
+        if min(self.sentences, self.min_words, self.enough_words, self.passage_words) < 1:
             raise ValueError(f"{self} has a value below 1")
 
     def spans(self, sentences: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -59,44 +66,109 @@ class SpanRule:
         words = texts.words()
         first, last = self.spans(_sentence_bounds(texts, words), words.bounds)
         order = np.argsort(first, kind="stable")
-        first, last = first[order], last[order]
-        view = memoryview(texts.hashes(words.starts, words.ends))
-        digests = b"".join([xxhash.xxh3_128_digest(view[a:b]) for a, b in zip(first.tolist(), last.tolist())])
-        high, low = np.frombuffer(digests, np.int64).reshape(-1, 2).T
-        owners = texts.owners(words.starts[first])
-        return {
-            "doc_id": rows["doc_id"].take(owners),
-            "version": rows["version"].take(owners),
-            "start": words.starts[first] - texts.bounds[owners],
-            "end": words.ends[last - 1] - texts.bounds[owners],
-            "hash_high": high,
-            "hash_low": low,
-            "again": pd.Index(high + owners).duplicated(),
-        }
+        return _hash_ranges(rows, texts, words, first[order], last[order])
+
+    def hash_stretches(self, rows: pa.RecordBatch) -> Columns:
+        """The same for each stretch, a run of overlapping passages that share their `seed`.
+
+        A passage's seed is the shingle in it with the least hash, so equal passages always have equal seeds.
+        """
+        texts = Texts(rows["text"])
+        words = texts.words()
+        seed_words = max(self.passage_words // 3, 1)
+        shingles, bounds = texts.shingles(words, seed_words)
+        counts = np.maximum(np.diff(words.bounds) - self.passage_words + 1, 0)
+        seeds = _least_places(shingles, self.passage_words - seed_words + 1)[ranges(bounds[:-1], counts)]
+        leaders, sizes = runs(opens_run(seeds))
+        first = ranges(words.bounds[:-1], counts)[leaders]
+        hashed = _hash_ranges(rows, texts, words, first, first + sizes + self.passage_words - 1)
+        return {**hashed, "seed": shingles[seeds[leaders]].view(np.int64)}
+
+    def hash_passages(self, rows: pa.RecordBatch) -> Columns:
+        """The same for each passage in a text's `stretches`, which are byte ranges in order."""
+        texts = Texts(rows["text"])
+        words = texts.words()
+        stretches = rows["stretches"].flatten()
+        bases = np.repeat(texts.bounds[:-1], rows["stretches"].value_lengths().to_numpy())
+        first, last = (np.searchsorted(words.starts, bases + edges.to_numpy()) for edges in stretches.flatten())
+        first = ranges(first, last - first - self.passage_words + 1)
+        return _hash_ranges(rows, texts, words, first, first + self.passage_words)
 
 
 def remove_repeated_sentences(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
-    """Every row, its `text` without the sentences of any span seen before, and the byte ranges that were `removed`.
+    """Every row, its `text` without any span or passage seen before, and the byte ranges that were `removed`.
 
-    "Before" is in a document with a smaller id, or earlier in the same one. Spans are equal if their words
+    "Before" is in a document with a smaller id, or earlier in the same one. Spans and passages are equal if their words
     are, whatever white space is between them. A sentence ends with a word that ends in `.`, `!` or `?`, perhaps
-    before a closing quote or bracket, and at every line break. Where sentences go, one gap is left of the two
-    around them: the one with more line breaks.
+    before a closing quote or bracket, and at every line break. A passage takes only its own words from the
+    sentences at its edges. Where words go, one gap is left of the two around them: the one with more line breaks.
 
     Texts are read whole. Null and empty ones stay as they are, and a text that is all repeats becomes empty.
     A row without an id takes no part and is unchanged. Rows that share an id aren't repeats of one another.
     No rows give no rows.
 
-    Only hashes are shuffled. They are computed twice rather than stored, as they outnumber the sentences.
+    Repeats are matched by hashes. Those of spans and stretches are computed twice rather than stored, as they are many.
     """
-    ddl = "doc_id long, version int, start int, end int, hash_high long, hash_low long, again boolean"
-    spans = map_slices(named_texts(docs), rule.hash_spans, ddl)
-    seen = spans.groupBy(*SPAN_HASH).agg(F.min("doc_id").alias("first_id"), F.count("*").alias("times"))
-    repeated = growing(seen.where("times > 1").drop("times"))
-    cuts = spans.join(repeated, list(SPAN_HASH)).where("again OR doc_id > first_id").select(*CUT_COLUMNS)
+    texts = named_texts(docs)
+    spans = _with_first_id(map_slices(texts, rule.hash_spans, HASHED_DDL))
+    cuts = _repeats(spans).unionByName(_repeated_passages(texts, rule))
     return unpack(apply_cuts(docs, cuts, _close_gaps), text=F.col("kept").cast("string"), removed=F.col("removed"))
 
 
+def _repeated_passages(texts: DataFrame, rule: SpanRule) -> DataFrame:
+    """Cuts that cover exactly the passages seen before, found without shuffling a hash for every word.
+
+    A stretch whose seed occurs once has no repeat, and a later copy of a stretch goes whole. Only where different
+    stretches share a seed is the first copy of each compared passage by passage.
+    """
+    stretches = map_slices(texts, rule.hash_stretches, f"{HASHED_DDL}, seed long")
+    contested = (F.min("hash_high") != F.max("hash_high")).alias("contested")
+    seeds = stretches.groupBy("seed").agg(contested, F.count("*").alias("times")).where("times > 1").drop("times")
+    shared = materialize(stretches.join(growing(seeds), "seed"))
+    shared = materialize(_with_first_id(shared, "left"))
+    firsts = shared.where("contested AND NOT again AND doc_id = coalesce(first_id, doc_id)")
+    listed = F.sort_array(F.collect_set(F.struct("start", "end"))).alias("stretches")
+    wanted = texts.join(growing(firsts.groupBy("doc_id", "version").agg(listed)), ["doc_id", "version"])
+    passages = materialize(map_slices(wanted, rule.hash_passages, HASHED_DDL))
+    return _repeats(shared).unionByName(_repeats(_with_first_id(passages)))
+
+
+def _with_first_id(hashed: DataFrame, how: str = "inner") -> DataFrame:
+    """Join in `first_id`, the least id, for each hash that occurs more than once."""
+    seen = hashed.groupBy(*SPAN_HASH).agg(F.min("doc_id").alias("first_id"), F.count("*").alias("times"))
+    return hashed.join(growing(seen.where("times > 1").drop("times")), list(SPAN_HASH), how)
+
+
+def _repeats(hashed: DataFrame) -> DataFrame:
+    return hashed.where("again OR doc_id > first_id").select(*CUT_COLUMNS)
+
+
+def _hash_ranges(rows: pa.RecordBatch, texts: Texts, words: Words, first: np.ndarray, last: np.ndarray) -> Columns:
+    """The columns of `HASHED_DDL` for ranges of words, which must be in order of `first`."""
+    view = memoryview(texts.hashes(words.starts, words.ends))
+    digests = b"".join([xxhash.xxh3_128_digest(view[a:b]) for a, b in zip(first.tolist(), last.tolist())])
+    high, low = np.frombuffer(digests, np.int64).reshape(-1, 2).T
+    owners = texts.owners(words.starts[first])
+    return {
+        "doc_id": rows["doc_id"].take(owners),
+        "version": rows["version"].take(owners),
+        "start": words.starts[first] - texts.bounds[owners],
+        "end": words.ends[last - 1] - texts.bounds[owners],
+        "hash_high": high,
+        "hash_low": low,
+        "again": pd.Index(high + owners).duplicated(),
+    }
+
+
+def _least_places(hashes: np.ndarray, width: int) -> np.ndarray:
+    """Where the least of every `width` consecutive hashes is, by their upper halves. Of equal ones, the first."""
+    best, covered = hashes & ~POSITION_MASK | np.arange(len(hashes), dtype=np.uint64), 1
+    while covered < width:
+        reach = min(covered, width - covered)
+        best, covered = np.minimum(best[:-reach], best[reach:]), covered + reach
+    return (best & POSITION_MASK).astype(np.int64)
+
+
 def _sentence_bounds(texts: Texts, words: Words) -> np.ndarray:
     """The first word of each sentence, and last the number of words."""
     closed = np.isin(texts.data[words.ends - 1], CLOSING_MARKS)

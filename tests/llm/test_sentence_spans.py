@@ -1,5 +1,6 @@
 import random
 import re
+from itertools import compress
 
 import pytest
 
@@ -9,8 +10,8 @@ from tests.llm.corpus import ODD_TEXTS, given_rows, prose, records, table, with_
 
 
 def brute_force(texts: dict, rule: SpanRule) -> dict:
-    """The words that are left when every long enough run of sentences is looked up among all earlier ones."""
-    seen, left = set(), {}
+    """The words that are left when every long enough run of sentences or words is looked up among earlier ones."""
+    seen, passages, left = set(), set(), {}
     for doc_id in sorted(texts):
         split = re.split(r"""\n|(?:(?<=[.!?])|(?<=[.!?]["')\]]))[\x20\x09-\x0D]""", texts[doc_id] or "")
         sentences = [tuple(words) for words in map(words_of, split) if words]
@@ -23,11 +24,18 @@ def brute_force(texts: dict, rule: SpanRule) -> dict:
                 if words >= rule.enough_words or (len(run) >= rule.sentences and words >= rule.min_words):
                     gone.update(range(first, last + 1) if run in seen else ())
                     seen.add(run)
-        left[doc_id] = [word for at, sentence in enumerate(sentences) if at not in gone for word in sentence]
+        whole = words_of(texts[doc_id])
+        stays = [at not in gone for at, sentence in enumerate(sentences) for _ in sentence]
+        for first in range(len(whole) - rule.passage_words + 1):
+            passage = tuple(whole[first : first + rule.passage_words])
+            if passage in passages:
+                stays[first : first + len(passage)] = [False] * len(passage)
+            passages.add(passage)
+        left[doc_id] = list(compress(whole, stays))
     return left
 
 
-@pytest.mark.parametrize("rule", [SpanRule(), SpanRule(3, 1, 50), SpanRule(2, 6, 9)])
+@pytest.mark.parametrize("rule", [SpanRule(), SpanRule(3, 1, 50), SpanRule(2, 6, 9), SpanRule(passage_words=7)])
 def test_the_same_words_are_left_as_by_looking_up_every_run(spark, rule):
     chance = random.Random(3)
     stock = [prose(seed, 1, words) for seed, words in enumerate([1, 1, 2, 4, 7, 12, 18, 33])] + ['"Why not?"', "end\n"]
@@ -39,6 +47,20 @@ def test_the_same_words_are_left_as_by_looking_up_every_run(spark, rule):
     assert all(row["text"] == texts[row["doc_id"]] for row in cleaned if not row["removed"])
 
 
+@pytest.mark.parametrize("sentence_words", [12, 28, 500])
+def test_passages_of_over_fifty_words_go_whole_from_the_middle_of_sentences(spark, sentence_words):
+    rows, expected = [], []
+    for size in range(51, 81):
+        passage, own = (" ".join(prose(seed, 10, sentence_words).split()[3 : 3 + size]) for seed in (size, f"{size}"))
+        first = f"a{size} {passage} b{size}."
+        rows += [(size, first), (size, first), (100 + size, f"c{size} {passage.replace(' ', '  ')} d{size}.")]
+        rows += [(200 + size, f"e {own} f {own} g.")]
+        expected += [(size, first), (size, first), (100 + size, f"c{size} d{size}."), (200 + size, f"e {own} f g.")]
+    too_short = [(n, f"h{n} {prose('short', 1, 50)[:-1]} i{n}.") for n in (300, 301)]
+    cleaned = records(remove_repeated_sentences(table(spark, rows + too_short)))
+    assert [(row["doc_id"], row["text"]) for row in cleaned] == sorted(expected + too_short)
+
+
 def test_the_job_on_the_supplied_documents(spark, given):
     texts = {row["doc_id"]: row["text"] for row in given_rows(given)}
     cleaned = records(jobs.sentence_span_dedup(spark, given))
