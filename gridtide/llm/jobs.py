@@ -74,12 +74,17 @@ def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_round_trip(spark: SparkSession, data_dir: str, ranks_path: str | None = None) -> DataFrame:
-    """Each document's number of tokens, with digests of its ids and of what they decode to."""
-    return bpe.encode(read_table(spark, data_dir, "documents"), bpe.load_vocabulary(ranks_path), decoded=True).select(
+    """Each document's number of tokens, with digests of its ids, of what they decode to, and of their offsets.
+
+    The offsets are in characters: the starts of all tokens, then their ends.
+    """
+    docs, vocabulary = read_table(spark, data_dir, "documents"), bpe.load_vocabulary(ranks_path)
+    return bpe.encode(docs, vocabulary, offsets=True, decoded=True).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2("decoded_bytes", 256).alias("decoded_sha256"),
+        F.sha2(F.concat_ws(",", F.concat("starts", "ends").cast("array<string>")), 256).alias("offsets_sha256"),
     )
 
 

@@ -92,11 +92,13 @@ def test_decoding_split_characters_and_unknown_ids(spark, vocabulary, expected_i
     assert [decoded[at]["text"] for at in (0, 2, 3, 4)] == ["a�", "a" + "�" * 3, "", ""]
 
 
-def test_the_job_on_the_supplied_documents(spark, given, expected_ids):
-    expected = []
+def test_the_job_on_the_supplied_documents(spark, given, vocabulary, expected_ids):
+    expected, library = [], Tokenizer.from_str(vocabulary.definition)
     for row in given_rows(given):
         ids = expected_ids(row["text"])
-        digests = (hashlib.sha256(text.encode()).hexdigest() for text in (",".join(map(str, ids)), row["text"] or ""))
+        offsets = [edge for edges in zip(*library.encode(row["text"] or "").offsets) for edge in edges]
+        digested = ",".join(map(str, ids)), row["text"] or "", ",".join(map(str, offsets))
+        digests = (hashlib.sha256(text.encode()).hexdigest() for text in digested)
         expected.append((row["doc_id"], len(ids), *digests))
     assert [tuple(row.values()) for row in records(jobs.token_round_trip(spark, given))] == sorted(expected)
 
