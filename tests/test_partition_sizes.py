@@ -19,6 +19,7 @@ PARTITION_ROWS = 700
 AREAS, PERIODS = 4, 750
 JOBS = [
     forecasting.score_any_saved_model,
+    forecasting.regime_aware_forecast,
 ]
 SORTING_STEP = r"- (?:Window|SortAggregate|SortMergeJoin|FlatMapGroupsInArrow).*\b(?:start_time|_period|actual)#"
 NEXT_SOURCE = r"(?=(?s:.*?)- ((?:Exchange|FileScan) .*))"
