@@ -14,7 +14,6 @@ from gridtide.columns import KINDS, quoted, require_columns
 from gridtide.functions import clock
 from gridtide.functions.numeric import forecast_error
 from gridtide.operators.anomalies import is_anomaly, zscore
-from gridtide.operators.joins import join_on
 from gridtide.operators.layout import Layout
 from gridtide.operators.ordering import POSITION, SLOT, in_time_order, last_rows, over_periods, over_rows
 from gridtide.operators.rolling import WEEK_ROWS, Rolling, add_rolling
@@ -112,13 +111,16 @@ def restate_features(wide: DataFrame, changes: DataFrame, layout: Layout) -> Dat
     """Features for the stored `changes`, which are periods with an `outcome`, and for the rows that can see them.
 
     `reason` is that outcome, or else `follows`. Of the rows before a series' first change, only its
-    `feature_context` is shuffled.
+    `feature_context` goes through the windows.
     """
     firsts = materialize(changes.groupBy(*layout.keys).agg(F.min("start_time").alias("_first_change")))
     affected, is_earlier = layout.attach_stored(wide, firsts), F.col("start_time") < F.col("_first_change")
     needed = feature_context(affected.where(is_earlier), layout).unionByName(affected.where(~is_earlier))
-    period = [*layout.keys, "start_time"]
-    marked = join_on(needed.drop("_first_change"), changes.select(*period, "outcome"), period, "left")
+    # Structs match null with null, and unlike a null-safe join, a join on them keeps the partitions that it is given.
+    period = F.struct(*layout.keys, "start_time")
+    periods = layout.deal(needed.drop("_first_change").withColumn("_period", period), ["_period"])
+    outcomes = layout.deal(changes.select(period.alias("_period"), "outcome"), ["_period"])
+    marked = periods.join(outcomes.hint("merge"), "_period", "left").drop("_period")
 
     def step(rows: DataFrame, partition: Sequence[str]) -> DataFrame:
         last_change = F.max(F.when(F.isnotnull("outcome"), F.col(POSITION))).over(in_time_order(rows, partition))

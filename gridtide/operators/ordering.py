@@ -23,6 +23,7 @@ LENGTH = "_length"
 SLOT = "_slot"
 _PHASE = "_phase"
 _BLOCK = "_block"
+_SHARE = "_share"
 
 WindowStep = Callable[[DataFrame, Sequence[str]], DataFrame]
 """Adds window columns to a DataFrame, given the columns that its windows must be partitioned by."""
@@ -166,12 +167,12 @@ def last_rows(df: DataFrame, layout: Layout, n: int) -> DataFrame:
 
 
 def _top_rows(df: DataFrame, layout: Layout, n: int, direction: Callable[[str], Column], name: str) -> DataFrame:
-    def top(rows: DataFrame, *partition: Column | str) -> DataFrame:
+    def top(rows: DataFrame, *partition: str) -> DataFrame:
         place = F.row_number().over(Window.partitionBy(*partition).orderBy(*map(direction, _order_columns(df))))
-        return rows.withColumn(name, place).where(F.col(name) <= n)
+        return layout.deal(rows, partition).withColumn(name, place).where(F.col(name) <= n)
 
-    shortlist = df if layout.fits_tasks else top(df, *layout.keys, salt("start_time"))
-    return top(shortlist, *layout.keys)
+    shortlist = df if layout.fits_tasks else top(df.withColumn(_SHARE, salt("start_time")), *layout.keys, _SHARE)
+    return top(shortlist, *layout.keys).drop(_SHARE)
 
 
 def chronological(df: DataFrame, layout: Layout) -> DataFrame:

@@ -8,10 +8,16 @@ would thus hold millions of rows several times over.
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 PARTITION_ROWS_SETTING = "spark.gridtide.partitionRows"
 PARTITION_ROWS = 125_000
+# An aggregate sorts its rows only once, so its partitions take this many times the usual rows.
+AGGREGATE_FACTOR = 8
+
+# Rows are counted in this many slots by a hash of their key, which shows up any very large group.
+_SLOTS = 1_024
 
 
 def deal(df: DataFrame, keys: Sequence[str], n_rows: int, partition_rows: int | None = None) -> DataFrame:
@@ -25,5 +31,27 @@ def deal(df: DataFrame, keys: Sequence[str], n_rows: int, partition_rows: int |
     return df.repartition(max(needed, df.sparkSession.sparkContext.defaultParallelism), *keys)
 
 
+def aggregate_sorted(df: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Group by `keys` for aggregates that make Spark sort its input, such as the maximum of a struct.
+
+    A file's split can hold tens of millions of rows, so a large table is dealt out before it is sorted. Groups that
+    would swamp a partition are not: they are reduced where they lie, by as many tasks as hold their rows.
+    """
+
+    def reduced(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*keys).agg(*aggregates)
+
+    slot, limit = F.pmod(F.xxhash64(*keys), _SLOTS), AGGREGATE_FACTOR * _partition_rows(df)
+    counts = dict(df.groupBy(slot).count().collect())
+    n_rows = sum(counts.values())
+    if n_rows <= limit:
+        return reduced(df)
+    crowded = [number for number, count in counts.items() if count > n_rows / _SLOTS + limit]
+    if not crowded:
+        return reduced(deal(df, keys, n_rows, limit))
+    is_crowded = slot.isin(crowded)
+    return reduced(deal(df.where(~is_crowded), keys, n_rows, limit)).unionByName(reduced(df.where(is_crowded)))
+
+
 def _partition_rows(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get(PARTITION_ROWS_SETTING, str(PARTITION_ROWS)))

@@ -1,7 +1,7 @@
 """Choosing among the publications of a period, and putting actuals beside forecasts.
 
 The latest publication has the greatest `publish_time`; one without a time beats all dated ones, and
-equal times go to the greater value. That is a maximum, so it is taken as an aggregate: repeats collapse
+equal times go to the greater value. That is a maximum, so it is taken as an aggregate: repeats can collapse
 before the shuffle, and it gives the same answer however the rows are ordered, batched or repeated.
 """
 
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from gridtide.columns import FEED, FEED_PERIOD, KINDS, PERIOD, SERIES, quoted
 from gridtide.functions.clock import settlement_columns, utc_date, utc_instant
+from gridtide.operators.partitions import aggregate_sorted
 from gridtide.operators.reshape import named
 
 # The UTC times of day that bound the publications from which the next day's forecast is taken.
@@ -113,7 +114,8 @@ def latest_versions(versions: DataFrame) -> DataFrame:
 
     The result can be fed back in with newer versions, which is how a stored wide table is kept current.
     """
-    latest = versions.groupBy(*PERIOD).agg(*(F.max(f"{kind}_version").alias(f"{kind}_version") for kind in KINDS))
+    newest = [F.max(f"{kind}_version").alias(f"{kind}_version") for kind in KINDS]
+    latest = aggregate_sorted(versions, PERIOD, *newest)
     return latest.withColumns({kind: F.col(f"{kind}_version.value_mw") for kind in KINDS})
 
 

@@ -14,6 +14,7 @@ from gridtide.functions.clock import instant
 from gridtide.operators import revisions
 from gridtide.operators.features import FEATURES, add_features, extend_features, feature_context, restate_features
 from gridtide.operators.layout import Layout
+from gridtide.operators.partitions import deal
 from gridtide.sources.files import Outputs, materialize
 from gridtide.sources.stored_table import MergedTable, StoredTable
 from gridtide.sources.tables import read_history, read_publications
@@ -56,7 +57,9 @@ def merge_into_wide(table: MergedTable, publications: DataFrame, update: str) ->
     began_at = notes["began_at"] if notes.get("update") == update else table.manifest.version
     table.upsert(revisions.as_versions(publications), notes={"update": update, "began_at": began_at})
     spans = table.spans_changed(since=began_at)
-    changes = revisions.changed_rows(table.read(spans, began_at), table.read(spans), PERIOD, KINDS)
+    n_rows = table.count_stored(spans)
+    before, after = (deal(table.read(spans, version), PERIOD, n_rows) for version in (began_at, None))
+    changes = revisions.changed_rows(before, after, PERIOD, KINDS)
     return changes.where("outcome != 'unchanged'").select(*PERIOD, "outcome", "old_actual", "old_forecast", *KINDS)
 
 
@@ -139,7 +142,7 @@ def restate_engineered_features(
     changes = materialize(merge_into_wide(wide, arrivals, cutoff.isoformat()))
     new = wide.read().select(*PERIOD, *KINDS)
     restated = materialize(restate_features(new, changes, Layout.measure(new)))
-    store(restated)
+    store(deal(restated, PERIOD, restated.count()))
     return restated.select(*PERIOD, "reason", *KINDS, *FEATURES)
 
 

@@ -175,6 +175,11 @@ class MergedTable(StoredTable):
         layered = [folder for stack in stacks if len(stack) > 1 for folder in stack]
         return settled.unionByName(self._resolved(layered)) if layered else settled
 
+    def count_stored(self, spans: Collection[str]) -> int:
+        """The rows in all layers of some spans: a cheap upper bound on what `read` gives for them."""
+        layers = self.manifest.layers()
+        return self._read([folder for span in spans for folder in layers[span]]).count()
+
     def spans_changed(self, since: int) -> set[str]:
         """The spans that have been written to after a version."""
         before = self._manifest_of(since).layers()

@@ -9,17 +9,19 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
+from gridtide.operators import revisions
 from gridtide.operators.features import add_features
 from gridtide.operators.layout import Layout
-from gridtide.plans import forecasting
+from gridtide.plans import forecasting, incremental
 from gridtide.sources.files import materialize
-from tests.support import HALF_HOUR, assert_same_rows, at, write_table
+from tests.support import HALF_HOUR, assert_same_rows, at, rows_of, write_table
 
 PARTITION_ROWS = 700
 AREAS, PERIODS = 4, 750
 JOBS = [
     forecasting.score_any_saved_model,
     forecasting.regime_aware_forecast,
+    incremental.restate_engineered_features,
 ]
 SORTING_STEP = r"- (?:Window|SortAggregate|SortMergeJoin|FlatMapGroupsInArrow).*\b(?:start_time|_period|actual)#"
 NEXT_SOURCE = r"(?=(?s:.*?)- ((?:Exchange|FileScan) .*))"
@@ -95,3 +97,17 @@ def test_a_partition_of_features_stays_small_as_the_table_grows(spark, area):
                 double(id % 97) AS actual, double(id % 89) AS forecast FROM range({n_rows})"""
         )
         assert largest_partition(add_features(wide, Layout.measure(wide, task_rows=1_000))) < 4 * PARTITION_ROWS
+
+
+def test_a_crowded_period_collapses_before_the_shuffle_while_the_others_are_dealt_out(spark, capsys):
+    publications = small_partitions(spark).sql(
+        """SELECT if(id < 20000, id div 2, NULL) AS area_id, 'demand' AS series, double(id) AS value_mw,
+            'actual' AS kind, timestamp_seconds(0) AS start_time, timestamp_seconds(id) AS publish_time
+        FROM range(40000)"""
+    )
+    wide = revisions.align(materialize(publications))
+    wide.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("REPARTITION_BY_NUM") == 1
+    assert re.search(r"ENSURE_REQUIREMENTS.*\n.*partial_max", plan)
+    assert rows_of(wide, "area_id", "actual") == [(None, 39_999), *((area, 2 * area + 1) for area in range(10_000))]
