@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from gridtide.operators import revisions
 from gridtide.operators.features import add_features
 from gridtide.operators.layout import Layout
-from gridtide.plans import forecasting, incremental
+from gridtide.plans import features, forecasting, incremental
 from gridtide.sources.files import materialize
 from tests.support import HALF_HOUR, assert_same_rows, at, rows_of, write_table
 
@@ -22,6 +22,7 @@ JOBS = [
     forecasting.score_any_saved_model,
     forecasting.regime_aware_forecast,
     incremental.restate_engineered_features,
+    features.engineer_features,
 ]
 SORTING_STEP = r"- (?:Window|SortAggregate|SortMergeJoin|FlatMapGroupsInArrow).*\b(?:start_time|_period|actual)#"
 NEXT_SOURCE = r"(?=(?s:.*?)- ((?:Exchange|FileScan) .*))"
