@@ -24,6 +24,7 @@ JOBS = [
     incremental.restate_engineered_features,
     features.engineer_features,
     screening.collinearity_table,
+    screening.ols_coefficients,
 ]
 SORTING_STEP = r"- (?:Window|SortAggregate|SortMergeJoin|FlatMapGroupsInArrow).*\b(?:start_time|_period|actual)#"
 NEXT_SOURCE = r"(?=(?s:.*?)- ((?:Exchange|FileScan) .*))"
