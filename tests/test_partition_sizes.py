@@ -25,6 +25,7 @@ JOBS = [
     features.engineer_features,
     screening.collinearity_table,
     screening.ols_coefficients,
+    forecasting.revisions_to_predictions,
 ]
 SORTING_STEP = r"- (?:Window|SortAggregate|SortMergeJoin|FlatMapGroupsInArrow).*\b(?:start_time|_period|actual)#"
 NEXT_SOURCE = r"(?=(?s:.*?)- ((?:Exchange|FileScan) .*))"
