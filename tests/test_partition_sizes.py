@@ -26,6 +26,7 @@ JOBS = [
     screening.collinearity_table,
     screening.ols_coefficients,
     forecasting.revisions_to_predictions,
+    forecasting.train_and_score,
 ]
 SORTING_STEP = r"- (?:Window|SortAggregate|SortMergeJoin|FlatMapGroupsInArrow).*\b(?:start_time|_period|actual)#"
 NEXT_SOURCE = r"(?=(?s:.*?)- ((?:Exchange|FileScan) .*))"
