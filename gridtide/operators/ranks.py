@@ -78,7 +78,7 @@ def spearman(df: DataFrame, layout: Layout, pairs: Pairs, few_valued: Sequence[s
             order = Window.partitionBy(*layout.keys).orderBy(column)
             ranks[column] = (F.rank().over(order) + F.count("*").over(order)) / 2.0
             sums |= {column: F.sum(column), f"_lowest_{column}": F.min(column)}
-        ranked = rows.select(*layout.keys, *counted, *named(ranks))
+        ranked = layout.deal(rows).select(*layout.keys, *counted, *named(ranks))
         cells = ranked.groupBy(*layout.keys, *counted).agg(F.count("*").alias("weight"), *named(sums))
         cells = cells.withColumns({column: _rank_by_weight(layout.keys, column) for column in counted})
         rhos = {

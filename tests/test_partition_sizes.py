@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from gridtide.operators import revisions
 from gridtide.operators.features import add_features
 from gridtide.operators.layout import Layout
-from gridtide.plans import features, forecasting, incremental, screening
+from gridtide.plans import analysis, features, forecasting, incremental, screening
 from gridtide.sources.files import materialize
 from tests.support import HALF_HOUR, assert_same_rows, at, rows_of, write_table
 
@@ -27,6 +27,7 @@ JOBS = [
     screening.ols_coefficients,
     forecasting.revisions_to_predictions,
     forecasting.train_and_score,
+    analysis.wide_files_to_findings,
 ]
 SORTING_STEP = r"- (?:Window|SortAggregate|SortMergeJoin|FlatMapGroupsInArrow).*\b(?:start_time|_period|actual)#"
 NEXT_SOURCE = r"(?=(?s:.*?)- ((?:Exchange|FileScan) .*))"
