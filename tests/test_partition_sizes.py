@@ -28,6 +28,7 @@ JOBS = [
     forecasting.revisions_to_predictions,
     forecasting.train_and_score,
     analysis.wide_files_to_findings,
+    screening.forward_selection,
 ]
 SORTING_STEP = r"- (?:Window|SortAggregate|SortMergeJoin|FlatMapGroupsInArrow).*\b(?:start_time|_period|actual)#"
 NEXT_SOURCE = r"(?=(?s:.*?)- ((?:Exchange|FileScan) .*))"
