@@ -29,6 +29,7 @@ JOBS = [
     forecasting.train_and_score,
     analysis.wide_files_to_findings,
     screening.forward_selection,
+    screening.screen_each_feature,
 ]
 SORTING_STEP = r"- (?:Window|SortAggregate|SortMergeJoin|FlatMapGroupsInArrow).*\b(?:start_time|_period|actual)#"
 NEXT_SOURCE = r"(?=(?s:.*?)- ((?:Exchange|FileScan) .*))"
