@@ -30,6 +30,7 @@ JOBS = [
     analysis.wide_files_to_findings,
     screening.forward_selection,
     screening.screen_each_feature,
+    screening.selected_features_forecast,
 ]
 SORTING_STEP = r"- (?:Window|SortAggregate|SortMergeJoin|FlatMapGroupsInArrow).*\b(?:start_time|_period|actual)#"
 NEXT_SOURCE = r"(?=(?s:.*?)- ((?:Exchange|FileScan) .*))"
