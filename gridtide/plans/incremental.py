@@ -65,14 +65,14 @@ def merge_into_wide(table: MergedTable, publications: DataFrame, update: str) ->
 
 def append_features(table: StoredTable, arrivals: DataFrame) -> None:
     """Append the periods that a feature table doesn't have yet, leaving its stored files as they are."""
-    layout = Layout.measure(arrivals)
     if not table.exists():
-        table.append(add_features(arrivals, layout))
+        table.append(add_features(arrivals, Layout.measure(arrivals)))
         return
     (earliest,) = arrivals.agg(F.unix_micros(F.min("start_time"))).first()
     overlap = table.read().where(F.col("start_time") >= F.timestamp_micros(F.lit(earliest).cast("long")))
     unseen = arrivals.join(overlap, list(PERIOD), "left_anti")
-    table.append(extend_features(_current_context(table, arrivals.columns), unseen, layout))
+    context = _current_context(table, arrivals.columns)
+    table.append(extend_features(context, unseen, Layout.measure(context.unionByName(arrivals))))
 
 
 def _current_context(table: StoredTable, columns: list[str]) -> DataFrame:

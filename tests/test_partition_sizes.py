@@ -14,6 +14,8 @@ from gridtide.operators.features import add_features
 from gridtide.operators.layout import Layout
 from gridtide.plans import analysis, features, forecasting, incremental, screening
 from gridtide.sources.files import materialize
+from gridtide.sources.stored_table import StoredTable
+from gridtide.sources.tables import read_history
 from tests.support import HALF_HOUR, assert_same_rows, at, rows_of, write_table
 
 PARTITION_ROWS = 700
@@ -31,6 +33,7 @@ JOBS = [
     screening.forward_selection,
     screening.screen_each_feature,
     screening.selected_features_forecast,
+    incremental.append_engineered_features,
 ]
 SORTING_STEP = r"- (?:Window|SortAggregate|SortMergeJoin|FlatMapGroupsInArrow).*\b(?:start_time|_period|actual)#"
 NEXT_SOURCE = r"(?=(?s:.*?)- ((?:Exchange|FileScan) .*))"
@@ -120,3 +123,14 @@ def test_a_crowded_period_collapses_before_the_shuffle_while_the_others_are_deal
     assert plan.count("REPARTITION_BY_NUM") == 1
     assert re.search(r"ENSURE_REQUIREMENTS.*\n.*partial_max", plan)
     assert rows_of(wide, "area_id", "actual") == [(None, 39_999), *((area, 2 * area + 1) for area in range(10_000))]
+
+
+def test_a_small_append_is_dealt_out_by_the_size_of_its_context(spark, tables, tmp_path):
+    session = small_partitions(spark)
+    history, table = read_history(session, tables), StoredTable(session, str(tmp_path))
+    is_last = F.col("start_time") == F.lit(at("2025-10-24") + (PERIODS - 1) * HALF_HOUR)
+    incremental.append_features(table, history.where(~is_last))
+    incremental.append_features(table, history.where(is_last))
+    appended = table.read_appends(after=1)
+    assert appended.count() == 2 * AREAS
+    assert appended.select(F.input_file_name()).distinct().count() > 1
