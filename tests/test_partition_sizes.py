@@ -35,6 +35,7 @@ JOBS = [
     screening.selected_features_forecast,
     incremental.append_engineered_features,
     forecasting.design_matrix,
+    forecasting.model_scorecard,
 ]
 SORTING_STEP = r"- (?:Window|SortAggregate|SortMergeJoin|FlatMapGroupsInArrow).*\b(?:start_time|_period|actual)#"
 NEXT_SOURCE = r"(?=(?s:.*?)- ((?:Exchange|FileScan) .*))"
