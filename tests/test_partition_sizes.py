@@ -36,6 +36,7 @@ JOBS = [
     incremental.append_engineered_features,
     forecasting.design_matrix,
     forecasting.model_scorecard,
+    forecasting.pooled_linear_forecast,
 ]
 SORTING_STEP = r"- (?:Window|SortAggregate|SortMergeJoin|FlatMapGroupsInArrow).*\b(?:start_time|_period|actual)#"
 NEXT_SOURCE = r"(?=(?s:.*?)- ((?:Exchange|FileScan) .*))"
