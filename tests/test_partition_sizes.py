@@ -37,6 +37,7 @@ JOBS = [
     forecasting.design_matrix,
     forecasting.model_scorecard,
     forecasting.pooled_linear_forecast,
+    forecasting.ridge_forecast,
 ]
 SORTING_STEP = r"- (?:Window|SortAggregate|SortMergeJoin|FlatMapGroupsInArrow).*\b(?:start_time|_period|actual)#"
 NEXT_SOURCE = r"(?=(?s:.*?)- ((?:Exchange|FileScan) .*))"
