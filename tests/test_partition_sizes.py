@@ -38,6 +38,7 @@ JOBS = [
     forecasting.model_scorecard,
     forecasting.pooled_linear_forecast,
     forecasting.ridge_forecast,
+    forecasting.validation_tail,
 ]
 SORTING_STEP = r"- (?:Window|SortAggregate|SortMergeJoin|FlatMapGroupsInArrow).*\b(?:start_time|_period|actual)#"
 NEXT_SOURCE = r"(?=(?s:.*?)- ((?:Exchange|FileScan) .*))"
