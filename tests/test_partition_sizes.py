@@ -39,6 +39,7 @@ JOBS = [
     forecasting.pooled_linear_forecast,
     forecasting.ridge_forecast,
     forecasting.validation_tail,
+    forecasting.walk_forward_backtest,
 ]
 SORTING_STEP = r"- (?:Window|SortAggregate|SortMergeJoin|FlatMapGroupsInArrow).*\b(?:start_time|_period|actual)#"
 NEXT_SOURCE = r"(?=(?s:.*?)- ((?:Exchange|FileScan) .*))"
