@@ -20,6 +20,8 @@ from tests.support import HALF_HOUR, assert_same_rows, at, rows_of, write_table
 
 PARTITION_ROWS = 700
 AREAS, PERIODS = 4, 750
+# Early enough for a week of training rows before November, and late enough for periods after the append cutoff.
+FIRST_START = at("2025-10-20")
 JOBS = [
     forecasting.score_any_saved_model,
     forecasting.regime_aware_forecast,
@@ -67,7 +69,7 @@ def tables(tmp_path_factory) -> str:
     for area in range(AREAS):
         for series in ("demand", "supply"):
             for i, (forecast, error) in enumerate(rng.normal([1000, 0], [100, 10], (PERIODS, 2))):
-                start, actual = at("2025-10-24") + i * HALF_HOUR, forecast + error
+                start, actual = FIRST_START + i * HALF_HOUR, forecast + error
                 history.append((area, series, start, actual, forecast))
                 publications += [
                     (area, series, "forecast", early, start, forecast, early),
@@ -135,7 +137,7 @@ def test_a_crowded_period_collapses_before_the_shuffle_while_the_others_are_deal
 def test_a_small_append_is_dealt_out_by_the_size_of_its_context(spark, tables, tmp_path):
     session = small_partitions(spark)
     history, table = read_history(session, tables), StoredTable(session, str(tmp_path))
-    is_last = F.col("start_time") == F.lit(at("2025-10-24") + (PERIODS - 1) * HALF_HOUR)
+    is_last = F.col("start_time") == F.lit(FIRST_START + (PERIODS - 1) * HALF_HOUR)
     incremental.append_features(table, history.where(~is_last))
     incremental.append_features(table, history.where(is_last))
     appended = table.read_appends(after=1)
