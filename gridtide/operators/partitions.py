@@ -15,6 +15,8 @@ PARTITION_ROWS_SETTING = "spark.gridtide.partitionRows"
 PARTITION_ROWS = 125_000
 # An aggregate sorts its rows only once, so its partitions take this many times the usual rows.
 AGGREGATE_FACTOR = 8
+# A scan holds its rows once too, to hand them to a shuffle.
+SPLIT_FACTOR = 8
 
 # Rows are counted in this many slots by a hash of their key, which shows up any very large group.
 _SLOTS = 1_024
@@ -53,5 +55,10 @@ def aggregate_sorted(df: DataFrame, keys: Sequence[str], *aggregates: Column) ->
     return reduced(deal(df.where(~is_crowded), keys, n_rows, limit)).unionByName(reduced(df.where(is_crowded)))
 
 
+def split_rows(df: DataFrame) -> int:
+    """The rows that one task should read from files."""
+    return SPLIT_FACTOR * _partition_rows(df)
+
+
 def _partition_rows(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get(PARTITION_ROWS_SETTING, str(PARTITION_ROWS)))

@@ -1,12 +1,15 @@
 """Parquet and CSV files, and the folder that a job writes to."""
 
 import logging
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from gridtide.columns import quoted
-from gridtide.session import fresh_folder
+from gridtide.operators.partitions import split_rows
+from gridtide.session import fresh_folder, session_with
 from gridtide.sources.filesystem import discard_at_exit, exists, list_names
 
 log = logging.getLogger(__name__)
@@ -31,10 +34,31 @@ def read_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFram
     return spark.read.options(**CSV_DIALECT, multiLine=multiline, enforceSchema=False).csv(path)
 
 
+def read_parquet(spark: SparkSession, *paths: str, schema: StructType | None = None) -> DataFrame:
+    """Read Parquet in more splits the more rows it has. A row group is never divided.
+
+    Spark cuts files by their bytes, and periods compress so well that a split can hold tens of millions. A task
+    that feeds a shuffle of many partitions keeps its whole split in memory.
+    """
+
+    def scan(session: SparkSession) -> DataFrame:
+        return (session.read if schema is None else session.read.schema(schema)).parquet(*paths)
+
+    table = scan(spark)
+    limit, cores = split_rows(table), spark.sparkContext.defaultParallelism
+    # Every core gets a split anyway, so a table that is small even at a byte a row isn't worth counting.
+    n_bytes = table._jdf.queryExecution().analyzed().stats().sizeInBytes()
+    if n_bytes <= limit * cores or (n_splits := math.ceil(table.count() / limit)) <= cores:
+        return table
+    # A scan takes its splits from the session that opened it, and a union belongs to the session of its left side.
+    splits = {"spark.sql.files.minPartitionNum": str(n_splits), "spark.sql.files.openCostInBytes": "0"}
+    return table.limit(0).union(scan(session_with(spark, splits)))
+
+
 def read_parquet_or_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read `<name>.parquet`, or else the `<name>.csv` beside it."""
     if exists(spark, path):
-        return spark.read.parquet(path)
+        return read_parquet(spark, path)
     sibling = f"{path.removesuffix('.parquet')}.csv"
     if exists(spark, sibling):
         return read_csv(spark, sibling)
@@ -52,7 +76,14 @@ def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     if partition_by and not any("=" in name for name in list_names(df.sparkSession, path)):
         # Without rows there are no partitions, and so no file to tell later readers the schema.
         df.limit(0).write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path).select(*quoted(df.columns))
+    return _read_back(df, path).select(*quoted(df.columns))
+
+
+def _read_back(df: DataFrame, path: str) -> DataFrame:
+    """The stored copy of `df`. If it is a table of periods, its splits follow its rows."""
+    if "start_time" in df.columns:
+        return read_parquet(df.sparkSession, path, schema=df.schema)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def write_csv(df: DataFrame, path: str) -> None:
@@ -75,7 +106,7 @@ def materialize(df: DataFrame, options: Mapping[str, str] | None = None) -> Data
     folder = fresh_folder(df.sparkSession, "stage")
     df.write.options(**(options or {})).parquet(folder)
     discard_at_exit(df.sparkSession, folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+    return _read_back(df, folder)
 
 
 class Outputs:
