@@ -20,6 +20,7 @@ from pyspark.sql.types import DateType, StructType
 
 from gridtide.columns import quoted
 from gridtide.functions.clock import utc_date
+from gridtide.sources.files import read_parquet
 from gridtide.sources.filesystem import discard, list_names, publish_text, read_text, total_bytes
 
 GRAINS = ("day", "week", "month")
@@ -113,7 +114,7 @@ class StoredTable:
         schema = StructType.fromJson(self.manifest.schema)
         if not folders:
             return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
-        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{name}" for name in folders))
+        return read_parquet(self.spark, *(f"{self.path}/{name}" for name in folders), schema=schema)
 
     def _write(self, rows: DataFrame, folder: str) -> list[str]:
         rows.write.parquet(f"{self.path}/{folder}")

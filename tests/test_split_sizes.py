@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import DataFrame
 
 from gridtide.sources.files import materialize, write_parquet
-from gridtide.sources.tables import read_history, table_path
+from gridtide.sources.stored_table import StoredTable
+from gridtide.sources.tables import read_history, read_publications, table_path
 from tests.support import assert_same_rows
 from tests.test_partition_sizes import PARTITION_ROWS, largest_partition, small_partitions
 
@@ -57,3 +58,17 @@ def test_small_splits_keep_the_callers_session_settings_and_filters(session, tmp
     assert history.sparkSession is session and session.conf.getAll == settings
     assert "Batched: false" in plan and ", 1), ENSURE_REQUIREMENTS" in plan
     assert "EqualTo(area_id,3)" in plan and "forecast" not in plan and "Union" not in plan
+
+
+def test_a_stored_table_is_read_in_small_splits(session, tmp_path):
+    wide, table = periods(session), StoredTable(session, str(tmp_path))
+    table.append(wide)
+    table.append(wide)
+    assert_read_whole_in_small_splits(table.read(), wide.union(wide))
+
+
+def test_publications_are_read_in_small_splits(session, tmp_path):
+    times = [f"start_time AS {name}" for name in ("publish_time", "start_time", "fetched_at")]
+    publications = periods(session).selectExpr("area_id", "series", "'actual' AS kind", "actual AS value_mw", *times)
+    publications.write.parquet(table_path(tmp_path, "publications"))
+    assert_read_whole_in_small_splits(read_publications(session, str(tmp_path)), publications)
