@@ -6,7 +6,7 @@ a check of size, and operators cut the series that fail it into pieces.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import compress
 
 from pyspark.sql import Column, DataFrame
@@ -86,6 +86,10 @@ class Layout:
         """Whether every series is short enough for one task."""
         return self.n_long == 0
 
+    def led_by(self, key: str) -> "Layout":
+        """The same layout, whose windows sort by `key` first. A write in folders by it then needn't sort again."""
+        return replace(self, keys=tuple(sorted(self.keys, key=lambda name: name != key)))
+
     def deal(self, df: DataFrame, by: Sequence[str] | None = None) -> DataFrame:
         """Shuffle by the keys, or `by` other columns, into more partitions the more rows the table has."""
         by = by or self.keys

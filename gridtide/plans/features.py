@@ -16,7 +16,8 @@ def engineer_features(
 
     `series` names the rows of a table that has no such column.
     """
-    engineered = features.add_features(*measured_history(spark, data_dir, keep_extras=True, series=series))
+    history, layout = measured_history(spark, data_dir, keep_extras=True, series=series)
+    engineered = features.add_features(history, layout.led_by("series"))
     return Outputs(spark, out_dir).table("engineered", engineered, ["series"])
 
 
