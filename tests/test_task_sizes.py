@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
-from gridtide.plans import features
+from gridtide.plans import features, screening
 from gridtide.sources.tables import table_path
 from tests.test_partition_sizes import small_partitions
 
@@ -66,3 +66,15 @@ def test_a_write_by_series_needs_no_sort_of_its_own(run, job, name):
     table = run(job)[f"{name}.parquet"]
     sorts = [len(re.findall(r"- Sort \[", plan_of(df))) for df in (table, table.sortWithinPartitions("series"))]
     assert 0 < sorts[0] == sorts[1]
+
+
+FITS = [
+    screening.collinearity_table,
+]
+
+
+@pytest.mark.parametrize("job", FITS)
+def test_moments_are_merged_in_partitions_sized_by_the_table(run, job):
+    plans = "\n".join(map(plan_of, run(job).values()))
+    shuffles = re.findall(r"- (Exchange .*)\n.*MapInArrow summarise", plans)
+    assert shuffles and [shuffle for shuffle in shuffles if "REPARTITION_BY_NUM" not in shuffle] == []
