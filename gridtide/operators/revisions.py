@@ -114,8 +114,9 @@ def latest_versions(versions: DataFrame) -> DataFrame:
 
     The result can be fed back in with newer versions, which is how a stored wide table is kept current.
     """
-    newest = [F.max(f"{kind}_version").alias(f"{kind}_version") for kind in KINDS]
-    latest = aggregate_sorted(versions, PERIOD, *newest)
+    newest = {f"{kind}_version": F.max(f"{kind}_version") for kind in KINDS}
+    # With the series first, a write in folders by series needn't sort again.
+    latest = aggregate_sorted(versions, ["series", "area_id", "start_time"], *named(newest)).select(*PERIOD, *newest)
     return latest.withColumns({kind: F.col(f"{kind}_version.value_mw") for kind in KINDS})
 
 

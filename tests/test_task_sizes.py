@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
-from gridtide.plans import features, screening
+from gridtide.plans import features, forecasting, screening
 from gridtide.sources.tables import table_path
 from tests.test_partition_sizes import small_partitions
 
@@ -58,6 +58,8 @@ def run(spark, tables):
 
 WRITES_BY_SERIES = [
     (features.engineer_features, "engineered"),
+    (forecasting.revisions_to_predictions, "wide"),
+    (forecasting.revisions_to_predictions, "engineered"),
 ]
 
 
