@@ -26,7 +26,7 @@ def load(session, n_rows: int, length: int) -> DataFrame:
 
 @pytest.fixture(scope="module")
 def tables(spark, tmp_path_factory) -> str:
-    folder, wide = tmp_path_factory.mktemp("tables"), load(spark, 6_000, 750)
+    folder, wide = tmp_path_factory.mktemp("tables"), load(spark, 30_000, 750)
     wide.write.parquet(table_path(folder, "load_history"))
     wide.unpivot(["area_id", "series", "start_time"], ["actual", "forecast"], "kind", "value_mw").selectExpr(
         "*", "timestamp_seconds(0) AS publish_time", "timestamp_seconds(0) AS fetched_at"
@@ -73,6 +73,8 @@ def test_a_write_by_series_needs_no_sort_of_its_own(run, job, name):
 FITS = [
     screening.collinearity_table,
     screening.ols_coefficients,
+    forecasting.train_and_score,
+    forecasting.revisions_to_predictions,
 ]
 
 
