@@ -4,10 +4,16 @@ import re
 
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import functions as F
 
+from gridtide.columns import SERIES
+from gridtide.operators import joins
+from gridtide.operators.layout import Layout
 from gridtide.plans import features, forecasting, screening
 from gridtide.sources.tables import table_path
-from tests.test_partition_sizes import small_partitions
+from tests.support import assert_same_rows
+from tests.test_partition_sizes import largest_partition, small_partitions
+from tests.test_split_sizes import SPLIT_ROWS
 
 
 def plan_of(df: DataFrame) -> str:
@@ -36,7 +42,7 @@ def tables(spark, tmp_path_factory) -> str:
 
 @pytest.fixture(scope="module")
 def run(spark, tables):
-    """Runs a job once in small partitions, and gives its written tables and `result`."""
+    """Runs a job once in small partitions and without broadcasts, and gives its written tables and `result`."""
     runs, write = {}, DataFrameWriter.parquet
 
     def written_by(job) -> dict[str, DataFrame]:
@@ -49,6 +55,7 @@ def run(spark, tables):
         if job not in runs:
             with pytest.MonkeyPatch.context() as patch:
                 patch.setattr(DataFrameWriter, "parquet", note)
+                patch.setattr(joins, "BROADCAST_ROWS", 0)
                 written["result"] = job(small_partitions(spark), tables)
             runs[job] = written
         return runs[job]
@@ -75,6 +82,7 @@ FITS = [
     screening.ols_coefficients,
     forecasting.train_and_score,
     forecasting.revisions_to_predictions,
+    screening.selected_features_forecast,
 ]
 
 
@@ -83,3 +91,42 @@ def test_moments_are_merged_in_partitions_sized_by_the_table(run, job):
     plans = "\n".join(map(plan_of, run(job).values()))
     shuffles = re.findall(r"- (Exchange .*)\n.*MapInArrow summarise", plans)
     assert shuffles and [shuffle for shuffle in shuffles if "REPARTITION_BY_NUM" not in shuffle] == []
+
+
+JOINS = [
+    forecasting.revisions_to_predictions,
+    forecasting.train_and_score,
+    screening.selected_features_forecast,
+]
+
+
+def assert_periods_are_shuffled_by_their_count(*tables: DataFrame) -> None:
+    plans = "\n".join(df._sc._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted") for df in tables)
+    shuffles = re.findall(r"\) Exchange\nInput .*\bactual#.*\nArguments: (.*)", plans)
+    assert "ShuffledHashJoin" in plans
+    assert shuffles and [shuffle for shuffle in shuffles if "REPARTITION_BY_NUM" not in shuffle] == []
+
+
+@pytest.mark.parametrize("job", JOINS)
+def test_periods_are_joined_in_partitions_sized_by_their_count(run, job):
+    assert_periods_are_shuffled_by_their_count(*run(job).values())
+
+
+@pytest.mark.parametrize("task_rows", [1_000, 60], ids=["short_series", "one_long_series"])
+def test_a_joined_partition_stays_small_as_the_table_grows(spark, task_rows):
+    for n_rows in (3 * SPLIT_ROWS, 24 * SPLIT_ROWS):
+        session = small_partitions(spark)
+        wide = load(session, n_rows, 50).union(load(session, 50, 50))
+        joined = Layout.measure(wide, task_rows=task_rows).attach(wide, wide.groupBy(*SERIES).count())
+        assert largest_partition(joined) < 2 * SPLIT_ROWS
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_large_join_keeps_null_repeated_and_unmatched_keys(spark, how):
+    wide = load(small_partitions(spark), 1_000, 50).withColumn("area_id", F.nullifzero("area_id"))
+    table = wide.where("area_id IS DISTINCT FROM 3").select(F.col("area_id").cast("int"), "series").distinct()
+    table = table.withColumn("copy", F.explode(F.lit([1, 2])))
+    joined = joins.hash_join(wide, table, SERIES, how, 3 * SPLIT_ROWS)
+    expected = joins.join_on(wide, table, SERIES, how)
+    assert joined.dtypes == expected.dtypes
+    assert_same_rows(joined, expected)
