@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from gridtide.columns import KINDS
 from gridtide.functions.clock import HALF_HOUR, grid_phase, interval_index
-from gridtide.operators.joins import join_on, salt
+from gridtide.operators.joins import hash_join, salt
 from gridtide.operators.layout import BUCKET, Layout
 from gridtide.sources.files import materialize
 
@@ -57,7 +57,7 @@ def number_long(df: DataFrame, layout: Layout, ties: Sequence[str] = KINDS) -> D
     """`number_rows` for series of any length: within time buckets, joined up by a running total of their counts."""
     cell = [*layout.keys, BUCKET]
     bucketed = layout.with_buckets(df)
-    placed = join_on(bucketed, _bucket_offsets(bucketed, layout.keys).drop("_rows").hint("shuffle_hash"), cell)
+    placed = hash_join(bucketed, _bucket_offsets(bucketed, layout.keys).drop("_rows"), cell, n_rows=layout.n_rows)
     within_bucket = F.row_number().over(in_time_order(df, cell, ties)) - 1
     return layout.deal(placed, cell).withColumn(POSITION, F.col(POSITION) + within_bucket).drop(BUCKET)
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from gridtide.columns import SERIES
 from gridtide.operators import joins
+from gridtide.operators.anomalies import add_bands
 from gridtide.operators.layout import Layout
 from gridtide.plans import features, forecasting, screening
 from gridtide.sources.tables import table_path
@@ -140,3 +141,10 @@ def test_a_large_join_keeps_null_repeated_and_unmatched_keys(spark, how):
     expected = joins.join_on(wide, table, SERIES, how)
     assert joined.dtypes == expected.dtypes
     assert_same_rows(joined, expected)
+
+
+def test_long_series_are_numbered_in_partitions_sized_by_their_count(spark):
+    wide = load(small_partitions(spark), 12_000, 3_000)
+    bands = add_bands(wide, Layout.measure(wide, task_rows=1_000))
+    assert_periods_are_shuffled_by_their_count(bands)
+    assert_same_rows(bands, add_bands(wide, Layout.measure(wide)))
