@@ -14,6 +14,7 @@ from gridtide.operators.joins import join_on
 from gridtide.operators.layout import Layout
 from gridtide.operators.ordering import first_rows
 from gridtide.operators.reshape import named
+from gridtide.operators.sharing import Parts, arranged_once, over_parts
 from gridtide.plans.inputs import measured_history
 from gridtide.session import run_together
 from gridtide.sources.files import Outputs, materialize
@@ -42,16 +43,16 @@ def _write_rank_tests(tests: DataFrame, out: Outputs) -> DataFrame:
     return stored
 
 
-def _write_bands_and_anomalies(history: DataFrame, layout: Layout, out: Outputs) -> DataFrame:
-    bands = out.table("rolling", anomalies.add_bands(history, layout))
+def _write_bands_and_anomalies(parts: Parts, layout: Layout, out: Outputs) -> DataFrame:
+    bands = out.table("rolling", over_parts(parts, anomalies.add_bands))
     found = out.table("anomalies", anomalies.number_anomalies(anomalies.outside_band(bands), layout))
     out.report("first_anomalies", found.where(F.col("anomaly_no") <= PREVIEW_ANOMALIES).orderBy(*PERIOD))
     return found
 
 
-def _write_distributions(history: DataFrame, layout: Layout, out: Outputs) -> DataFrame:
+def _write_distributions(parts: Parts, out: Outputs) -> DataFrame:
     """Write the summary and the monthly percentiles from one pass, and return the former."""
-    described = materialize(profiles.distributions(history, layout))
+    described = materialize(over_parts(parts, profiles.distributions))
     return run_together(
         out.spark,
         partial(_write_summary, profiles.summaries_of(described), out),
@@ -59,9 +60,9 @@ def _write_distributions(history: DataFrame, layout: Layout, out: Outputs) -> Da
     )[0]
 
 
-def _write_means(history: DataFrame, out: Outputs) -> list[DataFrame]:
+def _write_means(parts: Parts, out: Outputs) -> list[DataFrame]:
     """Write and return the mean tests and every cycle's profile, which share one scan."""
-    points = materialize(profiles.all_profiles(history))
+    points = materialize(over_parts(parts, lambda rows, _: profiles.all_profiles(rows)))
     return run_together(
         out.spark,
         lambda: _write_mean_tests(significance.compare_profile_means(points), out),
@@ -69,12 +70,12 @@ def _write_means(history: DataFrame, out: Outputs) -> list[DataFrame]:
     )
 
 
-def _write_tests_and_profiles(history: DataFrame, layout: Layout, out: Outputs) -> list[DataFrame]:
+def _write_tests_and_profiles(parts: Parts, out: Outputs) -> list[DataFrame]:
     """Write all tests and profiles, and return the rank tests, the mean tests and the hourly profile."""
     correlations, (mean_tests, hours, *_) = run_together(
         out.spark,
-        lambda: materialize(significance.rank_correlations(history, layout)),
-        partial(_write_means, history, out),
+        lambda: materialize(over_parts(parts, significance.rank_correlations)),
+        partial(_write_means, parts, out),
     )
     rank_tests = _write_rank_tests(significance.rank_tests_of(correlations, hours), out)
     out.report("test_findings", significance.interpret(mean_tests, rank_tests))
@@ -135,11 +136,12 @@ def wide_files_to_findings(
         write_wide_files(read_history(spark, data_dir), files_dir, series)
     history = read_wide_files(spark, files_dir, series)
     layout = Layout.measure(history)
-    engineered, findings = run_together(
-        spark,
-        partial(out.table, "engineered", add_features(history, layout), ["series"]),
-        partial(write_analysis, history, layout, out),
-    )
+    with arranged_once(history, layout) as parts:
+        engineered, findings = run_together(
+            spark,
+            partial(out.table, "engineered", over_parts(parts, add_features), ["series"]),
+            partial(write_analysis, history, layout, out, parts),
+        )
     complete = all_present([*KINDS, *FEATURES])
     extents = engineered.groupBy(*SERIES).agg(
         F.count("*").alias("n_periods"),
@@ -151,13 +153,17 @@ def wide_files_to_findings(
     return join_on(extents, findings.select(*SERIES, "mean_delta_pct", "n_anomalies", "rho_actual_forecast"), SERIES)
 
 
-def write_analysis(history: DataFrame, layout: Layout, out: Outputs) -> DataFrame:
-    """Write every table of the analysis of a wide table, and return each series' key findings."""
+def write_analysis(history: DataFrame, layout: Layout, out: Outputs, parts: Parts = ()) -> DataFrame:
+    """Write every table of the analysis of a wide table, and return each series' key findings.
+
+    If the table has been `arranged_once`, its `parts` are read instead.
+    """
+    parts = parts or [(history, layout)]
     (rank_tests, mean_tests, hours), found, summary = run_together(
         out.spark,
-        partial(_write_tests_and_profiles, history, layout, out),
-        partial(_write_bands_and_anomalies, history, layout, out),
-        partial(_write_distributions, history, layout, out),
+        partial(_write_tests_and_profiles, parts, out),
+        partial(_write_bands_and_anomalies, parts, layout, out),
+        partial(_write_distributions, parts, out),
     )
     return _key_findings(hours, summary, found, mean_tests, rank_tests)
 
