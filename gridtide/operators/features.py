@@ -6,6 +6,7 @@ measurements uses only those at least a day old.
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -108,19 +109,28 @@ def extend_features(context: DataFrame, new: DataFrame, layout: Layout) -> DataF
 
 
 def restate_features(wide: DataFrame, changes: DataFrame, layout: Layout) -> DataFrame:
-    """Features for the stored `changes`, which are periods with an `outcome`, and for the rows that can see them.
+    """Features for the stored `changes` to a wide table, and for the rows that can see them.
 
-    `reason` is that outcome, or else `follows`. Of the rows before a series' first change, only its
-    `feature_context` goes through the windows.
+    `changes` are periods with an `outcome` and their new measures. They are laid over `wide`, which needn't have
+    them yet, though `layout` must allow for them. `reason` is that outcome, or else `follows`. Of the rows before a
+    series' first change, only its `feature_context` goes through the windows.
     """
     firsts = materialize(changes.groupBy(*layout.keys).agg(F.min("start_time").alias("_first_change")))
-    affected, is_earlier = layout.attach_stored(wide, firsts), F.col("start_time") < F.col("_first_change")
-    needed = feature_context(affected.where(is_earlier), layout).unionByName(affected.where(~is_earlier))
+    affected = layout.attach_stored(wide, firsts).dropna(subset="start_time")
+
     # Structs match null with null, and unlike a null-safe join, a join on them keeps the partitions that it is given.
-    period = F.struct(*layout.keys, "start_time")
-    periods = layout.deal(needed.drop("_first_change").withColumn("_period", period), ["_period"])
-    outcomes = layout.deal(changes.select(period.alias("_period"), "outcome"), ["_period"])
-    marked = periods.join(outcomes.hint("merge"), "_period", "left").drop("_period")
+    def grouped(rows: DataFrame, time: Column) -> DataFrame:
+        return rows.withColumn("_group", F.struct(*layout.keys, time.alias("time"))).drop(*layout.keys)
+
+    # The rows before a first change form one group, which is cut to its context. Each later period is its own.
+    time, by_group = F.col("start_time"), replace(layout, keys=("_group",))
+    periods = grouped(affected, F.when(time >= F.col("_first_change"), time)).drop("_first_change")
+    new = {name: f"_new_{name}" for name in ("start_time", *KINDS)}
+    outcomes = by_group.deal(grouped(changes, time).withColumnsRenamed(new).select("_group", "outcome", *new.values()))
+    joined = feature_context(periods, by_group).join(outcomes.hint("merge"), "_group", "full")
+    current = {name: F.when(F.isnull("outcome"), F.col(name)).otherwise(F.col(new[name])) for name in new}
+    keys = {key: F.col("_group")[key] for key in layout.keys}
+    marked = joined.withColumns(keys | current).select(*quoted(wide.columns), "outcome")
 
     def step(rows: DataFrame, partition: Sequence[str]) -> DataFrame:
         last_change = F.max(F.when(F.isnotnull("outcome"), F.col(POSITION))).over(in_time_order(rows, partition))

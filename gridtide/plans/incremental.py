@@ -133,16 +133,18 @@ def restate_engineered_features(
     wide, arrivals = _wide_before(data_dir, out, cutoff, grain)
     table = open_features(spark, out.path("features"), grain)
 
-    def store(rows: DataFrame) -> None:
-        table.upsert(rows.select(*PERIOD, F.lit(wide.manifest.version).alias("edition"), *KINDS, *FEATURES))
+    def store(rows: DataFrame, edition: int) -> None:
+        table.upsert(rows.select(*PERIOD, F.lit(edition).alias("edition"), *KINDS, *FEATURES))
 
-    if not table.exists():
-        old = wide.read().select(*PERIOD, *KINDS)
-        store(add_features(old, Layout.measure(old)))
     changes = materialize(merge_into_wide(wide, arrivals, cutoff.isoformat()))
-    new = wide.read().select(*PERIOD, *KINDS)
-    restated = materialize(restate_features(new, changes, Layout.measure(new)))
-    store(deal(restated, PERIOD, restated.count()))
+    began_at = wide.manifest.notes["began_at"]
+    # The new table is the old one and the changes, so it needn't be opened, resolved and measured as well.
+    old = wide.read(version=began_at).select(*PERIOD, *KINDS)
+    layout = Layout.measure(old.unionByName(changes.where("outcome = 'inserted'").select(*old.columns)))
+    if not table.exists():
+        store(add_features(old, layout), began_at)
+    restated = materialize(restate_features(old, changes, layout))
+    store(deal(restated, PERIOD, restated.count()), wide.manifest.version)
     return restated.select(*PERIOD, "reason", *KINDS, *FEATURES)
 
 

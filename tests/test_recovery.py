@@ -142,6 +142,18 @@ def test_a_stopped_and_repeated_update_equals_a_rebuild(
         assert_same_rows(opener(spark, str(tmp_path / table)).read().select(*expected.column_names), expected)
 
 
+def test_restating_that_stopped_before_the_old_features_were_stored_equals_a_rebuild(
+    spark, awkward, tmp_path, stop_once
+):
+    stop_once("features", version=1)
+    with pytest.raises(Stopped):
+        incremental.restate_engineered_features(spark, awkward, str(tmp_path))
+    result = incremental.restate_engineered_features(spark, awkward, str(tmp_path))
+    assert_matches_sql(result.toArrow(), incremental_sql.RESTATE_ENGINEERED_FEATURES, awkward)
+    stored = incremental.open_features(spark, str(tmp_path / "features")).read().drop("edition")
+    assert_same_rows(stored, run_sql(incremental_sql.FEATURES_OF_PUBLICATIONS, awkward))
+
+
 @pytest.mark.parametrize(
     ("job", "table"),
     [
