@@ -119,6 +119,27 @@ def test_an_unseen_level_sets_no_indicator(spark):
     assert rows_of(vectors) == [([0.5, 1, 0],), ([1.5, 0, 1],), ([2.5, 0, 0],)]
 
 
+@pytest.fixture
+def encoded(spark):
+    """Every pair of set and unset indicators among three hours and two weekdays, some without their number."""
+    places = [(hour, dow) for hour in (None, 1, 2, 3) for dow in (None, 4, 5)]
+    rows = [(0.5 if hour else None, hour, dow, 6) for hour, dow in places]
+    return spark.createDataFrame(rows, "x double, hour_index int, dow_index int, width int")
+
+
+TWO_CYCLES = linear.Design(("x",), {"hour": 24, "dow": 7})
+
+
+def test_a_vector_has_ones_at_its_indices_whichever_are_null(encoded):
+    for row in encoded.withColumn("inputs", correction.input_vector(TWO_CYCLES)).collect():
+        assert row.inputs == [row.x, *(float(place in (row.hour_index, row.dow_index)) for place in range(1, 6))]
+
+
+def test_vectors_are_built_in_generated_code(encoded):
+    plan = encoded.select(correction.input_vector(TWO_CYCLES))._jdf.queryExecution().executedPlan().toString()
+    assert plan.startswith("*(1) Project") and "lambda" not in plan
+
+
 @pytest.mark.parametrize("greedy", [True, False])
 def test_screening_takes_any_target_and_base_and_both_paths_agree(spark, greedy):
     rows = table_of(spark, "load_history", half_hourly(*noisy_series())).withColumn("twice", 2 * F.col("actual"))
